@@ -1,0 +1,48 @@
+"""The stored history of each employee's risk tier, as validity periods."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from scorelab.defaults import EMPLOYEE
+from scorelab.functions.probability import TierCuts
+from scorelab.operators.predictions import (
+    CORRECTION_ORDER,
+    invalid_predictions,
+    live,
+    require_consistent_periods,
+    tier_periods,
+    valid_predictions,
+)
+from scorelab.operators.relational import latest
+from scorelab.session import concurrently
+from scorelab.sources.outputs import Output
+
+
+class PredictionHistory:
+    """Periods, and behind them the prediction that holds for each employee and date.
+
+    The periods alone would not do: a late row can split one, and what held after that date must be known.
+    """
+
+    def __init__(self, output: Output, cuts: TierCuts = TierCuts()) -> None:
+        self.spark, self.cuts = output.spark, cuts
+        self.periods = output.table("prediction_history")
+        self.daily = output.table("daily_predictions", partition_by="prediction_date")
+        self.invalid = output.table("invalid_predictions")
+
+    def merge(self, feed: DataFrame) -> None:
+        """Take in a batch of the feed. Batches may come in any order, and more than once."""
+        concurrently(
+            self.spark,
+            lambda: self._merge_valid(valid_predictions(live(feed))),
+            lambda: self.invalid.append_unseen(invalid_predictions(live(feed)), ["prediction_id"]),
+        )
+
+    def _merge_valid(self, valid: DataFrame) -> None:
+        self.daily.merge(valid, lambda both: latest(both, [EMPLOYEE, "prediction_date"], CORRECTION_ORDER))
+        touched = valid.select(EMPLOYEE).distinct()
+        periods = tier_periods(self.daily.read().join(touched, EMPLOYEE, "semi"), self.cuts)
+        if self.periods.exists():
+            periods = periods.unionByName(self.periods.read().join(touched, EMPLOYEE, "anti"))
+        self.periods.write(periods, check=require_consistent_periods)
