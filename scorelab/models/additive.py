@@ -152,22 +152,21 @@ def _fit_tables(blocks: Blocks, tables: _Tables, curvature: np.ndarray, settings
     ]
 
     def times(matrices: list[np.ndarray], bags: np.ndarray) -> np.ndarray:
-        return np.hstack([part @ matrix for part, matrix in zip(tables.split(bags), matrices, strict=True)])
+        return np.hstack([np.einsum("bi,ij->bj", part, matrix) for part, matrix in zip(tables.split(bags), matrices, strict=True)])
+
+    def measure(block: Block, bags: np.ndarray) -> Sums:
+        cells, loss, gradients = [tables.cells(block, table) for table in tables.tables], 0.0, []
+        for bag_no, effects in enumerate(bags):
+            weight = block["weight"] * sampled(block["row_hash"], settings.seed, bag_no, settings.bag_share)
+            error = logistic(block["offset"] + _look_up(tables, cells, effects)) - block["label"]
+            loss -= weight @ np.log(np.maximum(1 - np.abs(error), 1e-300))
+            error *= weight
+            gradients.append(np.hstack([np.bincount(cell, error, n) for cell, n in zip(cells, tables.sizes)]))
+        return {0: (loss, np.array(gradients))}
 
     def evaluate(bags: np.ndarray) -> tuple[float, np.ndarray]:
-        def measure(block: Block) -> Sums:
-            cells, loss, gradients = [tables.cells(block, table) for table in tables.tables], 0.0, []
-            for bag_no, effects in enumerate(bags):
-                weight = block["weight"] * sampled(block["row_hash"], settings.seed, bag_no, settings.bag_share)
-                log_odds = block["offset"] + _look_up(tables, cells, effects)
-                error = logistic(log_odds) - block["label"]
-                loss -= weight @ np.log(np.maximum(1 - np.abs(error), 1e-300))
-                error *= weight
-                gradients.append(np.hstack([np.bincount(c, error, n) for c, n in zip(cells, tables.sizes)]))
-            return {0: (loss, np.array(gradients))}
-
-        (loss, gradient), pull = blocks.total(measure)[0], times(penalties, bags)
-        return loss + np.vdot(bags, pull) / 2, gradient + pull
+        (loss, gradient), pull = blocks.total(measure, bags)[0], times(penalties, bags)
+        return loss + np.sum(bags * pull) / 2, gradient + pull
 
     start = np.zeros((settings.n_bags, sum(tables.sizes)))
     return quasi_newton(evaluate, start, lambda bags: times(inverses, bags)).point.mean(axis=0)
@@ -205,7 +204,7 @@ def fit_additive(
                 cells = [mains.cells(block, table) for table in mains.tables]
                 return {**block, "offset": _look_up(mains, cells, effects)}
 
-            blocks.update(add_main_effects, checkpoint=False)
+            blocks.update(add_main_effects)
             measured = zip(candidates.tables, candidates.split(_cell_totals(blocks, candidates)), strict=True)
             best = dict(sorted(measured, key=lambda pair: -_pair_evidence(pair[1]))[: settings.n_pairs])
             pairs, totals = _Tables(axes, list(best)), np.hstack(list(best.values()))

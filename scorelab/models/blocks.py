@@ -6,15 +6,17 @@ planning, no code generation and no conversion of rows.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import pickle
-from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from functools import reduce
+from itertools import accumulate, pairwise
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,13 +34,13 @@ MERGE_FAN_IN = 32
 
 def sampled(row_hash: np.ndarray, seed: int, draw: int, share: float) -> np.ndarray:
     """Which rows belong to random subset number ``draw``. The same row always gets the same answer."""
-    multiplier = np.random.default_rng([seed, draw]).integers(2**32, dtype=np.uint32) | np.uint32(1)
-    return row_hash * multiplier <= np.uint32(share * (2**32 - 1))
+    multiplier = int.from_bytes(hashlib.sha256(f"{seed}:{draw}".encode()).digest()[:4]) | 1
+    return row_hash * np.uint32(multiplier) <= np.uint32(share * (2**32 - 1))
 
 
 def logistic(log_odds: np.ndarray) -> np.ndarray:
     """The probabilities that belong to log-odds, without overflow."""
-    return 1.0 / (1.0 + np.exp(np.minimum(-log_odds, 700.0)))
+    return 1.0 / (1.0 + np.exp(np.minimum(-log_odds, 80.0)))
 
 
 def _add(total: Sums, more: Sums) -> Sums:
@@ -47,20 +49,30 @@ def _add(total: Sums, more: Sums) -> Sums:
     return total
 
 
-def _deal(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
+def deal(rows: DataFrame, sizes: Sequence[int], min_task_rows: int = MIN_TASK_ROWS) -> DataFrame:
     """Spread each set, by row hash, over a number of tasks in proportion to its size, and at least two.
 
     A task thereby meets only some of the sets, and returns statistics only for their models.
     """
     n_rows = max(sum(sizes), 1)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(2, min(cores, n_rows // MIN_TASK_ROWS), math.ceil(n_rows / MAX_TASK_ROWS))
+    n_tasks = max(2, min(cores, n_rows // min_task_rows), math.ceil(n_rows / MAX_TASK_ROWS))
     shards = [max(2, round(n_tasks * size / n_rows)) for size in sizes]
     first, count = (F.lit(values)[F.col("set_id")] for values in ([0, *accumulate(shards)], shards))
     task = ((first + F.pmod("row_hash", count)) % n_tasks).cast("int")
     return rows.repartitionById(n_tasks, task).sortWithinPartitions("set_id", "row_hash")
 
 
+def split_sets(batches: Iterable[pa.RecordBatch], max_rows: int = MAX_BLOCK_ROWS) -> Iterator[tuple[int, pa.Table]]:
+    """Inside a task of :func:`deal`: its rows in even pieces that each lie within one set, with the set's id."""
+    batches = list(batches)
+    if batches:
+        table = pa.Table.from_batches(batches)
+        for set_id, start, length in zip(*np.unique(table["set_id"], return_index=True, return_counts=True)):
+            bounds = np.linspace(start, start + length, math.ceil(length / max_rows) + 1).astype(int)
+            yield from ((int(set_id), table[first:end]) for first, end in pairwise(bounds))
+
+
 class Blocks:
     """Rows with a ``set_id`` and a ``row_hash``, packed into blocks that each lie within one set.
 
@@ -76,19 +88,14 @@ class Blocks:
         block_rows: int = MAX_BLOCK_ROWS,
     ) -> None:
         def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            batches = list(batches)
-            if not batches:
-                return
-            table = pa.Table.from_batches(batches)
-            for set_id, start, length in zip(*np.unique(table["set_id"], return_index=True, return_counts=True)):
-                for offset in range(0, length, block_rows):
-                    piece = table.slice(start + offset, min(block_rows, length - offset))
-                    row_hash = (piece["row_hash"].to_numpy() >> 32).astype(np.uint32)
-                    block = {"set_id": int(set_id), "row_hash": row_hash, **pack(int(set_id), piece)}
-                    yield pa.record_batch({"block": [pickle.dumps(block)]})
+            for set_id, own in split_sets(batches, block_rows):
+                row_hash = (own["row_hash"].to_numpy() >> 32).astype(np.uint32)
+                block = {"set_id": set_id, "row_hash": row_hash, **pack(set_id, own)}
+                yield pa.record_batch({"block": [pickle.dumps(block)]})
 
         shared_folder(rows.sparkSession)
-        packed = _deal(rows, sizes).mapInArrow(pack_task, "block binary")
+        packed = deal(rows, sizes).mapInArrow(pack_task, "block binary")
+        self._serialised: dict[Callable, bytes] = {}
         self._cached: list[RDD] = []
         self._cache(packed.rdd.map(lambda row: pickle.loads(row[0])))
         self._merge_depth = math.ceil(math.log(max(2, self._cached[0].getNumPartitions()), MERGE_FAN_IN))
@@ -99,18 +106,40 @@ class Blocks:
     def __exit__(self, *_: object) -> None:
         self._release(keep=0)
 
-    def total(self, measure: Callable[[Block], Sums]) -> Sums:
-        """One pass: add up, per key, the arrays that ``measure`` returns for each block."""
-        sums = self._cached[-1].treeAggregate({}, lambda t, block: _add(t, measure(block)), _add, self._merge_depth)
+    def total(self, measure: Callable[..., Sums], *arguments: Any) -> Sums:
+        """One pass: add up, per key, the arrays that ``measure(block, *arguments)`` returns."""
+        call = self._ship(measure, arguments)
+
+        def sum_task(blocks: Iterator[Block]) -> Iterator[Sums]:
+            yield reduce(_add, map(call(), blocks), {})
+
+        partial_sums = self._cached[-1].mapPartitions(sum_task)
+        if self._merge_depth == 1:
+            sums = reduce(_add, partial_sums.collect())
+        else:
+            sums = partial_sums.treeReduce(_add, self._merge_depth)
         self._release(keep=1)
         return sums
 
-    def update(self, change: Callable[[Block], Block], checkpoint: bool) -> None:
+    def update(self, change: Callable[..., Block], *arguments: Any, checkpoint: bool = False) -> None:
         """Change every block during the next pass, cutting the lineage at the shared folder if asked."""
-        self._cache(self._cached[-1].map(change))
+        call = self._ship(change, arguments)
+        self._cache(self._cached[-1].mapPartitions(lambda blocks: map(call(), blocks)))
         if checkpoint:
             self._cached[-1].checkpoint()
 
+    def _ship(self, function: Callable, arguments: tuple) -> Callable[[], Callable[[Block], Any]]:
+        """Serialise a function once for all passes, and its arguments, plain data, as they are now."""
+        if function not in self._serialised:
+            self._serialised[function] = cloudpickle.dumps(function)
+        code, data = self._serialised[function], pickle.dumps(arguments)
+
+        def unpack() -> Callable[[Block], Any]:
+            loaded, values = pickle.loads(code), pickle.loads(data)
+            return lambda block: loaded(block, *values)
+
+        return unpack
+
     def _cache(self, blocks: RDD) -> None:
         self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
 

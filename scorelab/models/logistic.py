@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 import numpy as np
@@ -108,7 +109,7 @@ def fit_logistic(
 
     penalties = {key: np.array([0.0] + [1 / settings.inverse_penalty] * len(fit.terms)) for key, fit in fits.items()}
     with Blocks(sets.inputs(), sets.sizes, pack, design_block_rows(whole)) as blocks:
-        found = newton(lambda points: blocks.total(lambda block: measure(block, points)), penalties, settings.max_iterations)
+        found = newton(partial(blocks.total, measure), penalties, settings.max_iterations)
     return {
         key: LogisticModel(fits[key], float(s.point[0]), s.point[1:].tolist(), s.converged, s.n_iterations)
         for key, s in found.items()

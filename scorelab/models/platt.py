@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -58,7 +59,7 @@ def fit_platt(scored: DataFrame, by: Sequence[str] = CELL) -> DataFrame:
         )
         with Blocks(rows, [group.n_scores for group in groups], _pack) as blocks:
             unpenalised = {set_id: np.zeros(2) for set_id in range(len(groups))}
-            found = newton(lambda points: blocks.total(lambda block: _measure(block, points)), unpenalised)
+            found = newton(partial(blocks.total, _measure), unpenalised)
     curves = [(*groups[set_id].key, *s.point.tolist(), s.converged) for set_id, s in found.items()]
     return keyed(curves, "intercept double, slope double, converged boolean")
 

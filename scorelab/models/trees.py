@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 from itertools import count
 from typing import Any, NamedTuple
 
@@ -21,6 +22,9 @@ from scorelab.sources.inputs import SCHEMAS
 MAX_NODES = 1_000_000
 MAX_DEPTH = 14
 
+# A leaf's value, or a fork's condition with its two subtrees.
+BareTree = float | tuple
+
 
 class Condition(NamedTuple):
     """``feature < cut`` for a number, ``feature = cut`` for a text, and the answer for a missing value."""
@@ -95,19 +99,31 @@ def paths(node: Node, turns: tuple[Turn, ...] = ()) -> Iterator[tuple[float, tup
         yield from paths(child, (*turns, Turn(node.condition, answer, child.cover / cover if cover else 0.5)))
 
 
-def tree_values(root: Node, answers: Answers) -> np.ndarray:
-    """The leaf value that each row of a batch reaches, by branch-free arithmetic on leaf numbers."""
-    values: list[float] = []
+def bare(node: Node) -> BareTree:
+    """Just what scoring needs of a tree, as built-in types, which reach the tasks far more cheaply."""
+    return node.value if node.condition is None else (tuple(node.condition), bare(node.yes), bare(node.no))
 
-    def leaf_number(node: Node) -> np.ndarray | int:
-        if node.condition is None:
-            values.append(node.value)
+
+def staged_log_odds(trees: Iterable[BareTree], columns: Columns, n_rows: int) -> Iterator[np.ndarray]:
+    """Inside a task: a batch's log-odds after each further tree, by branch-free arithmetic on leaf numbers."""
+    answers, log_odds = Answers(columns), np.zeros(n_rows)
+
+    def leaf_number(tree: BareTree, values: list[float]) -> np.ndarray | int:
+        if not isinstance(tree, tuple):
+            values.append(tree)
             return len(values) - 1
-        yes, no = leaf_number(node.yes), leaf_number(node.no)
-        return no + answers[node.condition] * (yes - no)
+        yes, no = leaf_number(tree[1], values), leaf_number(tree[2], values)
+        return no + answers[tree[0]] * (yes - no)
+
+    for root in trees:
+        leaf_values: list[float] = []
+        reached = leaf_number(root, leaf_values)
+        log_odds = log_odds + np.array(leaf_values).take(reached)
+        yield log_odds
 
-    reached = leaf_number(root)
-    return np.array(values).take(reached)
+
+def _final_log_odds(trees: Sequence[BareTree], columns: Columns, n_rows: int) -> np.ndarray:
+    return deque(staged_log_odds(trees, columns, n_rows), maxlen=1).pop()
 
 
 @dataclass(frozen=True)
@@ -120,7 +136,7 @@ class TreeEnsemble(Classifier):
     trees: Sequence[Node]
     preparation: Preparation | None = None
 
-    @property
+    @cached_property
     def conditions(self) -> set[Condition]:
         return {turn.condition for tree in self.trees for _, turns in paths(tree) for turn in turns}
 
@@ -130,22 +146,8 @@ class TreeEnsemble(Classifier):
             return self.preparation.features
         return sorted({condition.feature for condition in self.conditions})
 
-    def stages(self, columns: Columns, n_rows: int) -> Iterator[np.ndarray]:
-        """Inside a task: a batch's log-odds after each further tree."""
-        answers, log_odds = Answers(columns), np.zeros(n_rows)
-        for tree in self.trees:
-            log_odds = log_odds + tree_values(tree, answers)
-            yield log_odds
-
-    def evaluate(self, columns: Columns, n_rows: int) -> np.ndarray:
-        """Inside a task: a batch's log-odds."""
-        answers, log_odds = Answers(columns), np.zeros(n_rows)
-        for tree in self.trees:
-            log_odds += tree_values(tree, answers)
-        return log_odds
-
     def log_odds(self, **replaced: Column) -> Column:
-        return vectorized(self.evaluate, self.features, replaced)
+        return vectorized(partial(_final_log_odds, list(map(bare, self.trees))), self.features, replaced)
 
     @classmethod
     def from_frame(cls, nodes: DataFrame) -> TreeEnsemble:

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,23 +27,31 @@ from scorelab.operators.selection import simplest_first
 from scorelab.session import materialize, materialize_counted
 
 N_RESAMPLES = 5_000
-ROWS_PER_SEGMENT = 50_000
+ROWS_PER_SEGMENT = 500_000
+UNITS_PER_DRAW = 12
 
-# The count that each 16-bit random number stands for under a Poisson distribution with mean 1.
-_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
-POISSON_COUNTS = np.searchsorted(_POISSON_CDF, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
+# A 16-bit random number stands for as many draws as it passes of these limits: Poisson with mean 1.
+_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(8)])
+POISSON_LIMITS = np.rint(_POISSON_CDF * 2**16).astype(np.uint16)
 
 
 def draw_counts(units: np.ndarray, n_resamples: int) -> Iterator[np.ndarray]:
-    """For each resample, how often each hashed unit is drawn. One SplitMix64 step serves four."""
-    state = units.view(np.uint64).copy()
-    for done in range(0, n_resamples, 4):
-        state += np.uint64(0x9E3779B97F4A7C15)
-        bits = (state ^ (state >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        bits = (bits ^ (bits >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    """How often each hashed unit is drawn in each resample, as matrices with a row for each of a few units.
+
+    A unit's hash seeds a SplitMix64 sequence, of which every number serves four resamples.
+    """
+    steps = np.arange(1, math.ceil(n_resamples / 4) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for start in range(0, len(units), UNITS_PER_DRAW):
+        bits = units[start : start + UNITS_PER_DRAW, None].view(np.uint64) + steps
+        for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            bits ^= bits >> np.uint64(shift)
+            bits *= np.uint64(multiplier)
         bits ^= bits >> np.uint64(31)
-        for quarter in bits.view(np.uint16).reshape(-1, 4).T[: n_resamples - done]:
-            yield POISSON_COUNTS.take(quarter)
+        numbers = bits.view(np.uint16)
+        counts = np.zeros(numbers.shape, np.uint8)
+        for limit in POISSON_LIMITS:
+            counts += (numbers >= limit).view(np.uint8)
+        yield counts[:, :n_resamples]
 
 
 def _per_resample(rows: pa.Table, keys: Sequence[str], **values: np.ndarray) -> pa.Table:
@@ -53,49 +62,54 @@ def _per_resample(rows: pa.Table, keys: Sequence[str], **values: np.ndarray) ->
 
 
 def _sum_segment(rows: pa.Table, keys: Sequence[str], n_resamples: int) -> pa.Table:
-    amounts = np.stack([rows["n"].to_numpy(), rows["pos"].to_numpy()]).astype(np.float64)
-    sums = np.array([amounts @ drawn for drawn in draw_counts(rows["unit"].to_numpy(), n_resamples)])
-    return _per_resample(rows, keys, n=sums[:, 0].astype(np.int64), pos=sums[:, 1].astype(np.int64))
+    """Count, for each resample, the segment's rows and positives."""
+    amounts, sums = np.stack([rows["n"].to_numpy(), rows["pos"].to_numpy()]), np.zeros((2, n_resamples), np.int64)
+    kinds, kind_of = np.unique(amounts, axis=1, return_inverse=True)
+    for kind, amount in enumerate(kinds.T):
+        drawn = np.zeros(n_resamples, np.int64)
+        for counts in draw_counts(rows["unit"].to_numpy()[kind_of == kind], n_resamples):
+            drawn += counts.sum(axis=0, dtype=np.uint8)
+        sums += np.outer(amount, drawn)
+    return _per_resample(rows, keys, n=sums[0], pos=sums[1])
 
 
 def _walk_segment(rows: pa.Table, above: pa.Table, keys: Sequence[str]) -> pa.Table:
-    """Sum, for each resample, the precision at which the segment's positives are reached."""
-    rows, above = rows.sort_by([("probability", "descending")]), above.sort_by("resample_no")
-    n, pos = rows["n"].to_numpy(), rows["pos"].to_numpy()
-    descent = -rows["probability"].to_numpy()
-    positives = np.flatnonzero(pos)
-    pos = pos[positives]
-    # Equal probabilities enter together, so precision is read off at the end of each positive's tie.
-    last_row = np.searchsorted(descent, descent[positives], "right") - 1
-    last_positive = np.searchsorted(positives, last_row, "right") - 1
-
-    sums = []
-    draws = draw_counts(rows["unit"].to_numpy(), above.num_rows)
-    for drawn, n_above, pos_above in zip(draws, above["n_above"].to_numpy(), above["pos_above"].to_numpy()):
-        hits = drawn.take(positives) * pos
-        n_reached = np.cumsum(drawn * n).take(last_row) + n_above
-        precision = (np.cumsum(hits).take(last_positive) + pos_above) / np.maximum(n_reached, 1)
-        sums.append(hits @ precision)
-    return _per_resample(rows, keys, precision_sum=np.array(sums, dtype=np.float64))
+    """Sum, for all resamples side by side, the precision at which the segment's positives are reached."""
+    # Equal probabilities enter together, so precision is read off after the last positive of each tie.
+    rows = rows.sort_by([("probability", "descending"), ("pos", "ascending")])
+    ends_tie = np.append(np.diff(rows["probability"].to_numpy()) != 0, True)
+    above = above.sort_by("resample_no")
+    n_reached, pos_reached = (above[name].to_numpy().astype(np.float64) for name in ("n_above", "pos_above"))
+    hits, sums = np.zeros((2, above.num_rows))
+    draws = chain.from_iterable(draw_counts(rows["unit"].to_numpy(), above.num_rows))
+    for drawn, n, pos, is_last in zip(draws, rows["n"].to_pylist(), rows["pos"].to_pylist(), ends_tie, strict=True):
+        n_reached += drawn if n == 1 else float(n) * drawn
+        if pos:
+            hits += drawn if pos == 1 else float(pos) * drawn
+        if pos and is_last:
+            pos_reached += hits
+            sums += hits * pos_reached / np.maximum(n_reached, 1.0)
+            hits[:] = 0.0
+    return _per_resample(rows, keys, precision_sum=sums)
 
 
 def _segments(scored: DataFrame, by: Sequence[str], unit: Sequence[str], seed: int) -> tuple[DataFrame, int]:
-    """Cut each group's ranking into segments of bounded size; also tell how many tasks they deserve.
+    """Cut each group's ranking into segments of bounded size, and tell how many tasks they deserve.
 
-    Even segments hold a single probability, which may be shared by any number of rows. Their order does
+    Even segments hold a single probability, which any number of rows may share. The order within them does
     not matter, so they are divided further, by ``part``, and need no second pass.
     """
     units = tallied(scored).groupBy(*by, "probability", F.xxhash64(F.lit(seed), *unit).alias("unit"))
     units, n_units = materialize_counted(units.agg(*tally_sums()))
     ranges = KeyRanges(units, [*by, "probability"], n_units, ROWS_PER_SEGMENT)
-    number = F.col("range_no")
-    segment = 2 * number + (~ranges.is_start(number)).cast("int")
-    units = units.withColumn("range_no", ranges.number()).withColumn("segment", segment)
+    segment = 2 * F.col("range_no") + (~ranges.is_start("range_no")).cast("int")
+    units = ranges.place(units, "range_no").withColumn("segment", segment)
+    n_tasks = max(scored.sparkSession.sparkContext.defaultParallelism, math.ceil(n_units / ROWS_PER_SEGMENT))
     # Two segments per range: this side stays within twice the limit on ranges.
-    parts = units.groupBy("segment").agg(F.ceil(F.count("*") / ROWS_PER_SEGMENT).alias("n_parts"))
-    part = F.expr("IF(segment % 2 = 0, pmod(unit, n_parts), 0)")
+    parts = units.groupBy("segment").agg(F.ceil(F.count("*") * n_tasks / max(n_units, 1)).alias("n_parts"))
+    part = F.expr("int(IF(segment % 2 = 0, pmod(unit, n_parts), 0))")
     units = units.join(F.broadcast(parts), "segment").withColumn("part", part).drop("range_no", "n_parts")
-    return units, max(2 * ranges.count, n_units // (20 * ROWS_PER_SEGMENT))
+    return units, n_tasks
 
 
 def resampled_average_precision(
@@ -114,18 +128,21 @@ def resampled_average_precision(
     def schema(values: str) -> StructType:
         return StructType([*units.select(*keys).schema, *StructType.fromDDL(f"resample_no int, {values}")])
 
+    def dealt(rows: DataFrame, part: str = "0") -> GroupedData:
+        """Deal the segments to tasks in turn. The work per row is too heavy to leave this to hashing."""
+        rows = rows.withColumn("task", F.expr(f"int(segment DIV 2 + {part})"))
+        return rows.repartitionById(n_tasks, "task").groupBy("task", *keys)
+
     higher = Window.partitionBy(*by, "resample_no").orderBy(F.desc("segment"))
     totals = materialize(
-        units.repartition(n_tasks, *keys, "part")
-        .groupBy(*keys, "part")
+        dealt(units, "part")
         .applyInArrow(lambda rows: _sum_segment(rows, keys, n_resamples), schema("n bigint, pos bigint"))
         .groupBy(*keys, "resample_no")
         .agg(*tally_sums())
         .withColumns({f"{name}_above": F.sum(name).over(higher) - F.col(name) for name in ("n", "pos")})
     )
     is_walked = F.col("segment") % 2 == 1
-    rows, above = (side.where(is_walked).repartition(n_tasks, *keys).groupBy(*keys) for side in (units, totals))
-    walked = rows.cogroup(above).applyInArrow(
+    walked = dealt(units.where(is_walked)).cogroup(dealt(totals.where(is_walked))).applyInArrow(
         lambda rows, above: _walk_segment(rows, above, keys), schema("precision_sum double")
     )
     tied = F.when(~is_walked, F.expr("pos * ((pos_above + pos) / greatest(n_above + n, 1))"))

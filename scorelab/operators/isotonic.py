@@ -44,7 +44,7 @@ def isotonic_blocks(scored: DataFrame, by: Sequence[str] = CELL) -> DataFrame:
     """Each group's steps, numbered upwards, with their span, their counts and the ``calibrated`` value."""
     counts, n_counts = materialize_counted(score_counts(scored, by))
     ranges = KeyRanges(counts, [*by, "probability"], n_counts)
-    blocks = counts.withColumn("stretch", ranges.number()).selectExpr(
+    blocks = ranges.place(counts, "stretch").selectExpr(
         *by,
         "stretch",
         "probability AS low_probability",

@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from scorelab.defaults import SEED
-from scorelab.operators.relational import join_groups
+from scorelab.operators.relational import join_groups, one_group
 from scorelab.session import materialize_counted
 
+# One task sorts this many rows sooner than Spark can sample and count them.
+SINGLE_RANGE_ROWS = 200_000
+
 ROWS_PER_RANGE = 1_000_000
-RANGES_PER_CORE = 2
+RANGES_PER_CORE = 4
 SAMPLES_PER_RANGE = 24
-MAX_RANGES = 50_000
+MAX_RANGES = 20_000
 
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -34,9 +37,7 @@ class KeyRanges:
     The boundaries are literals in the plan, so every pass and every retried task agrees on them.
     """
 
-    def __init__(
-        self, rows: DataFrame, key: Sequence[str], n_rows: int, rows_per_range: int = ROWS_PER_RANGE
-    ) -> None:
+    def __init__(self, rows: DataFrame, key: Sequence[str], n_rows: int, rows_per_range: int = ROWS_PER_RANGE) -> None:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         wanted = min(MAX_RANGES, max(RANGES_PER_CORE * cores, math.ceil(n_rows / rows_per_range)))
         n_samples = wanted * SAMPLES_PER_RANGE
@@ -55,18 +56,23 @@ class KeyRanges:
         self._starts = F.from_json(F.lit(f"[{','.join(starts)}]"), key_type, _EXACT_JSON)
         self.count = len(starts) + 1
 
-    def number(self) -> Column:
-        """Number, from 0, of the range that holds the row's key, found by binary search."""
-        steps = [2**power for power in reversed(range(self.count.bit_length()))]
-
-        def advance(found: Column, step: Column) -> Column:
-            return F.when(self._key >= F.get(self._starts, found + step - 1), found + step).otherwise(found)
+    def place(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add column ``name``: the number, from 0, of the range that holds the row's key.
 
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+        The binary search is unrolled so that it is compiled. Its result passes through a generator, because
+        a filter that was pushed into the search would double in size with every step.
+        """
+        n_steps = (self.count - 1).bit_length()
+        search = [
+            f"_at{bit + 1} + IF(_key >= get(_starts, _at{bit + 1} + {2**bit - 1}), {2**bit}, 0) AS _at{bit}"
+            for bit in reversed(range(n_steps))
+        ]
+        searched = rows.withColumns({"_key": self._key, "_starts": self._starts, f"_at{n_steps}": F.lit(0)})
+        return searched.selectExpr("*", *search).select(*rows.columns, F.expr("explode(array(_at0))").alias(name))
 
-    def is_start(self, number: Column) -> Column:
-        """Whether the key opens its range. A key with more rows than a range should hold always does."""
-        return self._key.eqNullSafe(F.get(self._starts, number - 1))
+    def is_start(self, name: str) -> Column:
+        """Whether the key opens range ``name``. A key with far more rows than a range should hold does."""
+        return self._key.eqNullSafe(F.get(self._starts, F.col(name) - 1))
 
 
 def running_totals(
@@ -80,27 +86,31 @@ def running_totals(
 ) -> DataFrame:
     """Add ``cum_<amount>``, the sum up to and including the row, and the group's ``total_<amount>``.
 
-    ``order`` must be unique within a group, so aggregate equal keys first. The rows are read three
-    times and are therefore checkpointed, unless their count ``n_rows`` shows that they already are.
+    ``order`` must be unique within a group, so aggregate equal keys first. The rows are counted and read
+    up to three times. They are therefore checkpointed, unless ``n_rows`` shows that they already are.
     """
     if n_rows is None:
         rows, n_rows = materialize_counted(rows)
     direction = F.desc if descending else F.asc
-    placed = rows.withColumn("_range", KeyRanges(rows, [*by, *order], n_rows).number())
-
-    inside = Window.partitionBy(*by, "_range").orderBy(*map(direction, order))
-    upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = placed.select(
-        "*",
-        *(F.sum(name).over(upto).alias(f"_upto_{name}") for name in amounts),
-        *(F.sum(name).over(whole).alias(f"_inside_{name}") for name in amounts),
-    )
+
+    def within_ranges(placed: DataFrame) -> DataFrame:
+        inside = Window.partitionBy(*by, "_range").orderBy(*map(direction, order))
+        upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return placed.select(
+            "*",
+            *(F.sum(name).over(upto).alias(f"cum_{name}") for name in amounts),
+            *(F.sum(name).over(whole).alias(f"total_{name}") for name in amounts),
+        )
+
+    if n_rows <= SINGLE_RANGE_ROWS:
+        return within_ranges(rows.withColumn("_range", one_group(order[0]))).drop("_range")
+    placed = KeyRanges(rows, [*by, *order], n_rows).place(rows, "_range")
     offsets = _range_offsets(placed, by, amounts, direction("_range"))
-    return join_groups(local, F.broadcast(offsets), [*by, "_range"], "left").selectExpr(
+    return join_groups(within_ranges(placed), F.broadcast(offsets), [*by, "_range"], "left").selectExpr(
         *(f"`{name}`" for name in rows.columns),
-        *(f"_upto_{name} + coalesce(_before_{name}, 0) AS cum_{name}" for name in amounts),
-        *(f"coalesce(_total_{name}, _inside_{name}) AS total_{name}" for name in amounts),
+        *(f"cum_{name} + coalesce(_before_{name}, 0) AS cum_{name}" for name in amounts),
+        *(f"coalesce(_total_{name}, total_{name}) AS total_{name}" for name in amounts),
     )
 
 
@@ -111,8 +121,7 @@ def _range_offsets(placed: DataFrame, by: Sequence[str], amounts: Sequence[str],
     many groups there are, and can be broadcast.
     """
     sums = placed.groupBy(*by, "_range").agg(*(F.sum(name).alias(name) for name in amounts))
-    # Without groups, all range sums share one window, which holds a single row per range.
-    ranges = Window.partitionBy(*by or [F.col("_range") >= 0]).orderBy(order)
+    ranges = Window.partitionBy(*by or [one_group("_range")]).orderBy(order)
     earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
     whole = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return sums.select(
@@ -148,7 +157,7 @@ def keys_at(rows: DataFrame, order: Sequence[str], positions: Sequence[int], n_r
     if not all(1 <= position <= n_rows for position in positions):
         raise ValueError(f"positions must lie between 1 and {n_rows}, got {list(positions)}")
     ranges = KeyRanges(rows, order, n_rows)
-    placed = rows.select(F.struct(*order).alias("key"), ranges.number().alias("range_no"))
+    placed = ranges.place(rows, "range_no").select(F.struct(*order).alias("key"), "range_no")
     sizes = dict(placed.groupBy("range_no").count().collect())
     before = [0, *accumulate(sizes.get(number, 0) for number in range(ranges.count))]
     numbers = [bisect_left(before, position) - 1 for position in positions]

@@ -58,12 +58,17 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return newest.select(*keys, "newest.*").select(*rows.columns)
 
 
-def rank_among_few(order: Column, name: str) -> Column:
-    """Position by ``order``, then by the non-null column ``name``, in a table with a row per mart column.
+def one_group(name: str) -> Column:
+    """A window key that all rows share, for a table that is known to be small.
 
-    All rows share one window. Anything that grows with the data needs ``ordering.ranked`` instead.
+    It is derived from any column, since Spark takes a constant key for an oversight and warns about it.
     """
-    return F.row_number().over(Window.partitionBy(F.length(name) >= 0).orderBy(order, name))
+    return F.expr(f"hash(`{name}`) * 0")
+
+
+def rank_among_few(order: Column, name: str) -> Column:
+    """Position by ``order``, then by column ``name``, in a table with one row per mart column."""
+    return F.row_number().over(Window.partitionBy(one_group(name)).orderBy(order, name))
 
 
 def first_per_group(

@@ -47,7 +47,7 @@ def baseline_risk_ranking(
         lambda: with_skill(ranking_metrics(test, [])).first(),
         lambda: output.write("top_ten", test.orderBy(*map(F.desc, order)).limit(10)),
         lambda: ranked(scored, [], order, "risk_rank", descending=True, n_rows=split.size()),
-        lambda: output.write("val_learning_curve", learning_curves(split.part("val"), [model])),
+        lambda: output.write("val_learning_curve", learning_curves(split.part("val"), split.size("val"), [model])),
         lambda: output.write("test_precision_recall", precision_recall_points(test, [])),
     )
     output.report("test_metrics", **confirmed.asDict(), top_ten_exit_share=top_ten.agg(share("exit_label")).first()[0])
@@ -77,7 +77,7 @@ def boosted_trees_fit(
     for cohort, model in zip(COHORTS, models, strict=True):
         save_model(model, output.location / f"GBM_{cohort}")
     losses = staged_log_loss(split.part("train"), models)
-    return losses.join(learning_curves(split.part("val"), models), ["model_no", "n_trees"], "left").select(
+    return losses.join(learning_curves(split.part("val"), split.size("val"), models), ["model_no", "n_trees"], "left").select(
         F.lit(list(COHORTS))[F.col("model_no")].alias("cohort"),
         F.col("n_trees").cast("int").alias("round_no"),
         *(F.lit(split.size(name)).cast("bigint").alias(f"n_{name}") for name in ("train", "val")),
