@@ -17,19 +17,23 @@ from scorelab.operators.fairness import MIN_JUDGED
 from scorelab.session import collect_bounded
 
 MAX_GROUPS = 20_000
-STEP_SIZE = 0.5
 MAX_LOG_WEIGHT = 1.5
+RATE_TOLERANCE = 0.01
+
+# As in an augmented Lagrangian, a violation moves its multiplier and also counts directly, which damps swings.
+MULTIPLIER_STEP = 0.2
+VIOLATION_PENALTY = 5.0
 
 
 class EqualizedOdds:
     """A boosting constraint over strata: the stayers, then the leavers, of each group.
 
     Groups too small to judge share the first two strata and are left alone. A rate may stray from the overall
-    one by ``tolerance`` plus its own standard error before it draws a weight.
+    one by ``tolerance`` before it draws a weight.
     """
 
     def __init__(
-        self, train: DataFrame, group: str, threshold: float = FLAG_THRESHOLD, tolerance: float = 0.02
+        self, train: DataFrame, group: str, threshold: float = FLAG_THRESHOLD, tolerance: float = RATE_TOLERANCE
     ) -> None:
         counts = train.groupBy(group).agg(F.count_if(~F.col(LABEL)).alias("stayed"), F.count_if(LABEL).alias("left"))
         name = F.when(F.col("stayed") + F.col("left") >= MIN_JUDGED, F.col(group))
@@ -38,7 +42,7 @@ class EqualizedOdds:
         self.group, self.threshold, self.tolerance = group, threshold, tolerance
         self.names = sorted(name for name in found if name is not None)
         self._sizes = np.array([found.get(name, (0, 0)) for name in (None, *self.names)], dtype=float)
-        self._log_weights = np.zeros_like(self._sizes)
+        self._multipliers = self._log_weights = np.zeros_like(self._sizes)
 
     @property
     def weights(self) -> np.ndarray:
@@ -54,7 +58,7 @@ class EqualizedOdds:
         n_flagged, sizes = n_flagged.reshape(-1, 2), np.maximum(self._sizes, 1.0)
         overall = n_flagged.sum(axis=0) / self._sizes.sum(axis=0)
         gap = (n_flagged / sizes - overall) * (self._sizes > 0)
-        slack = self.tolerance + np.sqrt(overall * (1 - overall) / sizes)
-        violation = np.sign(gap) * np.maximum(np.abs(gap) - slack, 0.0) * [1.0, -1.0]
-        moved = self._log_weights + STEP_SIZE * violation
-        self._log_weights[1:] = np.clip(moved[1:], -MAX_LOG_WEIGHT, MAX_LOG_WEIGHT)
+        violation = np.sign(gap) * np.maximum(np.abs(gap) - self.tolerance, 0.0) * [1.0, -1.0]
+        violation[0] = 0.0
+        self._multipliers = np.clip(self._multipliers + MULTIPLIER_STEP * violation, -MAX_LOG_WEIGHT, MAX_LOG_WEIGHT)
+        self._log_weights = np.clip(self._multipliers + VIOLATION_PENALTY * violation, -MAX_LOG_WEIGHT, MAX_LOG_WEIGHT)

@@ -11,10 +11,8 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from scorelab.defaults import COHORTS, LABEL
-from scorelab.functions.numeric import doubles
 from scorelab.models.blocks import MAX_BLOCK_ROWS, Block, Blocks, Sums, logistic
 from scorelab.models.classifier import Classifier
 from scorelab.models.preparation import Preparation, TrainingSets
@@ -54,14 +52,7 @@ class LogisticModel(Classifier):
         return {term: math.exp(coefficient) for term, coefficient in terms}
 
     def log_odds(self, **replaced: Column) -> Column:
-        total, coefficients = F.lit(self.intercept), iter(self.coefficients)
-        for name in self.features:
-            if name in self.preparation.levels:
-                effects = doubles([0.0, *(next(coefficients) for _ in self.preparation.levels[name])])
-                total += F.get(effects, self.preparation.level_number(name, replaced.get(name)))
-            else:
-                total += self.preparation.scaled(name, replaced.get(name)) * next(coefficients)
-        return total
+        return self.preparation.linear_score(self.coefficients, **replaced) + self.intercept
 
     def to_document(self) -> dict[str, Any]:
         return {**vars(self), "preparation": self.preparation.to_document()}

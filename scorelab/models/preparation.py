@@ -6,6 +6,7 @@ import math
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import islice
 from typing import Any
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from scorelab.defaults import LABEL, UNIT
-from scorelab.functions.numeric import finite
+from scorelab.functions.numeric import doubles, finite
 from scorelab.operators.profiling import ValueCounts, step_values
 from scorelab.operators.weights import ClassCounts
 from scorelab.session import collect_bounded, concurrently
@@ -145,6 +146,17 @@ class Preparation:
         numeric, flags = (F.array(*map(self.scaled, names)) for names in (self.numeric, self.flags))
         return F.concat(numeric, *map(indicators, self.levels), flags)
 
+    def linear_score(self, coefficients: Sequence[float], **replaced: Column) -> Column:
+        """The design row times one coefficient per term, without building the row."""
+        total, remaining = F.lit(0.0), iter(coefficients)
+        for name in self.features:
+            if name in self.levels:
+                effects = doubles([0.0, *islice(remaining, len(self.levels[name]))])
+                total += F.get(effects, self.level_number(name, replaced.get(name)))
+            else:
+                total += self.scaled(name, replaced.get(name)) * next(remaining)
+        return total
+
     def encode(self, columns: Columns) -> dict[str, np.ndarray]:
         """Inside a task: the compact form of the design rows, with one array per feature."""
         return {

@@ -63,3 +63,8 @@ def reliability_table(bins: DataFrame, by: Sequence[str] = CELL) -> DataFrame:
 def base_rate_brier(base_rate: Column | float) -> Column | float:
     """Brier score of giving everyone the exit rate: the bar that useful probabilities must meet."""
     return base_rate * (1 - base_rate)
+
+
+def with_brier_gate(metrics: DataFrame) -> DataFrame:
+    """Add ``passed_gate``: whether a group's ``brier`` meets the bar of its own ``base_rate``."""
+    return metrics.withColumn("passed_gate", F.col("brier") <= base_rate_brier(F.col("base_rate")))

@@ -22,6 +22,11 @@ def read_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "model_scores").where("split_name = 'val'")
 
 
+def read_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frozen scores of the test split, which must not inform any choice."""
+    return read_input(spark, data_dir, "model_scores").where("split_name = 'test'")
+
+
 def of_cell(scores: DataFrame, model_name: str = SERVING_MODEL, cohort: str = SERVING_COHORT) -> DataFrame:
     """The rows of one cell, by default the one in service."""
     return scores.where((F.col("model_name") == model_name) & (F.col("cohort") == cohort))

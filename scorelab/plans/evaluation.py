@@ -21,20 +21,28 @@ from scorelab.operators.bootstrap import (
     resampled_average_precision,
     winner_shares,
 )
-from scorelab.operators.calibration import bin_totals, calibration_from_bins, reliability_table
+from scorelab.operators.calibration import (
+    bin_totals,
+    calibration_from_bins,
+    calibration_metrics,
+    reliability_table,
+    with_brier_gate,
+)
 from scorelab.operators.fairness import MIN_JUDGED, group_of
-from scorelab.operators.isotonic import isotonic_blocks
+from scorelab.operators.isotonic import apply_isotonic, isotonic_blocks
 from scorelab.operators.ranking import (
     comparison_metrics,
     estimated_ranking_metrics,
     precision_recall_points,
     ranking_metrics,
     risk_lists,
+    score_counts,
     top_share_metrics,
 )
+from scorelab.operators.relational import melt
 from scorelab.operators.scores import unusable_counts, usable
 from scorelab.operators.selection import winners_by_metric
-from scorelab.plans.common import of_cell, read_validation
+from scorelab.plans.common import of_cell, read_test, read_validation
 from scorelab.session import concurrently, materialize
 from scorelab.sources.inputs import read_input
 from scorelab.sources.outputs import Output
@@ -106,7 +114,7 @@ def platt_recalibration(spark: SparkSession, data_dir: str, output_dir: str | No
     """Fit a logistic recalibration per cell on validation rows, and measure its gain on test rows."""
     output = Output(spark, output_dir)
     curves = fit_platt(usable(read_validation(spark, data_dir)))
-    test = usable(read_input(spark, data_dir, "model_scores").where("split_name = 'test'"))
+    test = usable(read_test(spark, data_dir))
     stored = output.write_all(platt_curves=curves, calibrated_test_scores=apply_platt(test, curves))
     gains = stored["calibrated_test_scores"].groupBy(*CELL).agg(
         F.expr("count(*) AS n_test"),
@@ -117,6 +125,17 @@ def platt_recalibration(spark: SparkSession, data_dir: str, output_dir: str | No
     return fitted.join(gains, list(CELL), "left").fillna(0, ["n_test"])
 
 
+def recalibration_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn both recalibrations on validation rows, and show on test rows what each gains over raw scores."""
+    val = materialize(score_counts(usable(read_validation(spark, data_dir))))
+    curves, blocks = concurrently(spark, lambda: fit_platt(val), lambda: isotonic_blocks(val))
+    test = score_counts(usable(read_test(spark, data_dir)))
+    test = apply_isotonic(apply_platt(test, curves).withColumnRenamed("calibrated", "platt"), blocks)
+    methods = {"raw": F.col("probability"), "platt": F.col("platt"), "isotonic": F.col("calibrated")}
+    recalibrated = melt(test, [*CELL, "n", "pos"], methods, "method", "probability").where("probability IS NOT NULL")
+    return with_brier_gate(calibration_metrics(recalibrated, [*CELL, "method"]))
+
+
 def bootstrap_intervals(
     spark: SparkSession,
     data_dir: str,

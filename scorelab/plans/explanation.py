@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorelab.defaults import EMPLOYEE, FLAG_THRESHOLD, LABEL, SEED, SNAPSHOT, UNIT
 from scorelab.functions.probability import is_flagged
+from scorelab.models.additive import AdditiveSettings, fit_additive
 from scorelab.models.classifier import score
 from scorelab.models.counterfactuals import counterfactuals, levers_for
 from scorelab.models.explanation import (
-    contribution_summary,
     expected_log_odds,
+    feature_importance,
     importance_ranks,
     local_effects,
     with_shapley_values,
 )
+from scorelab.models.preparation import TrainingSets
 from scorelab.operators.causal import WithinTeamRegression, with_indicators
 from scorelab.operators.quality import require_none
-from scorelab.operators.relational import at_newest, latest, melt
+from scorelab.operators.relational import at_newest, latest, one_group
 from scorelab.operators.splits import unambiguous_units
-from scorelab.plans.common import read_serving_model
+from scorelab.plans.common import read_serving_model, read_split
 from scorelab.session import materialize, small_frame
 from scorelab.sources.catalog import FEATURES, NUMERIC_FEATURES
 from scorelab.sources.inputs import read_catalog, read_input, read_mart
@@ -31,6 +33,10 @@ from scorelab.sources.outputs import Output
 ADDITIVITY_TOLERANCE = 1e-9
 PAY_CHANGE_WINDOW_MONTHS = 12
 
+# Rank correlations above which two explanations agree, and from which they partly do.
+AGREEMENT = 0.7
+PARTIAL_AGREEMENT = 0.4
+
 
 def accumulated_local_effects(spark: SparkSession, data_dir: str, *, n_bins: int = 10) -> DataFrame:
     """Show how the model's exit probability moves with each numeric feature, over the whole mart."""
@@ -41,16 +47,39 @@ def champion_attributions(spark: SparkSession, data_dir: str, output_dir: str |
     """Store the exact Shapley values of every row of the newest snapshot, and rank the features by them."""
     model, table = read_serving_model(spark, data_dir), Output(spark, output_dir).table("contributions")
     base_value = expected_log_odds(model)
-    contributions = {name: F.col("contributions")[name] for name in FEATURES}
 
     def require_additive(staged: DataFrame) -> None:
-        adds_up = F.abs(sum(contributions.values(), F.lit(base_value)) - F.col("log_odds")) <= ADDITIVITY_TOLERANCE
+        total = sum((F.col("contributions")[name] for name in FEATURES), F.lit(base_value))
+        adds_up = F.abs(total - F.col("log_odds")) <= ADDITIVITY_TOLERANCE
         require_none(staged.where(~adds_up), F.col(EMPLOYEE), "contributions do not add up to the log-odds")
 
     current = at_newest(read_mart(spark, data_dir), SNAPSHOT)
     table.write(with_shapley_values(current, model, FEATURES), check=require_additive)
-    means = melt(table.read(), [], contributions, "feature", "contribution").groupBy("feature")
-    return importance_ranks(means.agg(*contribution_summary())).withColumn("base_value", F.lit(base_value))
+    return feature_importance(table.read()).withColumn("base_value", F.lit(base_value))
+
+
+def attribution_agreement(
+    spark: SparkSession, data_dir: str, *, settings: AdditiveSettings = AdditiveSettings()
+) -> DataFrame:
+    """Cross-check the champion's Shapley ranking of the features with that of a freshly fitted additive model.
+
+    Both are mean absolute log-odds over the train rows. A post-hoc explanation can mislead; one that an
+    intrinsically readable model confirms, with a high ``rank_correlation``, is more credible.
+    """
+    train = read_split(spark, data_dir).part("train")
+    additive = fit_additive(TrainingSets.learn(train), "hybrid", replace(settings, one_hot=False))
+    effects = [(term.axes[0].feature, term.importance) for term in additive.main_effects]
+    intrinsic = importance_ranks(small_frame(spark, effects, "feature string, mean_abs_contribution double"))
+    shapley = feature_importance(with_shapley_values(train, read_serving_model(spark, data_dir), FEATURES))
+    first, second = (
+        ranks.selectExpr("feature", f"mean_abs_contribution AS {name}_importance", f"importance_rank AS {name}_rank")
+        for name, ranks in (("shapley", shapley), ("additive", intrinsic))
+    )
+    correlation = F.corr("shapley_rank", "additive_rank").over(Window.partitionBy(one_group("feature")))
+    verdict = F.when(correlation > AGREEMENT, "agree").when(correlation >= PARTIAL_AGREEMENT, "partial")
+    return first.join(second, "feature").withColumns(
+        {"rank_correlation": correlation, "verdict": verdict.otherwise("disagree")}
+    )
 
 
 def counterfactual_actions(

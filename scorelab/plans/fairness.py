@@ -13,7 +13,7 @@ from scorelab.functions.probability import TierCuts
 from scorelab.models.boosting import BoostedFit, BoostingSettings, fit_boosted
 from scorelab.models.cells import score_cells
 from scorelab.models.champion import save_model
-from scorelab.models.equalized_odds import EqualizedOdds
+from scorelab.models.equalized_odds import RATE_TOLERANCE, EqualizedOdds
 from scorelab.models.preparation import TrainingSets
 from scorelab.operators.calibration import reliability_table
 from scorelab.operators.correlation import discretized, mutual_information
@@ -127,7 +127,7 @@ def equalized_odds_training(
     output_dir: str | None = None,
     *,
     threshold: float = FLAG_THRESHOLD,
-    tolerance: float = 0.02,
+    tolerance: float = RATE_TOLERANCE,
     settings: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """Fit the boosted trees plainly, reweighed and under equalised odds, and compare accuracy with fairness.

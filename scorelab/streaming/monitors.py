@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scorelab.defaults import CELL, FLAG_THRESHOLD, SNAPSHOT
 from scorelab.functions.dates import utc_date
 from scorelab.functions.probability import exit_probability, is_flagged
-from scorelab.operators.calibration import base_rate_brier, bin_totals, calibration_from_bins
+from scorelab.operators.calibration import bin_totals, calibration_from_bins, with_brier_gate
 from scorelab.operators.scores import usable
 from scorelab.session import materialize
 from scorelab.sources.outputs import Output
@@ -24,8 +24,7 @@ def start_calibration_monitor(scores: DataFrame, output: Output) -> StreamingQue
     by = [*CELL, SNAPSHOT]
 
     def publish(bins: DataFrame, _: int) -> None:
-        passed = F.col("brier") <= base_rate_brier(F.col("base_rate"))
-        output.table("calibration_monitor").write(calibration_from_bins(bins, by).withColumn("passed_gate", passed))
+        output.table("calibration_monitor").write(with_brier_gate(calibration_from_bins(bins, by)))
 
     return start_batches(bin_totals(usable(scores), by), output, publish, mode="complete")
 
