@@ -10,6 +10,7 @@ from scorelab.functions.numeric import Value, column, finite
 DECIMAL_NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?\z"
 WHOLE_NUMBER = r"\A[+-]?+[0-9]++(?:\.0)?\z"
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TRUTH_VALUE = r"(?i)\A(?:true|false)\z"
 
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
 CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
@@ -36,8 +37,8 @@ def parse_date(text: Value) -> Column:
 
 def parse_boolean(text: Value) -> Column:
     """``true`` or ``false`` in any case."""
-    lowered = F.lower(column(text))
-    return F.when(lowered.isin("true", "false"), lowered == "true")
+    text = column(text)
+    return F.when(text.rlike(TRUTH_VALUE), text.try_cast("boolean"))
 
 
 # The reader of each warehouse type.
@@ -50,9 +51,9 @@ PARSERS = {
 }
 
 
-def folded(text: Value) -> Column:
-    """Text in lower case without outer spaces, for matching hand-typed keywords."""
-    return F.lower(F.trim(column(text)))
+def is_keyword(text: Value, keyword: str) -> Column:
+    """Whether hand-typed text is the keyword, in any case and with any outer spaces."""
+    return column(text).rlike(rf"(?i)\A *+\Q{keyword}\E *+\z")
 
 
 def csv_fields(line: Value) -> Column:

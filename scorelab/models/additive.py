@@ -8,8 +8,9 @@ the mean over several bags of rows.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import partial
 from itertools import combinations
 from typing import Any
 
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from scorelab.defaults import COHORTS, LABEL, SEED
+from scorelab.defaults import LABEL, SEED
 from scorelab.models.blocks import Block, Blocks, Sums, logistic, sampled
 from scorelab.models.classifier import Classifier, vectorized
 from scorelab.models.preparation import Bins, Columns, TrainingSets
@@ -26,10 +27,10 @@ from scorelab.models.solvers import quasi_newton
 PAIR_BINS = 8
 
 # The penalties as prior variances, in squared log-odds: of a numeric feature's effect from its first bin to
-# its last, of one level's effect, and of one cell of a pair table.
+# its last, of one level's effect, and of one cell of a pair table, for which the data choose among several.
 CURVE_VARIANCE = 0.5
 LEVEL_VARIANCE = 0.1
-PAIR_VARIANCE = 0.002
+PAIR_VARIANCES = (0.001, 0.01, 0.1, 1.0)
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,13 @@ class Term:
     effects: list[float]
     n_train: list[int]
 
+    @property
+    def mean(self) -> float:
+        return float(np.average(self.effects, weights=self.n_train))
+
+    def centred(self) -> Term:
+        return replace(self, effects=np.subtract(self.effects, self.mean).tolist())
+
     @property
     def importance(self) -> float:
         """Mean absolute effect over the training rows."""
@@ -100,8 +108,10 @@ class AdditiveModel(Classifier):
 class _Tables:
     """Several tables laid end to end in one vector. Each is named by the numbers of its axes."""
 
-    def __init__(self, axes: Sequence[Bins], tables: Sequence[tuple[int, ...]]) -> None:
-        self.axes, self.tables = axes, list(tables)
+    def __init__(
+        self, axes: Sequence[Bins], tables: Iterable[tuple[int, ...]], pair_variances: Mapping | None = None
+    ) -> None:
+        self.axes, self.tables, self.pair_variances = axes, list(tables), pair_variances
         self.sizes = [int(np.prod([axes[number].count for number in table])) for table in self.tables]
 
     def split(self, vector: np.ndarray) -> list[np.ndarray]:
@@ -117,7 +127,7 @@ class _Tables:
     def penalty(self, table: tuple[int, ...], size: int) -> np.ndarray:
         """The table's penalty as a quadratic form. The table without axes is the free intercept."""
         if len(table) != 1:
-            return np.eye(size) / PAIR_VARIANCE if table else np.zeros((1, 1))
+            return np.eye(size) / self.pair_variances[table] if table else np.zeros((1, 1))
         if self.axes[table[0]].levels is not None:
             return np.eye(size) / LEVEL_VARIANCE
         jumps = np.diff(np.eye(size), axis=0)
@@ -143,8 +153,9 @@ def _cell_totals(blocks: Blocks, tables: _Tables) -> np.ndarray:
     return blocks.total(measure)[0][0]
 
 
-def _fit_tables(blocks: Blocks, tables: _Tables, curvature: np.ndarray, settings: AdditiveSettings) -> np.ndarray:
+def _fit_terms(blocks: Blocks, tables: _Tables, totals: np.ndarray, settings: AdditiveSettings) -> list[Term]:
     """The tables' effects on top of the blocks' ``offset``, fitted for all bags at once and averaged."""
+    n_train, _, curvature = totals
     penalties = [tables.penalty(table, size) for table, size in zip(tables.tables, tables.sizes, strict=True)]
     inverses = [
         np.linalg.inv(np.diag(settings.bag_share * own + 1e-6) + penalty)
@@ -169,17 +180,40 @@ def _fit_tables(blocks: Blocks, tables: _Tables, curvature: np.ndarray, settings
         return loss + np.sum(bags * pull) / 2, gradient + pull
 
     start = np.zeros((settings.n_bags, sum(tables.sizes)))
-    return quasi_newton(evaluate, start, lambda bags: times(inverses, bags)).point.mean(axis=0)
+    averaged = quasi_newton(evaluate, start, partial(times, inverses)).point.mean(axis=0)
+    return [
+        Term([tables.axes[number] for number in table], effects.tolist(), n.astype(int).tolist())
+        for table, effects, n in zip(tables.tables, tables.split(averaged), tables.split(n_train), strict=True)
+    ]
+
 
+def _pair_evidence(totals: np.ndarray) -> tuple[float, float]:
+    """The best log Bayes factor of a pair's table against none, with the variance that gives it.
 
-def _pair_evidence(totals: np.ndarray) -> float:
-    """Log Bayes factor of a pair's table against none: its gain, less what its cells gain from noise."""
+    It is the table's gain less what its cells would gain from noise, so large tables get no advantage.
+    """
     _, gradient, curvature = totals
-    return float(np.sum(gradient**2 / (curvature + 1 / PAIR_VARIANCE) - np.log1p(curvature * PAIR_VARIANCE)) / 2)
+    return max(
+        (float(np.sum(gradient**2 / (curvature + 1 / variance) - np.log1p(curvature * variance)) / 2), variance)
+        for variance in PAIR_VARIANCES
+    )
+
+
+def _fit_pairs(blocks: Blocks, candidates: _Tables, settings: AdditiveSettings) -> list[Term]:
+    """Choose the pairs with the most evidence in what the blocks' ``offset`` leaves, and fit their tables."""
+    totals = dict(zip(candidates.tables, candidates.split(_cell_totals(blocks, candidates)), strict=True))
+    evidence = {pair: _pair_evidence(own) for pair, own in totals.items()}
+    best = sorted(evidence, key=evidence.get, reverse=True)[: settings.n_pairs]
+    pairs = _Tables(candidates.axes, best, {pair: evidence[pair][1] for pair in best})
+    return _fit_terms(blocks, pairs, np.hstack([totals[pair] for pair in best]), settings)
+
+
+def _with_offset(block: Block, tables: _Tables, effects: np.ndarray) -> Block:
+    return {**block, "offset": _look_up(tables, [tables.cells(block, table) for table in tables.tables], effects)}
 
 
 def fit_additive(
-    sets: TrainingSets, cohort: str = COHORTS[-1], settings: AdditiveSettings = AdditiveSettings()
+    sets: TrainingSets, cohort: str = "hybrid", settings: AdditiveSettings = AdditiveSettings()
 ) -> AdditiveModel:
     """Fit the model to a single training set."""
     (classes,), preparation = sets.classes, sets.preparation(cohort)
@@ -193,28 +227,10 @@ def fit_additive(
         return {"codes": [axis.codes(rows) for axis in axes], "label": label, "weight": weights[label], "offset": 0.0}
 
     mains = _Tables(axes, [(), *((number,) for number in range(len(fine)))])
-    candidates = _Tables(axes, list(combinations(range(len(fine), len(axes)), 2)))
+    candidates = _Tables(axes, combinations(range(len(fine), len(axes)), 2))
     with Blocks(sets.inputs(), sets.sizes, pack) as blocks:
-        totals = _cell_totals(blocks, mains)
-        effects = _fit_tables(blocks, mains, totals[2], settings)
-        fitted = list(zip(mains.tables, mains.split(effects), mains.split(totals[0]), strict=True))
+        terms = _fit_terms(blocks, mains, _cell_totals(blocks, mains), settings)
         if settings.n_pairs and candidates.tables:
-
-            def add_main_effects(block: Block) -> Block:
-                cells = [mains.cells(block, table) for table in mains.tables]
-                return {**block, "offset": _look_up(mains, cells, effects)}
-
-            blocks.update(add_main_effects)
-            measured = zip(candidates.tables, candidates.split(_cell_totals(blocks, candidates)), strict=True)
-            best = dict(sorted(measured, key=lambda pair: -_pair_evidence(pair[1]))[: settings.n_pairs])
-            pairs, totals = _Tables(axes, list(best)), np.hstack(list(best.values()))
-            pair_effects = _fit_tables(blocks, pairs, totals[2], settings)
-            fitted += zip(pairs.tables, pairs.split(pair_effects), pairs.split(totals[0]), strict=True)
-
-    means = [np.average(table_effects, weights=n_train) for _, table_effects, n_train in fitted]
-    terms = [
-        Term([axes[number] for number in table], (table_effects - mean).tolist(), n_train.astype(int).tolist())
-        for (table, table_effects, n_train), mean in zip(fitted, means, strict=True)
-        if table
-    ]
-    return AdditiveModel(float(sum(means)), terms)
+            blocks.update(partial(_with_offset, tables=mains, effects=np.hstack([term.effects for term in terms])))
+            terms += _fit_pairs(blocks, candidates, settings)
+    return AdditiveModel(sum(term.mean for term in terms), [term.centred() for term in terms if term.axes])

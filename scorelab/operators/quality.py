@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scorelab.defaults import CELL, COHORTS, EMPLOYEE, LABEL, SNAPSHOT, UNIT
 from scorelab.errors import QualityGateError
-from scorelab.functions.text import folded
+from scorelab.functions.text import is_keyword
 from scorelab.sources.catalog import LEGACY_TYPE_NAMES, Catalog
 
 LABEL_WINDOW_MONTHS = 12
@@ -91,7 +91,7 @@ def with_timing_finding(mart: DataFrame, employees: DataFrame) -> DataFrame:
     """The dated, labelled mart rows, each with the first thing that staff records hold against it."""
     records = employees.select(EMPLOYEE, "hire_date", "exit_date", "exit_type", F.lit(True).alias("is_known"))
     snapshot, exit_date = F.col(SNAPSHOT), F.col("exit_date")
-    resigned = (folded("exit_type") == "voluntary") & (exit_date <= F.add_months(snapshot, LABEL_WINDOW_MONTHS))
+    resigned = is_keyword("exit_type", "voluntary") & (exit_date <= F.add_months(snapshot, LABEL_WINDOW_MONTHS))
     finding = (
         F.when(F.isnull("is_known"), "unknown_employee")
         .when(snapshot < F.col("hire_date"), "before_hire")

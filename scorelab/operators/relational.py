@@ -63,7 +63,7 @@ def one_group(name: str) -> Column:
 
     It is derived from any column, since Spark takes a constant key for an oversight and warns about it.
     """
-    return F.expr(f"hash(`{name}`) * 0")
+    return F.expr(f"hash(`{name}`) % 1")
 
 
 def rank_among_few(order: Column, name: str) -> Column:

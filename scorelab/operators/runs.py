@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorelab.functions.text import folded, parse_double
+from scorelab.functions.text import is_keyword, parse_double
 from scorelab.operators.ordering import ranked
 from scorelab.operators.ranking import COMPARISON_METRICS
 
@@ -57,8 +57,8 @@ def leaderboard(entries: DataFrame) -> DataFrame:
 
 def screen_requests(requests: DataFrame, runs: DataFrame) -> DataFrame:
     """One row per ``request_id``, with its ``stage_name`` and the ``reason`` to reject it, if any."""
-    asked = folded(F.coalesce("target_stage", F.lit(STAGES[0])))
-    stage = F.coalesce(*(F.when(asked == name.lower(), name) for name in STAGES))
+    asked = F.coalesce("target_stage", F.lit(STAGES[0]))
+    stage = F.coalesce(*(F.when(is_keyword(asked, name), name) for name in STAGES))
     known = runs.select("run_id", F.lit(True).alias("is_known")).distinct()
     reason = F.when(F.isnull("is_known"), "unknown_run").when(stage.isNull(), "unknown_stage")
     return (

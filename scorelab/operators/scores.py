@@ -40,13 +40,13 @@ def usable(scores: DataFrame) -> DataFrame:
 
 def unusable(scores: DataFrame) -> DataFrame:
     """The rows that :func:`usable` leaves out, with the ``reason``."""
+    # Parquet statistics overlook NaN, so a plain range filter pushed to the scan would lose those rows.
     reason = (
         F.when(finite("probability").isNull(), "non_finite_probability")
         .when(~is_probability("probability"), "probability_out_of_range")
-        .otherwise("no_label")
+        .when(F.isnull("exit_label"), "no_label")
     )
-    is_unusable = F.isnull("exit_label") | F.isnull("probability") | ~is_probability("probability")
-    return scores.where(is_unusable).withColumn("reason", reason)
+    return scores.withColumn("reason", reason).where("reason IS NOT NULL")
 
 
 def unusable_counts(scores: DataFrame, by: Sequence[str] = CELL) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
+from urllib.parse import quote_plus
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from scorelab.errors import QualityGateError
 from scorelab.operators.runs import next_versions, screen_entries, screen_requests, with_current_flag
 from scorelab.session import concurrently, materialize, small_frame
+from scorelab.sources.files import Location
 from scorelab.sources.outputs import Output
 
 
@@ -76,7 +78,7 @@ class Registry:
     """Numbered versions of named models, each registered for one stage."""
 
     def __init__(self, output: Output) -> None:
-        self.spark = output.spark
+        self.spark, self._models = output.spark, output.location / "registered_models"
         self.registered = output.table("model_versions")
         self.rejected = output.table("rejected_requests")
 
@@ -105,3 +107,15 @@ class Registry:
     def versions(self) -> DataFrame:
         """Every version, with ``is_current`` on the one that its name and stage now serve."""
         return with_current_flag(self.registered.read())
+
+    def location_of(self, name: str, version: int) -> Location:
+        """Where a version's champion is kept."""
+        return self._models / f"{quote_plus(name)}-v{version}"
+
+    def serving(self, name: str, stage: str = "Production") -> Location:
+        """Where the champion is kept that a name and stage now serve."""
+        own = self.registered.read().where((F.col("registered_name") == name) & (F.col("stage_name") == stage))
+        version = own.agg(F.max("model_version")).first()[0]
+        if version is None:
+            raise LookupError(f"no version of {name} is in stage {stage}")
+        return self.location_of(name, version)

@@ -1,12 +1,29 @@
 """The Spark session and the data folders that all tests share."""
 
+import math
 import os
+from itertools import product
 from pathlib import Path
+from random import Random
 
 import pytest
 
+from scorelab.operators import ordering, relational
 from scorelab.session import build_session
+from scorelab.sources.catalog import MART
+from scorelab.sources.inputs import SCHEMAS
 from scorelab.sources.outputs import Output
+from tests.support import read_rows, write_inputs
+
+NULLABLE = {
+    "feature_mart": MART.names,
+    "employees": ["dept_id", "gender", "birth_date", "hire_date", "exit_type", "annual_salary", "pay_change_dates"],
+    "survival_scores": ["risk_score", "stay_3m", "stay_6m", "stay_12m"],
+}
+REPEATABLE = (
+    *("feature_mart", "model_scores", "prediction_feed", "survival_scores"),
+    *("schema_dumps", "run_log", "registry_requests"),
+)
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +57,35 @@ def medium_data(data_root):
 @pytest.fixture
 def output(spark, tmp_path):
     return Output(spark, str(tmp_path / "output"))
+
+
+@pytest.fixture
+def many_ranges(monkeypatch):
+    """Make small inputs take the plan that large ones get."""
+    monkeypatch.setattr(ordering, "SINGLE_RANGE_ROWS", 0)
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 0)
+
+
+@pytest.fixture(scope="session")
+def rough_data(small_data, tmp_path_factory):
+    """The small tables, deliberately spoiled for the tests: more nulls, many copies, and hot keys."""
+    folder, random = tmp_path_factory.mktemp("rough"), Random(7)
+    tables = {name: read_rows(small_data, name) for name in ("feature_mart", *SCHEMAS)}
+    for name, columns in NULLABLE.items():
+        for row, column in product(tables[name], columns):
+            if random.random() < 0.04:
+                is_double = isinstance(row[column], float)
+                row[column] = random.choice([None, math.nan, math.inf, -math.inf]) if is_double else None
+    for row in tables["model_scores"]:
+        row.update(random_score_change(row["score_id"]))
+    for name in REPEATABLE:
+        rows = tables[name]
+        rows += random.choices(rows, k=len(rows) // 10) + [rows[3]] * (len(rows) // 2)
+        random.shuffle(rows)
+    return write_inputs(folder, **tables)
+
+
+def random_score_change(score_id):
+    """The same change for all copies of a score: a third of them tie, and some lose a value."""
+    changes = [{"probability": 0.3}, {"exit_label": None}, {"probability": None}, {"dept_id": None}, {}]
+    return Random(score_id).choices(changes, weights=[33, 3, 3, 20, 41])[0]

@@ -1,8 +1,10 @@
 """Building small inputs, and comparing results."""
 
 import datetime
+import io
 import math
 from collections.abc import Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -147,3 +149,58 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     for found, wanted in zip(actual, expected):
         assert list(found) == list(wanted)
         assert _is_close(list(found.values()), list(wanted.values()), tolerance), f"{found} != {wanted}"
+
+
+def average_precision(labels, probabilities, weights=None) -> float:
+    """Step-wise average precision, straight from its definition."""
+    labels, probabilities = np.array(labels, float), np.array(probabilities)
+    weights = np.ones(len(labels)) if weights is None else np.array(weights, float)
+    total = 0.0
+    for threshold in np.unique(probabilities[labels * weights > 0]):
+        flagged = weights * (probabilities >= threshold)
+        total += (weights * (probabilities == threshold)) @ labels * (flagged @ labels) / flagged.sum()
+    return total / (weights @ labels) if total else 0.0
+
+
+def roc_area(labels, probabilities) -> float:
+    """The share of positive-negative pairs in the right order, ties counting half."""
+    labels, probabilities = np.array(labels, bool), np.array(probabilities)
+    return (np.sign(probabilities[labels, None] - probabilities[~labels]).mean() + 1) / 2
+
+
+def sigmoid(log_odds):
+    return 1 / (1 + np.exp(-log_odds))
+
+
+@contextmanager
+def session_settings(spark, settings: Mapping[str, str]):
+    """Run with other session settings, and put the earlier ones back."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def holds(condition, row: Mapping) -> bool:
+    """A tree condition's answer for one row."""
+    value = row[condition.feature]
+    if isinstance(condition.cut, str):
+        return condition.if_missing if value is None else value == condition.cut
+    return condition.if_missing if value is None or not math.isfinite(value) else value < condition.cut
+
+
+def walk(node, row: Mapping) -> float:
+    """The value of the leaf that one row reaches."""
+    while node.condition:
+        node = node.yes if holds(node.condition, row) else node.no
+    return node.value
