@@ -28,6 +28,8 @@ def doubles(values: Iterable[float]) -> Column:
 
 def finite(value: Value) -> Column:
     """The value as a double, with NaN and infinities turned into null."""
+    if isinstance(value, str):
+        return F.expr(f"IF(abs(double(`{value}`)) < double('inf'), double(`{value}`), NULL)")
     number = column(value).cast("double")
     return F.when(F.abs(number) < math.inf, number)
 
@@ -76,7 +78,7 @@ def equal_width_bin(value: Value, low: Value, high: Value, n_bins: Value) -> Col
     return last_edge_reached(column(value), low, width, n_bins, lambda index: low + index * width)
 
 
-def edges_below(value: Value, edges: Iterable[float]) -> Column:
-    """How many of a few edges lie strictly below the value; null for a null value."""
-    value = column(value)
-    return sum(((value > edge).cast("int") for edge in edges), F.when(value.isNotNull(), 0))
+def edges_below(name: str, edges: Iterable[float]) -> Column:
+    """How many of a few edges lie strictly below a column's value; null unless that is finite."""
+    passed = " + ".join(["0", *(f"int(`{name}` > {float(edge)!r}D)" for edge in edges)])
+    return F.when(finite(name).isNotNull(), F.expr(passed))

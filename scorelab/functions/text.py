@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +20,11 @@ CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 CSV_RECORD = rf"\A{CSV_FIELD}(?:,{CSV_FIELD})*+\z"
 
 
+def texts(values: Iterable[str]) -> Column:
+    """A literal ``array<string>``, built in one call however many values it has."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
 def parse_double(text: Value) -> Column:
     """A finite decimal number with optional sign and exponent."""
     text = column(text)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorelab.defaults import FLAG_THRESHOLD, LABEL
+from scorelab.functions.text import texts
 from scorelab.operators.fairness import MIN_JUDGED
 from scorelab.session import collect_bounded
 
@@ -50,7 +51,7 @@ class EqualizedOdds:
 
     def stratum(self) -> Column:
         """Each row's position in :attr:`weights`."""
-        number = F.array_position(F.lit(self.names).cast("array<string>"), F.col(self.group))
+        number = F.array_position(texts(self.names), F.col(self.group))
         return (2 * F.coalesce(number, F.lit(0)) + F.col(LABEL).cast("int")).cast("int")
 
     def update(self, n_flagged: np.ndarray) -> None:

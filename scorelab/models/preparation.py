@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from scorelab.defaults import LABEL, UNIT
 from scorelab.functions.numeric import doubles, finite
+from scorelab.functions.text import texts
 from scorelab.operators.profiling import ValueCounts, step_values
 from scorelab.operators.weights import ClassCounts
 from scorelab.session import collect_bounded, concurrently
@@ -121,7 +122,7 @@ class Preparation:
 
     def filled(self, name: str, value: Column | None = None) -> Column:
         """A feature without missing values: the median, a level of its own, or false in their place."""
-        value = F.col(name) if value is None else value
+        value = name if value is None else value
         if name in self.levels:
             return F.coalesce(value, F.lit(MISSING_LEVEL))
         return F.coalesce(finite(value), F.lit(self.numeric[name].median if name in self.numeric else 0.0))
@@ -133,7 +134,7 @@ class Preparation:
 
     def level_number(self, name: str, value: Column | None = None) -> Column:
         """Position, from 1, of a categorical value among the training levels; 0 for an unseen one."""
-        return F.array_position(F.lit(self.levels[name]), self.filled(name, value)).cast("int")
+        return F.array_position(texts(self.levels[name]), self.filled(name, value)).cast("int")
 
     def linear_vector(self) -> Column:
         """The design row as ``array<double>``. An unseen level sets none of its feature's indicators."""
@@ -218,13 +219,13 @@ class TrainingSets:
             catalog.features(type_family=family) for family in ("numeric", "categorical", "boolean")
         )
         counts = ValueCounts.of(rows.fillna(MISSING_LEVEL, categorical), [*numeric, *categorical, LABEL], ["set_id"])
-        summaries, texts = concurrently(
+        summaries, levels = concurrently(
             rows.sparkSession,
             lambda: counts.number_summary({"median": 0.5}, QUANTILE_STEPS).collect(),
             lambda: collect_bounded(counts.texts(), n_sets * MAX_LEVELS, "levels of categorical features"),
         )
         seen: dict[tuple[int, str], dict[str, int]] = defaultdict(dict)
-        for row in texts:
+        for row in levels:
             seen[row.set_id, row.column_name][row.text] = row.n
         classes = [ClassCounts(seen[s, LABEL].get("true", 0), seen[s, LABEL].get("false", 0)) for s in range(n_sets)]
         fits = {

@@ -104,21 +104,24 @@ def bare(node: Node) -> BareTree:
     return node.value if node.condition is None else (tuple(node.condition), bare(node.yes), bare(node.no))
 
 
+def _leaf_number(tree: BareTree, answers: Answers, values: list[float]) -> np.ndarray | int:
+    """Append the tree's leaf values to ``values`` and tell, without branching, which one each row reaches."""
+    if not isinstance(tree, tuple):
+        values.append(tree)
+        return len(values) - 1
+    yes, no = _leaf_number(tree[1], answers, values), _leaf_number(tree[2], answers, values)
+    reached = answers[tree[0]] * (yes - no)
+    reached += no
+    return reached
+
+
 def staged_log_odds(trees: Iterable[BareTree], columns: Columns, n_rows: int) -> Iterator[np.ndarray]:
-    """Inside a task: a batch's log-odds after each further tree, by branch-free arithmetic on leaf numbers."""
+    """Inside a task: a batch's log-odds after each further tree."""
     answers, log_odds = Answers(columns), np.zeros(n_rows)
-
-    def leaf_number(tree: BareTree, values: list[float]) -> np.ndarray | int:
-        if not isinstance(tree, tuple):
-            values.append(tree)
-            return len(values) - 1
-        yes, no = leaf_number(tree[1], values), leaf_number(tree[2], values)
-        return no + answers[tree[0]] * (yes - no)
-
-    for root in trees:
-        leaf_values: list[float] = []
-        reached = leaf_number(root, leaf_values)
-        log_odds = log_odds + np.array(leaf_values).take(reached)
+    for tree in trees:
+        values: list[float] = []
+        reached = _leaf_number(tree, answers, values)
+        log_odds = log_odds + np.array(values).take(reached)
         yield log_odds
 
 

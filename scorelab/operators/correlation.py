@@ -98,8 +98,9 @@ def pairwise_spearman(numbers: DataFrame) -> DataFrame:
     )
     margins = {names.index(row.column_name): row for row in margins.collect()}
 
+    # Columns with many values need a shuffle. They go first, while the rows are still narrow.
     looked_up = numbers
-    for a, margin in margins.items():
+    for a, margin in sorted(margins.items(), key=lambda entry: -entry[1].n_values):
         table = ranks.where(F.col("column_name") == names[a])
         table = table.select(F.col("value").alias(names[a]), F.col("ranks").alias(f"ranks{a}"))
         looked_up = looked_up.join(broadcast_if_small(table, margin.n_values), names[a], "left")
@@ -123,7 +124,7 @@ def discretized(rows: DataFrame, continuous: Sequence[str], n_bins: int = 10) ->
     """All columns as text categories, the ``continuous`` ones by exact quantile bin. Ties share a bin."""
     summaries = ValueCounts.of(rows, continuous).number_summary({}, n_bins).collect()
     edges = {summary.column_name: step_values(summary)[:-1] for summary in summaries}
-    bins = {name: edges_below(finite(name), edges.get(name, [])) for name in continuous}
+    bins = {name: edges_below(name, edges.get(name, [])) for name in continuous}
     return rows.select(*(bins.get(name, F.col(name)).cast("string").alias(name) for name in rows.columns))
 
 
@@ -132,13 +133,9 @@ def mutual_information(categories: DataFrame, targets: Sequence[str]) -> DataFra
 
     It is the two marginal entropies less the joint one, and so needs nothing but counts of counts.
     """
-    pairs = [
-        F.expr(f"struct('{target}' AS target, '{name}' AS feature, `{target}` AS a, `{name}` AS b)")
-        for target in targets
-        for name in categories.columns
-        if name != target
-    ]
-    joint = categories.select(F.inline(F.array(*pairs))).groupBy("target", "feature", "a", "b").count()
+    pairs = [f"'{a}', '{b}', `{a}`, `{b}`" for a in targets for b in categories.columns if a != b]
+    stacked = categories.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (target, feature, a, b)")
+    joint = stacked.groupBy("target", "feature", "a", "b").count()
     pair = ["target", "feature"]
     levels = joint.groupingSets([[*pair, "a", "b"], [*pair, "a"], [*pair, "b"], pair], *pair, "a", "b").agg(
         F.expr("sum(count) AS n"), F.expr("IF(grouping(a) = grouping(b), 1, -1) AS sign")

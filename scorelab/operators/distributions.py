@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelab.defaults import LABEL, SNAPSHOT
-from scorelab.functions.numeric import equal_width_bin, finite, ratio
+from scorelab.functions.numeric import doubles, equal_width_bin, finite, ratio
 from scorelab.operators.profiling import numeric_columns
-from scorelab.operators.relational import melt
+from scorelab.operators.relational import melt, stacked
 from scorelab.session import materialize, small_frame
 
 DISTANCE_BINS = 24
@@ -19,15 +19,23 @@ DISTANCE_BINS = 24
 DISTANCE_LIMIT = 0.10
 
 
-def equal_width_bins(rows: DataFrame, features: Sequence[str], n_bins: int) -> dict[str, Column]:
-    """Each feature's bin number between its finite extremes; null for a missing value."""
-    if not features:
-        return {}
-    extremes = rows.agg(*(F.array(F.min(finite(name)), F.max(finite(name))) for name in features)).first()
-    return {
-        name: equal_width_bin(finite(name), low or 0.0, high or 0.0, n_bins)
-        for name, (low, high) in zip(features, extremes, strict=True)
-    }
+def categorized(rows: DataFrame, keep: Sequence[str], features: Sequence[str], n_bins: int) -> DataFrame:
+    """One row per input row and ``feature``, with its category in ``bin_no`` or ``level``, or in neither.
+
+    Numbers fall into equal-width bins between their finite extremes; other values are their own level.
+    """
+    numeric = [name for name in features if name in numeric_columns(rows)]
+    spans = (F.array(F.min(finite(name)), F.max(finite(name))).alias(name) for name in numeric)
+    extremes = rows.agg(F.count("*"), *spans).first()
+
+    def entry(name: str) -> list[Column]:
+        if name in numeric:
+            return [F.col(name).cast("double"), doubles(end or 0.0 for end in extremes[name]), F.expr("string(NULL)")]
+        return [F.expr("double(NULL)"), doubles([0.0, 0.0]), F.col(name).cast("string")]
+
+    values = rows.select(*keep, stacked({name: entry(name) for name in features}).alias("feature", "x", "span", "level"))
+    bin_no = equal_width_bin(finite("x"), F.expr("span[0]"), F.expr("span[1]"), n_bins)
+    return values.select(*keep, "feature", bin_no.alias("bin_no"), "level")
 
 
 def _hellinger(first_share: str, second_share: str) -> Column:
@@ -42,7 +50,7 @@ def group_distance(
     The distance is null when either side has no value.
     """
     counts = (
-        melt(rows, [inside.alias("inside")], equal_width_bins(rows, features, n_bins), "feature", "bin_no")
+        categorized(rows.withColumn("inside", inside), ["inside"], features, n_bins)
         .where("bin_no IS NOT NULL")
         .groupBy("feature", "bin_no")
         .agg(F.expr("count_if(inside) AS n_inside"), F.expr("count_if(NOT inside) AS n_outside"))
@@ -62,17 +70,13 @@ def group_distance(
 
 def snapshot_drift(rows: DataFrame, features: Sequence[str], n_bins: int = DISTANCE_BINS) -> DataFrame:
     """Per feature and snapshot, the distance from the snapshot before. Being missing is a category."""
-    dated = rows.where(F.isnotnull(SNAPSHOT))
-    bins = equal_width_bins(dated, [name for name in features if name in numeric_columns(rows)], n_bins)
-    categories = {name: bins.get(name, F.col(name)).cast("string") for name in features}
-    counts = materialize(
-        melt(dated, [SNAPSHOT], categories, "feature", "category").groupBy("feature", SNAPSHOT, "category").count()
-    )
+    dated, category = rows.where(F.isnotnull(SNAPSHOT)), ["feature", "bin_no", "level"]
+    counts = materialize(categorized(dated, [SNAPSHOT], features, n_bins).groupBy(SNAPSHOT, *category).count())
     dates = (
         counts.groupBy("feature", SNAPSHOT)
         .agg(
             F.expr("sum(count) AS n_rows"),
-            F.expr("sum(IF(category IS NULL, count, 0)) / sum(count) AS missing_share"),
+            F.expr("sum(IF(bin_no IS NULL AND level IS NULL, count, 0)) / sum(count) AS missing_share"),
         )
         .withColumns(
             {
@@ -83,12 +87,11 @@ def snapshot_drift(rows: DataFrame, features: Sequence[str], n_bins: int = DISTA
     )
     # A share takes part twice: as "now" on its own date and as "before" on the next one.
     both_roles = counts.join(dates, ["feature", SNAPSHOT]).selectExpr(
-        "feature",
-        "category",
+        *category,
         f"stack(2, {SNAPSHOT}, count / n_rows, 0D, next_date, 0D, count / n_rows) AS ({SNAPSHOT}, now, before)",
     )
     distances = (
-        both_roles.groupBy("feature", SNAPSHOT, "category")
+        both_roles.groupBy(SNAPSHOT, *category)
         .agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
         .groupBy("feature", SNAPSHOT)
         .agg(_hellinger("now", "before"))

@@ -13,8 +13,8 @@ from scorelab.functions.numeric import Value, column, comparable, ratio
 from scorelab.functions.probability import TIERS, TierCuts, is_flagged
 from scorelab.operators.calibration import bin_totals, calibration_from_bins
 from scorelab.operators.ranking import fill_cutoff_slots, score_curve, top_cutoffs
-from scorelab.operators.relational import broadcast_if_small, join_groups, melt
-from scorelab.session import materialize, materialize_counted, small_frame
+from scorelab.operators.relational import as_lookup, join_groups, melt
+from scorelab.session import materialize, small_frame
 
 SINGLE_ATTRIBUTES = ("gender", "age_band", "tenure_band")
 ATTRIBUTES = (*SINGLE_ATTRIBUTES, "compound")
@@ -164,7 +164,7 @@ def with_impact_ratio(groups: DataFrame, by: Sequence[str], chosen: str, size: s
 def top_share_impact(grouped: DataFrame, top_share: float = 0.1, tie_break: Sequence[str] = ("score_id",)) -> DataFrame:
     """Each judged group's chance of being among a cell's riskiest rows, against the most selected group."""
     grouped = materialize(grouped.select(*CELL, *tie_break, *ATTRIBUTES, "exit_label", "probability"))
-    cutoffs = broadcast_if_small(*materialize_counted(top_cutoffs(score_curve(grouped), [top_share])))
+    cutoffs = as_lookup(top_cutoffs(score_curve(grouped), [top_share]))
     above = join_groups(grouped, cutoffs.selectExpr(*CELL, "probability AS cutoff"), CELL)
     above = above.selectExpr(*ATTRIBUTES, "1L AS n", "bigint(probability > cutoff) AS taken")
     tied = fill_cutoff_slots(grouped, cutoffs, CELL, tie_break, ATTRIBUTES)

@@ -61,12 +61,12 @@ class ValueCounts:
     def of(cls, rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> ValueCounts:
         numeric, no_number, no_text = numeric_columns(rows), F.expr("double(NULL)"), F.expr("string(NULL)")
         values = {
-            name: (finite(name), no_text) if name in numeric else (no_number, F.col(name).cast("string"))
+            name: (F.col(name).cast("double"), no_text) if name in numeric else (no_number, F.col(name).cast("string"))
             for name in columns
         }
         counts = (
             rows.select(*by, stacked(values).alias("column_name", "number", "text"))
-            .where("number IS NOT NULL OR text IS NOT NULL")
+            .where(finite("number").isNotNull() | F.isnotnull("text"))
             .groupBy(*by, "column_name", "number", "text")
             .agg(F.count("*").alias("n"))
         )

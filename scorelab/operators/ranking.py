@@ -15,7 +15,7 @@ from scorelab.defaults import CELL, EMPLOYEE, SNAPSHOT
 from scorelab.functions.numeric import doubles, ratio
 from scorelab.functions.probability import is_probability
 from scorelab.operators.ordering import running_totals
-from scorelab.operators.relational import at_newest, broadcast_if_small, first_per_group, join_groups, latest
+from scorelab.operators.relational import as_lookup, at_newest, broadcast_if_small, first_per_group, join_groups, latest
 from scorelab.operators.scores import squared_error, tallied, tally_sums
 from scorelab.session import materialize, materialize_counted
 
@@ -118,7 +118,7 @@ def top_share_metrics(
 ) -> DataFrame:
     """Precision, recall and lift of acting on exactly the riskiest ``ceil(n * share)`` rows of a group."""
     curve = score_curve(scored, by) if curve is None else curve
-    cutoffs = broadcast_if_small(*materialize_counted(top_cutoffs(curve, shares)))
+    cutoffs = as_lookup(top_cutoffs(curve, shares))
     hits = (
         fill_cutoff_slots(scored, cutoffs, by, tie_break, ["exit_label"])
         .groupBy(*by, "top_share", "n_top", "probability", "total_n", "total_pos")

@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorelab.session import materialize_counted
+
 MAX_BROADCAST_ROWS = 200_000
 
 
@@ -17,6 +19,15 @@ def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Store an aggregate for joining back to rows whose keys may be hot.
+
+    A small one is broadcast. A large one arrives as a plain shuffle, which adaptive execution can split at a
+    hot key; it could not if the join shared its partitions with the aggregation.
+    """
+    return broadcast_if_small(*materialize_counted(rows))
+
+
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which null is a key like any other, as in ``groupBy``."""
     if not keys:

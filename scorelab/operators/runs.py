@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scorelab.functions.text import is_keyword, parse_double
 from scorelab.operators.ordering import ranked
 from scorelab.operators.ranking import COMPARISON_METRICS
+from scorelab.operators.relational import as_lookup
 
 ENTRY_KEY = r"\A[A-Za-z0-9 ._/-]++\z"
 
@@ -63,7 +64,7 @@ def screen_requests(requests: DataFrame, runs: DataFrame) -> DataFrame:
     reason = F.when(F.isnull("is_known"), "unknown_run").when(stage.isNull(), "unknown_stage")
     return (
         requests.dropDuplicates(["request_id"])
-        .join(known, "run_id", "left")
+        .join(as_lookup(known), "run_id", "left")
         .select(*requests.columns, stage.alias("stage_name"), reason.alias("reason"))
     )
 
@@ -73,7 +74,7 @@ def next_versions(accepted: DataFrame, registered: DataFrame | None) -> DataFram
     numbered = ranked(accepted, ["registered_name"], ["requested_at", "request_id"], "model_version")
     if registered is not None:
         highest = registered.groupBy("registered_name").agg(F.max("model_version").alias("highest"))
-        numbered = numbered.join(highest, "registered_name", "left").withColumn(
+        numbered = numbered.join(as_lookup(highest), "registered_name", "left").withColumn(
             "model_version", F.expr("model_version + coalesce(highest, 0)")
         )
     return numbered.select("registered_name", "model_version", "request_id", "run_id", "stage_name")
@@ -83,4 +84,4 @@ def with_current_flag(registered: DataFrame) -> DataFrame:
     """Add ``is_current``: whether a version is the highest of its name and stage."""
     key = ["registered_name", "stage_name"]
     highest = registered.groupBy(*key).agg(F.max("model_version").alias("highest"))
-    return registered.join(highest, key).selectExpr(*registered.columns, "model_version = highest AS is_current")
+    return registered.join(as_lookup(highest), key).selectExpr(*registered.columns, "model_version = highest AS is_current")

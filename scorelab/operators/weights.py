@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelab.defaults import LABEL
-from scorelab.operators.relational import broadcast_if_small, join_groups
-from scorelab.session import materialize_counted
+from scorelab.operators.relational import as_lookup, join_groups
 
 
 @dataclass(frozen=True)
@@ -71,5 +70,4 @@ def with_reweighing(train: DataFrame, group: str, label: str = LABEL) -> DataFra
     cells = train.groupBy(group, label).agg(F.count("*").alias("n"))
     label_share = by_class(counts.negatives, counts.positives, label) / counts.n_rows
     weight = label_share * F.sum("n").over(Window.partitionBy(group)) / F.col("n")
-    weights = materialize_counted(cells.select(group, label, weight.alias("sample_weight")))
-    return join_groups(train, broadcast_if_small(*weights), [group, label])
+    return join_groups(train, as_lookup(cells.select(group, label, weight.alias("sample_weight"))), [group, label])

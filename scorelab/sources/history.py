@@ -15,7 +15,7 @@ from scorelab.operators.predictions import (
     valid_predictions,
 )
 from scorelab.operators.relational import latest
-from scorelab.session import concurrently
+from scorelab.session import concurrently, materialize
 from scorelab.sources.outputs import Output
 
 
@@ -33,10 +33,11 @@ class PredictionHistory:
 
     def merge(self, feed: DataFrame) -> None:
         """Take in a batch of the feed. Batches may come in any order, and more than once."""
+        batch = materialize(live(feed))
         concurrently(
             self.spark,
-            lambda: self._merge_valid(valid_predictions(live(feed))),
-            lambda: self.invalid.append_unseen(invalid_predictions(live(feed)), ["prediction_id"]),
+            lambda: self._merge_valid(valid_predictions(batch)),
+            lambda: self.invalid.append_unseen(invalid_predictions(batch), ["prediction_id"]),
         )
 
     def _merge_valid(self, valid: DataFrame) -> None:
