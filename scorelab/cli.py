@@ -38,8 +38,8 @@ from scorelab.plans import (
 from scorelab.session import build_session
 
 JOB_MODULES = (
-    *(ingestion, quality, exploration, features, training, tuning, lifecycle, evaluation),
-    *(decisions, fairness, survival, explanation, serving, tracking, streams),
+    ingestion, quality, exploration, features, training, tuning, lifecycle, evaluation,
+    decisions, fairness, survival, explanation, serving, tracking, streams,
 )
 
 

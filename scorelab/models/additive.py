@@ -163,7 +163,8 @@ def _fit_terms(blocks: Blocks, tables: _Tables, totals: np.ndarray, settings: Ad
     ]
 
     def times(matrices: list[np.ndarray], bags: np.ndarray) -> np.ndarray:
-        return np.hstack([np.einsum("bi,ij->bj", part, matrix) for part, matrix in zip(tables.split(bags), matrices, strict=True)])
+        pairs = zip(tables.split(bags), matrices, strict=True)
+        return np.hstack([np.einsum("bi,ij->bj", part, matrix) for part, matrix in pairs])
 
     def measure(block: Block, bags: np.ndarray) -> Sums:
         cells, loss, gradients = [tables.cells(block, table) for table in tables.tables], 0.0, []

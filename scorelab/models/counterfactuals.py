@@ -8,7 +8,7 @@ lack enough alternatives.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import IntegralType, StringType
 
 from scorelab.errors import SizeLimitError
@@ -31,6 +32,9 @@ CELLS_PER_STEP = 1_000_000
 # How far below a cut a fractional feature is moved to get under it.
 UNDERCUT = 1e-6
 
+# An action must clear the threshold by more than summation noise.
+LOG_ODDS_MARGIN = 1e-9
+
 
 @dataclass(frozen=True)
 class Lever:
@@ -175,14 +179,14 @@ def counterfactuals(
     """
     if not 0.0 < threshold < 1.0:
         raise ValueError(f"the threshold must lie within (0, 1), got {threshold}")
-    limit, features = math.log(threshold / (1 - threshold)) - 1e-9, model.features
-    types: Mapping[str, str] = {one.feature: "string" if one.highest is None else "double" for one in levers}
-    fields = [("changed", pa.list_(pa.string())), ("effort", "double"), *types.items()]
+    limit, features = math.log(threshold / (1 - threshold)) - LOG_ODDS_MARGIN, model.features
+    types = {lever.feature: "string" if lever.highest is None else "double" for lever in levers}
+    actions_type = pa.list_(pa.struct({"changed": pa.list_(pa.string()), "effort": "double", **types}))
 
-    @F.arrow_udf(f"array<struct<changed array<string>, effort double{''.join(f', {n} {t}' for n, t in types.items())}>>")
+    @F.arrow_udf(from_arrow_type(actions_type))
     def search(*values: pa.Array) -> pa.Array:
-        found = _Search(model, levers, dict(zip(features, values, strict=True)), len(values[0])).run(limit, n_actions)
-        return pa.array(found, pa.list_(pa.struct(fields)))
+        batch = _Search(model, levers, dict(zip(features, values, strict=True)), len(values[0]))
+        return pa.array(batch.run(limit, n_actions), actions_type)
 
     actions = spread(flagged).select("*", F.posexplode_outer(search(*features)).alias("position", "action"))
     applied = actions.withColumns(

@@ -211,8 +211,9 @@ def _link(rows: Iterable[Sequence]) -> list[Node]:
             return Node(r.cover, r.leaf_value)
         require(r.node_kind in ("less", "equal"), f"node {node_id} is of unknown kind {r.node_kind!r}")
         require(r.missing_id in (r.yes_id, r.no_id), f"node {node_id} sends missing values to neither child")
-        condition = Condition(r.feature, r.cut_text if r.node_kind == "equal" else r.cut_value, r.missing_id == r.yes_id)
-        return Node(r.cover, 0.0, condition, visit(r.yes_id, tree_no, depth + 1), visit(r.no_id, tree_no, depth + 1))
+        cut = r.cut_text if r.node_kind == "equal" else r.cut_value
+        yes, no = visit(r.yes_id, tree_no, depth + 1), visit(r.no_id, tree_no, depth + 1)
+        return Node(r.cover, 0.0, Condition(r.feature, cut, r.missing_id == r.yes_id), yes, no)
 
     require(all(None not in record for record in records), "a node has a null field")
     require(len(unvisited) == len(records), "node ids repeat")

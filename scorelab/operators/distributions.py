@@ -33,7 +33,8 @@ def categorized(rows: DataFrame, keep: Sequence[str], features: Sequence[str], n
             return [F.col(name).cast("double"), doubles(end or 0.0 for end in extremes[name]), F.expr("string(NULL)")]
         return [F.expr("double(NULL)"), doubles([0.0, 0.0]), F.col(name).cast("string")]
 
-    values = rows.select(*keep, stacked({name: entry(name) for name in features}).alias("feature", "x", "span", "level"))
+    entries = stacked({name: entry(name) for name in features})
+    values = rows.select(*keep, entries.alias("feature", "x", "span", "level"))
     bin_no = equal_width_bin(finite("x"), F.expr("span[0]"), F.expr("span[1]"), n_bins)
     return values.select(*keep, "feature", bin_no.alias("bin_no"), "level")
 

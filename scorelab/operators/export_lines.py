@@ -13,7 +13,7 @@ from scorelab.functions.text import PARSERS, csv_fields, parse_date
 from scorelab.sources.catalog import Catalog
 
 EXPORT_FILE_NAME = r"\Afeatures_([0-9]{4}-[0-9]{2}-[0-9]{2})_[0-9]+\.csv\z"
-BYTE_ORDER_MARK = r"\A﻿"
+BYTE_ORDER_MARK = r"\A\ufeff"
 
 
 def export_date() -> Column:

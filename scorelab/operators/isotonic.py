@@ -63,7 +63,7 @@ def isotonic_blocks(scored: DataFrame, by: Sequence[str] = CELL) -> DataFrame:
     return blocks.select(
         *by,
         F.row_number().over(upwards).cast("bigint").alias("block_no"),
-        *("low_probability", "high_probability", "n_rows", "n_positives"),
+        "low_probability", "high_probability", "n_rows", "n_positives",
         F.expr("n_positives / n_rows AS calibrated"),
     )
 

@@ -23,6 +23,7 @@ from scorelab.session import materialize_counted
 # One task sorts this many rows sooner than Spark can sample and count them.
 SINGLE_RANGE_ROWS = 200_000
 
+MIN_ROWS_PER_RANGE = 2_500
 ROWS_PER_RANGE = 1_000_000
 RANGES_PER_CORE = 4
 SAMPLES_PER_RANGE = 24
@@ -39,7 +40,8 @@ class KeyRanges:
 
     def __init__(self, rows: DataFrame, key: Sequence[str], n_rows: int, rows_per_range: int = ROWS_PER_RANGE) -> None:
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        wanted = min(MAX_RANGES, max(RANGES_PER_CORE * cores, math.ceil(n_rows / rows_per_range)))
+        to_fill_cores = min(RANGES_PER_CORE * cores, n_rows // MIN_ROWS_PER_RANGE)
+        wanted = min(MAX_RANGES, max(2, to_fill_cores, math.ceil(n_rows / rows_per_range)))
         n_samples = wanted * SAMPLES_PER_RANGE
         self._key = F.struct(*key)
         sample = (

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelab.defaults import EMPLOYEE
-from scorelab.functions.probability import TIERS, TierCuts, exit_probability, has_probability_shape, is_flagged
+from scorelab.functions.probability import (
+    TIERS,
+    TierCuts,
+    exit_probability,
+    has_probability_shape,
+    is_flagged,
+    probability_bin,
+)
 from scorelab.operators.fairness import group_of
 from scorelab.operators.quality import require_none
 from scorelab.operators.relational import at_newest, latest, melt
@@ -72,8 +79,8 @@ def tier_periods(daily: DataFrame, cuts: TierCuts = TierCuts()) -> DataFrame:
         .withColumn("valid_to", F.lead("prediction_date").over(in_time))
     )
     return starts.selectExpr(
-        *(EMPLOYEE, "prediction_date AS valid_from", "valid_to", "valid_to IS NULL AS is_current"),
-        *("predicted_tier", "predicted_probability", *PROVENANCE),
+        EMPLOYEE, "prediction_date AS valid_from", "valid_to", "valid_to IS NULL AS is_current",
+        "predicted_tier", "predicted_probability", *PROVENANCE,
     )
 
 
@@ -110,6 +117,12 @@ def shadow_differences(feed: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def risk_histogram(predictions: DataFrame, n_bins: int) -> DataFrame:
+    """Employees per non-empty probability bin."""
+    bins = predictions.groupBy(probability_bin("predicted_probability", n_bins).alias("bin_no"))
+    return bins.agg(F.count("*").alias("n_employees")).withColumn("lower_edge", F.col("bin_no") / n_bins)
+
+
 def risk_rollup(predictions: DataFrame, employees: DataFrame, departments: DataFrame) -> DataFrame:
     """Head count, risk and tiers by department, division and company. Nobody drops out for a bad link."""
     tier_counts = [f"n_{tier}" for tier in TIERS]

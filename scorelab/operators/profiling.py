@@ -127,8 +127,8 @@ def exact_profile(rows: DataFrame) -> DataFrame:
         sizes.join(details, "column_name", "left")
         .fillna(0, ["n_present", "n_distinct"])
         .select(
-            *("column_name", "n_rows", "n_present", "n_distinct", "top_value", "top_count"),
-            *("mean_value", "std_value", "min_value", *QUARTILES, "max_value"),
+            "column_name", "n_rows", "n_present", "n_distinct", "top_value", "top_count",
+            "mean_value", "std_value", "min_value", *QUARTILES, "max_value",
         )
     )
 

@@ -42,7 +42,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def stacked(entries: Mapping[str, Sequence[Column]]) -> Column:
+def stacked(entries: Mapping[str | int, Sequence[Column]]) -> Column:
     """A generator of one row per entry: its key, then its values."""
     return F.stack(F.lit(len(entries)), *(part for key, row in entries.items() for part in (F.lit(key), *row)))
 

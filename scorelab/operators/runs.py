@@ -84,4 +84,5 @@ def with_current_flag(registered: DataFrame) -> DataFrame:
     """Add ``is_current``: whether a version is the highest of its name and stage."""
     key = ["registered_name", "stage_name"]
     highest = registered.groupBy(*key).agg(F.max("model_version").alias("highest"))
-    return registered.join(as_lookup(highest), key).selectExpr(*registered.columns, "model_version = highest AS is_current")
+    compared = registered.join(as_lookup(highest), key)
+    return compared.selectExpr(*registered.columns, "model_version = highest AS is_current")

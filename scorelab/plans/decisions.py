@@ -33,8 +33,8 @@ PRICED_CRITERIA = ("f1", "f2")
 def threshold_sweep(spark: SparkSession, data_dir: str, *, grid: ThresholdGrid = ThresholdGrid()) -> DataFrame:
     """Give confusion counts and scores at every threshold for each cell that has a positive."""
     return with_positives(sweep(usable(read_validation(spark, data_dir)), CELL, grid)).selectExpr(
-        *(*CELL, "int(rint(threshold * 100)) AS threshold_pct", "tp", "fp", "fn", "tn"),
-        *("prec", "recall", "specificity", "f1", "f2", "youden_j"),
+        *CELL, "int(rint(threshold * 100)) AS threshold_pct", "tp", "fp", "fn", "tn",
+        "prec", "recall", "specificity", "f1", "f2", "youden_j",
     )
 
 
@@ -50,8 +50,8 @@ def threshold_report(
     scores = read_validation(spark, data_dir)
     swept = materialize(sweep(usable(scores), CELL, grid))
     points = operating_points(swept, CELL, criteria).select(
-        *(*CELL, "criterion", "threshold", "tp", "fp", "fn", "tn"),
-        *("prec", "recall", "f1", "f2", "flagged_share", "lift"),
+        *CELL, "criterion", "threshold", "tp", "fp", "fn", "tn",
+        "prec", "recall", "f1", "f2", "flagged_share", "lift",
     )
     return Output(spark, output_dir).write_all(
         operating_points=points,
@@ -74,8 +74,8 @@ def expected_value_report(
     points = operating_points(sweep(usable(scores)), CELL, PRICED_CRITERIA)
     priced = materialize(
         effectiveness_sweep(points, costs, effectiveness).select(
-            *(*key, "p_eff_pct", "threshold", "tp", "fp"),
-            *("expected_value", "is_profitable", "breakeven", "breakeven_zone"),
+            *key, "p_eff_pct", "threshold", "tp", "fp",
+            "expected_value", "is_profitable", "breakeven", "breakeven_zone",
         )
     )
     return Output(spark, output_dir).write_all(

@@ -32,6 +32,7 @@ from scorelab.sources.outputs import Output
 
 ADDITIVITY_TOLERANCE = 1e-9
 PAY_CHANGE_WINDOW_MONTHS = 12
+TEAM = ("dept_id", "manager_id")
 
 # Rank correlations above which two explanations agree, and from which they partly do.
 AGREEMENT = 0.7
@@ -119,7 +120,7 @@ def pay_change_effect(
     two probes: a random treatment should show no effect, and a random control should change nothing.
     """
     units = at_newest(materialize(unambiguous_units(read_mart(spark, data_dir))), SNAPSHOT)
-    records = read_input(spark, data_dir, "employees").select(EMPLOYEE, "dept_id", "manager_id", "pay_change_dates")
+    records = read_input(spark, data_dir, "employees").select(EMPLOYEE, *TEAM, "pay_change_dates")
     since, until = F.add_months(SNAPSHOT, -PAY_CHANGE_WINDOW_MONTHS), F.col(SNAPSHOT)
     treated = F.coalesce(F.exists("pay_change_dates", lambda day: (day > since) & (day <= until)), F.lit(False))
     rows = units.where("tenure_months IS NOT NULL").join(records, EMPLOYEE).withColumn("treated", treated)
@@ -134,7 +135,7 @@ def pay_change_effect(
     placebo, noise = (F.xxhash64(F.lit(seed), F.lit(use), EMPLOYEE) / 2.0**64 + 0.5 for use in ("placebo", "noise"))
     rows = rows.withColumns({"placebo": placebo * n_rows < n_treated, "noise": noise})
     controls = ["tenure_months", *tiers]
-    regression = WithinTeamRegression(rows, [LABEL, "treated", "placebo", "noise", *controls], ["dept_id", "manager_id"])
+    regression = WithinTeamRegression(rows, [LABEL, "treated", "placebo", "noise", *controls], TEAM)
     effect = regression.effect(LABEL, "treated", controls)
     Output(spark, output_dir).report(
         "pay_change_effect",

@@ -35,6 +35,8 @@ from scorelab.sources.outputs import Output
 FEATURE_BINS = 30
 SURVEY_BINS = 25
 
+_OF_ALL = "max({}) FILTER (WHERE segment = 'all')"
+
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every column exactly: counts, most frequent value, moments and quartiles."""
@@ -89,7 +91,8 @@ def category_exit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give density histograms of each numeric feature for leavers and for stayers."""
-    sizes = {name: [FEATURE_BINS, SURVEY_BINS] if name in SURVEY_FEATURES else [FEATURE_BINS] for name in NUMERIC_FEATURES}
+    sizes = dict.fromkeys(NUMERIC_FEATURES, (FEATURE_BINS,))
+    sizes |= dict.fromkeys(SURVEY_FEATURES, (FEATURE_BINS, SURVEY_BINS))
     return histograms_by_class(read_mart(spark, data_dir), sizes)
 
 
@@ -98,6 +101,30 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_drift(read_mart(spark, data_dir), FEATURES)
 
 
+REPORT_TABLES = (
+    spearman_matrix,
+    split_base_rates,
+    kaplan_meier_curve,
+    column_profile,
+    label_leak_gate,
+    survey_coverage,
+    class_histograms,
+    category_exit_rates,
+    survey_selection_bias,
+    class_balance,
+)
+
+# Each gate with the stored table that it reads, and its subject, observed value and verdict there.
+GATES = {
+    "censoring": ("class_balance", "'all'", _OF_ALL.format("censoring_rate"), _OF_ALL.format("censoring_ok")),
+    "median_survival_years": ("kaplan_meier_curve", "'all'", "max(median_months) / 12", "max(median_ok)"),
+    "survey_coverage": ("survey_coverage", "column_name", "coverage_active", "passed"),
+    "selection_bias": ("survey_selection_bias", "feature", "hellinger", "NOT is_biased"),
+    "label_correlation": ("label_leak_gate", "feature", "abs(rho)", "nullif(verdict, 'skipped') = 'ok'"),
+    "missing_share": ("missingness", "column_name", "missing_share", "NOT over_limit"),
+}
+
+
 def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every exploration table and return the data-quality gates that follow from them.
 
@@ -111,29 +138,13 @@ def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | Non
         except NoTrainingRowsError as error:
             output.report("skipped_tables", table=job.__name__, reason=str(error))
 
-    tables = (
-        *(spearman_matrix, split_base_rates, kaplan_meier_curve, column_profile, label_leak_gate, survey_coverage),
-        *(class_histograms, category_exit_rates, survey_selection_bias, class_balance),
-    )
     concurrently(
         spark,
-        *(partial(store, job) for job in tables),
+        *(partial(store, job) for job in REPORT_TABLES),
         lambda: output.write("missingness", missing_shares(mart)),
         lambda: require_same_rows(*(cohort_rows(mart, cohort) for cohort in COHORTS)),
     )
-
-    def gate(check_name: str, table: DataFrame, subject: str, observed: str, passed: str) -> DataFrame:
-        columns = table.selectExpr(f"'{check_name}'", subject, observed, passed)
-        return columns.toDF("check_name", "subject", "observed", "passed")
-
-    everyone, survival = output.read("class_balance").where("segment = 'all'"), output.read("kaplan_meier_curve")
     return union_all(
-        [
-            gate("censoring", everyone, "segment", "censoring_rate", "censoring_ok"),
-            gate("median_survival_years", survival, "'all'", "max(median_months) / 12", "max(median_ok)"),
-            gate("survey_coverage", output.read("survey_coverage"), "column_name", "coverage_active", "passed"),
-            gate("selection_bias", output.read("survey_selection_bias"), "feature", "hellinger", "NOT is_biased"),
-            gate("label_correlation", output.read("label_leak_gate"), "feature", "abs(rho)", "nullif(verdict, 'skipped') = 'ok'"),
-            gate("missing_share", output.read("missingness"), "column_name", "missing_share", "NOT over_limit"),
-        ]
+        output.read(table).selectExpr(f"'{name}'", *reading).toDF("check_name", "subject", "observed", "passed")
+        for name, (table, *reading) in GATES.items()
     )

@@ -11,13 +11,14 @@ from pyspark.sql.types import StructType
 from scorelab.defaults import EMPLOYEE, FLAG_THRESHOLD, SNAPSHOT, UNIT
 from scorelab.errors import SchemaContractError
 from scorelab.functions.dates import utc_date
-from scorelab.functions.probability import TierCuts, is_flagged, probability_bin
+from scorelab.functions.probability import TierCuts, is_flagged
 from scorelab.models.classifier import score
 from scorelab.operators.predictions import (
     decisions,
     invalid_predictions,
     live,
     newest_predictions,
+    risk_histogram,
     risk_rollup,
     shadow_differences,
 )
@@ -90,10 +91,9 @@ def department_risk_dashboard(
     """Store the dashboard's tables for the newest predictions, and return the risk by organisational unit."""
     predictions = materialize(newest_predictions(read_input(spark, data_dir, "prediction_feed"), cuts))
     employees, departments = (read_input(spark, data_dir, name) for name in ("employees", "departments"))
-    bins = predictions.groupBy(probability_bin("predicted_probability", DASHBOARD_BINS).alias("bin_no"))
     return Output(spark, output_dir).write_all(
         risk_summary=risk_rollup(predictions, employees, departments),
-        probability_histogram=bins.agg((F.col("bin_no") / DASHBOARD_BINS).alias("lower_edge"), F.count("*").alias("n_employees")),
+        probability_histogram=risk_histogram(predictions, DASHBOARD_BINS),
         highest_risks=predictions.orderBy(F.desc("predicted_probability"), EMPLOYEE).limit(DASHBOARD_LIST_LENGTH),
     )["risk_summary"]
 

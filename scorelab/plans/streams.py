@@ -53,7 +53,12 @@ def stream_champion_scoring(
 
 
 def stream_latest_predictions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_batches: int = 3, cuts: TierCuts = TierCuts()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    n_batches: int = 3,
+    cuts: TierCuts = TierCuts(),
 ) -> DataFrame:
     """Keep every employee's latest risk current despite late, repeated and corrected predictions."""
     output, feed = Output(spark, output_dir), read_input(spark, data_dir, "prediction_feed")

@@ -31,7 +31,11 @@ CAVEAT_GAP = 0.020
 
 
 def baseline_risk_ranking(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: BoostingSettings = BoostingSettings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """Go from mart to ranked risk list in one job, with boosted trees on all features.
 
@@ -51,11 +55,17 @@ def baseline_risk_ranking(
         lambda: output.write("test_precision_recall", precision_recall_points(test, [])),
     )
     output.report("test_metrics", **confirmed.asDict(), top_ten_exit_share=top_ten.agg(share("exit_label")).first()[0])
-    return ranking.selectExpr(*UNIT, "split_name", "exit_label AS actual_exit", "probability AS exit_probability", "risk_rank")
+    return ranking.selectExpr(
+        *UNIT, "split_name", "exit_label AS actual_exit", "probability AS exit_probability", "risk_rank"
+    )
 
 
 def logistic_fit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: LogisticSettings = LogisticSettings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: LogisticSettings = LogisticSettings(),
 ) -> DataFrame:
     """Fit and save the class-balanced logistic model of each cohort, and give its odds ratios."""
     output = Output(spark, output_dir)
@@ -69,7 +79,11 @@ def logistic_fit(
 
 
 def boosted_trees_fit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: BoostingSettings = BoostingSettings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """Fit and save the boosted trees of each cohort, and give train loss and validation quality per tree."""
     split, output = read_split(spark, data_dir), Output(spark, output_dir)
@@ -77,7 +91,8 @@ def boosted_trees_fit(
     for cohort, model in zip(COHORTS, models, strict=True):
         save_model(model, output.location / f"GBM_{cohort}")
     losses = staged_log_loss(split.part("train"), models)
-    return losses.join(learning_curves(split.part("val"), split.size("val"), models), ["model_no", "n_trees"], "left").select(
+    curves = learning_curves(split.part("val"), split.size("val"), models)
+    return losses.join(curves, ["model_no", "n_trees"], "left").select(
         F.lit(list(COHORTS))[F.col("model_no")].alias("cohort"),
         F.col("n_trees").cast("int").alias("round_no"),
         *(F.lit(split.size(name)).cast("bigint").alias(f"n_{name}") for name in ("train", "val")),
@@ -87,7 +102,11 @@ def boosted_trees_fit(
 
 
 def additive_shape_functions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: AdditiveSettings = AdditiveSettings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: AdditiveSettings = AdditiveSettings(),
 ) -> DataFrame:
     """Fit and save the additive model, and give each feature's effect on the log-odds, bin by bin."""
     model = fit_additive(TrainingSets.learn(read_split(spark, data_dir).part("train")), "hybrid", settings)

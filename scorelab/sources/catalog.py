@@ -149,25 +149,24 @@ def _fail_on(deviations: dict[str, Iterable[str]]) -> None:
         raise SchemaContractError("schema contract broken: " + "; ".join(found))
 
 
+# Survey answers are collected quarterly and can be influenced by the employer.
+_SURVEY = {"source_system": "survey", "cohort": "hybrid_only", "offset_months": 3, "is_mutable": True}
+
 # The contract that the models and reports are written against.
 MART = Catalog(
     (
         ColumnSpec("employee_id", "STRING", "identifier", "string", "identifier"),
         ColumnSpec("snapshot_date", "DATE", "temporal_anchor", "date", "temporal"),
         ColumnSpec("tenure_months", "INT64", "feature", "numeric", "HRIS"),
-        ColumnSpec("performance_tier", "STRING", "feature", "categorical", "HRIS", "both", 3, is_mutable=True),
+        ColumnSpec("performance_tier", "STRING", "feature", "categorical", "HRIS", offset_months=3, is_mutable=True),
         ColumnSpec("compa_ratio", "FLOAT64", "feature", "numeric", "HRIS", is_mutable=True),
         ColumnSpec("is_critical_role", "BOOL", "feature", "boolean", "HRIS"),
         ColumnSpec("successor_count", "INT64", "feature", "numeric", "HRIS"),
         ColumnSpec("age_at_window_close", "INT64", "feature", "numeric", "HRIS", is_protected=True),
         ColumnSpec("gender", "STRING", "feature", "categorical", "HRIS", is_protected=True),
-        ColumnSpec("enps", "INT64", "feature", "numeric", "survey", "hybrid_only", 3, is_mutable=True),
-        ColumnSpec(
-            "engagement_score", "FLOAT64", "feature", "numeric", "survey", "hybrid_only", 3, is_mutable=True
-        ),
-        ColumnSpec(
-            "manager_relationship_score", "FLOAT64", "feature", "numeric", "survey", "hybrid_only", 3, True
-        ),
+        ColumnSpec("enps", "INT64", "feature", "numeric", **_SURVEY),
+        ColumnSpec("engagement_score", "FLOAT64", "feature", "numeric", **_SURVEY),
+        ColumnSpec("manager_relationship_score", "FLOAT64", "feature", "numeric", **_SURVEY),
         ColumnSpec("voluntary_exit_label", "BOOL", "label", "boolean", "label"),
     )
 )

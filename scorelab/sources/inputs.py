@@ -58,8 +58,12 @@ def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     return Catalog.from_frame(read_input(spark, data_dir, "feature_catalog"))
 
 
+def checked_mart(rows: DataFrame, catalog: Catalog = MART) -> DataFrame:
+    """A mart from any source, such as a warehouse table, once its names and types have passed the contract."""
+    catalog.check_schema(rows.schema)
+    return rows.select(*catalog.names)
+
+
 def read_mart(spark: SparkSession, data_dir: str, catalog: Catalog = MART) -> DataFrame:
-    """The feature mart, once its stored column names and types have passed the contract."""
-    mart = spark.read.parquet(input_path(data_dir, "feature_mart"))
-    catalog.check_schema(mart.schema)
-    return mart.select(*catalog.names)
+    """The feature mart. Its schema is taken from the files, so that drift fails instead of reading as null."""
+    return checked_mart(spark.read.parquet(input_path(data_dir, "feature_mart")), catalog)

@@ -60,7 +60,7 @@ def start_prediction_monitor(feed: DataFrame, output: Output, threshold: float =
 def daily_rates(monitor: DataFrame) -> DataFrame:
     """The stored daily sums as counts and as rates over the valid predictions."""
     return monitor.selectExpr(
-        *(*DAY, "n_rows", "n_invalid", "n_late"),
+        *DAY, "n_rows", "n_invalid", "n_late",
         "try_divide(expected_exits, n_rows - n_invalid) AS mean_probability",
         "try_divide(n_flagged, n_rows - n_invalid) AS flagged_share",
     )

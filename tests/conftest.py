@@ -21,8 +21,8 @@ NULLABLE = {
     "survival_scores": ["risk_score", "stay_3m", "stay_6m", "stay_12m"],
 }
 REPEATABLE = (
-    *("feature_mart", "model_scores", "prediction_feed", "survival_scores"),
-    *("schema_dumps", "run_log", "registry_requests"),
+    "feature_mart", "model_scores", "prediction_feed", "survival_scores",
+    "schema_dumps", "run_log", "registry_requests",
 )
 
 
@@ -64,6 +64,7 @@ def output(spark, tmp_path):
 def many_ranges(monkeypatch):
     """Make small inputs take the plan that large ones get."""
     monkeypatch.setattr(ordering, "SINGLE_RANGE_ROWS", 0)
+    monkeypatch.setattr(ordering, "MIN_ROWS_PER_RANGE", 1)
     monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 0)
 
 

@@ -144,7 +144,7 @@ def _sort_key(row: dict) -> tuple:
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Both hold the same columns and, in any order, the same rows."""
-    actual, expected = (sorted(rows if isinstance(rows, list) else records(rows), key=_sort_key) for rows in (actual, expected))
+    actual, expected = sorted(records(actual), key=_sort_key), sorted(records(expected), key=_sort_key)
     assert len(actual) == len(expected)
     for found, wanted in zip(actual, expected):
         assert list(found) == list(wanted)

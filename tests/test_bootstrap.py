@@ -50,7 +50,7 @@ def test_draws_are_independent_poisson_counts():
     assert counts.sum(axis=1).var() == pytest.approx(1_000, rel=0.15)
 
 
-def test_every_resample_and_interval_equals_the_direct_one(spark, data, direct, output):
+def test_every_resample_and_interval_equals_the_direct_one(spark, data, direct, output, many_ranges):
     intervals = bootstrap_intervals(spark, data, str(output.location), n_resamples=N_RESAMPLES).collect()
     stored = output.read("resamples").toPandas().sort_values("resample_no").groupby(list(CELL))
     assert len(intervals) == len(direct)

@@ -19,7 +19,7 @@ def test_every_job_is_described():
 
 
 def test_options_are_read_by_their_type():
-    export = parse("export_snapshot", "--output-dir", "out", "--export-date", "2026-02-01", "--byte-cap", "9", "--dry-run")
+    export = parse("export_snapshot", "--output-dir=out", "--export-date=2026-02-01", "--byte-cap=9", "--dry-run")
     assert (export.export_date, export.byte_cap, export.dry_run) == (datetime.date(2026, 2, 1), 9, True)
     assert parse("decision_map", "--costs", "replacement=5e4,intervention=500").costs == Costs(50_000, 500)
     search = parse("hyperparameter_search", "--candidates", "n_trees=5", "max_depth=2")

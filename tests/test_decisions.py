@@ -34,7 +34,8 @@ def test_a_score_on_a_threshold_is_flagged_and_one_just_below_is_not(spark):
 def test_a_plateau_goes_to_its_lowest_threshold(spark):
     rows = scored(spark, [1] * 5 + [0] * 5, [0.95, 0.85, 0.75, 0.65, 0.55, 0.45, 0.35, 0.25, 0.15, 0.05])
     points = operating_points(sweep(rows)).collect()
-    assert {(row.criterion, row.threshold, row.lift) for row in points} == {(c, 0.46, 2) for c in ("f1", "f2", "youden")}
+    assert {row.criterion for row in points} == {"f1", "f2", "youden"}
+    assert {(row.threshold, row.lift) for row in points} == {(0.46, 2)}
     with pytest.raises(ValueError, match="criteria"):
         operating_points(sweep(rows), criteria=["accuracy"])
 
@@ -80,7 +81,7 @@ def test_impossible_prices_are_refused(spark):
 @pytest.mark.parametrize(
     ("cells", "expected"),
     [
-        pytest.param([("LR", "hybrid", 0.4, 0.24), ("GBM", "hybrid", 0.3, 0.15)], ("GBM", "hybrid", 1), id="gate first"),
+        pytest.param([("LR", "hybrid", 0.4, 0.24), ("GBM", "hybrid", 0.3, 0.15)], ("GBM", "hybrid", 1), id="gate"),
         pytest.param([("LR", "hybrid", 0.4, 0.1875), ("GBM", "hybrid", 0.3, 0.1)], ("LR", "hybrid", 2), id="inclusive"),
         pytest.param([("LR", "hybrid", 0.3, 0.24), ("EBM", "hybrid", 0.4, 0.3)], ("EBM", "hybrid", 0), id="fallback"),
         pytest.param(

@@ -112,8 +112,9 @@ def test_counterfactuals_are_the_cheapest_minimal_changes(spark):
         return Node(2, 0.0, Condition(feature, cut, True), Node(1, if_yes), Node(1, 0.0))
 
     both_low = Node(3, 0.0, Condition("enps", 2.5, False), stump("successor_count", 3.0, 0.4), Node(1, -0.1))
-    trees = [stump("enps", 5.0, 0.7), stump("successor_count", 2.0, 0.5), stump("performance_tier", "4", -0.6), both_low]
-    model, mutable = TreeEnsemble([*trees, stump("gender", "M", 0.9)]), ["performance_tier", "enps", "successor_count"]
+    trees = [stump("enps", 5.0, 0.7), stump("successor_count", 2.0, 0.5), stump("performance_tier", "4", -0.6)]
+    model = TreeEnsemble([*trees, both_low, stump("gender", "M", 0.9)])
+    mutable = ["performance_tier", "enps", "successor_count"]
     combos = enumerate(product(["3", "4", None], [0, 4, None], [0, 2], ["F", "M"]))
     rows = [dict(zip([*mutable, "gender"], combo), employee_id=f"E{n}") for n, combo in combos]
     rows = [row for row in rows if probability(model, row) >= 0.51]
@@ -124,8 +125,10 @@ def test_counterfactuals_are_the_cheapest_minimal_changes(spark):
 
     scales = {lever.feature: lever.scale for lever in levers}
     for row in rows:
-        moves = {name: {} if row[name] is None else {v: (v - row[name]) / scales[name] for v in range(row[name] + 1, 7)} for name in mutable[1:]}
-        moves["performance_tier"] = {"4": 1.0} if row["performance_tier"] == "3" else {}
+        moves = {"performance_tier": {"4": 1.0} if row["performance_tier"] == "3" else {}}
+        for name in ("enps", "successor_count"):
+            higher = [] if row[name] is None else range(row[name] + 1, 7)
+            moves[name] = {value: (value - row[name]) / scales[name] for value in higher}
         best = []
         for names in (names for size in (1, 2, 3) for names in combinations(mutable, size)):
             changes = [dict(zip(names, values)) for values in product(*(moves[name] for name in names))]
@@ -178,9 +181,11 @@ def test_the_pay_effect_equals_least_squares_with_all_indicators(spark, tmp_path
     data, table = pay_inputs(tmp_path, lambda n: n % 7 < 3)
     teams = pd.get_dummies(table.dept_id.astype(str) + table.manager_id.astype(str))
     tiers = pd.get_dummies(table.performance_tier, dummy_na=True)
-    design, labels = np.column_stack([table.treated, table.tenure_months, teams, tiers]).astype(float), table[LABEL] * 1.0
+    design = np.column_stack([table.treated, table.tenure_months, teams, tiers]).astype(float)
+    labels = table[LABEL].astype(float)
     coefficients, _, rank, _ = np.linalg.lstsq(design, labels)
-    variance = np.sum((labels - design @ coefficients) ** 2) / (len(table) - rank) * np.sum(np.linalg.pinv(design)[0] ** 2)
+    noise = np.sum((labels - design @ coefficients) ** 2) / (len(table) - rank)
+    variance = noise * np.sum(np.linalg.pinv(design)[0] ** 2)
 
     found = pay_change_effect(spark, data, str(output.location)).first()
     raw = labels[table.treated].mean() - labels[~table.treated].mean()

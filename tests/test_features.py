@@ -22,7 +22,7 @@ from tests.support import DAY, assert_same_rows, frame, random_mart, run_sql, wr
 
 
 def daily(n_rows):
-    return [{"employee_id": f"E{99 - day:02d}", "snapshot_date": DAY + datetime.timedelta(day)} for day in range(n_rows)]
+    return [{"employee_id": f"E{99 - n:02d}", "snapshot_date": DAY + datetime.timedelta(n)} for n in range(n_rows)]
 
 
 @pytest.mark.parametrize(("n_rows", "n_held"), [(100, 15), (30, 4), (10, 2), (1, 0)])
@@ -73,7 +73,8 @@ def test_folds_are_even_within_each_class_and_withhold_test_rows(spark, rough_da
 
 def test_folds_depend_on_the_seed_and_not_on_row_order(spark):
     def folds(rows, seed):
-        return {row.employee_id: row.fold_no for row in with_folds(frame(spark, "feature_mart", rows), 3, seed).collect()}
+        dealt = with_folds(frame(spark, "feature_mart", rows), 3, seed)
+        return {row.employee_id: row.fold_no for row in dealt.collect()}
 
     rows = random_mart(60)
     assert folds(rows, 1) == folds(rows[::-1], 1) != folds(rows, 2)

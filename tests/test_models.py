@@ -136,7 +136,8 @@ def test_a_fit_survives_losing_its_cached_blocks(spark, sets, models, monkeypatc
 def test_row_samples_have_their_share_and_are_independent():
     row_hash = np.random.default_rng(0).integers(2**32, size=50_000, dtype=np.uint32)
     first, second, reseeded = (sampled(row_hash, seed, draw, 0.8) for seed, draw in ((1, 0), (1, 1), (2, 0)))
-    assert [first.mean(), (first & second).mean(), (first & reseeded).mean()] == pytest.approx([0.8, 0.64, 0.64], abs=0.01)
+    shares = [first.mean(), (first & second).mean(), (first & reseeded).mean()]
+    assert shares == pytest.approx([0.8, 0.64, 0.64], abs=0.01)
     assert sampled(row_hash, 1, 0, 1.0).all()
 
 

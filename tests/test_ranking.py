@@ -92,7 +92,7 @@ def test_unusable_rows_are_exactly_those_left_out(spark):
     rows = scored(spark, [1, None, 1, 1, 1, 0], [1.0, 0.5, math.nan, None, -0.1, 0.0])
     assert sorted(row.score_id for row in usable(rows).collect()) == [0, 5]
     assert [row.reason for row in unusable(rows).orderBy("score_id").collect()] == [
-        *("no_label", "non_finite_probability", "non_finite_probability", "probability_out_of_range")
+        "no_label", "non_finite_probability", "non_finite_probability", "probability_out_of_range"
     ]
     listed = risk_lists(rows, F.lit("team"), n=2).where("list_name = 'all'").orderBy("risk_rank")
     assert [row.score_id for row in listed.collect()] == [0, 1]

@@ -19,7 +19,7 @@ def cells_of(scores):
     return usable(scores).toPandas().groupby(list(CELL))
 
 
-def test_isotonic_steps_equal_the_max_min_formula(spark, rough_data, monkeypatch):
+def test_isotonic_steps_equal_the_max_min_formula(spark, rough_data, many_ranges, monkeypatch):
     monkeypatch.setattr(isotonic, "MERGE_FAN_IN", 3)
     steps = isotonic_recalibration(spark, rough_data).toPandas().sort_values("block_no").groupby(list(CELL))
     for cell, rows in cells_of(read_validation(spark, rough_data)):

@@ -103,7 +103,7 @@ def test_partitions_are_replaced_and_batches_are_written_once(spark, output):
 
 def test_a_snapshot_round_trip_loses_nothing(spark, output):
     texts = [None, "", " ", " a ", "a,b", 'say "hi"', '""', '"', "two\nlines", "cr\r\nlf\r", "\\", '\\"', "#x", "null"]
-    texts += ["\\N", "não ☃", "\t", "\n", "﻿x", "nul\x00", "x" * 30_000]
+    texts += ["\\N", "não ☃", "\t", "\n", "\ufeffx", "nul\x00", "x" * 30_000]
     numbers = [math.nan, math.inf, -math.inf, 1e-320, 0.1 + 0.2, None]
     rows = [{"employee_id": text, "gender": text} for text in texts] + [{"compa_ratio": x} for x in numbers]
     mart = frame(spark, "feature_mart", [*rows, *rows[:3], dict.fromkeys(MART.names), {"enps": 2**63 - 1}])
@@ -115,7 +115,8 @@ def test_exporting_a_date_again_replaces_only_that_date(spark, tmp_path, output)
     def export(day, *ids):
         mart = [{"employee_id": one} for one in ids]
         data = write_inputs(tmp_path / ids[0], feature_mart=mart, feature_catalog=catalog_rows())
-        return [row.employee_id for row in export_snapshot(spark, data, str(output.location), export_date=day).collect()]
+        exported = export_snapshot(spark, data, str(output.location), export_date=day)
+        return [row.employee_id for row in exported.collect()]
 
     assert export(TUESDAY, "t") == ["t"] and export(MONDAY, "m") == ["m"]
     assert export(MONDAY, "c", "a", "b") == ["a", "b", "c"]
@@ -156,7 +157,7 @@ def test_a_replay_says_why_it_leaves_files_and_lines_out(spark, tmp_path, output
 
     # These files are damaged on purpose.
     files = {
-        "features_2026-01-05_1.csv": [f"﻿{HEADER}\r", f"{LINE}\r", "\r", HEADER, LINE + ",x", LINE + ',"'],
+        "features_2026-01-05_1.csv": [f"\ufeff{HEADER}\r", f"{LINE}\r", "\r", HEADER, LINE + ",x", LINE + ',"'],
         "features_2026-01-05_2.csv": [backwards(HEADER), backwards(LINE)],
         "features_2026-01-05_3.csv": [HEADER.replace("gender", "Gender"), LINE],
         "features_2026-01-04_1.csv": [HEADER + ",enps", LINE],
@@ -181,7 +182,7 @@ def test_a_replay_says_why_it_leaves_files_and_lines_out(spark, tmp_path, output
 
 def test_strict_drift_lists_the_columns_in_order(spark, tmp_path):
     legacy = {"INT64": "integer", "FLOAT64": "FLOAT", "BOOL": "Boolean"}
-    dump = [{**row, "dump_id": 1, "data_type": legacy.get(row["data_type"], row["data_type"])} for row in catalog_rows()]
+    dump = [dict(row, dump_id=1, data_type=legacy.get(row["data_type"], row["data_type"])) for row in catalog_rows()]
     same = write_inputs(tmp_path / "same", schema_dumps=dump, feature_catalog=catalog_rows())
     assert schema_drift_report(spark, same, strict=True).count() == 0
     short = write_inputs(tmp_path / "short", schema_dumps=dump[2:], feature_catalog=catalog_rows())

@@ -63,8 +63,8 @@ def test_late_rows_split_and_join_periods(spark, output):
         own = history.periods.read().where("employee_id = 'E1'").orderBy("valid_from").collect()
         return [(row.valid_from.month, row.predicted_tier, row.is_current) for row in own]
 
-    late = prediction(4, 6, 0.6)
-    assert merge(prediction(1, 5, 0.1), prediction(2, 7, 0.15), prediction(3, 5, 0.9, employee_id="E2")) == [(5, "none", True)]
+    colleague, late = prediction(3, 5, 0.9, employee_id="E2"), prediction(4, 6, 0.6)
+    assert merge(prediction(1, 5, 0.1), prediction(2, 7, 0.15), colleague) == [(5, "none", True)]
     assert merge(late) == [(5, "none", False), (6, "immediate", False), (7, "none", True)]
     with pytest.raises(QualityGateError, match="E1"):
         require_consistent_periods(history.periods.read().withColumn("valid_to", F.date_add("valid_to", 1)))

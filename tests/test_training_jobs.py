@@ -45,7 +45,8 @@ def test_the_baseline_ranks_every_row_and_beats_guessing(spark, medium_data, out
 
 def test_odds_ratios_of_a_category_multiply_to_one(spark, rough_data, output):
     ratios = logistic_fit(spark, rough_data, str(output.location)).toPandas()
-    assert ratios[ratios.term.str.startswith("gender_")].groupby("cohort").odds_ratio.prod().tolist() == pytest.approx([1, 1])
+    genders = ratios[ratios.term.str.startswith("gender_")]
+    assert genders.groupby("cohort").odds_ratio.prod().tolist() == pytest.approx([1, 1])
     assert ratios[ratios.term == "enps"].cohort.tolist() == ["hybrid"]
     assert output.read_report("convergence_hybrid")["converged"]
 
