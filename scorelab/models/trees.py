@@ -80,7 +80,8 @@ class Answers(dict):
     def __missing__(self, condition: Condition) -> np.ndarray:
         feature, cut, if_missing = condition
         if isinstance(cut, str):
-            holds = pc.equal(self._columns[feature], cut).fill_null(if_missing).to_numpy(zero_copy_only=False)
+            matches = pc.equal(self._columns[feature].cast("string"), cut)
+            holds = matches.fill_null(if_missing).to_numpy(zero_copy_only=False)
         else:
             if feature not in self._numbers:
                 self._numbers[feature] = numbers_of(self._columns[feature], np.nan)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelab.defaults import EMPLOYEE
+from scorelab.functions.dates import utc_date
 from scorelab.functions.probability import (
     TIERS,
     TierCuts,
@@ -17,6 +20,9 @@ from scorelab.functions.probability import (
 from scorelab.operators.fairness import group_of
 from scorelab.operators.quality import require_none
 from scorelab.operators.relational import at_newest, latest, melt
+from scorelab.session import collect_bounded
+
+MAX_MONTHS = 10_000
 
 # Of several predictions for one employee and date, the greatest in this order holds.
 CORRECTION_ORDER = ("written_at", "prediction_id")
@@ -68,6 +74,16 @@ def newest_predictions(feed: DataFrame, cuts: TierCuts = TierCuts()) -> DataFram
     )
 
 
+def monthly_batches(feed: DataFrame) -> list[DataFrame]:
+    """The feed by UTC month of writing, oldest first, each as a time range that the scan can prune by."""
+    month, batches = F.trunc(utc_date("written_at"), "month"), []
+    spans = collect_bounded(feed.select(month, F.add_months(month, 1)).distinct(), MAX_MONTHS, "months")
+    for span in sorted(spans):
+        start, end = (datetime.datetime.combine(day, datetime.time(), datetime.UTC) for day in span)
+        batches.append(feed.where((F.col("written_at") >= start) & (F.col("written_at") < end)))
+    return batches
+
+
 def tier_periods(daily: DataFrame, cuts: TierCuts = TierCuts()) -> DataFrame:
     """Collapse one prediction per employee and date into periods of unchanged tier and provenance."""
     in_time = Window.partitionBy(EMPLOYEE).orderBy("prediction_date")

@@ -10,10 +10,12 @@ _ROW = "SELECT '{name}' AS feature, snapshot_date, voluntary_exit_label AS label
 _NUMBERS = for_each(NUMERIC_FEATURES, _ROW + ", {value} AS x FROM feature_mart")
 _TEXTS = for_each(_OTHER_COLUMNS, _ROW + ", {value}::VARCHAR AS x FROM feature_mart")
 
-_BINNED_NUMBERS = f"""(
+_BINNED = """(
     SELECT *, if(x IS NULL, NULL, len([i FOR i IN range(1, 24) IF lo + i * ((hi - lo) / 24) <= x])) AS bin_no
     FROM (SELECT *, min(x) OVER (PARTITION BY feature) AS lo, max(x) OVER (PARTITION BY feature) AS hi
-          FROM {_NUMBERS}))"""
+          FROM {numbers} WHERE {rows}))"""
+_BINNED_NUMBERS = _BINNED.format(numbers=_NUMBERS, rows="true")
+_BINNED_DATED_NUMBERS = _BINNED.format(numbers=_NUMBERS, rows="snapshot_date IS NOT NULL")
 
 _MISSING_SHARES = for_each(
     MART.names,
@@ -112,8 +114,7 @@ CLASS_HISTOGRAMS = f"""
 
 FEATURE_DRIFT = f"""
     WITH categories AS (
-        SELECT feature, snapshot_date, bin_no::VARCHAR AS x FROM (
-            WITH feature_mart AS (FROM feature_mart WHERE snapshot_date IS NOT NULL) FROM {_BINNED_NUMBERS})
+        SELECT feature, snapshot_date, bin_no::VARCHAR AS x FROM {_BINNED_DATED_NUMBERS}
         UNION ALL
         SELECT feature, snapshot_date, x FROM {_TEXTS}
         WHERE feature IN {_OTHER_FEATURES} AND snapshot_date IS NOT NULL),

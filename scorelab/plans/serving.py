@@ -2,37 +2,26 @@
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from scorelab.defaults import EMPLOYEE, FLAG_THRESHOLD, SNAPSHOT, UNIT
-from scorelab.errors import SchemaContractError
-from scorelab.functions.dates import utc_date
 from scorelab.functions.probability import TierCuts, is_flagged
 from scorelab.models.classifier import score
 from scorelab.operators.predictions import (
     decisions,
-    invalid_predictions,
-    live,
+    monthly_batches,
     newest_predictions,
     risk_histogram,
     risk_rollup,
     shadow_differences,
 )
-from scorelab.operators.quality import require_none
 from scorelab.plans.common import read_serving_model
 from scorelab.session import materialize
-from scorelab.sources.history import PredictionHistory
 from scorelab.sources.inputs import read_input, read_mart
 from scorelab.sources.outputs import Output
+from scorelab.sources.predictions import PredictionHistory, publish_predictions
 
-# What dashboards expect of the published table.
-PUBLISHED_SCHEMA = """
-    employee_id string, prediction_date date, predicted_probability double, predicted_tier string,
-    champion_model string, champion_cohort string, feature_set_version string"""
 DASHBOARD_BINS = 20
 DASHBOARD_LIST_LENGTH = 20
 
@@ -64,8 +53,7 @@ def predictions_writeback(
     The rows are staged and checked first; until they pass, readers keep seeing the previous table.
     """
     feed, output = read_input(spark, data_dir, "prediction_feed"), Output(spark, output_dir)
-    output.write("invalid_predictions", invalid_predictions(live(feed)))
-    output.table(table_name).write(newest_predictions(feed, cuts), check=_require_publishable)
+    publish_predictions(feed, output.table(table_name), output.table("invalid_predictions"), cuts)
     return output.read(table_name)
 
 
@@ -75,7 +63,7 @@ def prediction_history_merge(
     """Merge the feed, one month of writing at a time, into each employee's stored history of tiers."""
     feed = read_input(spark, data_dir, "prediction_feed")
     history = PredictionHistory(Output(spark, output_dir), cuts)
-    for batch in _monthly_batches(feed) or [feed]:
+    for batch in monthly_batches(feed) or [feed]:
         history.merge(batch)
     return history.periods.read()
 
@@ -96,20 +84,3 @@ def department_risk_dashboard(
         probability_histogram=risk_histogram(predictions, DASHBOARD_BINS),
         highest_risks=predictions.orderBy(F.desc("predicted_probability"), EMPLOYEE).limit(DASHBOARD_LIST_LENGTH),
     )["risk_summary"]
-
-
-def _require_publishable(staged: DataFrame) -> None:
-    if staged.schema.simpleString() != StructType.fromDDL(PUBLISHED_SCHEMA).simpleString():
-        raise SchemaContractError(f"dashboards cannot read {staged.schema.simpleString()}")
-    repeated = staged.groupBy(EMPLOYEE).count().where("count > 1")
-    require_none(repeated, F.col(EMPLOYEE), "employees have more than one prediction")
-
-
-def _monthly_batches(feed: DataFrame) -> list[DataFrame]:
-    """The feed by UTC month of writing, oldest first, each as a time range that the scan can prune by."""
-    month = F.trunc(utc_date("written_at"), "month")
-    batches = []
-    for span in sorted(feed.select(month, F.add_months(month, 1)).distinct().collect()):
-        start, end = (datetime.datetime.combine(day, datetime.time(), datetime.UTC) for day in span)
-        batches.append(feed.where((F.col("written_at") >= start) & (F.col("written_at") < end)))
-    return batches

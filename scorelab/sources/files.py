@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-DOCUMENT_NAME = re.compile(r"[0-9]{10}\.json")
+VERSION_DIGITS = 10
 
 
 class Location:
@@ -58,8 +57,7 @@ class Location:
 
         Versions are numbered files that appear by renaming, so a reader never meets half of one.
         """
-        versions = self._versions()
-        number = int(versions[-1].removesuffix(".json")) + 1 if versions else 1
+        number = self._newest_version() + 1
         draft = self / f"_draft-{uuid.uuid4().hex}"
         system, path = draft._resolve()
         stream = system.create(path, False)
@@ -67,22 +65,28 @@ class Location:
             stream.write(json.dumps(content, default=str).encode())
         finally:
             stream.close()
-        draft.move_to(self / f"{number:010d}.json")
+        draft.move_to(self._version(number))
 
     def load_document(self) -> dict[str, Any] | None:
         """The folder's current JSON document, if it has one."""
-        versions = self._versions()
-        if not versions:
+        number = self._newest_version()
+        if not number:
             return None
-        system, path = (self / versions[-1])._resolve()
+        system, path = self._version(number)._resolve()
         stream = system.open(path)
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
-    def _versions(self) -> list[str]:
-        return [name for name in self.names() if DOCUMENT_NAME.fullmatch(name)]
+    def _version(self, number: int) -> Location:
+        return self / f"{number:0{VERSION_DIGITS}d}.json"
+
+    def _newest_version(self) -> int:
+        """The highest version number, or 0. Only the last of the sorted matches is fetched from the JVM."""
+        system, pattern = (self / f"{'[0-9]' * VERSION_DIGITS}.json")._resolve()
+        matches = system.globStatus(pattern)
+        return int(matches[-1].getPath().getName()[:VERSION_DIGITS]) if matches else 0
 
     def _resolve(self) -> tuple[Any, Any]:
         context = self.spark.sparkContext

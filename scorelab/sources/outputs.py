@@ -21,6 +21,9 @@ log = logging.getLogger(__name__)
 
 MAX_PARTITIONS = 100_000
 
+# What Spark calls the folder of a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 WriteMode = Literal["replace", "append", "replace_partitions"]
 
 
@@ -61,13 +64,14 @@ class Table:
         rows: DataFrame,
         mode: WriteMode = "replace",
         *,
+        also_replace: Callable[[str | None], bool] | None = None,
         check: Callable[[DataFrame], None] | None = None,
         batch_id: int | None = None,
     ) -> None:
         """Stage ``rows``, let ``check`` reject what was staged by raising, and publish it.
 
-        ``replace_partitions`` replaces only the partitions that ``rows`` touch. A stream passes its
-        ``batch_id``, which makes writing a micro-batch a second time a no-op.
+        ``replace_partitions`` replaces only the partitions that ``rows`` touch, and those whose value, as text,
+        ``also_replace`` accepts. A stream passes its ``batch_id``, so that repeating a micro-batch does nothing.
         """
         previous = self._manifest() or {"folders": [], "batch_id": -1}
         if batch_id is not None and batch_id <= previous["batch_id"]:
@@ -75,7 +79,9 @@ class Table:
         staged = self._stage(rows)
         if check:
             check(self._load(staged, rows.schema))
-        touched = {_partition_of(folder) for folder in staged}
+        touched = set(map(_partition_of, staged))
+        if also_replace:
+            touched.update(filter(also_replace, map(_partition_of, previous["folders"])))
         kept = {
             "replace": [],
             "append": previous["folders"],
@@ -138,8 +144,10 @@ class Table:
         return reader.load([str(self.location / folder) for folder in folders]).select(*schema.names)
 
 
-def _partition_of(folder: str) -> str:
-    return folder.partition("/")[2]
+def _partition_of(folder: str) -> str | None:
+    """The partition value in ``write=<id>/<column>=<value>``; empty for a table without partitions."""
+    value = folder.partition("/")[2].partition("=")[2]
+    return None if value == NULL_PARTITION else value
 
 
 class Output:

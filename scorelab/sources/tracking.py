@@ -108,14 +108,14 @@ class Registry:
         """Every version, with ``is_current`` on the one that its name and stage now serve."""
         return with_current_flag(self.registered.read())
 
-    def location_of(self, name: str, version: int) -> Location:
-        """Where a version's champion is kept."""
-        return self._models / f"{quote_plus(name)}-v{version}"
+    def location_of(self, run_id: str) -> Location:
+        """Where a run's champion is to be saved before the run is promoted."""
+        return self._models / f"run-{quote_plus(run_id)}"
 
     def serving(self, name: str, stage: str = "Production") -> Location:
         """Where the champion is kept that a name and stage now serve."""
         own = self.registered.read().where((F.col("registered_name") == name) & (F.col("stage_name") == stage))
-        version = own.agg(F.max("model_version")).first()[0]
-        if version is None:
+        current = own.orderBy(F.desc("model_version")).first()
+        if current is None:
             raise LookupError(f"no version of {name} is in stage {stage}")
-        return self.location_of(name, version)
+        return self.location_of(current.run_id)

@@ -69,7 +69,7 @@ def many_ranges(monkeypatch):
 
 
 @pytest.fixture(scope="session")
-def rough_data(small_data, tmp_path_factory):
+def rough_data(spark, small_data, tmp_path_factory):
     """The small tables, deliberately spoiled for the tests: more nulls, many copies, and hot keys."""
     folder, random = tmp_path_factory.mktemp("rough"), Random(7)
     tables = {name: read_rows(small_data, name) for name in ("feature_mart", *SCHEMAS)}

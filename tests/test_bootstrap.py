@@ -16,7 +16,7 @@ N_RESAMPLES = 101
 
 
 @pytest.fixture(scope="module")
-def data(tmp_path_factory):
+def data(spark, tmp_path_factory):
     """A smooth cell, one that mostly ties, two identical ones, one without positives, and copies."""
     random = np.random.default_rng(5)
     risk = random.random(240)

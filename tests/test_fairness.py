@@ -14,7 +14,7 @@ SIZES = {"F": 30, "M": 40, "NB": 29, "f": 19, "rare": 4, "rarer": 1}
 
 
 @pytest.fixture(scope="module")
-def data(tmp_path_factory):
+def data(spark, tmp_path_factory):
     """Everyone in group F is flagged, and nobody else."""
     genders = [gender for gender, size in SIZES.items() for _ in range(size)]
     scores = score_rows([n % 2 for n in range(len(genders))], [0.6 if gender == "F" else 0.1 for gender in genders])

@@ -71,6 +71,13 @@ def test_a_bounded_collect_fails_rather_than_truncates(spark):
         collect_bounded(spark.range(4), 3, "rows")
 
 
+def test_the_newest_of_many_documents_is_current(output):
+    assert output.read_report("counter") is None
+    for number in range(25):
+        output.report("counter", number=number)
+        assert output.read_report("counter") == {"number": number}
+
+
 def test_a_failed_write_or_check_leaves_the_table_as_it_was(spark, output):
     def reject(_):
         raise QualityGateError("rejected")

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from scorelab.errors import QualityGateError
 from scorelab.operators.predictions import require_consistent_periods
 from scorelab.operators.runs import leaderboard
-from scorelab.plans import serving
 from scorelab.plans.serving import predictions_writeback
+from scorelab.plans.serving_sql import PREDICTION_HISTORY_MERGE
 from scorelab.plans.tracking import registry_versions, run_log_append
 from scorelab.plans.tracking_sql import REGISTRY_VERSIONS, RUN_LOG_APPEND
-from scorelab.sources.history import PredictionHistory
+from scorelab.sources import predictions
+from scorelab.sources.inputs import read_input
+from scorelab.sources.predictions import PredictionHistory
 from scorelab.sources.tracking import Registry, Run, RunStore
 from tests.support import NOON, assert_same_rows, frame, run_sql, write_inputs
 
@@ -48,7 +50,7 @@ def test_logged_runs_can_be_ranked_and_promoted(spark, output):
     ranking = leaderboard(store.entries.read()).orderBy("run_rank").collect()
     assert [(row.run_id, row.auc_pr) for row in ranking] == [(second.run_id, 0.4), (first.run_id, 0.3)]
     assert [registry.promote("risk", run.run_id, store.entries.read()) for run in (first, second, first)] == [1, 2, 1]
-    assert str(registry.serving("risk")) == str(registry.location_of("risk", 2))
+    assert str(registry.serving("risk")) == str(registry.location_of(second.run_id))
     with pytest.raises(QualityGateError, match="unknown_run"):
         registry.promote("risk", "never logged", store.entries.read())
     with pytest.raises(LookupError):
@@ -72,6 +74,14 @@ def test_late_rows_split_and_join_periods(spark, output):
     assert (history.periods.read().count(), history.invalid.read().count()) == (2, 1)
 
 
+def test_the_history_does_not_depend_on_the_order_of_batches(spark, rough_data, output):
+    history, feed = PredictionHistory(output), read_input(spark, rough_data, "prediction_feed")
+    for months in ([12], [5, 9], [6, 7, 8], [10, 11], [12]):
+        history.merge(feed.where(F.month("prediction_date").isin(months)))
+    history.merge(feed.where("feed_mode = 'shadow'"))
+    assert_same_rows(history.periods.read(), run_sql(PREDICTION_HISTORY_MERGE, rough_data))
+
+
 def test_a_table_that_fails_its_check_is_never_published(spark, tmp_path, output, monkeypatch):
     corrected = prediction(0, 6, 0.4, written_at=NOON + datetime.timedelta(hours=1))
     data = write_inputs(tmp_path, prediction_feed=[prediction(1, 6, 0.1), corrected, prediction(2, 7, -1.0)])
@@ -79,7 +89,7 @@ def test_a_table_that_fails_its_check_is_never_published(spark, tmp_path, output
     assert (published.prediction_date.month, published.predicted_tier) == (6, "quarterly")
     good = output.read("predictions")
     for bad in (good.union(good), good.drop("predicted_tier")):
-        monkeypatch.setattr(serving, "newest_predictions", lambda *_, rows=bad: rows)
+        monkeypatch.setattr(predictions, "newest_predictions", lambda *_, rows=bad: rows)
         with pytest.raises(ValueError):
             predictions_writeback(spark, data, str(output.location))
     assert output.read("predictions").collect() == [published]
