@@ -1,29 +1,40 @@
 """The smallest changes to mutable features that would take a tree model's flag off an employee.
 
 The model is constant between its cuts, so one candidate value per interval covers every possible change and
-the search is exact. It tries one feature, then two, and so on, and goes deeper only for the rows that still
-lack enough alternatives.
+the search is exact. It tries one feature, then two, and so on. Each step is a Spark job over only the employees
+who still lack enough alternatives, so the few hard cases are spread over the cluster afresh.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import operator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from functools import reduce
+from itertools import chain, combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import IntegralType, StringType
 
+from scorelab.defaults import EMPLOYEE
 from scorelab.errors import SizeLimitError
 from scorelab.functions.numeric import finite
-from scorelab.models.preparation import Columns, codes_of, numbers_of
+from scorelab.models.blocks import deal, split_sets
+from scorelab.models.preparation import codes_of, numbers_of
 from scorelab.models.trees import Answers, TreeEnsemble, paths
-from scorelab.session import spread
+from scorelab.operators.profiling import present
+from scorelab.operators.relational import first_per_group, union_all
+from scorelab.session import materialize, materialize_counted
+
+MIN_ROWS_PER_TASK = 50
+MAX_ROWS_PER_SEARCH = 5_000
 
 # The most combinations of candidate values that a search may span, and how many a task scores at a time.
 MAX_GRID_CELLS = 50_000_000
@@ -36,6 +47,14 @@ UNDERCUT = 1e-6
 LOG_ODDS_MARGIN = 1e-9
 
 
+class Options(NamedTuple):
+    """Per row: its own position on a lever, and its new value and effort at each; infinite effort bars one."""
+
+    own: np.ndarray
+    targets: np.ndarray
+    efforts: np.ndarray
+
+
 @dataclass(frozen=True)
 class Lever:
     """A mutable feature with one candidate per interval of the model, or per level that it names.
@@ -51,27 +70,25 @@ class Lever:
     may_fall: bool = True
 
     def representatives(self) -> pa.Array:
-        """A value from each interval or level, then an unnamed level if any, and last a missing value."""
+        """A value from each interval; or each named level, and last one that stands for all others."""
         if self.highest is None:
-            return pa.array([*self.lowest, "".join(self.lowest) + "?", None], pa.string())
-        return pa.array([self.highest[0], *self.lowest[1:], None], pa.float64())
+            return pa.array([*self.lowest, "".join(self.lowest) + "?"], pa.string())
+        return pa.array([self.highest[0], *self.lowest[1:]], pa.float64())
 
-    def options(self, values: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each row's own position, and its new value and effort at each position; infinite where barred."""
-        n_rows, n = len(values), len(self.lowest)
-        efforts = np.full((n_rows, len(self.representatives())), np.inf)
+    def options(self, values: pa.Array) -> Options:
+        """Where rows with these values can move."""
         if self.highest is None:
-            own, is_missing = codes_of(values, self.lowest), values.is_null().to_numpy(zero_copy_only=False)
-            targets, efforts[:, :n] = np.broadcast_to(np.array(self.lowest, object), (n_rows, n)), 1.0
+            own = codes_of(values, self.lowest)
+            targets = np.tile(np.array([*self.lowest, None], object), (len(values), 1))
+            efforts = np.tile([1.0] * len(self.lowest) + [np.inf], (len(values), 1))
         else:
             now = numbers_of(values, np.nan)
-            own, is_missing = np.searchsorted(self.lowest, now, "right") - 1, np.isnan(now)
+            own = np.searchsorted(self.lowest, now, "right") - 1
             targets = np.clip(now[:, None], self.lowest, self.highest)
             moves = (targets - now[:, None]) / self.scale
-            efforts[:, :n] = np.where(self.may_fall | (moves > 0), np.abs(moves), np.inf)
-        own = np.where(is_missing, efforts.shape[1] - 1, own)
-        efforts[is_missing] = efforts[np.arange(n_rows), own] = np.inf
-        return own, targets, efforts
+            efforts = np.where(self.may_fall | (moves > 0), np.abs(moves), np.inf)
+        efforts[np.arange(len(values)), own] = np.inf
+        return Options(own, targets, efforts)
 
 
 def levers_for(
@@ -97,106 +114,105 @@ def levers_for(
     return levers
 
 
-class _Search:
-    """The search for one batch of rows."""
-
-    def __init__(self, model: TreeEnsemble, levers: Sequence[Lever], columns: Columns, n_rows: int) -> None:
-        self.leaves = [path for tree in model.trees for path in paths(tree)]
-        self.answers = Answers(columns)
-        self.grid_answers = Answers({lever.feature: lever.representatives() for lever in levers})
-        self.options = {lever.feature: lever.options(columns[lever.feature]) for lever in levers}
-        self.found: list[list[dict]] = [[] for _ in range(n_rows)]
-
-    def run(self, limit: float, n_actions: int) -> list[list[dict]]:
-        for size in range(1, len(self.options) + 1):
-            wanting = np.array([len(found) < n_actions for found in self.found])
-            for changed in combinations(self.options, size):
-                is_movable = [np.isfinite(self.options[name][2]).any(axis=1) for name in changed]
-                rows = np.flatnonzero(wanting & np.all(is_movable, axis=0))
-                if len(rows):
-                    self._try(changed, rows, limit)
-        return [sorted(found, key=lambda a: (len(a["changed"]), a["effort"]))[:n_actions] for found in self.found]
-
-    def _parts(self, changed: Sequence[str], rows: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The log-odds over the grid of ``changed`` as a sum of matrix products.
-
-        A leaf is a box in the grid times a value for the rows that pass its other turns. Boxes that span the
-        same features are stacked, so that each product only has the dimensions that it needs.
-        """
-        stacks: dict[frozenset, dict[frozenset, np.ndarray]] = {}
-        own_answers: dict[tuple, np.ndarray] = {}
-        for value, turns in self.leaves:
-            reached = np.full(len(rows), value)
-            for condition, answer, _ in turns:
-                if condition.feature not in changed:
-                    if (condition, answer) not in own_answers:
-                        own_answers[condition, answer] = self.answers[condition][rows] == answer
-                    reached *= own_answers[condition, answer]
-            box = frozenset(turn[:2] for turn in turns if turn.condition.feature in changed)
-            stack = stacks.setdefault(frozenset(condition.feature for condition, _ in box), {})
-            stack[box] = stack.get(box, 0.0) + reached
-
-        def inside(box: frozenset) -> np.ndarray:
-            cells = np.ones([1] * len(changed))
-            for condition, answer in box:
-                along = [-1 if name == condition.feature else 1 for name in changed]
-                cells = cells * (self.grid_answers[condition] == answer).reshape(along)
-            return cells
-
-        return [(np.column_stack(list(s.values())), np.array([inside(box) for box in s])) for s in stacks.values()]
-
-    def _try(self, changed: Sequence[str], rows: np.ndarray, limit: float) -> None:
-        """Record each row's least effort that gets below ``limit`` and needs all of ``changed``."""
-        parts, shape = self._parts(changed, rows), [self.options[name][2].shape[1] for name in changed]
-        step = max(1, CELLS_PER_STEP // math.prod(shape))
-        for start in range(0, len(rows), step):
-            some = rows[start : start + step]
-            log_odds, effort = np.zeros((len(some), *shape)), 0.0
-            for values, boxes in parts:
-                log_odds += np.tensordot(values[start : start + step], boxes, 1)
-            works = log_odds < limit
-            is_minimal = works.copy()
-            for axis, name in enumerate(changed, start=1):
-                own, _, efforts = self.options[name]
-                along = [len(some), *(-1 if other == name else 1 for other in changed)]
-                is_minimal &= ~np.take_along_axis(works, own[some].reshape(along), axis)
-                effort = effort + efforts[some].reshape(along)
-            effort = np.where(is_minimal, effort, np.inf).reshape(len(some), -1)
-            for row, least, cell in zip(some, effort.min(axis=1), effort.argmin(axis=1), strict=True):
-                if least < np.inf:
-                    places = zip(changed, np.unravel_index(cell, shape), strict=True)
-                    targets = {name: self.options[name][1][row, at] for name, at in places}
-                    self.found[row].append({"changed": changed, "effort": least, **targets})
+def _log_odds_grids(
+    model: TreeEnsemble, levers: Sequence[Lever], rows: pa.Table
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """For a few rows at a time, their log-odds at every combination of the levers' positions.
+
+    A leaf adds its value within a box of the grid, for the rows that pass its other turns. Stacking the boxes
+    that span the same levers turns the sum over leaves into a few small matrix products.
+    """
+    answers, on_grid = Answers(rows), Answers({lever.feature: lever.representatives() for lever in levers})
+    names = [lever.feature for lever in levers]
+    values_by_box: dict[frozenset, np.ndarray] = defaultdict(lambda: np.zeros(rows.num_rows))
+    for value, turns in chain.from_iterable(map(paths, model.trees)):
+        box = frozenset((turn.condition, turn.answer) for turn in turns if turn.condition.feature in names)
+        passes = (answers[turn.condition] == turn.answer for turn in turns if turn.condition.feature not in names)
+        values_by_box[box] += value * reduce(operator.and_, passes, True)
+
+    stacks = defaultdict(list)
+    for box, values in values_by_box.items():
+        inside = np.ones([1] * len(names))
+        for condition, answer in box:
+            along = [-1 if name == condition.feature else 1 for name in names]
+            inside = inside * (on_grid[condition] == answer).reshape(along)
+        stacks[inside.shape].append((values, inside))
+    factors = [tuple(map(np.array, zip(*stack, strict=True))) for stack in stacks.values()]
+
+    shape = [len(lever.representatives()) for lever in levers]
+    step = max(1, CELLS_PER_STEP // math.prod(shape))
+    for start in range(0, rows.num_rows, step):
+        some = slice(start, min(start + step, rows.num_rows))
+        log_odds = np.zeros((some.stop - start, *shape))
+        for values, boxes in factors:
+            log_odds += np.tensordot(values[:, some], boxes, (0, 0))
+        yield some, log_odds
+
+
+def _cheapest_changes(model: TreeEnsemble, levers: Sequence[Lever], limit: float, rows: pa.Table) -> Iterator[dict]:
+    """Each row's least effort that gets its log-odds below ``limit`` and needs every one of the levers."""
+    options = {lever.feature: lever.options(rows[lever.feature]) for lever in levers}
+    for some, log_odds in _log_odds_grids(model, levers, rows):
+        works = log_odds < limit
+        is_minimal, effort = works.copy(), 0.0
+        for axis, (own, _, efforts) in enumerate(options.values(), start=1):
+            along = [len(works), *(-1 if other == axis else 1 for other in range(1, works.ndim))]
+            is_minimal &= ~np.take_along_axis(works, own[some].reshape(along), axis)
+            effort = effort + efforts[some].reshape(along)
+        for row, own_efforts in enumerate(np.where(is_minimal, effort, np.inf), start=some.start):
+            best = np.unravel_index(own_efforts.argmin(), own_efforts.shape)
+            if own_efforts[best] < np.inf:
+                targets = {f"new_{name}": options[name].targets[row, at] for name, at in zip(options, best)}
+                yield {EMPLOYEE: rows[EMPLOYEE][row].as_py(), "effort": own_efforts[best], **targets}
+
+
+def _try_subsets(
+    rows: DataFrame, n_rows: int, model: TreeEnsemble, levers: Sequence[Lever], size: int, limit: float
+) -> DataFrame:
+    """The cheapest change of each row for each choice of ``size`` levers that can help it; missing values stay."""
+    subsets = list(combinations(levers, size))
+    new_values = {f"new_{lever.feature}": "string" if lever.highest is None else "double" for lever in levers}
+    schema = pa.schema({EMPLOYEE: "string", "changed_features": "string", "effort": "double", **new_values})
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for subset_no, own in split_sets(batches, MAX_ROWS_PER_SEARCH):
+            changed = ", ".join(lever.feature for lever in subsets[subset_no])
+            changes = _cheapest_changes(model, subsets[subset_no], limit, own)
+            yield pa.RecordBatch.from_pylist([dict(change, changed_features=changed) for change in changes], schema)
+
+    is_known = {lever.feature: present(rows, lever.feature).isNotNull() for lever in levers}
+    can_move = F.array(*(reduce(operator.and_, (is_known[lever.feature] for lever in subset)) for subset in subsets))
+    trials = rows.select("*", F.posexplode(can_move).alias("set_id", "can_move")).where("can_move")
+    dealt = deal(trials.withColumn("row_hash", F.xxhash64(EMPLOYEE)), [n_rows] * len(subsets), MIN_ROWS_PER_TASK)
+    return dealt.mapInArrow(search, from_arrow_schema(schema)).withColumn("n_changes", F.lit(size))
 
 
 def counterfactuals(
     flagged: DataFrame, model: TreeEnsemble, levers: Sequence[Lever], threshold: float, n_actions: int = 3
 ) -> DataFrame:
-    """Up to ``n_actions`` rows per flagged row, each with its features as one alternative would set them.
+    """Up to ``n_actions`` rows per flagged employee, each with the features as one alternative would set them.
 
     Alternatives change different sets of features, none of them needlessly, and are numbered by fewest
-    changes, then least ``effort``. A row that nothing can help is kept once, with a null ``action_no``.
+    changes, then least ``effort``. An employee whom nothing can help is kept once, with a null ``action_no``.
     """
-    if not 0.0 < threshold < 1.0:
-        raise ValueError(f"the threshold must lie within (0, 1), got {threshold}")
-    limit, features = math.log(threshold / (1 - threshold)) - LOG_ODDS_MARGIN, model.features
-    types = {lever.feature: "string" if lever.highest is None else "double" for lever in levers}
-    actions_type = pa.list_(pa.struct({"changed": pa.list_(pa.string()), "effort": "double", **types}))
-
-    @F.arrow_udf(from_arrow_type(actions_type))
-    def search(*values: pa.Array) -> pa.Array:
-        batch = _Search(model, levers, dict(zip(features, values, strict=True)), len(values[0]))
-        return pa.array(batch.run(limit, n_actions), actions_type)
-
-    actions = spread(flagged).select("*", F.posexplode_outer(search(*features)).alias("position", "action"))
-    applied = actions.withColumns(
-        {name: F.coalesce(F.col("action")[name].cast(flagged.schema[name].dataType), name) for name in types}
+    if not (0.0 < threshold < 1.0 and levers):
+        raise ValueError("the search needs a threshold within (0, 1) and a mutable feature that the model uses")
+    limit = math.log(threshold / (1 - threshold)) - LOG_ODDS_MARGIN
+    flagged, n_wanting = materialize_counted(flagged)
+    wanting, found = flagged, []
+    for size in range(1, len(levers) + 1):
+        found.append(materialize(_try_subsets(wanting, n_wanting, model, levers, size, limit)))
+        served = union_all(found).groupBy(EMPLOYEE).count().where(F.col("count") >= n_actions)
+        wanting, n_wanting = materialize_counted(wanting.join(served, EMPLOYEE, "anti"))
+        if not n_wanting:
+            break
+
+    order = ["n_changes", "effort", "changed_features"]
+    actions = first_per_group(union_all(found), [EMPLOYEE], order, n_actions, "action_no")
+    types = {lever.feature: flagged.schema[lever.feature].dataType for lever in levers}
+    changed = flagged.join(actions, EMPLOYEE, "left").withColumns(
+        {name: F.coalesce(F.col(f"new_{name}").cast(kind), name) for name, kind in types.items()}
     )
-    return applied.select(
-        *flagged.columns,
-        F.expr("position + 1 AS action_no"),
-        F.expr("coalesce(array_size(action.changed), 0) AS n_changes"),
-        F.expr("array_join(action.changed, ', ') AS changed_features"),
-        "action.effort",
-        model.probability().alias("new_probability"),
+    return changed.fillna(0, ["n_changes"]).select(
+        *flagged.columns, "action_no", *order, model.probability().alias("new_probability")
     )

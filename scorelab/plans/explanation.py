@@ -102,7 +102,7 @@ def counterfactual_actions(
     current = at_newest(read_mart(spark, data_dir, catalog), SNAPSHOT).where(F.isnotnull(EMPLOYEE))
     mutable = catalog.features(is_mutable=True, is_protected=False)
     riskiest = latest(score(model, current, "exit_probability"), [EMPLOYEE], ["exit_probability"])
-    flagged = materialize(riskiest.where(is_flagged("exit_probability", threshold)))
+    flagged = riskiest.where(is_flagged("exit_probability", threshold))
     actions = counterfactuals(flagged, model, levers_for(model, current, mutable, may_fall), threshold, n_actions)
     actions = actions.select(
         *UNIT, "exit_probability", "action_no", "n_changes", "changed_features", *mutable, "effort", "new_probability"
