@@ -8,12 +8,11 @@ from random import Random
 
 import pytest
 
-from scorelab.operators import ordering, relational
 from scorelab.session import build_session
 from scorelab.sources.catalog import MART
 from scorelab.sources.inputs import SCHEMAS
 from scorelab.sources.outputs import Output
-from tests.support import read_rows, write_inputs
+from tests.support import large_scale_plans, read_rows, write_inputs
 
 NULLABLE = {
     "feature_mart": MART.names,
@@ -62,11 +61,9 @@ def output(spark, tmp_path):
 
 
 @pytest.fixture
-def many_ranges(monkeypatch):
-    """Make small inputs take the plan that large ones get."""
-    monkeypatch.setattr(ordering, "SINGLE_RANGE_ROWS", 0)
-    monkeypatch.setattr(ordering, "MIN_ROWS_PER_RANGE", 1)
-    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 0)
+def many_ranges():
+    with large_scale_plans():
+        yield
 
 
 @pytest.fixture(scope="session")

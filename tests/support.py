@@ -11,10 +11,12 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from scorelab.operators import ordering, relational
 from scorelab.session import small_frame
 from scorelab.sources.catalog import MART
 from scorelab.sources.inputs import SCHEMAS
@@ -185,6 +187,16 @@ def session_settings(spark, settings: Mapping[str, str]):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def large_scale_plans():
+    """Give small inputs the plans that large ones get: many key ranges, and no counted broadcasts."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordering, "SINGLE_RANGE_ROWS", 0)
+        patch.setattr(ordering, "MIN_ROWS_PER_RANGE", 1)
+        patch.setattr(relational, "MAX_BROADCAST_ROWS", 0)
+        yield
+
+
 def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")

@@ -1,11 +1,12 @@
 """Every job whose result can be stated in SQL agrees with DuckDB."""
 
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from scorelab.cli import jobs
-from tests.support import assert_same_rows, run_sql, session_settings
+from tests.support import assert_same_rows, large_scale_plans, run_sql, session_settings
 
 UNUSUAL_SESSION = {
     "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -15,20 +16,37 @@ UNUSUAL_SESSION = {
 }
 
 
-def stated_jobs():
-    for name, job in jobs().items():
-        if importlib.util.find_spec(f"{job.__module__}_sql"):
-            sql = getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None)
-            if sql:
-                yield pytest.param(job, sql, id=name)
+def statement_of(job):
+    twin = f"{job.__module__}_sql"
+    return importlib.util.find_spec(twin) and getattr(importlib.import_module(twin), job.__name__.upper(), None)
 
 
-@pytest.mark.parametrize(("job", "sql"), list(stated_jobs()))
-def test_on_ordinary_tables(spark, small_data, job, sql):
-    assert_same_rows(job(spark, small_data), run_sql(sql, small_data))
+STATEMENTS = {name: statement_of(job) for name, job in jobs().items() if statement_of(job)}
 
 
-@pytest.mark.parametrize(("job", "sql"), list(stated_jobs()))
-def test_on_rough_tables_with_large_scale_plans(spark, rough_data, many_ranges, job, sql):
-    with session_settings(spark, UNUSUAL_SESSION):
-        assert_same_rows(job(spark, rough_data), run_sql(sql, rough_data))
+def run_selected(request, spark, data_dir):
+    """Run the jobs of all selected tests side by side; on tables this small, a job mostly waits."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), jobs()[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def ordinary_results(request, spark, small_data):
+    return run_selected(request, spark, small_data)
+
+
+@pytest.fixture(scope="module")
+def rough_results(request, spark, rough_data):
+    with session_settings(spark, UNUSUAL_SESSION), large_scale_plans():
+        return run_selected(request, spark, rough_data)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_ordinary_tables(ordinary_results, small_data, name):
+    assert_same_rows(ordinary_results[name].result(), run_sql(STATEMENTS[name], small_data))
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_rough_tables_with_large_scale_plans(rough_results, rough_data, name):
+    assert_same_rows(rough_results[name].result(), run_sql(STATEMENTS[name], rough_data))
