@@ -125,14 +125,25 @@ class _Tables:
         return cell
 
     def penalty(self, table: tuple[int, ...], size: int) -> np.ndarray:
-        """The table's penalty as a quadratic form. The table without axes is the free intercept."""
+        """The table's penalty as a quadratic form, or just its diagonal. The intercept, without axes, is free."""
         if len(table) != 1:
-            return np.eye(size) / self.pair_variances[table] if table else np.zeros((1, 1))
+            return np.full(size, 1 / self.pair_variances[table] if table else 0.0)
         if self.axes[table[0]].levels is not None:
-            return np.eye(size) / LEVEL_VARIANCE
+            return np.full(size, 1 / LEVEL_VARIANCE)
         jumps = np.diff(np.eye(size), axis=0)
         return jumps.T @ jumps * (size - 1) / CURVE_VARIANCE
 
+    def times(self, matrices: Sequence[np.ndarray], bags: np.ndarray) -> np.ndarray:
+        """Multiply each table of each bag by that table's matrix, which may be given as a diagonal."""
+        pairs = zip(self.split(bags), matrices, strict=True)
+        return np.hstack([part * m if m.ndim == 1 else np.einsum("bi,ij->bj", part, m) for part, m in pairs])
+
+
+def _inverse_hessian(curvature: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+    """What the inverse Hessian of one table would be if the others stood still."""
+    curvature = curvature + 1e-6
+    return 1 / (curvature + penalty) if penalty.ndim == 1 else np.linalg.inv(np.diag(curvature) + penalty)
+
 
 def _look_up(tables: _Tables, cells: Sequence[np.ndarray], effects: np.ndarray) -> np.ndarray:
     return sum(table.take(cell) for table, cell in zip(tables.split(effects), cells, strict=True))
@@ -157,14 +168,7 @@ def _fit_terms(blocks: Blocks, tables: _Tables, totals: np.ndarray, settings: Ad
     """The tables' effects on top of the blocks' ``offset``, fitted for all bags at once and averaged."""
     n_train, _, curvature = totals
     penalties = [tables.penalty(table, size) for table, size in zip(tables.tables, tables.sizes, strict=True)]
-    inverses = [
-        np.linalg.inv(np.diag(settings.bag_share * own + 1e-6) + penalty)
-        for own, penalty in zip(tables.split(curvature), penalties, strict=True)
-    ]
-
-    def times(matrices: list[np.ndarray], bags: np.ndarray) -> np.ndarray:
-        pairs = zip(tables.split(bags), matrices, strict=True)
-        return np.hstack([np.einsum("bi,ij->bj", part, matrix) for part, matrix in pairs])
+    inverses = list(map(_inverse_hessian, tables.split(settings.bag_share * curvature), penalties))
 
     def measure(block: Block, bags: np.ndarray) -> Sums:
         cells, loss, gradients = [tables.cells(block, table) for table in tables.tables], 0.0, []
@@ -177,11 +181,11 @@ def _fit_terms(blocks: Blocks, tables: _Tables, totals: np.ndarray, settings: Ad
         return {0: (loss, np.array(gradients))}
 
     def evaluate(bags: np.ndarray) -> tuple[float, np.ndarray]:
-        (loss, gradient), pull = blocks.total(measure, bags)[0], times(penalties, bags)
+        (loss, gradient), pull = blocks.total(measure, bags)[0], tables.times(penalties, bags)
         return loss + np.sum(bags * pull) / 2, gradient + pull
 
     start = np.zeros((settings.n_bags, sum(tables.sizes)))
-    averaged = quasi_newton(evaluate, start, partial(times, inverses)).point.mean(axis=0)
+    averaged = quasi_newton(evaluate, start, partial(tables.times, inverses)).point.mean(axis=0)
     return [
         Term([tables.axes[number] for number in table], effects.tolist(), n.astype(int).tolist())
         for table, effects, n in zip(tables.tables, tables.split(averaged), tables.split(n_train), strict=True)

@@ -55,10 +55,16 @@ def unusable_counts(scores: DataFrame, by: Sequence[str] = CELL) -> DataFrame:
 
 
 def tallied(scored: DataFrame) -> DataFrame:
-    """See each row as ``n`` rows with ``pos`` positives; counts per score pass through as they are."""
+    """See each row as ``n`` rows with ``pos`` positives; counts per score pass through as they are.
+
+    Every metric starts here, so this is where a row that is not :func:`usable` fails the query. Spark would
+    otherwise rank NaN as the highest risk of all.
+    """
     if {"n", "pos"} <= set(scored.columns):
         return scored
-    return scored.selectExpr("*", "1L AS n", "CAST(exit_label AS bigint) AS pos")
+    refusal = "raise_error('metrics need a label and a probability within [0, 1]')"
+    one = f"IF(exit_label IS NOT NULL AND probability >= 0 AND probability <= 1, 1L, {refusal})"
+    return scored.selectExpr("*", f"{one} AS n", "CAST(exit_label AS bigint) AS pos")
 
 
 def tally_sums() -> list[Column]:

@@ -10,8 +10,8 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from scorelab.defaults import LABEL
-from scorelab.errors import NotFittedError, SchemaContractError
-from scorelab.models import blocks
+from scorelab.errors import NotFittedError, SchemaContractError, SizeLimitError
+from scorelab.models import blocks, preparation
 from scorelab.models.additive import AdditiveSettings, fit_additive
 from scorelab.models.blocks import Blocks, sampled
 from scorelab.models.boosting import BoostedFit, BoostingSettings, fit_boosted
@@ -149,6 +149,21 @@ def test_constant_features_give_every_family_a_constant_model(spark):
     assert probabilities(fit_additive(sets, "hybrid", AdditiveSettings(bag_share=1.0)), rows) == pytest.approx(0.5)
 
 
+def test_hundreds_of_levels_are_fitted_and_free_text_is_refused(spark, mart, monkeypatch):
+    rows = [{**row, "gender": f"g{n % 300}", "performance_tier": f"t{n % 299}"} for n, row in enumerate(ROWS)]
+    wide = frame(spark, "feature_mart", rows)
+    sets = TrainingSets.learn(wide)
+    for model in (
+        fit_logistic(sets, ["hybrid"])[0, "hybrid"],
+        fit_boosted(sets, [BoostedFit(settings=FEW_TREES)])[0],
+        fit_additive(sets, "hybrid", AdditiveSettings(n_pairs=45, n_bags=1)),
+    ):
+        assert roc_area(LABELS, probabilities(model, wide)) > 0.72
+    monkeypatch.setattr(preparation, "MAX_LEVELS", 1_000)
+    with pytest.raises(SizeLimitError, match="levels"):
+        TrainingSets.learn(mart.withColumn("gender", F.col("employee_id")))
+
+
 def test_training_needs_both_classes_and_scoring_a_fitted_model(spark, mart, models):
     stayers = TrainingSets.learn(mart.where(~F.col(LABEL)))
     for fit in (fit_logistic, fit_additive, lambda sets: fit_boosted(sets, [BoostedFit()])):

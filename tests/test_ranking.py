@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from scorelab.operators.ranking import (
     top_share_metrics,
 )
 from scorelab.operators.scores import require_sane_scores, score_sanity, unusable, usable, with_probability
+from scorelab.operators.thresholds import sweep
 from scorelab.plans.common import read_validation
 from scorelab.plans.evaluation import approx_ranking_metrics
 from scorelab.plans.quality import score_validation
@@ -104,6 +106,13 @@ def test_empty_invalid_and_constant_scores_are_refused(spark, probabilities):
         require_sane_scores(scored(spark, [1] * len(probabilities), probabilities))
 
 
+@pytest.mark.parametrize("metric", [ranking_metrics, calibration_metrics, sweep])
+@pytest.mark.parametrize(("label", "probability"), [(1, math.nan), (None, 0.5)])
+def test_metrics_refuse_rows_that_were_not_screened(spark, metric, label, probability):
+    with pytest.raises(PySparkException, match="a label and a probability"):
+        metric(scored(spark, [0, label], [0.2, probability])).collect()
+
+
 def test_scores_that_collapse_towards_zero_do_not_pass(spark):
     assert score_sanity(scored(spark, [1, 0], [0.4, 0.1])).first().passed
     assert not score_sanity(scored(spark, [1, 0], [0.004, 0.001])).first().passed
