@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelab.defaults import SERVING_COHORT, SERVING_MODEL
+from scorelab.defaults import FLAG_THRESHOLD, SERVING_COHORT, SERVING_MODEL
+from scorelab.models.champion import Champion
 from scorelab.models.trees import TreeEnsemble
 from scorelab.operators.scores import usable
 from scorelab.operators.splits import Split, split_by_time
+from scorelab.sources.files import Location
 from scorelab.sources.inputs import read_input, read_mart
 
 
@@ -40,3 +44,14 @@ def read_serving_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_serving_model(spark: SparkSession, data_dir: str) -> TreeEnsemble:
     """The model in service."""
     return TreeEnsemble.from_frame(read_input(spark, data_dir, "champion_trees"))
+
+
+def read_champion(
+    spark: SparkSession, data_dir: str, champion_dir: str | None = None, threshold: float | None = None
+) -> Champion:
+    """The champion saved in ``champion_dir``, or else the model in service; ``threshold`` overrides its own."""
+    if champion_dir:
+        champion = Champion.load(Location(spark, champion_dir))
+    else:
+        champion = Champion(read_serving_model(spark, data_dir), SERVING_MODEL, SERVING_COHORT, FLAG_THRESHOLD)
+    return champion if threshold is None else replace(champion, threshold=threshold)

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelab.defaults import EMPLOYEE, FLAG_THRESHOLD, SNAPSHOT, UNIT
-from scorelab.functions.probability import TierCuts, is_flagged
-from scorelab.models.classifier import score
+from scorelab.functions.probability import TierCuts
 from scorelab.operators.predictions import (
     decisions,
     monthly_batches,
@@ -16,7 +15,7 @@ from scorelab.operators.predictions import (
     risk_rollup,
     shadow_differences,
 )
-from scorelab.plans.common import read_serving_model
+from scorelab.plans.common import read_champion
 from scorelab.session import materialize
 from scorelab.sources.inputs import read_input, read_mart
 from scorelab.sources.outputs import Output
@@ -27,11 +26,20 @@ DASHBOARD_LIST_LENGTH = 20
 
 
 def champion_batch_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, threshold: float = FLAG_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    champion_dir: str | None = None,
+    threshold: float | None = None,
 ) -> DataFrame:
-    """Give every mart row an exit probability and a flag, and store them by snapshot."""
-    scored = score(read_serving_model(spark, data_dir), read_mart(spark, data_dir), "exit_probability")
-    scored = scored.select(*UNIT, "exit_probability", is_flagged("exit_probability", threshold).alias("flagged"))
+    """Give every mart row an exit probability and a flag, and store them by snapshot.
+
+    It uses the model in service unless ``champion_dir`` names a saved champion, at that model's own threshold.
+    """
+    champion = read_champion(spark, data_dir, champion_dir, threshold)
+    scored = champion.decide(read_mart(spark, data_dir), "exit_probability")
+    scored = scored.select(*UNIT, "exit_probability", "flagged")
     return Output(spark, output_dir).write("scores", scored, partition_by=SNAPSHOT)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scorelab.defaults import EMPLOYEE, FLAG_THRESHOLD, LABEL, SNAPSHOT
 from scorelab.functions.probability import TierCuts
-from scorelab.plans.common import read_serving_model
+from scorelab.plans.common import read_champion
 from scorelab.sources.inputs import read_catalog, read_input, read_mart
 from scorelab.sources.outputs import Output
 from scorelab.streaming.ingest import start_snapshot_ingest
@@ -39,11 +39,12 @@ def stream_champion_scoring(
     output_dir: str | None = None,
     *,
     n_batches: int = 3,
-    threshold: float = FLAG_THRESHOLD,
+    champion_dir: str | None = None,
+    threshold: float | None = None,
 ) -> DataFrame:
     """Score each distinct mart row once as it arrives, and summarise the scores of each snapshot."""
-    output, model = Output(spark, output_dir), read_serving_model(spark, data_dir)
-    replay(read_mart(spark, data_dir), output, partial(start_scoring, model=model, threshold=threshold), n_batches)
+    output, champion = Output(spark, output_dir), read_champion(spark, data_dir, champion_dir, threshold)
+    replay(read_mart(spark, data_dir), output, partial(start_scoring, champion=champion), n_batches)
     return output.read("scores").groupBy(SNAPSHOT).agg(
         F.count("*").alias("n_scored"),
         F.count_if("flagged").alias("n_flagged"),

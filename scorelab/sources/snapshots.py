@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from scorelab.defaults import UNIT
 from scorelab.errors import SizeLimitError
 from scorelab.functions.text import PARSERS
+from scorelab.operators.ordering import ranked
 from scorelab.session import small_frame
 from scorelab.sources.catalog import MART, SPARK_TYPES, Catalog, ColumnSpec
 from scorelab.sources.files import Location
@@ -88,6 +89,18 @@ def read_csv_export(spark: SparkSession, path: str, catalog: Catalog = MART) ->
     return text.select(*map(typed, catalog.columns))
 
 
+def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of text files in the layout of ``snapshot_lines``, for the jobs that quarantine bad lines.
+
+    A large file is still read by many tasks; its lines are numbered by block, then by position in the block.
+    """
+    lines = spark.read.text(folder, lineSep="\n").selectExpr(
+        "_metadata.file_name", "_metadata.file_block_start AS block", "monotonically_increasing_id() AS at", "value"
+    )
+    numbered = ranked(lines, ["file_name"], ["block", "at"], "line_no")
+    return numbered.selectExpr("file_name", "line_no", "value AS line_text")
+
+
 def column_listing(spark: SparkSession, schema: StructType) -> DataFrame:
     """Position, name, warehouse type and nullability of each column of a schema."""
     type_names = {spark_type: name for name, spark_type in SPARK_TYPES.items()}

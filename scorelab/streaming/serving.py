@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scorelab.defaults import EMPLOYEE, FLAG_THRESHOLD, SNAPSHOT
-from scorelab.functions.probability import TierCuts, is_flagged
-from scorelab.models.classifier import Classifier, require_fitted, score
+from scorelab.defaults import EMPLOYEE, SNAPSHOT
+from scorelab.functions.probability import TierCuts
+from scorelab.models.champion import Champion
+from scorelab.models.classifier import require_fitted
 from scorelab.operators.predictions import CORRECTION_ORDER, invalid_predictions, live, valid_predictions
 from scorelab.operators.relational import latest
 from scorelab.session import concurrently
@@ -18,22 +19,19 @@ from scorelab.streaming.runner import start_batches
 SERVING_BUCKETS = 8
 
 
-def start_scoring(
-    mart: DataFrame, output: Output, model: Classifier, threshold: float = FLAG_THRESHOLD
-) -> StreamingQuery:
+def start_scoring(mart: DataFrame, output: Output, champion: Champion) -> StreamingQuery:
     """Append each distinct mart row to ``scores`` once, with its probability and flag.
 
     A copy may come any time later, so state kept by the stream could never be dropped. The score table is
     the memory instead, and a batch reads only the snapshots that it touches.
     """
-    require_fitted(model, mart)
-    flagged = is_flagged("exit_probability", threshold)
+    require_fitted(champion.model, mart)
     scores, keyless = output.table("scores", partition_by=SNAPSHOT), output.table("rows_without_key")
     lacks = F.when(F.isnull(EMPLOYEE), "no_employee_id").when(F.isnull(SNAPSHOT), "no_snapshot_date")
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = scores.unseen(batch.where(lacks.isNull()).distinct(), batch.columns)
-        scored = score(model, fresh, "exit_probability").withColumn("flagged", flagged)
+        scored = champion.decide(fresh, "exit_probability")
         set_aside = batch.withColumn("reason", lacks).where("reason IS NOT NULL")
         concurrently(
             output.spark,

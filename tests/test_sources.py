@@ -20,11 +20,12 @@ from scorelab.sources.snapshots import (
     DEFAULT_BYTE_CAP,
     latest_snapshot,
     read_csv_export,
+    read_export_lines,
     require_within_cap,
     snapshot_table,
     write_snapshot,
 )
-from tests.support import assert_same_rows, catalog_rows, frame, write_inputs
+from tests.support import assert_same_rows, catalog_rows, frame, session_settings, write_inputs
 
 MONDAY, TUESDAY = datetime.date(2026, 1, 5), datetime.date(2026, 1, 6)
 HEADER = ",".join(MART.names)
@@ -158,6 +159,15 @@ def test_a_foreign_csv_export_is_typed_and_checked(spark, tmp_path):
         read_csv_export(spark, str(tmp_path / "absent.csv"))
 
 
+def test_files_that_several_tasks_read_keep_their_line_numbers(spark, tmp_path, many_ranges):
+    files = {"a.csv": [f"{LINE} {number}\r" for number in range(200)], "b.csv": [HEADER, "", LINE]}
+    for name, lines in files.items():
+        (tmp_path / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
+    expected = [dict(file_name=f, line_no=n, line_text=t) for f, own in files.items() for n, t in enumerate(own, 1)]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert_same_rows(read_export_lines(spark, str(tmp_path)), frame(spark, "snapshot_lines", expected))
+
+
 def test_a_replay_says_why_it_leaves_files_and_lines_out(spark, tmp_path, output):
     def backwards(line):
         return ",".join(reversed(line.split(",")))

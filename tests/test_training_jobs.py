@@ -14,6 +14,7 @@ from scorelab.plans import lifecycle
 from scorelab.plans.common import read_split
 from scorelab.plans.fairness import equalized_odds_training, reweighed_model_comparison
 from scorelab.plans.lifecycle import evaluate_and_promote, train_and_compare
+from scorelab.plans.serving import champion_batch_scoring
 from scorelab.plans.training import (
     additive_encoding_sensitivity,
     additive_shape_functions,
@@ -104,6 +105,9 @@ def test_a_loaded_champion_decides_like_the_fitted_one(spark, rough_data, output
     assert (rows.flagged == (rows.loaded_probability >= 0.18)).all()
     saved = Champion.load(output.location / "champion")
     assert saved.test_metrics["auc_roc"] == pytest.approx(roc_area(rows.actual_exit, rows.loaded_probability))
+    served = champion_batch_scoring(spark, rough_data, champion_dir=str(output.location / "champion")).toPandas()
+    expected = rows[[*UNIT, "loaded_probability", "flagged"]]
+    assert set(expected.itertuples(index=False)) <= set(served.itertuples(index=False))
 
 
 def test_the_comparison_matches_its_stored_scores_and_logs_each_cell_once(spark, medium_data, output):
