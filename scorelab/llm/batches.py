@@ -10,11 +10,12 @@ from typing import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-SLICE_SIZE = 1 << 21
+SLICE_SIZE = 1 << 20
 MAX_CACHE_BYTES = 1 << 25
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Tables that tell whether a byte is an ASCII character of each kind.
 IS_BLANK, IS_DIGIT, IS_LETTER, IS_PUNCTUATION = (
@@ -25,6 +26,16 @@ IS_BLANK, IS_DIGIT, IS_LETTER, IS_PUNCTUATION = (
 ArrayFunction = Callable[[pa.Array], pa.Array]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send one slice at a time to Python, unless its owner chose a batch size.
+
+    Spark's default suits narrow rows. With texts, every Python worker and its buffers in the JVM grow to several
+    times that size and stay so. Results do not depend on the setting.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_SIZE)
+
+
 def map_slices(compute: ArrayFunction, result_type: str, values: Column | str) -> Column:
     """A column computed from strings, binaries or lists, slice by slice. Each task has its own ``compute``."""
 

@@ -7,6 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorelab.llm.batches import use_small_batches
 from scorelab.sources.inputs import input_path
 
 SCHEMAS = {
@@ -17,7 +18,8 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the tables in :data:`SCHEMAS` with its declared schema."""
+    """Read one of the tables in :data:`SCHEMAS` with its declared schema, in a session set up for texts."""
+    use_small_batches(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
