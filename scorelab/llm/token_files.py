@@ -75,7 +75,7 @@ class TokenFiles:
 
         tokens = F.aggregate("lengths", F.lit(0).cast("bigint"), lambda total, length: total + length)
         sizes = dict(self._blocks().groupBy("shard").agg(F.sum(tokens)).collect())
-        starts = offsets_of([sizes.get(shard, 0) for shard in range(n_shards)])
+        starts = offsets_of([sizes.get(shard, 0) for shard in range(max(sizes, default=-1) + 1)])
         manifest = {"format": FORMAT, "id_of_rank": id_of_rank.tolist(), "shard_starts": starts.tolist()}
         (self._location / "manifest").save_document(manifest)
 
