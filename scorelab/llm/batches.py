@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Callable
-from itertools import pairwise
+from itertools import pairwise, repeat
 from typing import Iterator
 
 import numpy as np
@@ -14,7 +14,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_SIZE = 1 << 20
-MAX_CACHE_BYTES = 1 << 25
+MAX_CACHE_BYTES = 1 << 26
+CACHE_ENTRY_BYTES = 100
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Tables that tell whether a byte is an ASCII character of each kind.
@@ -138,24 +139,24 @@ def code_points(text: str) -> np.ndarray:
 class PieceCache:
     """Encodes each distinct piece of text once. It starts afresh when it outgrows :data:`MAX_CACHE_BYTES`."""
 
-    def __init__(self, encode: Callable[[pa.Array], pa.ListArray]) -> None:
+    def __init__(self, encode: Callable[[list[str]], pa.ListArray]) -> None:
         self._encode = encode
         self._clear()
 
     def _clear(self) -> None:
-        self._pieces, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._places: dict[str, int] = {}
+        self._ids = pa.array([], pa.list_(pa.int32()))
 
     def sequences(self, pieces: pa.Array, offsets: np.ndarray) -> pa.ListArray:
         """The concatenated ids of the pieces between each offset and the next."""
-        if self._pieces.nbytes + self._ids.nbytes > MAX_CACHE_BYTES:
+        if len(self._places) * CACHE_ENTRY_BYTES + self._ids.nbytes > MAX_CACHE_BYTES:
             self._clear()
         coded = pieces.dictionary_encode()
-        places = pc.index_in(coded.dictionary, self._pieces).fill_null(-1).to_numpy().copy()
-        fresh = np.flatnonzero(places < 0)
-        if len(fresh):
-            places[fresh] = len(self._pieces) + np.arange(len(fresh))
-            added = coded.dictionary.take(fresh)
-            self._pieces = pa.concat_arrays([self._pieces, added])
-            self._ids = pa.concat_arrays([self._ids, self._encode(added)])
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        places = np.fromiter(map(self._places.get, distinct, repeat(-1)), np.int64)
+        if fresh := distinct[places < 0].tolist():
+            places[places < 0] = added = range(len(self._ids), len(self._ids) + len(fresh))
+            self._places.update(zip(fresh, added, strict=True))
+            self._ids = pa.concat_arrays([self._ids, self._encode(fresh)])
         ids = self._ids.take(places).take(coded.indices)
         return lists_of(ids.values, ids.offsets.to_numpy()[offsets])

@@ -92,7 +92,7 @@ class ByteBpe:
     def _cache(self) -> PieceCache:
         ranks = {token: rank for rank, token in enumerate(self.tokens.to_pylist())}
         merge = tiktoken.Encoding("piece", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        return PieceCache(lambda pieces: pa.array(map(merge, pieces.to_pylist()), pa.list_(pa.int32())))
+        return PieceCache(lambda pieces: pa.array(map(merge, pieces), pa.list_(pa.int32())))
 
     def _encode_pieces(self, texts: Sequence[Sequence[str]]) -> pa.ListArray:
         pieces = pa.array(list(chain.from_iterable(texts)), pa.string())

@@ -3,28 +3,20 @@
 from __future__ import annotations
 
 import json
+import os
 from functools import cached_property
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from tokenizers import AddedToken, Tokenizer
 
-from scorelab.llm.batches import (
-    IS_BLANK,
-    IS_LETTER,
-    IS_PUNCTUATION,
-    PieceCache,
-    lists_of,
-    map_texts,
-    sizes_of,
-    slices,
-    split_words,
-)
+from scorelab.llm.batches import IS_BLANK, IS_LETTER, IS_PUNCTUATION, PieceCache, lists_of, map_texts, split_words
 from scorelab.llm.tables import read_vocabulary_file
 
-# New words go to the tokenizer in lines of about this many bytes, which spreads the cost of a call.
-LINE_BYTES = 2_048
+# New words go to the tokenizer in lines of this many, which spreads its cost per text.
+WORDS_PER_LINE = 200
 
 _SEPARATOR = "\n"
 
@@ -55,6 +47,8 @@ class WordTokenizer:
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         """The tokenizer with one more token, which no word can contain, to tell words apart in its output."""
+        # A task has one core, so the library's own thread pool would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -71,8 +65,8 @@ class WordTokenizer:
         starts = sequences.offsets.to_numpy()
         return lists_of(np.insert(sequences.values, starts[1:], self._end_id), starts + np.arange(len(starts)))
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        lines = (_SEPARATOR.join([*words[part].to_pylist(), ""]) for part in slices(sizes_of(words), LINE_BYTES))
-        ids = np.concatenate([self._tokenizer.encode(line, add_special_tokens=False).ids for line in lines])
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        lines = [_SEPARATOR.join([*line, ""]) for line in batched(words, WORDS_PER_LINE)]
+        ids = np.concatenate([line.ids for line in self._tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
         ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
         return lists_of(np.delete(ids, ends).astype(np.int32), np.append(0, ends - np.arange(len(ends))))

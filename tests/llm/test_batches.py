@@ -28,8 +28,8 @@ def test_the_cache_encodes_a_piece_again_only_after_it_overflowed(monkeypatch):
     asked = []
 
     def encode(pieces):
-        asked.extend(pieces.to_pylist())
-        return pa.array([list(piece.encode()) for piece in pieces.to_pylist()], pa.list_(pa.int32()))
+        asked.extend(pieces)
+        return pa.array([list(piece.encode()) for piece in pieces], pa.list_(pa.int32()))
 
     cache = PieceCache(encode)
     assert cache.sequences(pa.array(["ab", "c", "ab"]), [0, 2, 2, 3]).to_pylist() == [[97, 98, 99], [], [97, 98]]
