@@ -21,6 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,14 +62,14 @@ class TokenFiles:
         without one come last. An id that is null, negative or not below :data:`MAX_VOCABULARY` fails the job.
         """
         rows = sequences.select(F.col("doc_id").cast("bigint"), "ids")
-        packed = materialize(rows.mapInArrow(_pack, "doc_id bigint, length bigint, control binary, data binary"))
+        packed = materialize(rows.mapInArrow(_pack, "doc_id bigint, length bigint, packed binary"))
         counts = packed.mapInArrow(_count_ids, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
         ranking = counts.toArrow().sort_by([("n", "descending"), ("id", "ascending")])
         id_of_rank, n_tokens = ranking["id"].to_numpy(), int(ranking["n"].to_numpy().sum())
         to_fill_cluster = min(int(self.spark.conf.get("spark.sql.shuffle.partitions")), n_tokens // TOKENS_PER_BLOCK)
         n_shards = max(1, to_fill_cluster, math.ceil(n_tokens / tokens_per_shard))
 
-        order = [F.asc_nulls_last("doc_id"), F.xxhash64("control", "data")]
+        order = [F.asc_nulls_last("doc_id"), F.xxhash64("packed")]
         shards = packed.repartitionByRange(n_shards, *order).sortWithinPartitions(*order)
         blocks = shards.mapInArrow(partial(_encode_blocks, id_of_rank), BLOCK_SCHEMA)
         blocks.write.options(**_CONTAINER_OPTIONS).parquet(str(self._location / "blocks"))
@@ -96,22 +97,23 @@ class TokenFiles:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Code each document's raw ids, which halves what is stored and shuffled before the ranks are known."""
+    """Compress each document's raw ids, which have to be stored and shuffled before the ranks can replace them."""
+    compress = zstandard.ZstdCompressor(level=1).compress
     for batch in filter(len, batches):
         lengths, flat = sizes_of(batch["ids"]), batch["ids"].flatten().fill_null(-1).to_numpy()
         if flat.min(initial=0) < 0 or flat.max(initial=0) >= MAX_VOCABULARY:
             raise ValueError(f"token ids must lie between 0 and {MAX_VOCABULARY - 1}")
-        control, data = zip(*map(stream_vbyte.encode, np.split(flat, np.cumsum(lengths)[:-1])), strict=True)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "length": lengths, "control": control, "data": data})
+        packed = list(map(compress, np.split(flat.astype("<u4"), np.cumsum(lengths)[:-1])))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "length": lengths, "packed": packed})
 
 
 def _unpacked_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Runs of packed documents with about :data:`TOKENS_PER_BLOCK` tokens, and their ids."""
+    decompress = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         for part in slices(batch["length"].to_numpy(), TOKENS_PER_BLOCK):
             rows = batch[part]
-            streams = (rows[name].to_pylist() for name in ("control", "data", "length"))
-            yield rows, np.concatenate(list(map(stream_vbyte.decode, *streams)))
+            yield rows, np.frombuffer(b"".join(map(decompress, rows["packed"].to_pylist())), "<u4")
 
 
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
