@@ -7,11 +7,12 @@ places the text's own most frequent n-grams least out of place.
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -19,8 +20,7 @@ from pyspark.sql import functions as F
 
 from scorelab.llm.batches import code_points, map_texts, readable, sizes_of, slices
 from scorelab.llm.hashing import MULTIPLIER
-from scorelab.operators.relational import first_per_group
-from scorelab.session import collect_bounded
+from scorelab.session import collect_bounded, materialize
 
 UNDETERMINED = "und"
 WINDOW_CHARS = 1 << 19
@@ -69,11 +69,11 @@ class LanguageProfiles:
             .groupBy("lang", "gram")
             .agg(F.sum("n").alias("n"))
         )
-        top = first_per_group(counts, ["lang"], [F.desc("n"), "gram"], settings.language_grams, "rank").toArrow()
-        languages, column = np.unique(top["lang"].to_numpy(), return_inverse=True)
-        grams, row = np.unique(top["gram"].to_numpy(), return_inverse=True)
+        top = _most_frequent(materialize(counts), settings.language_grams)
+        languages, column = np.unique(top["lang"], return_inverse=True)
+        grams, row = np.unique(top["gram"], return_inverse=True)
         ranks = np.full((len(grams), len(languages)), -1, np.min_scalar_type(-settings.language_grams))
-        ranks[row, column] = top["rank"].to_numpy() - 1
+        ranks[row, column] = top.groupby("lang").cumcount()
         return cls(tuple(languages), grams, ranks, settings)
 
     def identify(self, text: Column | str = "text") -> Column:
@@ -117,11 +117,24 @@ def keep_identified(
 
 def _training_sample(labelled: DataFrame, settings: ProfileSettings) -> DataFrame:
     sizes = collect_bounded(labelled.groupBy("lang").count(), settings.max_languages, "languages")
-    size_of = F.create_map(*(F.lit(value) for row in sizes for value in row)).cast("map<string, bigint>")
-    drawn = F.pmod(F.xxhash64("doc_id", "text"), size_of[F.col("lang")]) < settings.sample_docs
+    drawn = F.pmod(F.xxhash64("doc_id", "text"), _by_language(dict(sizes))) < settings.sample_docs
     return labelled.where(drawn).select("lang", readable("text").alias("text")).distinct()
 
 
+def _most_frequent(counts: DataFrame, size: int) -> pd.DataFrame:
+    """Each language's ``size`` commonest n-grams, in order. A histogram of counts finds them without a sort."""
+    histogram = counts.groupBy("lang", "n").count().toArrow().to_pandas().sort_values("n", ascending=False)
+    commoner = histogram.groupby("lang")["count"].cumsum() - histogram["count"]
+    least = histogram[commoner < size].groupby("lang")["n"].min().to_dict()
+    frequent = counts.where(F.col("n") >= _by_language(least)).toArrow().to_pandas()
+    return frequent.sort_values(["n", "gram"], ascending=[False, True]).groupby("lang").head(size)
+
+
+def _by_language(numbers: Mapping[str, int]) -> Column:
+    entries = F.create_map(*(F.lit(part) for entry in numbers.items() for part in entry))
+    return entries.cast("map<string, bigint>")[F.col("lang")]
+
+
 def _count_by_language(max_order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["lang"].unique():
