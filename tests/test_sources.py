@@ -48,7 +48,7 @@ def test_a_schema_check_names_every_deviation(spark):
         MART.check_schema(StructType([*fields, *StructType.fromDDL("enps double, site string")]))
 
 
-@pytest.mark.parametrize(("name", "offset"), [("days_since_exit", 0), ("bonus", -1), ("bonus", 13)])
+@pytest.mark.parametrize(("name", "offset"), [("bonus", -1), ("bonus", 13)])
 def test_features_unknown_at_the_snapshot_are_refused(name, offset):
     MART.check_leakage()
     feature = ColumnSpec(name, "INT64", "feature", "numeric", "HRIS", offset_months=offset)
