@@ -15,7 +15,7 @@ from scorelab.sources.outputs import Output
 from scorelab.streaming.ingest import start_snapshot_ingest
 from scorelab.streaming.monitors import daily_rates, start_calibration_monitor, start_prediction_monitor
 from scorelab.streaming.runner import replay
-from scorelab.streaming.serving import start_latest_predictions, start_scoring
+from scorelab.streaming.serving import latest_predictions, start_latest_predictions, start_scoring
 
 
 def stream_snapshot_ingest(
@@ -64,7 +64,7 @@ def stream_latest_predictions(
     """Keep every employee's latest risk current despite late, repeated and corrected predictions."""
     output, feed = Output(spark, output_dir), read_input(spark, data_dir, "prediction_feed")
     replay(feed, output, partial(start_latest_predictions, cuts=cuts), n_batches)
-    return output.read("latest_predictions").select(
+    return latest_predictions(output).read().select(
         EMPLOYEE, "prediction_id", "prediction_date", "predicted_probability", "predicted_tier"
     )
 

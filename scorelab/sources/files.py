@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -52,41 +53,46 @@ class Location:
         if target.exists() or not system.rename(path, target._resolve()[1]):
             raise FileExistsError(f"cannot move {self} to {target}; is another writer at work?")
 
-    def save_document(self, content: dict[str, Any]) -> None:
-        """Make ``content`` this folder's current JSON document, creating the folder if need be.
-
-        Versions are numbered files that appear by renaming, so a reader never meets half of one.
-        """
-        number = self._newest_version() + 1
-        draft = self / f"_draft-{uuid.uuid4().hex}"
+    def write_bytes(self, content: bytes) -> None:
+        """Create this file and its folder. It appears by renaming, so a reader never meets half of it."""
+        draft = Location(self.spark, self.path.rpartition("/")[0]) / f"_draft-{uuid.uuid4().hex}"
         system, path = draft._resolve()
         stream = system.create(path, False)
         try:
-            stream.write(json.dumps(content, default=str).encode())
+            stream.write(content)
         finally:
             stream.close()
-        draft.move_to(self._version(number))
+        draft.move_to(self)
 
-    def load_document(self) -> dict[str, Any] | None:
-        """The folder's current JSON document, if it has one."""
-        number = self._newest_version()
-        if not number:
-            return None
-        system, path = self._version(number)._resolve()
+    def read_bytes(self) -> bytes:
+        if not self.exists():
+            raise FileNotFoundError(f"nothing is stored at {self}")
+        system, path = self._resolve()
         stream = system.open(path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def save_document(self, content: dict[str, Any]) -> None:
+        """Make ``content`` this folder's current JSON document, as the next of its numbered versions."""
+        self._version(self._newest_version() + 1).write_bytes(json.dumps(content, default=str).encode())
+
+    def load_document(self) -> dict[str, Any] | None:
+        """The folder's current JSON document, if it has one."""
+        number = self._newest_version()
+        return json.loads(self._version(number).read_bytes()) if number else None
+
     def _version(self, number: int) -> Location:
         return self / f"{number:0{VERSION_DIGITS}d}.json"
 
     def _newest_version(self) -> int:
-        """The highest version number, or 0. Only the last of the sorted matches is fetched from the JVM."""
-        system, pattern = (self / f"{'[0-9]' * VERSION_DIGITS}.json")._resolve()
-        matches = system.globStatus(pattern)
-        return int(matches[-1].getPath().getName()[:VERSION_DIGITS]) if matches else 0
+        """The highest version number, or 0. Versions have no gaps, so a binary search replaces listing them all."""
+        beyond = 1
+        while self._version(beyond).exists():
+            beyond *= 2
+        unknown = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect_left(unknown, True, key=lambda number: not self._version(number).exists())
 
     def _resolve(self) -> tuple[Any, Any]:
         context = self.spark.sparkContext

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+import math
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -21,6 +23,10 @@ log = logging.getLogger(__name__)
 
 MAX_PARTITIONS = 100_000
 
+# This many appended writes of similar size are merged into one. All below the given size count as similar.
+COMPACTION_FAN_IN = 8
+SMALL_WRITE_BYTES = 1 << 20
+
 # What Spark calls the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -43,11 +49,16 @@ class Table:
     Spark writes each change to a fresh staging folder. Publishing it means saving a manifest that lists
     the folders now in force, so a job that stops earlier leaves the previous content untouched.
     Superseded folders are kept; see :meth:`unused_folders`.
+
+    Appends are compacted in tiers of size: the manifest stays short, and a row is rewritten only a logarithmic
+    number of times. Where appended rows supersede earlier ones, ``resolve`` picks those in force, both on
+    reading and on compacting.
     """
 
     location: Location
     partition_by: str | None = None
     file_format: FileFormat = FileFormat()
+    resolve: Callable[[DataFrame], DataFrame] | None = None
 
     def exists(self) -> bool:
         return self._manifest() is not None
@@ -57,7 +68,7 @@ class Table:
         manifest = self._manifest()
         if manifest is None:
             raise FileNotFoundError(f"no table has been published at {self.location}")
-        return self._load(manifest["folders"], StructType.fromJson(manifest["schema"]))
+        return self._resolved(manifest["folders"], StructType.fromJson(manifest["schema"]))
 
     def write(
         self,
@@ -87,13 +98,12 @@ class Table:
             "append": previous["folders"],
             "replace_partitions": [f for f in previous["folders"] if _partition_of(f) not in touched],
         }[mode]
-        (self.location / "_manifests").save_document(
-            {
-                "folders": kept + staged,
-                "batch_id": previous["batch_id"] if batch_id is None else batch_id,
-                "schema": rows.schema.jsonValue(),
-            }
-        )
+        batch_id = previous["batch_id"] if batch_id is None else batch_id
+        folders, sizes = kept + staged, {}
+        if mode == "append":
+            folders, sizes = self._compacted(folders, previous.get("sizes", {}), rows.schema)
+        manifest = {"folders": folders, "sizes": sizes, "batch_id": batch_id, "schema": rows.schema.jsonValue()}
+        (self.location / "_manifests").save_document(manifest)
 
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key the table does not hold yet. Equal keys must share a partition."""
@@ -111,10 +121,29 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned writes, which the owner of the storage may expire."""
         manifest = self._manifest() or {"folders": []}
-        used = {folder.partition("/")[0] for folder in manifest["folders"]}
+        used = set(map(_write_of, manifest["folders"]))
         names = [name for name in self.location.names() if name.startswith("write=") and name not in used]
         return [str(self.location / name) for name in names]
 
+    def _compacted(
+        self, folders: list[str], known_sizes: Mapping[str, int], schema: StructType
+    ) -> tuple[list[str], dict[str, int]]:
+        """The folders after merging every full tier of writes, with the bytes of each write."""
+        writes = set(map(_write_of, folders))
+        sizes = {write: known_sizes.get(write) or (self.location / write).size() for write in writes}
+        tiers = defaultdict(set)
+        for write, size in sizes.items():
+            tiers[math.ceil(math.log(max(1.0, size / SMALL_WRITE_BYTES), COMPACTION_FAN_IN))].add(write)
+        full = next((tier for tier in tiers.values() if len(tier) >= COMPACTION_FAN_IN), None)
+        if full is None:
+            return folders, sizes
+        merged = self._stage(self._resolved([f for f in folders if _write_of(f) in full], schema).hint("rebalance"))
+        return self._compacted([f for f in folders if _write_of(f) not in full] + merged, sizes, schema)
+
+    def _resolved(self, folders: list[str], schema: StructType) -> DataFrame:
+        rows = self._load(folders, schema)
+        return self.resolve(rows) if self.resolve else rows
+
     def _read_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` would go to."""
         if self.partition_by is None:
@@ -144,6 +173,10 @@ class Table:
         return reader.load([str(self.location / folder) for folder in folders]).select(*schema.names)
 
 
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _partition_of(folder: str) -> str | None:
     """The partition value in ``write=<id>/<column>=<value>``; empty for a table without partitions."""
     value = folder.partition("/")[2].partition("=")[2]

@@ -32,9 +32,9 @@ def start_calibration_monitor(scores: DataFrame, output: Output) -> StreamingQue
 def start_prediction_monitor(feed: DataFrame, output: Output, threshold: float = FLAG_THRESHOLD) -> StreamingQuery:
     """Add each distinct prediction to the daily sums in ``prediction_monitor``.
 
-    The ids seen so far lie in a table by month, of which a batch reads only the months that it touches.
+    The ids seen so far are the stream's state, in which a batch looks up only its own.
     """
-    monitor, seen = output.table("prediction_monitor"), output.table("seen_predictions", partition_by="month")
+    monitor = output.table("prediction_monitor")
     probability = exit_probability("proba")
     sums = [
         F.count("*").alias("n_rows"),
@@ -48,13 +48,10 @@ def start_prediction_monitor(feed: DataFrame, output: Output, threshold: float =
         return both.groupBy(*DAY).agg(*(F.sum(name).alias(name) for name in DAILY_SUMS))
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = materialize(seen.unseen(batch.dropDuplicates(["prediction_id", "month"]), ["prediction_id"]))
-        # The ids are stored last: a batch that is repeated after a stop in between still finds them fresh.
-        monitor.merge(fresh.groupBy(*DAY).agg(*sums), add_up, batch_id)
-        seen.write(fresh.select("prediction_id", "month"), "append", batch_id=batch_id)
+        monitor.merge(materialize(batch.groupBy(*DAY).agg(*sums)), add_up, batch_id)
 
-    dated = feed.withColumn("written_day", utc_date("written_at"))
-    return start_batches(dated.withColumn("month", F.trunc("written_day", "month")), output, count_batch)
+    fresh = feed.dropDuplicates(["prediction_id"]).withColumn("written_day", utc_date("written_at"))
+    return start_batches(fresh, output, count_batch)
 
 
 def daily_rates(monitor: DataFrame) -> DataFrame:

@@ -8,11 +8,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructType
 
 from scorelab.sources.files import Location
 from scorelab.sources.outputs import Output
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, however late its copies come. The state holds a digest of each row, not the row."""
+    values = [(F.col(f.name) + 0.0).alias(f.name) if f.dataType == DoubleType() else f.name for f in stream.schema]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+    return stream.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
+
 
 def read_landing(folder: Location, schema: StructType | str) -> DataFrame:
     """Follow a folder into which Parquet files, or whole folders of them, are moved."""
@@ -22,9 +32,19 @@ def read_landing(folder: Location, schema: StructType | str) -> DataFrame:
 def start_batches(
     stream: DataFrame, output: Output, handle: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> StreamingQuery:
-    """Call ``handle`` with each micro-batch and its id. After a stop, the last one may come again."""
+    """Call ``handle`` with each micro-batch and its id. After a stop, the last one may come again.
+
+    Unless the session names a state store, state is kept in RocksDB, where it may outgrow memory.
+    """
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", str(output.location / "_progress"))
-    return writer.foreachBatch(handle).start()
+    settings = output.spark.conf
+    if settings.get(STATE_STORE_SETTING, None):
+        return writer.foreachBatch(handle).start()
+    settings.set(STATE_STORE_SETTING, DISK_STATE_STORE)
+    try:
+        return writer.foreachBatch(handle).start()
+    finally:
+        settings.unset(STATE_STORE_SETTING)
 
 
 def replay(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,56 +14,53 @@ from scorelab.models.champion import Champion
 from scorelab.models.classifier import require_fitted
 from scorelab.operators.predictions import CORRECTION_ORDER, invalid_predictions, live, valid_predictions
 from scorelab.operators.relational import latest
-from scorelab.session import concurrently
-from scorelab.sources.outputs import Output
-from scorelab.streaming.runner import start_batches
-
-SERVING_BUCKETS = 8
+from scorelab.session import concurrently, materialize
+from scorelab.sources.outputs import Output, Table
+from scorelab.streaming.runner import first_arrivals, start_batches
 
 
 def start_scoring(mart: DataFrame, output: Output, champion: Champion) -> StreamingQuery:
     """Append each distinct mart row to ``scores`` once, with its probability and flag.
 
-    A copy may come any time later, so state kept by the stream could never be dropped. The score table is
-    the memory instead, and a batch reads only the snapshots that it touches.
+    A copy may come any time later, so the stream's state never expires. A batch looks up only its own rows
+    there, and never reads the score table.
     """
     require_fitted(champion.model, mart)
     scores, keyless = output.table("scores", partition_by=SNAPSHOT), output.table("rows_without_key")
     lacks = F.when(F.isnull(EMPLOYEE), "no_employee_id").when(F.isnull(SNAPSHOT), "no_snapshot_date")
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = scores.unseen(batch.where(lacks.isNull()).distinct(), batch.columns)
-        scored = champion.decide(fresh, "exit_probability")
-        set_aside = batch.withColumn("reason", lacks).where("reason IS NOT NULL")
+        fresh = materialize(batch)
+        scored = champion.decide(fresh.where(lacks.isNull()), "exit_probability")
+        set_aside = fresh.withColumn("reason", lacks).where("reason IS NOT NULL")
         concurrently(
             output.spark,
             lambda: scores.write(scored, "append", batch_id=batch_id),
             lambda: keyless.write(set_aside, "append", batch_id=batch_id),
         )
 
-    return start_batches(mart, output, score_batch)
+    return start_batches(first_arrivals(mart), output, score_batch)
 
 
-def start_latest_predictions(
-    feed: DataFrame, output: Output, cuts: TierCuts = TierCuts(), n_buckets: int = SERVING_BUCKETS
-) -> StreamingQuery:
-    """Upsert each employee's latest live prediction into ``latest_predictions``.
+def latest_predictions(output: Output) -> Table:
+    """The serving table, which reads as one row per employee."""
+    in_force = partial(latest, keys=[EMPLOYEE], order=["prediction_date", *CORRECTION_ORDER])
+    return Table(output.location / "latest_predictions", resolve=in_force)
 
-    A batch rewrites only the hash buckets of its employees. ``n_buckets`` must stay the same for a table.
-    """
-    serving, invalid = output.table("latest_predictions", partition_by="bucket"), output.table("invalid_predictions")
 
-    def keep_latest(both: DataFrame) -> DataFrame:
-        return latest(both, [EMPLOYEE], ["prediction_date", *CORRECTION_ORDER])
+def start_latest_predictions(feed: DataFrame, output: Output, cuts: TierCuts = TierCuts()) -> StreamingQuery:
+    """Upsert each employee's latest live prediction into :func:`latest_predictions`.
+
+    A batch only appends its own latest rows; those that they supersede are dropped on reading and on compacting.
+    """
+    serving, invalid = latest_predictions(output), output.table("invalid_predictions")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        valid = valid_predictions(batch).withColumns(
-            {"predicted_tier": cuts.tier("predicted_probability"), "bucket": F.pmod(F.xxhash64(EMPLOYEE), n_buckets)}
-        )
+        valid = valid_predictions(batch).withColumn("predicted_tier", cuts.tier("predicted_probability"))
         concurrently(
             output.spark,
-            lambda: serving.merge(valid, keep_latest, batch_id),
-            lambda: invalid.append_unseen(invalid_predictions(batch), ["prediction_id"]),
+            lambda: serving.write(serving.resolve(valid), "append", batch_id=batch_id),
+            lambda: invalid.write(invalid_predictions(batch), "append", batch_id=batch_id),
         )
 
     return start_batches(live(feed), output, upsert)
