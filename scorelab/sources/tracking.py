@@ -7,9 +7,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
-from urllib.parse import quote_plus
+from urllib.parse import quote_plus, unquote_plus
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from scorelab.errors import QualityGateError
@@ -21,19 +21,20 @@ from scorelab.sources.outputs import Output
 
 @dataclass(frozen=True)
 class Run:
-    """One training run. Logging the same ``run_id`` and key again changes nothing."""
+    """One training run, with its files by name. Logging the same ``run_id`` and key again changes nothing."""
 
     name: str
     params: Mapping[str, Any]
     metrics: Mapping[str, float | None]
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    attachments: Mapping[str, bytes] = field(default_factory=dict)
 
 
 class RunStore:
-    """Parameters and metrics of training runs, with a quarantine for entries that break the rules."""
+    """Parameters, metrics and files of training runs, with a quarantine for entries that break the rules."""
 
     def __init__(self, output: Output) -> None:
-        self.spark = output.spark
+        self.spark, self._files = output.spark, output.location / "run_files"
         self.entries = output.table("run_entries")
         self.rejected = output.table("rejected_run_entries")
 
@@ -47,7 +48,10 @@ class RunStore:
         )
 
     def log(self, experiment: str, runs: Sequence[Run]) -> None:
-        """Store the runs' parameters and those of their metrics that are defined."""
+        """Store the runs' files, their parameters and those of their metrics that are defined."""
+        for run in runs:
+            for name, content in run.attachments.items():
+                self.attach(run.run_id, name, content)
         values = [
             (run.run_id, experiment, run.name, kind, key, str(value))
             for run in runs
@@ -60,6 +64,22 @@ class RunStore:
         entry_id = F.xxhash64("run_id", "entry_kind", "entry_key")
         self.append(entries.select(entry_id.alias("entry_id"), "*", F.current_timestamp().alias("logged_at")))
 
+    def attach(self, run_id: str, name: str, content: bytes) -> None:
+        """Keep a copy of a small file with a run, unless the run has one of that name already."""
+        if not self._file(run_id, name).exists():
+            self._file(run_id, name).write_bytes(content)
+
+    def attachments(self, run_id: str) -> list[str]:
+        """The names of a run's files."""
+        stored = (self._files / _run_folder(run_id)).names()
+        return [unquote_plus(name.removeprefix("file-")) for name in stored if name.startswith("file-")]
+
+    def read_attachment(self, run_id: str, name: str) -> bytes:
+        return self._file(run_id, name).read_bytes()
+
+    def _file(self, run_id: str, name: str) -> Location:
+        return self._files / _run_folder(run_id) / f"file-{quote_plus(name)}"
+
     def counts(self) -> DataFrame:
         """Per run, how many parameters and metrics are stored and how many entries were rejected."""
         stored = self.entries.read().select("run_id", "entry_kind")
@@ -93,10 +113,18 @@ class Registry:
         )
 
     def promote(self, name: str, run_id: str, runs: DataFrame, stage: str = "Production") -> int:
-        """Register one run's model and return its version. Asking again returns the same version."""
+        """Register one run's model and return its version.
+
+        Asking for the run that the stage already serves changes nothing. Any other run, even one that it served
+        before, becomes the next version, which is how a promotion is rolled back.
+        """
+        current = self.current(name, stage)
+        if current and current.run_id == run_id:
+            return current.model_version
         fields = ("registered_name", "run_id", "target_stage")
         request = small_frame(self.spark, [(name, run_id, stage)], ", ".join(f"{f} string" for f in fields))
-        request = request.withColumns({"request_id": F.xxhash64(*fields), "requested_at": F.current_timestamp()})
+        request_id = F.xxhash64(*fields, F.lit(current.model_version if current else 0))
+        request = request.withColumns({"request_id": request_id, "requested_at": F.current_timestamp()})
         self.register(request, runs)
         version = self.registered.read().join(request, "request_id", "semi").first()
         if version is None:
@@ -110,12 +138,27 @@ class Registry:
 
     def location_of(self, run_id: str) -> Location:
         """Where a run's champion is to be saved before the run is promoted."""
-        return self._models / f"run-{quote_plus(run_id)}"
+        return self._models / _run_folder(run_id)
+
+    def current(self, name: str, stage: str = "Production") -> Row | None:
+        """The version that a name and stage now serve, if there is one."""
+        if not self.registered.exists():
+            return None
+        in_stage = F.lower("stage_name") == stage.strip().lower()
+        own = self.registered.read().where((F.col("registered_name") == name) & in_stage)
+        return own.orderBy(F.desc("model_version")).first()
+
+    def served_version(self, name: str, stage: str = "Production") -> Row:
+        """Like :meth:`current`, but raises :class:`LookupError` if the stage is empty."""
+        current = self.current(name, stage)
+        if current is None:
+            raise LookupError(f"no version of {name} is in stage {stage}")
+        return current
 
     def serving(self, name: str, stage: str = "Production") -> Location:
         """Where the champion is kept that a name and stage now serve."""
-        own = self.registered.read().where((F.col("registered_name") == name) & (F.col("stage_name") == stage))
-        current = own.orderBy(F.desc("model_version")).first()
-        if current is None:
-            raise LookupError(f"no version of {name} is in stage {stage}")
-        return self.location_of(current.run_id)
+        return self.location_of(self.served_version(name, stage).run_id)
+
+
+def _run_folder(run_id: str) -> str:
+    return f"run-{quote_plus(run_id)}"

@@ -49,8 +49,9 @@ def test_logged_runs_can_be_ranked_and_promoted(spark, output):
     store.log("trial", [first, second])
     ranking = leaderboard(store.entries.read()).orderBy("run_rank").collect()
     assert [(row.run_id, row.auc_pr) for row in ranking] == [(second.run_id, 0.4), (first.run_id, 0.3)]
-    assert [registry.promote("risk", run.run_id, store.entries.read()) for run in (first, second, first)] == [1, 2, 1]
-    assert str(registry.serving("risk")) == str(registry.location_of(second.run_id))
+    versions = [registry.promote("risk", run.run_id, store.entries.read()) for run in (first, second, first, first)]
+    assert versions == [1, 2, 3, 3] and registry.versions().count() == 3
+    assert str(registry.serving("risk")) == str(registry.location_of(first.run_id))
     with pytest.raises(QualityGateError, match="unknown_run"):
         registry.promote("risk", "never logged", store.entries.read())
     with pytest.raises(LookupError):
