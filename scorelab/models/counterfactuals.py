@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import operator
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import chain, combinations
@@ -29,10 +29,13 @@ from scorelab.functions.numeric import finite
 from scorelab.models.blocks import deal, split_sets
 from scorelab.models.preparation import codes_of, numbers_of
 from scorelab.models.trees import Answers, TreeEnsemble, paths
+from scorelab.operators.correlation import TIER_ORDER
 from scorelab.operators.profiling import present
 from scorelab.operators.relational import first_per_group, union_all
 from scorelab.session import materialize, materialize_counted
 
+LEVEL_ORDERS = {"performance_tier": TIER_ORDER}
+
 MIN_ROWS_PER_TASK = 50
 MAX_ROWS_PER_SEARCH = 5_000
 
@@ -57,10 +60,11 @@ class Options(NamedTuple):
 
 @dataclass(frozen=True)
 class Lever:
-    """A mutable feature with one candidate per interval of the model, or per level that it names.
+    """A mutable feature with one candidate per interval of the model, or per level in ascending order.
 
     A number is moved to the nearest end of an interval: its entry in ``lowest`` or in ``highest``. Its
-    effort is the move in units of ``scale``; a change of level is an effort of 1.
+    effort is the move in units of ``scale``; each step between levels is an effort of 1. A level outside
+    the order cannot be placed, and so stays.
     """
 
     feature: str
@@ -70,7 +74,7 @@ class Lever:
     may_fall: bool = True
 
     def representatives(self) -> pa.Array:
-        """A value from each interval; or each named level, and last one that stands for all others."""
+        """A value from each interval; or each level, and last one that stands for all others."""
         if self.highest is None:
             return pa.array([*self.lowest, "".join(self.lowest) + "?"], pa.string())
         return pa.array([self.highest[0], *self.lowest[1:]], pa.float64())
@@ -80,21 +84,29 @@ class Lever:
         if self.highest is None:
             own = codes_of(values, self.lowest)
             targets = np.tile(np.array([*self.lowest, None], object), (len(values), 1))
-            efforts = np.tile([1.0] * len(self.lowest) + [np.inf], (len(values), 1))
+            steps = np.append(np.arange(len(self.lowest)), np.nan)
+            moves = steps - steps[own, None]
         else:
             now = numbers_of(values, np.nan)
             own = np.searchsorted(self.lowest, now, "right") - 1
             targets = np.clip(now[:, None], self.lowest, self.highest)
             moves = (targets - now[:, None]) / self.scale
-            efforts = np.where(self.may_fall | (moves > 0), np.abs(moves), np.inf)
+        efforts = np.where((moves > 0) | self.may_fall & (moves < 0), np.abs(moves), np.inf)
         efforts[np.arange(len(values)), own] = np.inf
         return Options(own, targets, efforts)
 
 
 def levers_for(
-    model: TreeEnsemble, population: DataFrame, mutable: Sequence[str], may_fall: bool = False
+    model: TreeEnsemble,
+    population: DataFrame,
+    mutable: Sequence[str],
+    may_fall: bool = False,
+    level_orders: Mapping[str, Sequence[str]] = LEVEL_ORDERS,
 ) -> list[Lever]:
-    """Levers for the mutable features that the model uses, scaled by the population's deviations."""
+    """Levers for the mutable features that the model uses, scaled by the population's deviations.
+
+    A categorical feature is a lever only if ``level_orders`` tells which way is up.
+    """
     cuts = {name: sorted({c.cut for c in model.conditions if c.feature == name}) for name in mutable}
     kinds = {name: population.schema[name].dataType for name in mutable if cuts[name]}
     numeric = [name for name, kind in kinds.items() if not isinstance(kind, StringType)]
@@ -102,16 +114,13 @@ def levers_for(
 
     def lever(name: str) -> Lever:
         if name not in numeric:
-            return Lever(name, cuts[name])
+            return Lever(name, level_orders[name], may_fall=may_fall)
         is_whole = isinstance(kinds[name], IntegralType)
         starts = sorted({float(math.ceil(cut)) for cut in cuts[name]}) if is_whole else cuts[name]
         ends = [start - (1 if is_whole else UNDERCUT) for start in starts]
         return Lever(name, [-math.inf, *starts], [*ends, math.inf], scales[name] or 1.0, may_fall)
 
-    levers = [lever(name) for name in kinds]
-    if math.prod(len(one.representatives()) for one in levers) > MAX_GRID_CELLS:
-        raise SizeLimitError(f"the model cuts {list(kinds)} into more than {MAX_GRID_CELLS:,} combinations")
-    return levers
+    return [lever(name) for name in kinds if name in numeric or name in level_orders]
 
 
 def _log_odds_grids(
@@ -149,7 +158,9 @@ def _log_odds_grids(
         yield some, log_odds
 
 
-def _cheapest_changes(model: TreeEnsemble, levers: Sequence[Lever], limit: float, rows: pa.Table) -> Iterator[dict]:
+def _cheapest_changes(
+    model: TreeEnsemble, levers: Sequence[Lever], limit: float, rows: pa.Table
+) -> Iterator[dict[str, Sequence]]:
     """Each row's least effort that gets its log-odds below ``limit`` and needs every one of the levers."""
     options = {lever.feature: lever.options(rows[lever.feature]) for lever in levers}
     for some, log_odds in _log_odds_grids(model, levers, rows):
@@ -159,11 +170,12 @@ def _cheapest_changes(model: TreeEnsemble, levers: Sequence[Lever], limit: float
             along = [len(works), *(-1 if other == axis else 1 for other in range(1, works.ndim))]
             is_minimal &= ~np.take_along_axis(works, own[some].reshape(along), axis)
             effort = effort + efforts[some].reshape(along)
-        for row, own_efforts in enumerate(np.where(is_minimal, effort, np.inf), start=some.start):
-            best = np.unravel_index(own_efforts.argmin(), own_efforts.shape)
-            if own_efforts[best] < np.inf:
-                targets = {f"new_{name}": options[name].targets[row, at] for name, at in zip(options, best)}
-                yield {EMPLOYEE: rows[EMPLOYEE][row].as_py(), "effort": own_efforts[best], **targets}
+        needed = np.where(is_minimal, effort, np.inf).reshape(len(works), -1)
+        least = needed.min(axis=1)
+        helped = np.flatnonzero(least < np.inf)
+        best, row = np.unravel_index(needed.argmin(axis=1)[helped], works.shape[1:]), some.start + helped
+        targets = {f"new_{name}": options[name].targets[row, at] for name, at in zip(options, best, strict=True)}
+        yield {EMPLOYEE: rows[EMPLOYEE].take(row).combine_chunks(), "effort": least[helped], **targets}
 
 
 def _try_subsets(
@@ -177,8 +189,10 @@ def _try_subsets(
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for subset_no, own in split_sets(batches, MAX_ROWS_PER_SEARCH):
             changed = ", ".join(lever.feature for lever in subsets[subset_no])
-            changes = _cheapest_changes(model, subsets[subset_no], limit, own)
-            yield pa.RecordBatch.from_pylist([dict(change, changed_features=changed) for change in changes], schema)
+            for found in _cheapest_changes(model, subsets[subset_no], limit, own):
+                n_found = len(found["effort"])
+                found["changed_features"] = pa.repeat(changed, n_found)
+                yield pa.record_batch([found.get(f.name, pa.nulls(n_found, f.type)) for f in schema], schema=schema)
 
     is_known = {lever.feature: present(rows, lever.feature).isNotNull() for lever in levers}
     can_move = F.array(*(reduce(operator.and_, (is_known[lever.feature] for lever in subset)) for subset in subsets))
@@ -188,12 +202,18 @@ def _try_subsets(
 
 
 def counterfactuals(
-    flagged: DataFrame, model: TreeEnsemble, levers: Sequence[Lever], threshold: float, n_actions: int = 3
+    flagged: DataFrame,
+    model: TreeEnsemble,
+    levers: Sequence[Lever],
+    threshold: float,
+    n_actions: int = 3,
+    max_grid_cells: int = MAX_GRID_CELLS,
 ) -> DataFrame:
     """Up to ``n_actions`` rows per flagged employee, each with the features as one alternative would set them.
 
     Alternatives change different sets of features, none of them needlessly, and are numbered by fewest
     changes, then least ``effort``. An employee whom nothing can help is kept once, with a null ``action_no``.
+    If someone needs a search over more than ``max_grid_cells`` combinations, it raises :class:`SizeLimitError`.
     """
     if not (0.0 < threshold < 1.0 and levers):
         raise ValueError("the search needs a threshold within (0, 1) and a mutable feature that the model uses")
@@ -201,6 +221,8 @@ def counterfactuals(
     flagged, n_wanting = materialize_counted(flagged)
     wanting, found = flagged, []
     for size in range(1, len(levers) + 1):
+        if math.prod(sorted(len(lever.representatives()) for lever in levers)[-size:]) > max_grid_cells:
+            raise SizeLimitError(f"changing {size} features spans more than {max_grid_cells:,} combinations")
         found.append(materialize(_try_subsets(wanting, n_wanting, model, levers, size, limit)))
         served = union_all(found).groupBy(EMPLOYEE).count().where(F.col("count") >= n_actions)
         wanting, n_wanting = materialize_counted(wanting.join(served, EMPLOYEE, "anti"))

@@ -11,7 +11,7 @@ from scorelab.defaults import EMPLOYEE, FLAG_THRESHOLD, LABEL, SEED, SNAPSHOT, U
 from scorelab.functions.probability import is_flagged
 from scorelab.models.additive import AdditiveSettings, fit_additive
 from scorelab.models.classifier import score
-from scorelab.models.counterfactuals import counterfactuals, levers_for
+from scorelab.models.counterfactuals import MAX_GRID_CELLS, counterfactuals, levers_for
 from scorelab.models.explanation import (
     expected_log_odds,
     feature_importance,
@@ -91,23 +91,27 @@ def counterfactual_actions(
     threshold: float = FLAG_THRESHOLD,
     n_actions: int = 3,
     may_fall: bool = False,
+    max_grid_cells: int = MAX_GRID_CELLS,
 ) -> DataFrame:
     """Find, for each currently flagged employee, the three smallest changes that would lift the flag.
 
-    Only features that the catalog calls mutable change, and numbers such as pay only rise unless
+    Only features that the catalog calls mutable change, and pay, ratings and the like only rise unless
     ``may_fall`` is set. Each result row shows those features as one alternative would leave them. An employee
-    with several current rows is taken at the riskiest.
+    with several current rows is taken at the riskiest, and rows without an id are counted and left out.
     """
     catalog, model = read_catalog(spark, data_dir), read_serving_model(spark, data_dir)
-    current = at_newest(read_mart(spark, data_dir, catalog), SNAPSHOT).where(F.isnotnull(EMPLOYEE))
+    current = at_newest(read_mart(spark, data_dir, catalog), SNAPSHOT)
+    output = Output(spark, output_dir)
+    output.report("left_out", no_employee_id=current.where(F.isnull(EMPLOYEE)).count())
+    current = current.where(F.isnotnull(EMPLOYEE))
     mutable = catalog.features(is_mutable=True, is_protected=False)
     riskiest = latest(score(model, current, "exit_probability"), [EMPLOYEE], ["exit_probability"])
     flagged = riskiest.where(is_flagged("exit_probability", threshold))
-    actions = counterfactuals(flagged, model, levers_for(model, current, mutable, may_fall), threshold, n_actions)
-    actions = actions.select(
+    levers = levers_for(model, current, mutable, may_fall)
+    actions = counterfactuals(flagged, model, levers, threshold, n_actions, max_grid_cells).select(
         *UNIT, "exit_probability", "action_no", "n_changes", "changed_features", *mutable, "effort", "new_probability"
     )
-    return Output(spark, output_dir).write("counterfactual_actions", actions)
+    return output.write("counterfactual_actions", actions)
 
 
 def pay_change_effect(

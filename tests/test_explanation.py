@@ -155,7 +155,7 @@ def test_every_action_lifts_the_flag_by_mutable_features_alone(spark, small_data
         before = flagged[action.employee_id]
         changed = {name: action[name] for name in action.changed_features.split(", ")}
         assert set(changed) <= set(mutable) and len(changed) == action.n_changes
-        assert all(name == "performance_tier" or value > before[name] for name, value in changed.items())
+        assert all(value > before[name] for name, value in changed.items())
         assert probability(champion, before | changed) == pytest.approx(action.new_probability)
         assert action.new_probability < 0.18 <= action.exit_probability
 
