@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,11 +26,26 @@ MERGE_FAN_IN = 32
 LOOKUP_SLOTS = 1024
 
 
+def _pool_falling_runs(n_rows: np.ndarray, n_positives: np.ndarray) -> list[list[int]]:
+    """Start, rows and positives of the blocks that remain when whole runs of falling rates are pooled at once.
+
+    Rounds go on while each removes a quarter of the blocks. Rounding can make two rates look equal but never
+    reverses them, so equal rates are pooled only where they are exactly 0 or 1.
+    """
+    starts, n_before = np.arange(len(n_rows)), math.inf
+    while len(starts) <= 0.75 * n_before:
+        rate, n_before = n_positives / n_rows, len(starts)
+        joins = (rate[1:] < rate[:-1]) | (n_positives[1:] == 0) | (n_positives[:-1] == n_rows[:-1])
+        opens = np.flatnonzero(np.concatenate([[True], ~joins]))
+        starts, n_rows, n_positives = starts[opens], np.add.reduceat(n_rows, opens), np.add.reduceat(n_positives, opens)
+    return np.column_stack([starts, n_rows, n_positives]).tolist()
+
+
 def _pool_adjacent_violators(blocks: pa.Table) -> pa.Table:
     """Merge neighbouring blocks until their exit rates rise strictly, comparing in exact integers."""
     blocks = blocks.sort_by("low_probability")
     pooled: list[tuple[int, int, int]] = []
-    for start, (n, pos) in enumerate(zip(blocks["n_rows"].to_pylist(), blocks["n_positives"].to_pylist())):
+    for start, n, pos in _pool_falling_runs(blocks["n_rows"].to_numpy(), blocks["n_positives"].to_numpy()):
         while pooled and pooled[-1][2] * n >= pos * pooled[-1][1]:
             start, n_before, pos_before = pooled.pop()
             n, pos = n + n_before, pos + pos_before
