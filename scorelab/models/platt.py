@@ -35,15 +35,16 @@ def _measure(block: Block, points: Mapping[int, np.ndarray]) -> Sums:
     return {set_id: cross_entropy(block["x"], block["target"], block["n"], points[set_id])}
 
 
-def fit_platt(scored: DataFrame, by: Sequence[str] = CELL) -> DataFrame:
+def fit_platt(scored: DataFrame, by: Sequence[str] = CELL, max_curves: int = MAX_CURVES) -> DataFrame:
     """``slope`` and ``intercept`` of each group that has both classes and two distinct scores.
 
     The targets are Platt's smoothed labels, which keep the curve finite when the classes separate.
+    More than ``max_curves`` groups to fit raise :class:`SizeLimitError`.
     """
     spark = scored.sparkSession
     counts = materialize(tallied(scored).groupBy(*by, clipped_log_odds("probability").alias("x")).agg(*tally_sums()))
     groups = counts.groupBy(F.struct(*by).alias("key")).agg(*tally_sums(), F.count("*").alias("n_scores"))
-    groups = collect_bounded(groups.where("pos > 0 AND pos < n AND n_scores > 1"), MAX_CURVES, "curves to fit")
+    groups = collect_bounded(groups.where("pos > 0 AND pos < n AND n_scores > 1"), max_curves, "curves to fit")
 
     def keyed(rows: list[tuple], columns: str) -> DataFrame:
         return small_frame(spark, rows, StructType([*counts.select(*by).schema, *StructType.fromDDL(columns)]))

@@ -33,9 +33,14 @@ class Effect:
     ci_high: float | None = None
 
 
-def with_indicators(rows: DataFrame, category: str) -> tuple[DataFrame, list[str]]:
-    """Add a 0/1 column per value of ``category``, null included, and return their names too."""
-    levels = collect_bounded(rows.select(category).distinct(), MAX_CONTROL_LEVELS, f"levels of {category}")
+def with_indicators(
+    rows: DataFrame, category: str, max_levels: int = MAX_CONTROL_LEVELS
+) -> tuple[DataFrame, list[str]]:
+    """Add a 0/1 column per value of ``category``, null included, and return their names too.
+
+    More than ``max_levels`` values raise :class:`SizeLimitError`.
+    """
+    levels = collect_bounded(rows.select(category).distinct(), max_levels, f"levels of {category}")
     columns = {f"{category}_{n}": F.col(category).eqNullSafe(level[0]) for n, level in enumerate(levels)}
     return rows.withColumns(columns), list(columns)
 
