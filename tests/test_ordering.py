@@ -51,9 +51,18 @@ def test_thousands_of_ranges_still_give_a_small_plan(spark):
     assert [row.id for row in ranges.place(rows, "r").where("r = 4321").collect()] == list(range(43_210, 43_220))
 
 
+def largest_partition(rows):
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        return max(Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect()).values())
+
+
+def test_only_a_small_table_is_ranked_in_one_task(skewed):
+    assert largest_partition(ranked(skewed, [], ["id"], "position")) == 4_000
+
+
 def test_a_global_rank_needs_no_single_partition(skewed, many_ranges):
     positions = ranked(skewed, [], ["id"], "position")
-    assert "SinglePartition" not in physical_plan(positions)
+    assert "SinglePartition" not in physical_plan(positions) and largest_partition(positions) < 2_000
     assert [row.position for row in positions.orderBy("id").collect()] == list(range(1, 4_001))
 
 
