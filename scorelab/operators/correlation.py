@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from scorelab.defaults import LABEL
 from scorelab.functions.numeric import comparable, edges_below, finite
+from scorelab.operators import relational
+from scorelab.operators.margins import COPIES, copies
 from scorelab.operators.ordering import running_totals
 from scorelab.operators.profiling import ValueCounts, step_values
-from scorelab.operators.relational import broadcast_if_small, melt, rank_among_few
+from scorelab.operators.relational import left_join_nullable, melt, rank_among_few
 from scorelab.session import materialize, small_frame
 from scorelab.sources.catalog import FEATURES
 
@@ -30,7 +32,8 @@ def rankable(mart: DataFrame) -> DataFrame:
     tier = F.array_position(F.lit(TIER_ORDER), F.col("performance_tier"))
     gender = F.array_position(F.lit(GENDER_ORDER), F.col("gender"))
     coded = {"performance_tier": F.when(tier > 0, tier), "gender": F.coalesce(gender, F.lit(0)) - 1}
-    return mart.select(*(finite(coded.get(name, name)).alias(name) for name in (*FEATURES, LABEL)))
+    numbers = (finite(coded.get(name, name)).alias(name) for name in (*FEATURES, LABEL))
+    return mart.select(*numbers, *{COPIES}.intersection(mart.columns))
 
 
 def _centred_rank(count: str) -> str:
@@ -44,12 +47,13 @@ def label_correlations(numbers: DataFrame, label: str = LABEL) -> DataFrame:
     The ranks of a binary column are a linear function of it, so counts per feature value suffice and no
     rank has to be joined back to the rows.
     """
-    features = [name for name in numbers.columns if name != label]
+    features = [name for name in numbers.columns if name not in (label, COPIES)]
+    kept = [label, copies(numbers).alias("n")]
     counts = (
-        melt(numbers.where(F.isnotnull(label)), [label], {name: F.col(name) for name in features}, "feature")
+        melt(numbers.where(F.isnotnull(label)), kept, {name: F.col(name) for name in features}, "feature")
         .where("value IS NOT NULL")
         .groupBy("feature", "value")
-        .agg(F.count("*").alias("n"), F.sum(label).alias("pos"))
+        .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col(label)).alias("pos"))
     )
     ranks = running_totals(counts, ["feature"], ["value"], ["n"]).withColumn("r", F.expr(_centred_rank("n")))
     found = ranks.groupBy("feature").agg(
@@ -103,7 +107,10 @@ def pairwise_spearman(numbers: DataFrame) -> DataFrame:
     for a, margin in sorted(margins.items(), key=lambda entry: -entry[1].n_values):
         table = ranks.where(F.col("column_name") == names[a])
         table = table.select(F.col("value").alias(names[a]), F.col("ranks").alias(f"ranks{a}"))
-        looked_up = looked_up.join(broadcast_if_small(table, margin.n_values), names[a], "left")
+        if margin.n_values <= relational.MAX_BROADCAST_ROWS:
+            looked_up = looked_up.join(F.broadcast(table), names[a], "left")
+        else:
+            looked_up = left_join_nullable(looked_up, table, names[a])
     pairs = list(combinations(sorted(margins), 2))
     sums = ", ".join(f"sum(ranks{a}[{b}] * ranks{b}[{a}])" for a, b in pairs)
     products = dict(zip(pairs, looked_up.agg(F.expr(f"array({sums})")).first()[0], strict=True))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scorelab.defaults import LABEL, SNAPSHOT
 from scorelab.functions.numeric import doubles, equal_width_bin, finite, ratio
+from scorelab.operators.margins import copies
 from scorelab.operators.profiling import numeric_columns
 from scorelab.operators.relational import melt, stacked
 from scorelab.session import materialize, small_frame
@@ -51,10 +52,10 @@ def group_distance(
     The distance is null when either side has no value.
     """
     counts = (
-        categorized(rows.withColumn("inside", inside), ["inside"], features, n_bins)
+        categorized(rows.withColumns({"inside": inside, "n": copies(rows)}), ["inside", "n"], features, n_bins)
         .where("bin_no IS NOT NULL")
         .groupBy("feature", "bin_no")
-        .agg(F.expr("count_if(inside) AS n_inside"), F.expr("count_if(NOT inside) AS n_outside"))
+        .agg(F.expr("sum(IF(inside, n, 0)) AS n_inside"), F.expr("sum(IF(NOT inside, n, 0)) AS n_outside"))
     )
     feature = Window.partitionBy("feature")
     shares = counts.withColumns(
@@ -111,8 +112,8 @@ def histograms_by_class(rows: DataFrame, bin_counts: Mapping[str, Sequence[int]]
     Each class spans its own extremes, widened by a half on both sides if they coincide.
     """
     labelled = rows.where(F.isnotnull(label))
-    values = melt(labelled, [F.col(label).alias("actual_exit")], {n: finite(n) for n in bin_counts}, "feature")
-    values = values.where("value IS NOT NULL")
+    kept = [F.col(label).alias("actual_exit"), copies(rows).alias("n")]
+    values = melt(labelled, kept, {name: finite(name) for name in bin_counts}, "feature").where("value IS NOT NULL")
     sizes = F.create_map(*(F.lit(part) for name, n in bin_counts.items() for part in (name, list(n))))
     layouts = materialize(
         values.groupBy("feature", "actual_exit")
@@ -130,7 +131,7 @@ def histograms_by_class(rows: DataFrame, bin_counts: Mapping[str, Sequence[int]]
     counts = (
         values.join(F.broadcast(layouts), ["feature", "actual_exit"])
         .groupBy(*key, equal_width_bin("value", "low", "high", F.col("n_bins")).alias("bin_no"))
-        .agg(F.count("*").alias("n_rows"))
+        .agg(F.sum("n").alias("n_rows"))
     )
     bins = layouts.withColumn("bin_no", F.expr("explode(sequence(0, n_bins - 1))")).selectExpr(
         *key,

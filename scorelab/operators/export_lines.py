@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorelab.functions.text import PARSERS, csv_fields, parse_date
+from scorelab.operators.relational import as_lookup
 from scorelab.sources.catalog import Catalog
 
 EXPORT_FILE_NAME = r"\Afeatures_([0-9]{4}-[0-9]{2}-[0-9]{2})_[0-9]+\.csv\z"
@@ -73,7 +74,7 @@ def parse_lines(lines: DataFrame, files: DataFrame, catalog: Catalog) -> DataFra
     origin = ["file_name", "line_no", "export_date"]
     records = (
         lines.where(r"line_no != 1 AND line_text NOT IN ('', '\r')")
-        .join(layouts, "file_name")
+        .join(as_lookup(layouts), "file_name")
         .withColumn("fields", csv_fields(_record()))
     )
     texts = [f"text{index}" for index in range(len(catalog.names))]

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from scorelab.defaults import LABEL
 from scorelab.functions.numeric import finite, ratio
+from scorelab.operators.margins import copies, copies_of, count_by
 from scorelab.operators.ordering import ranked, running_totals
 from scorelab.operators.relational import melt, rank_among_few, stacked, union_all
-from scorelab.session import materialize_counted
+from scorelab.session import materialize_counted, small_frame
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
@@ -64,14 +66,33 @@ class ValueCounts:
             name: (F.col(name).cast("double"), no_text) if name in numeric else (no_number, F.col(name).cast("string"))
             for name in columns
         }
+        weighted = {name: (*value, copies_of(rows, name)) for name, value in values.items()}
         counts = (
-            rows.select(*by, stacked(values).alias("column_name", "number", "text"))
+            rows.select(*by, stacked(weighted).alias("column_name", "number", "text", "n"))
             .where(finite("number").isNotNull() | F.isnotnull("text"))
             .groupBy(*by, "column_name", "number", "text")
-            .agg(F.count("*").alias("n"))
+            .agg(F.sum("n").alias("n"))
         )
         return cls(*materialize_counted(counts), tuple(by))
 
+    def united(self, unions: Sequence[Sequence[int]], name: str) -> ValueCounts:
+        """From counts by one numbered group, those of each union of groups, numbered in column ``name``.
+
+        Each union's counts are those of the one before, plus the groups that join and less those that leave.
+        """
+        (group,), value = self.by, ["column_name", "number", "text"]
+        changes = [
+            (member, number, 1 if member in after else -1)
+            for number, (before, after) in enumerate(pairwise(map(set, [(), *unions, ()])))
+            for member in before ^ after
+        ]
+        signs = F.broadcast(small_frame(self.rows.sparkSession, changes, f"{group} int, {name} int, sign int"))
+        steps = self.rows.join(signs, group).groupBy(*value, name).agg(F.expr("sum(sign * n) AS change"))
+        onwards = Window.partitionBy(*value).orderBy(name)
+        spans = steps.withColumns({"n": F.sum("change").over(onwards), "until": F.lead(name).over(onwards)})
+        counts = spans.where("n > 0").selectExpr(f"explode(sequence({name}, until - 1)) AS {name}", *value, "n")
+        return ValueCounts(*materialize_counted(counts), (name,))
+
     def texts(self) -> DataFrame:
         return self.rows.where("text IS NOT NULL").drop("number")
 
@@ -116,11 +137,12 @@ def step_values(summary: Row) -> list[float]:
     return [entry.number for entry in summary.steps for _ in range(entry.repeats)]
 
 
-def exact_profile(rows: DataFrame) -> DataFrame:
+def exact_profile(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per column: counts, then the most frequent value or the moments and quartiles."""
-    counts = ValueCounts.of(rows, rows.columns)
+    columns, n_rows = columns or rows.columns, count_by(copies(rows, of_whole_rows=True))
+    counts = ValueCounts.of(rows, columns)
     numbers = counts.number_summary().withColumn("std_value", F.sqrt(ratio("squares", F.col("n_present") - 1)))
-    sizes = per_column(rows, {name: {"n_rows": F.count("*")} for name in rows.columns})
+    sizes = per_column(rows, {name: {"n_rows": n_rows} for name in columns})
     totals = counts.rows.groupBy("column_name").agg(F.sum("n").alias("n_present"))
     details = union_all([counts.text_summary(), numbers.drop("n_present")]).join(totals, "column_name")
     return (
@@ -161,12 +183,14 @@ def sketched_profile(rows: DataFrame, columns: Sequence[str], group: Column, nam
     )
 
 
-def missing_shares(rows: DataFrame) -> DataFrame:
+def missing_shares(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count and share of null, NaN and infinite values in every column."""
-    counts = {name: F.count_if(present(rows, name).isNull()) for name in rows.columns}
-    shares = per_column(
-        rows, {name: {"n_missing": n, "missing_share": ratio(n, F.count("*"))} for name, n in counts.items()}
-    )
+    n_rows = count_by(copies(rows, of_whole_rows=True))
+    counts = {
+        name: n_rows - count_by(copies_of(rows, name), present(rows, name).isNotNull())
+        for name in columns or rows.columns
+    }
+    shares = per_column(rows, {name: {"n_missing": n, "missing_share": ratio(n, n_rows)} for name, n in counts.items()})
     return shares.withColumn("over_limit", F.col("missing_share") > MAX_MISSING_SHARE)
 
 
@@ -177,14 +201,15 @@ def ranked_missingness(shares: DataFrame) -> DataFrame:
 
 def coverage(rows: DataFrame, columns: Sequence[str], label: str = LABEL) -> DataFrame:
     """How many of all rows, and of those who stayed, have each column filled, with its range and median."""
-    stayed = ~F.col(label)
+    stayed, values, whole_rows = ~F.col(label), copies(rows), copies(rows, of_whole_rows=True)
+    n_rows, n_stayed = count_by(whole_rows), count_by(whole_rows, stayed)
     shares = per_column(
         rows,
         {
             name: {
-                "n_missing": F.count_if(finite(name).isNull()),
-                "coverage_all": ratio(F.count(finite(name)), F.count("*")),
-                "coverage_active": ratio(F.count(F.when(stayed, finite(name))), F.count_if(stayed)),
+                "n_missing": n_rows - count_by(values, finite(name).isNotNull()),
+                "coverage_all": ratio(count_by(values, finite(name).isNotNull()), n_rows),
+                "coverage_active": ratio(count_by(values, stayed & finite(name).isNotNull()), n_stayed),
             }
             for name in columns
         },
@@ -197,12 +222,12 @@ def coverage(rows: DataFrame, columns: Sequence[str], label: str = LABEL) -> Dat
 
 def balance_by_segment(rows: DataFrame, segments: Mapping[str, Column], label: str = LABEL) -> DataFrame:
     """Exits, stayers and unlabelled rows of each segment, and whether censoring is as expected."""
-    left = F.col(label)
+    left, weight = F.col(label), copies(rows, of_whole_rows=True)
     counts = {
         name: {
-            "n_exits": F.count_if(inside & left),
-            "n_stayed": F.count_if(inside & ~left),
-            "n_unlabelled": F.count_if(inside & left.isNull()),
+            "n_exits": count_by(weight, inside & left),
+            "n_stayed": count_by(weight, inside & ~left),
+            "n_unlabelled": count_by(weight, inside & left.isNull()),
         }
         for name, inside in segments.items()
     }
@@ -218,10 +243,10 @@ def exit_rates_by_level(rows: DataFrame, features: Sequence[str], label: str = L
     """Exit rate of each level of each feature among labelled rows, ranked from the lowest."""
     levels = {name: F.col(name).cast("string") for name in features}
     rates = (
-        melt(rows.where(F.isnotnull(label)), [label], levels, "feature", "level_text")
+        melt(rows.where(F.isnotnull(label)), [label, copies(rows).alias("n")], levels, "feature", "level_text")
         .where("level_text IS NOT NULL")
         .groupBy("feature", "level_text")
-        .agg(F.count("*").alias("n_rows"), F.count_if(label).alias("n_exits"))
+        .agg(F.sum("n").alias("n_rows"), count_by(F.col("n"), F.col(label)).alias("n_exits"))
         .withColumn("exit_rate", F.expr("n_exits / n_rows"))
     )
     return ranked(rates, ["feature"], ["exit_rate", "level_text"], "rate_rank")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scorelab.defaults import CELL, COHORTS, EMPLOYEE, LABEL, SNAPSHOT, UNIT
 from scorelab.errors import QualityGateError
 from scorelab.functions.text import is_keyword
+from scorelab.operators.relational import left_join_nullable
 from scorelab.sources.catalog import LEGACY_TYPE_NAMES, Catalog
 
 LABEL_WINDOW_MONTHS = 12
@@ -100,7 +101,7 @@ def with_timing_finding(mart: DataFrame, employees: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     audited = mart.where(snapshot.isNotNull() & F.isnotnull(LABEL))
-    return audited.join(records, EMPLOYEE, "left").select(*mart.columns, finding.alias("finding"))
+    return left_join_nullable(audited, records, EMPLOYEE).select(*mart.columns, finding.alias("finding"))
 
 
 def finding_shares(audited: DataFrame) -> DataFrame:

@@ -37,6 +37,13 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def left_join_nullable(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """A left join that spreads the rows whose key is null, which match nothing, instead of sending them to one task."""
+    own = F.struct(F.col(key).alias("key"), F.when(F.isnull(key), F.xxhash64(*rows.columns)).alias("salt"))
+    other = F.struct(F.col("_key").alias("key"), F.lit(None).cast("bigint").alias("salt"))
+    return rows.join(lookup.withColumnRenamed(key, "_key"), own == other, "left").drop("_key")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a part lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +10,10 @@ from pyspark.sql import functions as F
 from scorelab.defaults import COHORTS, EMPLOYEE, LABEL, SNAPSHOT
 from scorelab.errors import NoTrainingRowsError
 from scorelab.operators.cohorts import cohort_rows, require_same_rows
-from scorelab.operators.correlation import pairwise_spearman, rankable
+from scorelab.operators.correlation import label_correlations, leak_verdicts, pairwise_spearman, rankable
 from scorelab.operators.distributions import DISTANCE_LIMIT, group_distance, histograms_by_class, snapshot_drift
 from scorelab.operators.fairness import group_of
+from scorelab.operators.margins import margins
 from scorelab.operators.profiling import (
     balance_by_segment,
     coverage,
@@ -24,9 +24,8 @@ from scorelab.operators.profiling import (
     sketched_profile,
 )
 from scorelab.operators.relational import union_all
+from scorelab.operators.splits import describe_splits, split_by_time
 from scorelab.operators.survival import kaplan_meier, with_median_months
-from scorelab.plans.features import split_base_rates
-from scorelab.plans.quality import label_leak_gate
 from scorelab.session import concurrently
 from scorelab.sources.catalog import FEATURES, MART, NUMERIC_FEATURES, SURVEY_FEATURES
 from scorelab.sources.inputs import read_mart
@@ -34,6 +33,11 @@ from scorelab.sources.outputs import Output
 
 FEATURE_BINS = 30
 SURVEY_BINS = 25
+BIN_COUNTS = {
+    **dict.fromkeys(NUMERIC_FEATURES, (FEATURE_BINS,)),
+    **dict.fromkeys(SURVEY_FEATURES, (FEATURE_BINS, SURVEY_BINS)),
+}
+CATEGORIES = tuple(name for name in FEATURES if name not in NUMERIC_FEATURES)
 
 _OF_ALL = "max({}) FILTER (WHERE segment = 'all')"
 
@@ -51,14 +55,12 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exit and censoring rates for everyone, for survey responders and for the rest."""
-    segments = {"all": F.lit(True), "responder": F.isnotnull("enps"), "non_responder": F.isnull("enps")}
-    return balance_by_segment(read_mart(spark, data_dir), segments)
+    return _balance(_read_with_response(spark, data_dir))
 
 
 def kaplan_meier_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the share of staff that remains at each tenure, taking each labelled row as a subject."""
-    subjects = read_mart(spark, data_dir).where(F.isnotnull(LABEL) & (F.col("tenure_months") >= 0))
-    return with_median_months(kaplan_meier(subjects, "tenure_months", LABEL), "tenure_months")
+    return _survival(read_mart(spark, data_dir))
 
 
 def survey_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,10 +75,7 @@ def missingness_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_selection_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far survey responders differ from the rest on each numeric HR feature."""
-    features = MART.features("hris_only", type_family="numeric")
-    distances = group_distance(read_mart(spark, data_dir), features, F.isnotnull("enps"))
-    named = distances.withColumnsRenamed({"n_inside": "n_responders", "n_outside": "n_non_responders"})
-    return named.withColumn("is_biased", F.col("hellinger") >= DISTANCE_LIMIT)
+    return _selection_bias(_read_with_response(spark, data_dir))
 
 
 def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,14 +85,12 @@ def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_exit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exit rate of every level of the categorical and boolean features."""
-    return exit_rates_by_level(read_mart(spark, data_dir), [f for f in FEATURES if f not in NUMERIC_FEATURES])
+    return exit_rates_by_level(read_mart(spark, data_dir), CATEGORIES)
 
 
 def class_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give density histograms of each numeric feature for leavers and for stayers."""
-    sizes = dict.fromkeys(NUMERIC_FEATURES, (FEATURE_BINS,))
-    sizes |= dict.fromkeys(SURVEY_FEATURES, (FEATURE_BINS, SURVEY_BINS))
-    return histograms_by_class(read_mart(spark, data_dir), sizes)
+    return histograms_by_class(read_mart(spark, data_dir), BIN_COUNTS)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,19 +98,6 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_drift(read_mart(spark, data_dir), FEATURES)
 
 
-REPORT_TABLES = (
-    spearman_matrix,
-    split_base_rates,
-    kaplan_meier_curve,
-    column_profile,
-    label_leak_gate,
-    survey_coverage,
-    class_histograms,
-    category_exit_rates,
-    survey_selection_bias,
-    class_balance,
-)
-
 # Each gate with the stored table that it reads, and its subject, observed value and verdict there.
 GATES = {
     "censoring": ("class_balance", "'all'", _OF_ALL.format("censoring_rate"), _OF_ALL.format("censoring_ok")),
@@ -128,23 +112,59 @@ GATES = {
 def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every exploration table and return the data-quality gates that follow from them.
 
-    A gate that fails, or that the data leave undefined, is reported and does not stop the job.
+    A gate that fails, or that the data leave undefined, is reported and does not stop the job. All tables that look
+    at one column at a time come from one count of values by label and survey response.
     """
-    mart, output = read_mart(spark, data_dir), Output(spark, output_dir)
-
-    def store(job: Callable[[SparkSession, str], DataFrame]) -> None:
+    mart, output = _read_with_response(spark, data_dir), Output(spark, output_dir)
+    # A missing gender has a rank of its own, so it has to be counted as a value.
+    counted = margins(mart.withColumn("ranked_gender", F.coalesce("gender", F.lit(""))), [LABEL, "responded"])
+    ranks = rankable(counted.withColumn("gender", F.col("ranked_gender")))
+    tables = {
+        "spearman_matrix": lambda: pairwise_spearman(rankable(mart)),
+        "split_base_rates": lambda: describe_splits(split_by_time(mart.drop("responded"))),
+        "kaplan_meier_curve": lambda: _survival(counted),
+        "column_profile": lambda: exact_profile(counted, MART.names),
+        "label_leak_gate": lambda: leak_verdicts(label_correlations(ranks)),
+        "survey_coverage": lambda: coverage(counted, SURVEY_FEATURES),
+        "class_histograms": lambda: histograms_by_class(counted, BIN_COUNTS),
+        "category_exit_rates": lambda: exit_rates_by_level(counted, CATEGORIES),
+        "survey_selection_bias": lambda: _selection_bias(counted),
+        "class_balance": lambda: _balance(counted),
+        "missingness": lambda: missing_shares(counted, MART.names),
+    }
+
+    def store(name: str) -> None:
         try:
-            output.write(job.__name__, job(spark, data_dir))
+            output.write(name, tables[name]())
         except NoTrainingRowsError as error:
-            output.report("skipped_tables", table=job.__name__, reason=str(error))
+            output.report("skipped_tables", table=name, reason=str(error))
 
     concurrently(
         spark,
-        *(partial(store, job) for job in REPORT_TABLES),
-        lambda: output.write("missingness", missing_shares(mart)),
+        *(partial(store, name) for name in tables),
         lambda: require_same_rows(*(cohort_rows(mart, cohort) for cohort in COHORTS)),
     )
     return union_all(
         output.read(table).selectExpr(f"'{name}'", *reading).toDF("check_name", "subject", "observed", "passed")
         for name, (table, *reading) in GATES.items()
     )
+
+
+def _read_with_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_mart(spark, data_dir).withColumn("responded", F.isnotnull("enps"))
+
+
+def _balance(rows: DataFrame) -> DataFrame:
+    responded = F.col("responded")
+    return balance_by_segment(rows, {"all": F.lit(True), "responder": responded, "non_responder": ~responded})
+
+
+def _survival(rows: DataFrame) -> DataFrame:
+    subjects = rows.where(F.isnotnull(LABEL) & (F.col("tenure_months") >= 0))
+    return with_median_months(kaplan_meier(subjects, "tenure_months", LABEL), "tenure_months")
+
+
+def _selection_bias(rows: DataFrame) -> DataFrame:
+    distances = group_distance(rows, MART.features("hris_only", type_family="numeric"), F.col("responded"))
+    named = distances.withColumnsRenamed({"n_inside": "n_responders", "n_outside": "n_non_responders"})
+    return named.withColumn("is_biased", F.col("hellinger") >= DISTANCE_LIMIT)
