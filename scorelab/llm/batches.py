@@ -105,6 +105,11 @@ def binaries_of(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def little_endian(sequences: pa.ListArray) -> pa.BinaryArray:
+    """Each list of integers as unsigned 32-bit values, end to end."""
+    return binaries_of(sequences.flatten().to_numpy().astype("<u4"), 4 * offsets_of(sizes_of(sequences)))
+
+
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries without nulls, end to end and uncopied, with their offsets."""
     _, offsets, data = (wide := values.cast(pa.large_binary())).buffers()

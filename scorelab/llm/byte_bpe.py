@@ -8,7 +8,7 @@ it, all its boundaries are right. The chunks are stitched there, and the pieces
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import batched, chain, pairwise
@@ -24,6 +24,7 @@ from scorelab.llm.batches import (
     PieceCache,
     binaries_of,
     bytes_of,
+    little_endian,
     map_slices,
     offsets_of,
     readable,
@@ -42,6 +43,9 @@ PIECES_PER_STEP = 1 << 18
 
 _SPLITTER = regex.compile(SPLIT_PATTERN)
 
+# Makes the result columns from the ids of some texts.
+_Columns = Callable[[pa.ListArray], dict[str, pa.Array]]
+
 
 @dataclass(frozen=True)
 class Chunking:
@@ -77,17 +81,31 @@ class ByteBpe:
         columns are ignored. The result is the same for every ``chunking``. A text that fits in one chunk has nothing
         to stitch and is encoded where it is read, so only long texts are shuffled.
         """
-        texts = docs.select("doc_id", readable("text").alias("text"))
-        fits = F.length("text") <= chunking.stride + chunking.overlap
-        schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, ids array<int>"
-        short = texts.where(fits).mapInArrow(self._encode_single_chunks, schema)
-        long = _pretokenised_chunks(texts.where(~fits), chunking).mapInArrow(self._encode_stitched, schema)
-        return short.union(long)
+        return self._encode(docs, chunking, "ids array<int>", lambda ids: {"ids": ids})
+
+    def round_trip(self, docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+        """Like :meth:`encode`, but with the ids as little-endian 32-bit ``id_bytes``, and what they are ``decoded`` to.
+
+        Both directions run in one Python worker, which takes half the memory of :meth:`encode` and :meth:`decode`.
+        """
+
+        def columns(ids: pa.ListArray) -> dict[str, pa.Array]:
+            return {"id_bytes": little_endian(ids), "decoded": self._concatenate(ids)}
+
+        return self._encode(docs, chunking, "id_bytes binary, decoded binary", columns)
 
     def decode(self, ids: Column | str = "ids") -> Column:
         """The bytes of the tokens, end to end; empty for null. An id outside the vocabulary fails the job."""
         return map_slices(self._concatenate, "binary", ids)
 
+    def _encode(self, docs: DataFrame, chunking: Chunking, types: str, columns: _Columns) -> DataFrame:
+        texts = docs.select("doc_id", readable("text").alias("text"))
+        fits = F.length("text") <= chunking.stride + chunking.overlap
+        schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {types}"
+        short = texts.where(fits).mapInArrow(partial(self._encode_single_chunks, columns), schema)
+        chunked = _pretokenised_chunks(texts.where(~fits), chunking)
+        return short.union(chunked.mapInArrow(partial(self._encode_stitched, columns), schema))
+
     @cached_property
     def _cache(self) -> PieceCache:
         ranks = {token: rank for rank, token in enumerate(self.tokens.to_pylist())}
@@ -98,20 +116,20 @@ class ByteBpe:
         pieces = pa.array(list(chain.from_iterable(texts)), pa.string())
         return self._cache.sequences(pieces, offsets_of([len(text) for text in texts]))
 
-    def _encode_single_chunks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _encode_single_chunks(self, columns: _Columns, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(sizes_of(batch["text"])):
                 pieces = [_SPLITTER.findall(text) for text in batch["text"][part].to_pylist()]
-                yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": self._encode_pieces(pieces)})
+                yield pa.record_batch({"doc_id": batch["doc_id"][part], **columns(self._encode_pieces(pieces))})
 
-    def _encode_stitched(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _encode_stitched(self, columns: _Columns, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, (chunks, copies) in enumerate(zip(batch["chunks"], batch["copies"].to_pylist(), strict=True)):
                 text = "".join(chunk["own_text"].as_py() for chunk in chunks)
                 cuts = (chunk["start"].as_py() + offsets_of(chunk["lengths"].values.to_numpy()) for chunk in chunks)
                 steps = batched(stitch(text, cuts), PIECES_PER_STEP)
                 ids = np.concatenate([self._encode_pieces([pieces]).flatten() for pieces in steps])
-                encoded = pa.record_batch({"doc_id": batch["doc_id"][row : row + 1], "ids": pa.array([ids])})
+                encoded = pa.record_batch({"doc_id": batch["doc_id"][row : row + 1], **columns(pa.array([ids]))})
                 yield from (encoded for _ in range(copies))
 
     def _concatenate(self, sequences: pa.ListArray) -> pa.BinaryArray:

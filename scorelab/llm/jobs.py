@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelab.llm.batches import binaries_of, map_slices, offsets_of, sizes_of
+from scorelab.llm.batches import little_endian, map_slices
 from scorelab.llm.byte_bpe import ByteBpe
 from scorelab.llm.exact_dedup import duplicate_groups, text_length, without_whitespace
 from scorelab.llm.language_id import LanguageProfiles
@@ -63,11 +62,11 @@ def mix_sources(
 def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with byte-level BPE, decode it again, and give digests of the ids and of the bytes."""
     vocabulary = ByteBpe.load(BYTE_VOCABULARY, tokenizer_dir)
-    return vocabulary.encode(spread(read_table(spark, data_dir, "documents"))).select(
+    return vocabulary.round_trip(spread(read_table(spark, data_dir, "documents"))).selectExpr(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(_little_endian("ids"), 256).alias("ids_sha256"),
-        F.sha2(vocabulary.decode("ids"), 256).alias("decoded_sha256"),
+        "length(id_bytes) DIV 4 AS n_tokens",
+        "sha2(id_bytes, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
@@ -82,7 +81,7 @@ def write_token_files(
         "doc_id",
         "start",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        F.crc32(_little_endian("ids")).alias("ids_crc32"),
+        F.crc32(map_slices(little_endian, "binary", "ids")).alias("ids_crc32"),
     )
 
 
@@ -136,12 +135,3 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def _in_fold(number: int, of: int) -> Column:
     """Whether a document belongs to one of several folds that any tool can reproduce. Without an id it does not."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(number)
-
-
-def _little_endian(ids: str) -> Column:
-    """The ids as unsigned 32-bit integers, end to end."""
-
-    def pack(sequences: pa.ListArray) -> pa.Array:
-        return binaries_of(sequences.flatten().to_numpy().astype("<u4"), 4 * offsets_of(sizes_of(sequences)))
-
-    return map_slices(pack, "binary", ids)
