@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from scorelab.defaults import LABEL, SEED
+from scorelab.errors import QualityGateError
 from scorelab.models.blocks import Block, Blocks, Sums, logistic, sampled
 from scorelab.models.classifier import Classifier, vectorized
 from scorelab.models.preparation import Bins, Columns, TrainingSets
@@ -35,17 +36,21 @@ PAIR_VARIANCES = (0.001, 0.01, 0.1, 1.0)
 
 @dataclass(frozen=True)
 class AdditiveSettings:
-    """With ``one_hot``, each categorical level is a yes-or-no feature of its own."""
+    """With ``one_hot``, each categorical level is a yes-or-no feature of its own.
+
+    A fit that has not converged after ``max_iterations`` passes raises :class:`QualityGateError`.
+    """
 
     max_bins: int = 256
     n_pairs: int = 10
     n_bags: int = 8
     bag_share: float = 0.85
     one_hot: bool = False
+    max_iterations: int = 1_000
     seed: int = SEED
 
     def __post_init__(self) -> None:
-        if self.n_pairs < 0 or self.n_bags < 1 or not 0 < self.bag_share <= 1:
+        if self.n_pairs < 0 or min(self.n_bags, self.max_iterations) < 1 or not 0 < self.bag_share <= 1:
             raise ValueError(f"invalid settings: {self}")
 
 
@@ -185,7 +190,10 @@ def _fit_terms(blocks: Blocks, tables: _Tables, totals: np.ndarray, settings: Ad
         return loss + np.sum(bags * pull) / 2, gradient + pull
 
     start = np.zeros((settings.n_bags, sum(tables.sizes)))
-    averaged = quasi_newton(evaluate, start, partial(tables.times, inverses)).point.mean(axis=0)
+    found = quasi_newton(evaluate, start, partial(tables.times, inverses), max_iterations=settings.max_iterations)
+    if not found.converged:
+        raise QualityGateError(f"the additive model did not converge in {found.n_iterations} iterations")
+    averaged = found.point.mean(axis=0)
     return [
         Term([tables.axes[number] for number in table], effects.tolist(), n.astype(int).tolist())
         for table, effects, n in zip(tables.tables, tables.split(averaged), tables.split(n_train), strict=True)
@@ -233,7 +241,7 @@ def fit_additive(
 
     mains = _Tables(axes, [(), *((number,) for number in range(len(fine)))])
     candidates = _Tables(axes, combinations(range(len(fine), len(axes)), 2))
-    with Blocks(sets.inputs(), sets.sizes, pack) as blocks:
+    with sets.blocks(pack) as blocks:
         terms = _fit_terms(blocks, mains, _cell_totals(blocks, mains), settings)
         if settings.n_pairs and candidates.tables:
             blocks.update(partial(_with_offset, tables=mains, effects=np.hstack([term.effects for term in terms])))

@@ -77,7 +77,8 @@ class Blocks:
     """Rows with a ``set_id`` and a ``row_hash``, packed into blocks that each lie within one set.
 
     ``sizes`` lists the rows per set. ``pack`` turns a set's id and some of its rows into named arrays;
-    the block also carries ``set_id`` and ``row_hash``. Leaving the ``with`` statement frees the cache.
+    the block also carries ``set_id`` and ``row_hash``. Rows that :func:`deal` has laid out already are not shuffled
+    again if ``is_dealt`` says so. Leaving the ``with`` statement frees the cache.
     """
 
     def __init__(
@@ -86,6 +87,7 @@ class Blocks:
         sizes: Sequence[int],
         pack: Callable[[int, pa.Table], Mapping[str, Any]],
         block_rows: int = MAX_BLOCK_ROWS,
+        is_dealt: bool = False,
     ) -> None:
         def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for set_id, own in split_sets(batches, block_rows):
@@ -94,7 +96,7 @@ class Blocks:
                 yield pa.record_batch({"block": [pickle.dumps(block)]})
 
         shared_folder(rows.sparkSession)
-        packed = deal(rows, sizes).mapInArrow(pack_task, "block binary")
+        packed = (rows if is_dealt else deal(rows, sizes)).mapInArrow(pack_task, "block binary")
         self._serialised: dict[Callable, bytes] = {}
         self._cached: list[RDD] = []
         self._cache(packed.rdd.map(lambda row: pickle.loads(row[0])))

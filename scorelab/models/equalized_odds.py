@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorelab.defaults import FLAG_THRESHOLD, LABEL
+from scorelab.functions.probability import is_flagged
 from scorelab.functions.text import texts
+from scorelab.models.classifier import Classifier
 from scorelab.operators.fairness import MIN_JUDGED
 from scorelab.session import collect_bounded
 
@@ -30,16 +32,21 @@ class EqualizedOdds:
     """A boosting constraint over strata: the stayers, then the leavers, of each group.
 
     Groups too small to judge share the first two strata and are left alone. A rate may stray from the overall
-    one by ``tolerance`` before it draws a weight.
+    one by ``tolerance`` before it draws a weight. More than ``max_groups`` groups raise :class:`SizeLimitError`.
     """
 
     def __init__(
-        self, train: DataFrame, group: str, threshold: float = FLAG_THRESHOLD, tolerance: float = RATE_TOLERANCE
+        self,
+        train: DataFrame,
+        group: str,
+        threshold: float = FLAG_THRESHOLD,
+        tolerance: float = RATE_TOLERANCE,
+        max_groups: int = MAX_GROUPS,
     ) -> None:
         counts = train.groupBy(group).agg(F.count_if(~F.col(LABEL)).alias("stayed"), F.count_if(LABEL).alias("left"))
         name = F.when(F.col("stayed") + F.col("left") >= MIN_JUDGED, F.col(group))
         counts = counts.groupBy(name).agg(F.sum("stayed"), F.sum("left"))
-        found = {row[0]: row[1:] for row in collect_bounded(counts, MAX_GROUPS, "protected groups")}
+        found = {row[0]: row[1:] for row in collect_bounded(counts, max_groups, "protected groups")}
         self.group, self.threshold, self.tolerance = group, threshold, tolerance
         self.names = sorted(name for name in found if name is not None)
         self._sizes = np.array([found.get(name, (0, 0)) for name in (None, *self.names)], dtype=float)
@@ -56,10 +63,21 @@ class EqualizedOdds:
 
     def update(self, n_flagged: np.ndarray) -> None:
         """Weigh up stayers who are flagged too often and leavers who are flagged too rarely."""
-        n_flagged, sizes = n_flagged.reshape(-1, 2), np.maximum(self._sizes, 1.0)
-        overall = n_flagged.sum(axis=0) / self._sizes.sum(axis=0)
-        gap = (n_flagged / sizes - overall) * (self._sizes > 0)
+        gap = self._gaps(n_flagged)
         violation = np.sign(gap) * np.maximum(np.abs(gap) - self.tolerance, 0.0) * [1.0, -1.0]
         violation[0] = 0.0
         self._multipliers = np.clip(self._multipliers + MULTIPLIER_STEP * violation, -MAX_LOG_WEIGHT, MAX_LOG_WEIGHT)
         self._log_weights = np.clip(self._multipliers + VIOLATION_PENALTY * violation, -MAX_LOG_WEIGHT, MAX_LOG_WEIGHT)
+
+    def largest_violation(self, model: Classifier, train: DataFrame) -> float:
+        """How far a judged group's true or false positive rate lies from the overall one, at most."""
+        n_flagged = np.zeros(self._sizes.size)
+        flagged = train.where(is_flagged(model.probability(), self.threshold))
+        for stratum, n in flagged.groupBy(self.stratum()).count().collect():
+            n_flagged[stratum] = n
+        return float(np.abs(self._gaps(n_flagged)[1:]).max(initial=0.0))
+
+    def _gaps(self, n_flagged: np.ndarray) -> np.ndarray:
+        n_flagged, sizes = n_flagged.reshape(-1, 2), np.maximum(self._sizes, 1.0)
+        overall = n_flagged.sum(axis=0) / self._sizes.sum(axis=0)
+        return (n_flagged / sizes - overall) * (self._sizes > 0)

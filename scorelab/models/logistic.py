@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from scorelab.defaults import COHORTS, LABEL
-from scorelab.models.blocks import MAX_BLOCK_ROWS, Block, Blocks, Sums, logistic
+from scorelab.models.blocks import MAX_BLOCK_ROWS, Block, Sums, logistic
 from scorelab.models.classifier import Classifier
 from scorelab.models.preparation import Preparation, TrainingSets
 from scorelab.models.solvers import newton
@@ -86,20 +86,21 @@ def fit_logistic(
         counts.require_both()
     whole, weights = sets.preparations, [np.array(counts.balanced_weights()) for counts in sets.classes]
     fits = {(s, cohort): sets.preparation(cohort, s) for s in range(len(whole)) for cohort in cohorts}
+    members = sets.members
 
-    def pack(set_id: int, rows: pa.Table) -> Block:
-        return {"encoded": whole[set_id].encode(rows), "label": rows[LABEL].to_numpy().astype(np.uint8)}
+    def pack(_: int, rows: pa.Table) -> Block:
+        return {"rows": rows.drop_columns(["set_id", "row_hash"]).sort_by("part")}
 
     def measure(block: Block, points: Mapping[tuple[int, str], np.ndarray]) -> Sums:
-        label, weight = block["label"], weights[block["set_id"]][block["label"]]
-        return {
-            key: cross_entropy(fits[key].design(block["encoded"]), label, weight, point)
-            for key, point in points.items()
-            if key[0] == block["set_id"]
-        }
+        sums = {}
+        for (set_id, cohort), point in points.items():
+            rows, fit = block["rows"].filter(np.isin(block["rows"]["part"], members[set_id])), fits[set_id, cohort]
+            label = rows[LABEL].to_numpy().astype(np.uint8)
+            sums[set_id, cohort] = cross_entropy(fit.design(fit.encode(rows)), label, weights[set_id][label], point)
+        return sums
 
     penalties = {key: np.array([0.0] + [1 / settings.inverse_penalty] * len(fit.terms)) for key, fit in fits.items()}
-    with Blocks(sets.inputs(), sets.sizes, pack, design_block_rows(whole)) as blocks:
+    with sets.blocks(pack, design_block_rows(whole)) as blocks:
         found = newton(partial(blocks.total, measure), penalties, settings.max_iterations)
     return {
         key: LogisticModel(fits[key], float(s.point[0]), s.point[1:].tolist(), s.converged, s.n_iterations)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from itertools import islice
 from typing import Any
 
@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from scorelab.defaults import LABEL, UNIT
 from scorelab.functions.numeric import doubles, finite
 from scorelab.functions.text import texts
+from scorelab.models.blocks import MAX_BLOCK_ROWS, Block, Blocks, deal
 from scorelab.operators.profiling import ValueCounts, step_values
 from scorelab.operators.weights import ClassCounts
-from scorelab.session import collect_bounded, concurrently
+from scorelab.session import collect_bounded, concurrently, materialize
 from scorelab.sources.catalog import MART, Catalog, require_columns
 
 MISSING_LEVEL = "__missing__"
@@ -66,6 +67,27 @@ class Bins:
         return codes.astype(np.min_scalar_type(self.count - 1))
 
 
+class SharedBins:
+    """One coding of a feature that is fine enough to tell each row's bin under any of several :class:`Bins`."""
+
+    def __init__(self, alternatives: Sequence[Bins]) -> None:
+        self.feature, self._alternatives = alternatives[0].feature, alternatives
+        if alternatives[0].levels is None:
+            # Missing values fall below the least double, so they get a code of their own.
+            cuts = sorted({float(np.finfo(float).min), *(cut for bins in alternatives for cut in bins.cuts)})
+            self._fine, self._examples = Bins(self.feature, -math.inf, cuts), pa.array([None, *cuts])
+        else:
+            levels = sorted({level for bins in alternatives for level in bins.levels})
+            self._fine, self._examples = Bins(self.feature, levels=levels), pa.array([*levels, "".join(levels) + "?"])
+
+    def codes(self, columns: Columns) -> np.ndarray:
+        return self._fine.codes(columns)
+
+    def own_codes(self, number: int) -> np.ndarray:
+        """For each shared code, the bin under one of the alternatives."""
+        return self._alternatives[number].codes({self.feature: self._examples})
+
+
 @dataclass(frozen=True)
 class NumericFit:
     """A numeric feature's median, its mean and scale once filled, and its minimum and quantiles."""
@@ -193,36 +215,63 @@ class Preparation:
         return cls(numeric, document["levels"], document["flags"])
 
 
+def learn_fills(rows: DataFrame, catalog: Catalog = MART) -> Preparation:
+    """Just what :meth:`Preparation.filled` needs: the medians. Categories may have any number of levels."""
+    numeric, categorical, flags = _by_family(catalog)
+    summary = ValueCounts.of(rows, numeric).number_summary({"median": 0.5})
+    medians = dict(summary.select("column_name", "median").collect())
+    fits = {name: NumericFit(medians.get(name, 0.0)) for name in numeric}
+    return Preparation(fits, {name: [] for name in categorical}, flags)
+
+
+def _by_family(catalog: Catalog) -> list[list[str]]:
+    return [catalog.features(type_family=family) for family in ("numeric", "categorical", "boolean")]
+
+
 @dataclass(frozen=True)
 class TrainingSets:
-    """One or more sets of training rows, told apart by ``set_id``, each with its own preparation.
+    """One or more sets of training rows, each with its own preparation.
 
-    Cross-validation and backtests put all their training sets into one such frame, so that they are
-    prepared and fitted in the same passes.
+    Every row is held once and lies in one ``part``; a set is made of the parts in its entry of ``members``.
+    Cross-validation and backtests thus prepare and fit all their overlapping sets in the same passes.
     """
 
     rows: DataFrame
+    n_rows: int
+    members: Sequence[Sequence[int]]
     preparations: list[Preparation]
     classes: list[ClassCounts]
     catalog: Catalog = MART
+    is_dealt: bool = False
 
     @classmethod
-    def learn(cls, rows: DataFrame, n_sets: int = 1, catalog: Catalog = MART) -> TrainingSets:
-        """Learn the preparation of sets ``0 .. n_sets - 1``. Rows without a ``set_id`` form set 0."""
-        features = catalog.features()
-        require_columns(rows, [*UNIT, *features, LABEL])
-        set_id = F.col("set_id") if "set_id" in rows.columns else F.lit(0)
-        rows = rows.where(F.isnotnull(LABEL)).withColumns(
-            {"set_id": set_id, "row_hash": F.xxhash64(*UNIT), LABEL: F.col(LABEL).cast("boolean")}
+    def learn(
+        cls,
+        rows: DataFrame,
+        members: Sequence[Sequence[int]] | None = None,
+        catalog: Catalog = MART,
+        max_levels: int = MAX_LEVELS,
+    ) -> TrainingSets:
+        """Learn each set's preparation from one count of values per part. Without ``members``, all rows form one set.
+
+        More than ``max_levels`` categorical levels per set raise :class:`SizeLimitError`.
+        """
+        require_columns(rows, [*UNIT, *catalog.features(), LABEL])
+        if members is None:
+            rows, members = rows.withColumn("part", F.lit(0)), [[0]]
+        rows = rows.where(F.isnotnull(LABEL) & F.col("part").isin(sorted(set().union(*members)))).withColumns(
+            {"set_id": F.lit(0), "row_hash": F.xxhash64(*UNIT), LABEL: F.col(LABEL).cast("boolean")}
         )
-        numeric, categorical, flags = (
-            catalog.features(type_family=family) for family in ("numeric", "categorical", "boolean")
-        )
-        counts = ValueCounts.of(rows.fillna(MISSING_LEVEL, categorical), [*numeric, *categorical, LABEL], ["set_id"])
+        numeric, categorical, flags = _by_family(catalog)
+        filled, counted, n_sets = rows.fillna(MISSING_LEVEL, categorical), [*numeric, *categorical, LABEL], len(members)
+        if n_sets == 1:
+            counts, n_rows = ValueCounts.of(filled, counted, ["set_id"]), None
+        else:
+            counts, n_rows = ValueCounts.of(filled, counted, ["part"]).united(members, "set_id"), rows.count()
         summaries, levels = concurrently(
             rows.sparkSession,
             lambda: counts.number_summary({"median": 0.5}, QUANTILE_STEPS).collect(),
-            lambda: collect_bounded(counts.texts(), n_sets * MAX_LEVELS, "levels of categorical features"),
+            lambda: collect_bounded(counts.texts(), n_sets * max_levels, "levels of categorical features"),
         )
         seen: dict[tuple[int, str], dict[str, int]] = defaultdict(dict)
         for row in levels:
@@ -240,16 +289,23 @@ class TrainingSets:
             )
             for s in range(n_sets)
         ]
-        return cls(rows, preparations, classes, catalog)
+        return cls(rows, n_rows or classes[0].n_rows, members, preparations, classes, catalog)
 
     @property
-    def sizes(self) -> list[int]:
-        return [counts.n_rows for counts in self.classes]
+    def n_parts(self) -> int:
+        return max(map(max, self.members)) + 1
 
     def preparation(self, cohort: str = "hybrid", set_id: int = 0) -> Preparation:
         return self.preparations[set_id].only(self.catalog.features(cohort))
 
-    def inputs(self, **more: Column) -> DataFrame:
-        """Just what a fit reads: set, row hash, features, label, and the named extra columns."""
+    def dealt(self) -> TrainingSets:
+        """The same sets with their rows laid out over tasks and stored, so that several fits share one shuffle."""
+        return replace(self, rows=materialize(deal(self.rows, [self.n_rows])), is_dealt=True)
+
+    def blocks(
+        self, pack: Callable[[int, pa.Table], Block], block_rows: int = MAX_BLOCK_ROWS, **more: Column
+    ) -> Blocks:
+        """The rows in cached blocks. ``pack`` sees their part, features and label, and the named extra columns."""
         extra = (value.alias(name) for name, value in more.items())
-        return self.rows.select("set_id", "row_hash", *self.catalog.features(), LABEL, *extra)
+        inputs = self.rows.select("set_id", "row_hash", "part", *self.catalog.features(), LABEL, *extra)
+        return Blocks(inputs, [self.n_rows], pack, block_rows, self.is_dealt)

@@ -13,7 +13,8 @@ from scorelab.functions.probability import TierCuts
 from scorelab.models.boosting import BoostedFit, BoostingSettings, fit_boosted
 from scorelab.models.cells import score_cells
 from scorelab.models.champion import save_model
-from scorelab.models.equalized_odds import RATE_TOLERANCE, EqualizedOdds
+from scorelab.models.classifier import Classifier
+from scorelab.models.equalized_odds import MAX_GROUPS, RATE_TOLERANCE, EqualizedOdds
 from scorelab.models.preparation import TrainingSets
 from scorelab.operators.calibration import reliability_table
 from scorelab.operators.correlation import discretized, mutual_information
@@ -37,7 +38,7 @@ from scorelab.operators.quality import require_none
 from scorelab.operators.ranking import ranking_metrics
 from scorelab.operators.weights import with_reweighing
 from scorelab.plans.common import read_serving_validation, read_split
-from scorelab.session import materialize
+from scorelab.session import materialize, small_frame
 from scorelab.sources.catalog import FEATURES, MART, NUMERIC_FEATURES
 from scorelab.sources.inputs import read_input
 from scorelab.sources.outputs import Output
@@ -116,7 +117,8 @@ def reweighed_model_comparison(
 ) -> DataFrame:
     """Fit the boosted trees with and without reweighing, and audit both by gender on the validation rows."""
     rows = read_split(spark, data_dir).rows.withColumn("group_name", group_of("gender"))
-    scored = _score_variants(rows, Output(spark, output_dir), settings)
+    output = Output(spark, output_dir)
+    scored = _store_validation_scores(_fit_variants(rows.where("split_name = 'train'"), output, settings), rows, output)
     overall = ranking_metrics(scored, ["variant"]).selectExpr("variant", "auc_pr AS overall_auc_pr")
     return _judged_groups(scored, threshold).join(overall, "variant")
 
@@ -128,40 +130,50 @@ def equalized_odds_training(
     *,
     threshold: float = FLAG_THRESHOLD,
     tolerance: float = RATE_TOLERANCE,
+    max_groups: int = MAX_GROUPS,
     settings: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """Fit the boosted trees plainly, reweighed and under equalised odds, and compare accuracy with fairness.
 
     Groups combine gender, age band and tenure band. Each variant gets one row with its validation metrics
-    and the gaps between groups; the models and the measures of each group are stored.
+    and the gaps between groups; the models and the measures of each group are stored. Row weights can only push
+    towards the constraint, so each row also tells how far a group's error rate still strays on the train rows
+    (``train_violation``), and whether that is within the tolerance (``constraint_met``).
     """
     output = Output(spark, output_dir)
     groups = protected_groups(F.col("gender"), F.col("age_at_window_close"), F.floor(F.col("tenure_months") / 12))
     rows = read_split(spark, data_dir).rows.withColumn("group_name", groups["compound"])
-    constraint = EqualizedOdds(rows.where("split_name = 'train'"), "group_name", threshold, tolerance)
-    scored = _score_variants(rows, output, settings, constraint)
+    train = rows.where("split_name = 'train'")
+    constraint = EqualizedOdds(train, "group_name", threshold, tolerance, max_groups)
+    models = _fit_variants(train, output, settings, constraint)
+    scored = _store_validation_scores(models, rows, output)
     judged = output.write("group_measures", _judged_groups(scored, threshold))
     overall = group_measures(decision_bins(scored, ["variant"], threshold), ["variant"])
     ranking = ranking_metrics(scored, ["variant"]).select("variant", "auc_pr", "auc_roc", "brier")
-    return ranking.join(overall, "variant").join(odds_gaps(judged, ["variant"]), "variant")
-
-
-def _score_variants(
-    rows: DataFrame, output: Output, settings: BoostingSettings, constraint: EqualizedOdds | None = None
-) -> DataFrame:
-    """Fit and save the variants in shared passes, and store their validation scores by ``group_name``."""
-    train = with_reweighing(rows.where("split_name = 'train'"), "group_name")
-    sets = TrainingSets.learn(train.withColumn("set_id", F.explode(F.lit([0, 1]))), n_sets=2)
-    fits = {"baseline": BoostedFit(settings=settings), "reweighed": BoostedFit(settings=settings, set_id=1)}
+    violations = [(variant, constraint.largest_violation(model, train)) for variant, model in models.items()]
+    checked = small_frame(spark, violations, "variant string, train_violation double")
+    checked = checked.withColumn("constraint_met", F.col("train_violation") <= tolerance)
+    return ranking.join(overall, "variant").join(odds_gaps(judged, ["variant"]), "variant").join(checked, "variant")
+
+
+def _fit_variants(
+    train: DataFrame, output: Output, settings: BoostingSettings, constraint: EqualizedOdds | None = None
+) -> dict[str, Classifier]:
+    """Fit and save the variants in shared passes, reweighing by ``group_name``."""
+    sets = TrainingSets.learn(with_reweighing(train, "group_name"))
+    fits = {"baseline": BoostedFit(settings=settings, weighted=False), "reweighed": BoostedFit(settings=settings)}
     if constraint:
-        fits["equalized_odds"] = BoostedFit(settings=settings, constraint=constraint)
-    weight = F.expr("IF(set_id = 1, sample_weight, 1D)")
-    models = fit_boosted(sets, list(fits.values()), weight, constraint.stratum() if constraint else None)
-    models = {(variant,): model for variant, model in zip(fits, models, strict=True)}
-    for (variant,), model in models.items():
+        fits["equalized_odds"] = BoostedFit(settings=settings, constraint=constraint, weighted=False)
+    stratum = constraint.stratum() if constraint else None
+    models = dict(zip(fits, fit_boosted(sets, list(fits.values()), F.col("sample_weight"), stratum), strict=True))
+    for variant, model in models.items():
         save_model(model, output.location / f"GBM_{variant}")
-    val = rows.where("split_name = 'val'")
-    return output.write("val_scores", score_cells(models, val, ["variant"], [*UNIT, "group_name"]))
+    return models
+
+
+def _store_validation_scores(models: dict[str, Classifier], rows: DataFrame, output: Output) -> DataFrame:
+    keyed, val = {(variant,): model for variant, model in models.items()}, rows.where("split_name = 'val'")
+    return output.write("val_scores", score_cells(keyed, val, ["variant"], [*UNIT, "group_name"]))
 
 
 def _judged_groups(scored: DataFrame, threshold: float, by: Sequence[str] = ("variant", "group_name")) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelab.defaults import COHORTS, LABEL, SEED, UNIT
-from scorelab.models.preparation import TrainingSets
+from scorelab.models.preparation import TrainingSets, learn_fills
 from scorelab.operators.cohorts import cohort_rows
 from scorelab.operators.relational import melt, union_all
 from scorelab.operators.splits import describe_splits, require_time_order, set_aside_rows, split_by_time, with_folds
@@ -74,7 +74,7 @@ def linear_design_matrix(spark: SparkSession, data_dir: str, output_dir: str | N
 def additive_design_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill every row's missing values from the train rows, leaving scales and categories as they are."""
     split = read_split(spark, data_dir)
-    preparation = TrainingSets.learn(split.part("train")).preparation()
+    preparation = learn_fills(split.part("train"))
     (Output(spark, output_dir).location / "preparation").save_document(preparation.to_document())
     return split.rows.select(*UNIT, "split_name", *(preparation.filled(f).alias(f) for f in preparation.features))
 

@@ -10,8 +10,8 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from scorelab.defaults import LABEL
-from scorelab.errors import NotFittedError, SchemaContractError, SizeLimitError
-from scorelab.models import blocks, preparation
+from scorelab.errors import NotFittedError, QualityGateError, SchemaContractError, SizeLimitError
+from scorelab.models import blocks
 from scorelab.models.additive import AdditiveSettings, fit_additive
 from scorelab.models.blocks import Blocks, sampled
 from scorelab.models.boosting import BoostedFit, BoostingSettings, fit_boosted
@@ -82,9 +82,9 @@ def test_an_unfinished_logistic_fit_says_so(sets):
     assert not fit_logistic(sets, ["hris_only"], LogisticSettings(max_iterations=1))[0, "hris_only"].converged
 
 
-def test_boosted_leaves_are_newton_steps_and_last_splits_are_the_best(sets):
-    settings = replace(FEW_TREES, n_trees=10, max_depth=2, row_share=1.0, column_share=1.0)
-    (model,) = fit_boosted(sets, [BoostedFit(settings=settings)], weight=F.when(F.col(LABEL), 2.0).otherwise(1.0))
+def test_every_boosted_split_is_the_best_for_the_gradients_of_all_earlier_trees(sets):
+    settings = replace(FEW_TREES, n_trees=6, max_depth=4, column_share=1.0, pos_weight=2.0)
+    (model,) = fit_boosted(sets, [BoostedFit(settings=settings)])
     weights, table = 1.0 + LABELS, sets.rows.orderBy("employee_id").toArrow()
     candidates = [
         bins.codes(table) <= code if bins.levels is None else bins.codes(table) == code
@@ -92,18 +92,25 @@ def test_boosted_leaves_are_newton_steps_and_last_splits_are_the_best(sets):
         for code in range(bins.count - 1)
     ]
     start = math.log(2 * LABELS.sum() / (~LABELS).sum())
-    log_odds = np.full(len(ROWS), start)
+    log_odds, row_hash = np.full(len(ROWS), start), (table["row_hash"].to_numpy() >> 32).astype(np.uint32)
+    assert len(candidates) > 1_000
 
     def inside(turns):
         return np.array([all(holds(turn.condition, row) == turn.answer for turn in turns) for row in ROWS])
 
     for tree_no, tree in enumerate(model.trees):
         probability, offset = sigmoid(log_odds), 0.0 if tree_no else start
-        gradient, curvature = weights * (probability - LABELS), weights * probability * (1 - probability)
+        counted = weights * sampled(row_hash, settings.seed, tree_no, settings.row_share)
+        gradient, curvature = counted * (probability - LABELS), counted * probability * (1 - probability)
+        forks = set()
         for value, turns in paths(tree):
-            leaf, parent = inside(turns), inside(turns[:-1])
+            leaf = inside(turns)
             assert value - offset == pytest.approx(-0.2 * gradient @ leaf / (curvature @ leaf + 1), abs=1e-4)
-            sides = np.array([[parent & yes, parent & ~yes] for yes in (leaf, *candidates)])
+            forks.update(turns[: depth + 1] for depth, turn in enumerate(turns) if turn.answer)
+        assert max(map(len, forks)) == 4
+        for turns in forks:
+            parent = inside(turns[:-1])
+            sides = np.array([[parent & yes, parent & ~yes] for yes in (inside(turns), *candidates)])
             merits = ((sides @ gradient) ** 2 / (sides @ curvature + 1)).sum(axis=1)
             assert merits[0] == pytest.approx(merits[(sides @ curvature).min(axis=1) >= 1].max(), rel=1e-3)
         log_odds += np.array([walk(tree, row) for row in ROWS]) - offset
@@ -112,14 +119,26 @@ def test_boosted_leaves_are_newton_steps_and_last_splits_are_the_best(sets):
 def test_trees_depend_neither_on_partitioning_nor_on_other_fits(spark, models, monkeypatch):
     monkeypatch.setattr(blocks, "MAX_TASK_ROWS", 300)
     monkeypatch.setattr(blocks, "MERGE_FAN_IN", 3)
-    other = frame(spark, "feature_mart", random_mart(300, seed=2)).withColumn("set_id", F.lit(0))
-    both = other.union(frame(spark, "feature_mart", ROWS[::-1]).withColumn("set_id", F.lit(1)))
+    other = frame(spark, "feature_mart", random_mart(300, seed=2)).withColumn("part", F.lit(0))
+    both = other.union(frame(spark, "feature_mart", ROWS[::-1]).withColumn("part", F.lit(1)))
     fits = [BoostedFit("hris_only", replace(FEW_TREES, max_depth=1)), BoostedFit(settings=FEW_TREES, set_id=1)]
-    narrow, same = fit_boosted(TrainingSets.learn(both, n_sets=2), fits)
+    narrow, same = fit_boosted(TrainingSets.learn(both, [[0], [1]]), fits)
     assert same.trees == models["GBM"].trees and len(same.trees) == FEW_TREES.n_trees
     assert not {condition.feature for condition in narrow.conditions} & {"enps", "engagement_score"}
 
 
+def test_a_positive_class_weight_equals_weighting_the_rows(sets):
+    settings = replace(FEW_TREES, n_trees=3)
+    fits = [BoostedFit(settings=settings), BoostedFit(settings=replace(settings, pos_weight=3.0), weighted=False)]
+    by_rows, by_setting = fit_boosted(sets, fits, weight=F.when(F.col(LABEL), 3.0).otherwise(1.0))
+    assert by_rows.trees == by_setting.trees
+
+
+def test_an_unfinished_additive_fit_fails(sets):
+    with pytest.raises(QualityGateError, match="did not converge"):
+        fit_additive(sets, "hris_only", AdditiveSettings(max_iterations=1))
+
+
 def test_a_fit_survives_losing_its_cached_blocks(spark, sets, models, monkeypatch):
     total, passes = Blocks.total, iter(range(1_000))
 
@@ -149,7 +168,7 @@ def test_constant_features_give_every_family_a_constant_model(spark):
     assert probabilities(fit_additive(sets, "hybrid", AdditiveSettings(bag_share=1.0)), rows) == pytest.approx(0.5)
 
 
-def test_hundreds_of_levels_are_fitted_and_free_text_is_refused(spark, mart, monkeypatch):
+def test_hundreds_of_levels_are_fitted_and_free_text_is_refused(spark, mart):
     rows = [{**row, "gender": f"g{n % 300}", "performance_tier": f"t{n % 299}"} for n, row in enumerate(ROWS)]
     wide = frame(spark, "feature_mart", rows)
     sets = TrainingSets.learn(wide)
@@ -159,9 +178,8 @@ def test_hundreds_of_levels_are_fitted_and_free_text_is_refused(spark, mart, mon
         fit_additive(sets, "hybrid", AdditiveSettings(n_pairs=45, n_bags=1)),
     ):
         assert roc_area(LABELS, probabilities(model, wide)) > 0.72
-    monkeypatch.setattr(preparation, "MAX_LEVELS", 1_000)
     with pytest.raises(SizeLimitError, match="levels"):
-        TrainingSets.learn(mart.withColumn("gender", F.col("employee_id")))
+        TrainingSets.learn(mart.withColumn("gender", F.col("employee_id")), max_levels=1_000)
 
 
 def test_training_needs_both_classes_and_scoring_a_fitted_model(spark, mart, models):

@@ -168,3 +168,5 @@ def test_the_constraint_evens_out_error_rates_on_held_out_rows(spark, medium_dat
     assert fair.fpr_spread < 0.6 * plain.fpr_spread
     assert fair.fpr_spread + fair.tpr_spread < 0.8 * (plain.fpr_spread + plain.tpr_spread)
     assert fair.auc_pr > 0.9 * plain.auc_pr
+    assert fair.train_violation < 0.6 * plain.train_violation
+    assert all(row.constraint_met == (row.train_violation <= 0.01) for row in found.values())
