@@ -15,3 +15,7 @@ SEED = 42
 SERVING_MODEL = "GBM"
 SERVING_COHORT = "hybrid"
 FLAG_THRESHOLD = 0.18
+
+# The name under which models are registered, and the feature set that the model in service was trained on.
+REGISTERED_NAME = "exit-risk"
+SERVING_FEATURE_SET = "fs-8"

@@ -16,12 +16,18 @@ from pyspark.sql import DataFrame
 from scorelab.defaults import SEED
 from scorelab.functions.probability import is_flagged, require_unit_interval
 from scorelab.models.additive import AdditiveModel
+from scorelab.models.calibrated import CalibratedTrees
 from scorelab.models.classifier import Classifier, score
 from scorelab.models.logistic import LogisticModel
 from scorelab.models.trees import TreeEnsemble
 from scorelab.sources.files import Location
 
-MODEL_KINDS = {"logistic": LogisticModel, "trees": TreeEnsemble, "additive": AdditiveModel}
+MODEL_KINDS = {
+    "logistic": LogisticModel,
+    "trees": TreeEnsemble,
+    "additive": AdditiveModel,
+    "calibrated": CalibratedTrees,
+}
 
 
 def _describe(model: Classifier) -> dict[str, Any]:
@@ -72,6 +78,9 @@ class Champion:
     val_metrics: Mapping[str, float] = field(default_factory=dict)
     test_metrics: Mapping[str, float] = field(default_factory=dict)
     run_id: str | None = None
+    settings: Mapping[str, Any] = field(default_factory=dict)
+    origin: Mapping[str, str] = field(default_factory=dict)
+    feature_set_version: str | None = None
     created_at: str = field(default_factory=_now)
 
     def __post_init__(self) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -13,7 +14,8 @@ from scorelab.defaults import EMPLOYEE, LABEL, SEED, SNAPSHOT, UNIT
 from scorelab.errors import NoTrainingRowsError, QualityGateError
 from scorelab.functions.numeric import share
 from scorelab.operators.ordering import keys_at, ranked
-from scorelab.session import materialize_counted
+from scorelab.operators.relational import as_lookup, at_newest, left_join_nullable
+from scorelab.session import materialize, materialize_counted
 from scorelab.sources.catalog import require_columns
 
 SPLIT_NAMES = ("train", "val", "test")
@@ -62,6 +64,14 @@ def set_aside_rows(mart: DataFrame, split: Split) -> DataFrame:
     return incomplete.unionByName(conflicting.withColumn("reason", F.lit("conflicting_rows"))).distinct()
 
 
+def current_staff(mart: DataFrame) -> DataFrame:
+    """The distinct rows of the newest snapshot, each with the ``reason`` why it cannot be scored, if there is one."""
+    rows = materialize(at_newest(mart, SNAPSHOT).distinct())
+    conflicts = rows.groupBy(EMPLOYEE).agg(F.count("*").alias("_n_versions")).where("_n_versions > 1")
+    reason = F.when(F.isnull(EMPLOYEE), "no_employee_id").when(F.isnotnull("_n_versions"), "conflicting_rows")
+    return left_join_nullable(rows, as_lookup(conflicts), EMPLOYEE).select(*rows.columns, reason.alias("reason"))
+
+
 def split_by_time(mart: DataFrame, val_share: float = 0.15, test_share: float = 0.15) -> Split:
     """Give the oldest units to train, the next to val and the newest to test.
 
@@ -86,6 +96,20 @@ def split_by_time(mart: DataFrame, val_share: float = 0.15, test_share: float =
     return Split(units.withColumn("split_name", name), {"train": n_train, "val": n_val, "test": n_test})
 
 
+def follow_assignment(mart: DataFrame, assignment: DataFrame) -> Split:
+    """Split the mart as a saved assignment says. Fails if that misses a usable unit, or assigns one twice."""
+    named = assignment.where(F.col("split_name").isin(*SPLIT_NAMES)).groupBy(*UNIT)
+    assigned = named.agg(F.min("split_name").alias("split_name"), (F.count("*") > 1).alias("is_repeated"))
+    rows = materialize(unambiguous_units(mart).join(assigned, list(UNIT), "left"))
+    outcome = F.when(F.col("is_repeated"), "twice").otherwise(F.coalesce("split_name", F.lit("missed")))
+    counts = Counter(dict(rows.groupBy(outcome).count().collect()))
+    if counts["missed"] or counts["twice"]:
+        raise QualityGateError(f"the split misses {counts['missed']} units and assigns {counts['twice']} twice")
+    if not counts["train"]:
+        raise NoTrainingRowsError("the split assigns no usable row to train")
+    return Split(rows.drop("is_repeated"), {name: counts[name] for name in SPLIT_NAMES})
+
+
 def require_time_order(assigned: DataFrame) -> None:
     """Fail if a split holds a date after the first date of a later split. Sharing a date is allowed."""
     spans = assigned.where(F.col("split_name").isin(*SPLIT_NAMES)).groupBy("split_name")

@@ -1,7 +1,8 @@
-"""The populations from which several jobs start."""
+"""The populations from which several jobs start, and the registration with which several end."""
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from scorelab.operators.scores import usable
 from scorelab.operators.splits import Split, split_by_time
 from scorelab.sources.files import Location
 from scorelab.sources.inputs import read_input, read_mart
+from scorelab.sources.outputs import Output
+from scorelab.sources.tracking import Registry, Run, RunStore
 
 
 def read_split(spark: SparkSession, data_dir: str) -> Split:
@@ -55,3 +58,22 @@ def read_champion(
     else:
         champion = Champion(read_serving_model(spark, data_dir), SERVING_MODEL, SERVING_COHORT, FLAG_THRESHOLD)
     return champion if threshold is None else replace(champion, threshold=threshold)
+
+
+def fingerprint(rows: DataFrame, settings: object) -> str:
+    """A name for a run that stays the same for the same rows, in any order, and the same settings."""
+    content = rows.agg(F.sum(F.xxhash64(*rows.columns).cast("decimal(20)"))).first()[0]
+    return hashlib.sha256(repr((content, settings)).encode()).hexdigest()[:16]
+
+
+def register_champion(champion: Champion, output: Output, name: str, stage: str = "Production") -> int:
+    """Log the champion's run, keep a copy of it under that run, and only then let the registry name it."""
+    store, registry, cell = RunStore(output), Registry(output), f"{champion.model_name}_{champion.cohort}"
+    params = {"model": champion.model_name, "cohort": champion.cohort, **champion.settings}
+    test_metrics = {f"test_{metric}": value for metric, value in champion.test_metrics.items()}
+    run = Run(cell, params, {**champion.val_metrics, **test_metrics}, f"{champion.run_id}-{cell}")
+    store.log(name, [run])
+    champion.save(registry.location_of(run.run_id))
+    version = registry.promote(name, run.run_id, store.entries.read(), stage)
+    output.report("promotion", registered_name=name, version=version, run_id=run.run_id, stage=stage)
+    return version

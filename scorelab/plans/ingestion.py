@@ -6,15 +6,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorelab.operators.export_lines import (
-    audit_files,
-    bad_lines,
-    classify_files,
-    good_lines,
-    newest_export,
-    parse_lines,
-    refused_files,
-)
+from scorelab.operators.export_lines import audit_files, classify_files, parse_lines
 from scorelab.session import materialize, small_frame
 from scorelab.sources.files import Location
 from scorelab.sources.inputs import input_path, read_catalog, read_input, read_mart
@@ -22,6 +14,7 @@ from scorelab.sources.outputs import Output
 from scorelab.sources.snapshots import (
     DEFAULT_BYTE_CAP,
     column_listing,
+    replay_newest_export,
     require_within_cap,
     snapshot_table,
     write_snapshot,
@@ -79,15 +72,8 @@ def snapshot_replay_latest(spark: SparkSession, data_dir: str, output_dir: str |
     A file whose header breaks the contract is refused whole. A line with broken quoting, the wrong number of
     fields or a value that misfits its type goes into quarantine.
     """
-    catalog = read_catalog(spark, data_dir)
-    lines = newest_export(read_input(spark, data_dir, "snapshot_lines"))
-    files = materialize(classify_files(lines, catalog))
-    parsed = materialize(parse_lines(lines, files, catalog))
-    return Output(spark, output_dir).write_all(
-        snapshot_rows=good_lines(parsed).drop("export_date"),
-        bad_lines=bad_lines(parsed),
-        refused_files=refused_files(files, catalog),
-    )["snapshot_rows"]
+    lines = read_input(spark, data_dir, "snapshot_lines")
+    return replay_newest_export(lines, read_catalog(spark, data_dir), Output(spark, output_dir))
 
 
 def snapshot_file_audit(spark: SparkSession, data_dir: str, *, byte_cap: int = DEFAULT_BYTE_CAP) -> DataFrame:

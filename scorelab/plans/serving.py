@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import datetime
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelab.defaults import EMPLOYEE, FLAG_THRESHOLD, SNAPSHOT, UNIT
+from scorelab.defaults import EMPLOYEE, FLAG_THRESHOLD, REGISTERED_NAME, SERVING_FEATURE_SET, SNAPSHOT, UNIT
 from scorelab.functions.probability import TierCuts
+from scorelab.models.champion import Champion
+from scorelab.models.classifier import score
 from scorelab.operators.predictions import (
     decisions,
     monthly_batches,
@@ -15,11 +21,14 @@ from scorelab.operators.predictions import (
     risk_rollup,
     shadow_differences,
 )
-from scorelab.plans.common import read_champion
+from scorelab.operators.splits import current_staff
+from scorelab.plans.common import read_champion, register_champion
 from scorelab.session import materialize
 from scorelab.sources.inputs import read_input, read_mart
+from scorelab.sources.marts import MartSource
 from scorelab.sources.outputs import Output
-from scorelab.sources.predictions import PredictionHistory, publish_predictions
+from scorelab.sources.predictions import SERVED_SCHEMA, PredictionHistory, publish_predictions, require_publishable
+from scorelab.sources.tracking import Registry
 
 DASHBOARD_BINS = 20
 DASHBOARD_LIST_LENGTH = 20
@@ -43,6 +52,47 @@ def champion_batch_scoring(
     return Output(spark, output_dir).write("scores", scored, partition_by=SNAPSHOT)
 
 
+def predict_and_publish(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    registry_dir: str | None = None,
+    registered_name: str = REGISTERED_NAME,
+    source: MartSource = MartSource(),
+    prediction_date: datetime.date = datetime.date(2026, 1, 5),
+    table_name: str = "predictions",
+    cuts: TierCuts = TierCuts(),
+) -> DataFrame:
+    """Score current staff with whichever model is in Production, and replace the published table as a whole.
+
+    The registry lies in ``registry_dir``. Without one, it lies in ``output_dir``, and if it does not exist yet it is
+    started with the model in service. Rows without an id, and employees whose rows disagree, go into quarantine.
+    """
+    output = Output(spark, output_dir)
+    registry = Registry(Output(spark, registry_dir) if registry_dir else output)
+    if not registry_dir and not registry.registered.exists():
+        in_service = replace(read_champion(spark, data_dir), run_id="imported", feature_set_version=SERVING_FEATURE_SET)
+        register_champion(in_service, output, registered_name)
+    version = registry.served_version(registered_name)
+    champion = Champion.load(registry.location_of(version.run_id))
+
+    staff = current_staff(source.load(data_dir, output).rows)
+    output.write("set_aside_rows", staff.where("reason IS NOT NULL"))
+    predictions = score(champion.model, staff.where("reason IS NULL"), "predicted_probability").select(
+        *UNIT,
+        F.lit(prediction_date).alias("prediction_date"),
+        "predicted_probability",
+        cuts.tier("predicted_probability").alias("predicted_tier"),
+        F.lit(champion.model_name).alias("champion_model"),
+        F.lit(champion.cohort).alias("champion_cohort"),
+        F.lit(champion.feature_set_version).cast("string").alias("feature_set_version"),
+        F.lit(version.model_version).cast("bigint").alias("model_version"),
+    )
+    output.table(table_name).write(predictions, check=partial(require_publishable, schema=SERVED_SCHEMA))
+    return output.read(table_name)
+
+
 def flag_decisions(spark: SparkSession, data_dir: str, *, threshold: float = FLAG_THRESHOLD) -> DataFrame:
     """Turn each raw output of the scoring service into a probability and a flag, or say why that fails."""
     return decisions(read_input(spark, data_dir, "prediction_feed"), threshold)

@@ -58,3 +58,15 @@ DEPARTMENT_RISK_DASHBOARD = f"""
            count(*) FILTER (tier = 'quarterly') AS n_quarterly, count(*) FILTER (tier = 'passive') AS n_passive,
            count(*) FILTER (tier = 'none') AS n_none
     FROM placed GROUP BY ALL"""
+
+_CURRENT_STAFF = """(
+    SELECT * FROM (
+        SELECT DISTINCT * FROM feature_mart
+        WHERE snapshot_date = (SELECT max(snapshot_date) FROM feature_mart) AND employee_id IS NOT NULL)
+    QUALIFY count(*) OVER (PARTITION BY employee_id) = 1)"""
+
+PREDICT_AND_PUBLISH = f"""
+    SELECT employee_id, snapshot_date, DATE '2026-01-05' AS prediction_date, probability AS predicted_probability,
+           {TIER} AS predicted_tier, 'GBM' AS champion_model, 'hybrid' AS champion_cohort,
+           'fs-8' AS feature_set_version, 1::BIGINT AS model_version
+    FROM {tree_scores(_CURRENT_STAFF)}"""

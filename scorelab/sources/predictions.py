@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from scorelab.defaults import EMPLOYEE
 from scorelab.errors import SchemaContractError
-from scorelab.functions.probability import TierCuts
+from scorelab.functions.probability import TierCuts, is_probability
 from scorelab.operators.predictions import (
     CORRECTION_ORDER,
     invalid_predictions,
@@ -30,19 +30,27 @@ PUBLISHED_SCHEMA = """
     employee_id string, prediction_date date, predicted_probability double, predicted_tier string,
     champion_model string, champion_cohort string, feature_set_version string"""
 
+# The same for predictions that come straight from the mart and a registered model.
+SERVED_SCHEMA = """
+    employee_id string, snapshot_date date, prediction_date date, predicted_probability double, predicted_tier string,
+    champion_model string, champion_cohort string, feature_set_version string, model_version bigint"""
+
 
 def publish_predictions(feed: DataFrame, target: Table, quarantine: Table, cuts: TierCuts = TierCuts()) -> None:
     """Replace ``target`` with the newest live predictions, once the staged rows have passed their checks."""
     concurrently(
         feed.sparkSession,
-        lambda: target.write(newest_predictions(feed, cuts), check=_require_publishable),
+        lambda: target.write(newest_predictions(feed, cuts), check=require_publishable),
         lambda: quarantine.write(invalid_predictions(live(feed))),
     )
 
 
-def _require_publishable(staged: DataFrame) -> None:
-    if staged.schema.simpleString() != StructType.fromDDL(PUBLISHED_SCHEMA).simpleString():
+def require_publishable(staged: DataFrame, schema: str = PUBLISHED_SCHEMA) -> None:
+    """Fail unless the rows have the dashboards' schema, valid probabilities, and each employee once."""
+    if staged.schema.simpleString() != StructType.fromDDL(schema).simpleString():
         raise SchemaContractError(f"dashboards cannot read {staged.schema.simpleString()}")
+    invalid = staged.where(~is_probability("predicted_probability").eqNullSafe(True))
+    require_none(invalid, F.col(EMPLOYEE), "employees have no probability between 0 and 1")
     repeated = staged.groupBy(EMPLOYEE).count().where("count > 1")
     require_none(repeated, F.col(EMPLOYEE), "employees have more than one prediction")
 

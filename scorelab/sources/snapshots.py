@@ -13,11 +13,19 @@ from pyspark.sql.types import StructType
 from scorelab.defaults import UNIT
 from scorelab.errors import SizeLimitError
 from scorelab.functions.text import PARSERS
+from scorelab.operators.export_lines import (
+    bad_lines,
+    classify_files,
+    good_lines,
+    newest_export,
+    parse_lines,
+    refused_files,
+)
 from scorelab.operators.ordering import ranked
-from scorelab.session import small_frame
+from scorelab.session import materialize, small_frame
 from scorelab.sources.catalog import MART, SPARK_TYPES, Catalog, ColumnSpec
 from scorelab.sources.files import Location
-from scorelab.sources.outputs import FileFormat, Table
+from scorelab.sources.outputs import FileFormat, Output, Table
 
 DEFAULT_BYTE_CAP = 50 * 1024 * 1024
 
@@ -61,14 +69,30 @@ def write_snapshot(mart: DataFrame, snapshot: Table) -> None:
     snapshot.write(ordered.drop("position"))
 
 
+def latest_snapshot_date(folder: Location, name: str) -> datetime.date:
+    """The export date of the newest completely written snapshot of table ``name``."""
+    dated = re.compile(rf"{re.escape(name)}_([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})")
+    for entry in filter(None, map(dated.fullmatch, reversed(folder.names()))):
+        if Table(folder / entry[0]).exists():
+            return datetime.date.fromisoformat(entry[1])
+    raise FileNotFoundError(f"{folder} holds no snapshot of {name}")
+
+
 def latest_snapshot(folder: Location, name: str) -> DataFrame:
     """The newest completely written snapshot of table ``name``."""
-    dated = re.compile(rf"{re.escape(name)}_[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}")
-    for entry in filter(dated.fullmatch, reversed(folder.names())):
-        snapshot = Table(folder / entry, file_format=LOSSLESS_CSV)
-        if snapshot.exists():
-            return snapshot.read()
-    raise FileNotFoundError(f"{folder} holds no snapshot of {name}")
+    return snapshot_table(folder, name, latest_snapshot_date(folder, name)).read()
+
+
+def replay_newest_export(lines: DataFrame, catalog: Catalog, output: Output) -> DataFrame:
+    """Store and return the typed rows of the newest export among ``lines``, and store what had to be refused."""
+    lines = newest_export(lines)
+    files = materialize(classify_files(lines, catalog))
+    parsed = materialize(parse_lines(lines, files, catalog))
+    return output.write_all(
+        snapshot_rows=good_lines(parsed).drop("export_date"),
+        bad_lines=bad_lines(parsed),
+        refused_files=refused_files(files, catalog),
+    )["snapshot_rows"]
 
 
 def read_csv_export(spark: SparkSession, path: str, catalog: Catalog = MART) -> DataFrame:
