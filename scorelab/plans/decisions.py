@@ -12,7 +12,14 @@ from scorelab.defaults import CELL, FLAG_THRESHOLD
 from scorelab.operators.relational import melt
 from scorelab.operators.scores import unusable_counts, usable
 from scorelab.operators.selection import CONFIRMATION_METRICS, champion_of, confirmation_metrics, summarize_cells
-from scorelab.operators.thresholds import CRITERIA, ThresholdGrid, operating_points, sweep, with_positives
+from scorelab.operators.thresholds import (
+    CRITERIA,
+    ThresholdGrid,
+    confusion_counts,
+    operating_points,
+    sweep,
+    with_positives,
+)
 from scorelab.operators.value import (
     DEFAULT_EFFECTIVENESS,
     EFFECTIVENESS_GRID,
@@ -85,6 +92,25 @@ def expected_value_report(
     )["effectiveness_sweep"]
 
 
+def value_at_given_threshold(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    threshold: float = FLAG_THRESHOLD,
+    costs: Costs = Costs(),
+    effectiveness: Sequence[float] = EFFECTIVENESS_GRID,
+) -> DataFrame:
+    """Price flagging from a threshold of your choice, for every cell and split, over a range of effectiveness.
+
+    Nothing is optimised, so the test rows may be priced too. Scores that are left out as invalid are counted.
+    """
+    scores, by = read_input(spark, data_dir, "model_scores"), [*CELL, "split_name"]
+    priced = effectiveness_sweep(confusion_counts(usable(scores), threshold, by), costs, effectiveness)
+    priced = priced.select(*by, "p_eff_pct", "threshold", "tp", "fp", "fn", "tn", "expected_value", "breakeven")
+    return Output(spark, output_dir).write_all(priced=priced, left_out=unusable_counts(scores, by))["priced"]
+
+
 def value_optimal_threshold(
     spark: SparkSession, data_dir: str, *, costs: Costs = Costs(), effectiveness: Sequence[float] = EFFECTIVENESS_GRID
 ) -> DataFrame:

@@ -87,3 +87,12 @@ OPTIMISM_GAP = f"""
     FROM (FROM {score_metrics(USABLE_SCORES, "model_name, cohort, split_name")}
           UNPIVOT (x FOR metric IN (auc_pr, prec_at_10, ece, brier)))
     SEMI JOIN ({CHAMPION_SELECTION}) USING (model_name, cohort) GROUP BY metric, model_name, cohort"""
+
+VALUE_AT_GIVEN_THRESHOLD = f"""
+    SELECT model_name, cohort, split_name, p_eff_pct, 0.18::DOUBLE AS threshold,
+           count(*) FILTER (y = 1 AND probability >= 0.18) AS tp, count(*) FILTER (y = 0 AND probability >= 0.18) AS fp,
+           count(*) FILTER (y = 1) - tp AS fn, count(*) FILTER (y = 0) - fp AS tn,
+           900 * p_eff_pct * tp - 2000 * (tp + fp) AS expected_value,
+           CASE WHEN tp = 0 THEN 'inf'::DOUBLE ELSE 2000 * (tp + fp) / (90000 * tp) END AS breakeven
+    FROM (SELECT *, unnest(range(10, 100, 10))::INT AS p_eff_pct FROM {USABLE_SCORES})
+    GROUP BY model_name, cohort, split_name, p_eff_pct"""
