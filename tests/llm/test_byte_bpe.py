@@ -34,7 +34,7 @@ def encode_whole(vocabulary):
 def test_stitched_chunks_give_the_pre_tokens_of_the_whole_text(text, stride, overlap):
     starts = range(0, len(text), stride)
     boundaries = [at + offsets_of(certain_lengths(text[at : at + stride + overlap])) for at in starts]
-    assert sum(stitch(text, boundaries), []) == regex.findall(SPLIT_PATTERN, text)
+    assert list(stitch(text, boundaries)) == regex.findall(SPLIT_PATTERN, text)
 
 
 @pytest.mark.parametrize("chunking", [Chunking(), Chunking(16, 4)])
