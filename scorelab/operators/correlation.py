@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorelab.defaults import LABEL
@@ -27,11 +27,15 @@ LEAK_CORRELATION = 0.70
 MIN_LEAK_PAIRS = 50
 
 
-def rankable(mart: DataFrame) -> DataFrame:
-    """The features and the label as doubles, null where a value cannot be ranked."""
+def gender_rank() -> Column:
+    """Gender as a number, which even a missing one has."""
+    return F.coalesce(F.array_position(F.lit(GENDER_ORDER), F.col("gender")), F.lit(0)) - 1
+
+
+def rankable(mart: DataFrame, **replaced: Column) -> DataFrame:
+    """The features and the label as doubles, null where a value cannot be ranked. Keywords give other codings."""
     tier = F.array_position(F.lit(TIER_ORDER), F.col("performance_tier"))
-    gender = F.array_position(F.lit(GENDER_ORDER), F.col("gender"))
-    coded = {"performance_tier": F.when(tier > 0, tier), "gender": F.coalesce(gender, F.lit(0)) - 1}
+    coded = {"performance_tier": F.when(tier > 0, tier), "gender": gender_rank(), **replaced}
     numbers = (finite(coded.get(name, name)).alias(name) for name in (*FEATURES, LABEL))
     return mart.select(*numbers, *{COPIES}.intersection(mart.columns))
 

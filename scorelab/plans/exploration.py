@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scorelab.defaults import COHORTS, EMPLOYEE, LABEL, SNAPSHOT
 from scorelab.errors import NoTrainingRowsError
 from scorelab.operators.cohorts import cohort_rows, require_same_rows
-from scorelab.operators.correlation import label_correlations, leak_verdicts, pairwise_spearman, rankable
+from scorelab.operators.correlation import gender_rank, label_correlations, leak_verdicts, pairwise_spearman, rankable
 from scorelab.operators.distributions import DISTANCE_LIMIT, group_distance, histograms_by_class, snapshot_drift
 from scorelab.operators.fairness import group_of
 from scorelab.operators.margins import margins
@@ -117,8 +117,8 @@ def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     mart, output = _read_with_response(spark, data_dir), Output(spark, output_dir)
     # A missing gender has a rank of its own, so it has to be counted as a value.
-    counted = margins(mart.withColumn("ranked_gender", F.coalesce("gender", F.lit(""))), [LABEL, "responded"])
-    ranks = rankable(counted.withColumn("gender", F.col("ranked_gender")))
+    counted = margins(mart.withColumn("gender_rank", gender_rank()), [LABEL, "responded"])
+    ranks = rankable(counted, gender=F.col("gender_rank"))
     tables = {
         "spearman_matrix": lambda: pairwise_spearman(rankable(mart)),
         "split_base_rates": lambda: describe_splits(split_by_time(mart.drop("responded"))),
