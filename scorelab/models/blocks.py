@@ -100,7 +100,7 @@ class Blocks:
         self._serialised: dict[Callable, bytes] = {}
         self._cached: list[RDD] = []
         self._cache(packed.rdd.map(lambda row: pickle.loads(row[0])))
-        self._merge_depth = math.ceil(math.log(max(2, self._cached[0].getNumPartitions()), MERGE_FAN_IN))
+        self._n_tasks, self._n_shares = self._cached[0].getNumPartitions(), 1
 
     def __enter__(self) -> Blocks:
         return self
@@ -108,18 +108,25 @@ class Blocks:
     def __exit__(self, *_: object) -> None:
         self._release(keep=0)
 
+    def share_work(self, n_pieces: int) -> None:
+        """Let cores that would stand idle visit the blocks too, each for the slice ``block["share"]`` of the work."""
+        self._n_shares = max(1, min(n_pieces, self._cached[-1].context.defaultParallelism // self._n_tasks))
+
     def total(self, measure: Callable[..., Sums], *arguments: Any) -> Sums:
         """One pass: add up, per key, the arrays that ``measure(block, *arguments)`` returns."""
-        call = self._ship(measure, arguments)
+        call, cached = self._ship(measure, arguments), self._cached[-1]
+        n_tasks, n_shares = self._n_tasks, self._n_shares
 
-        def sum_task(blocks: Iterator[Block]) -> Iterator[Sums]:
-            yield reduce(_add, map(call(), blocks), {})
+        def sum_task(number: int, blocks: Iterator[Block]) -> Iterator[Sums]:
+            share = slice(number // n_tasks, None, n_shares)
+            yield reduce(_add, map(call(), ({**block, "share": share} for block in blocks)), {})
 
-        partial_sums = self._cached[-1].mapPartitions(sum_task)
-        if self._merge_depth == 1:
+        visits = cached if n_shares == 1 else cached.context.union([cached] * n_shares)
+        partial_sums = visits.mapPartitionsWithIndex(sum_task)
+        if n_tasks * n_shares <= MERGE_FAN_IN:
             sums = reduce(_add, partial_sums.collect())
         else:
-            sums = partial_sums.treeReduce(_add, self._merge_depth)
+            sums = partial_sums.treeReduce(_add, math.ceil(math.log(n_tasks * n_shares, MERGE_FAN_IN)))
         self._release(keep=1)
         return sums
 
