@@ -1,17 +1,16 @@
 """Near-duplicate detection: SimHash fingerprints (Charikar, 2002), linked by searches in sharded BK-trees.
 
-Only distinct fingerprints are searched, so copies cost nothing. Their bits are dealt into ``radius + 2`` groups. Two
-fingerprints within the radius agree in at least two groups, so sharding them once for each pair of groups brings
-every link into some shard. The search is therefore exact, without any fingerprint meeting all trees.
+Only distinct fingerprints are searched, so copies cost nothing. :mod:`scorelab.llm.hamming_shards` brings every link
+into some shard of a few trees. The search is therefore exact, and a fingerprint meets a bounded number of trees even
+in a huge group of near copies.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +20,11 @@ from pyspark.sql import functions as F
 from scorelab.llm.batches import map_texts
 from scorelab.llm.bk_tree import BkTree
 from scorelab.llm.components import component_roots, local_stars
+from scorelab.llm.hamming_shards import BITS, shard_members
 from scorelab.llm.hashing import xxh64
 from scorelab.llm.joins import join_lookup, row_key, surviving_rows
 from scorelab.session import materialize, materialize_counted
 
-BITS = 64
 HASHES_PER_STEP = 1 << 15
 
 # Trees of this many nodes in all, at 16 bytes each, may be broadcast.
@@ -38,16 +37,18 @@ _TREE_SCHEMA = "shard bigint, part bigint, n_parts bigint, values array<bigint>,
 class SimHash:
     """Documents link when their fingerprints over ``shingle_words``-word shingles differ in at most ``radius`` bits.
 
-    ``tree_size`` is about the most fingerprints that one tree holds. It bounds memory and never changes the result.
+    ``tree_size`` is about the most fingerprints that one tree holds, and a shard that needs more than
+    ``trees_per_shard`` trees is divided further. They bound memory and work, and never change the result.
     """
 
     shingle_words: int = 3
     radius: int = 2
     seed: int = 42
     tree_size: int = 1_024
+    trees_per_shard: int = 8
 
     def __post_init__(self) -> None:
-        if self.shingle_words < 1 or self.tree_size < 1 or not 0 <= self.radius <= BITS - 2:
+        if min(self.shingle_words, self.tree_size, self.trees_per_shard) < 1 or not 0 <= self.radius <= BITS - 2:
             raise ValueError(f"sizes must be positive, and the radius between 0 and {BITS - 2}")
 
     def fingerprint(self, text: Column | str = "text") -> Column:
@@ -102,24 +103,11 @@ class SimHash:
         return searches.mapInArrow(partial(_search_trees, self.radius), "high bigint, low bigint")
 
     def _shard_trees(self, fingerprints: DataFrame, n_fingerprints: int) -> DataFrame:
-        """Shards are half a tree large on average. One that is larger than a tree is split into parts by hash."""
-        n_groups = self.radius + 2
-        groups = [sum(1 << bit for bit in range(first, BITS, n_groups)) for first in range(n_groups)]
-        masks = [int(np.uint64(one | other).view(np.int64)) for one, other in combinations(groups, 2)]
-        per_mask = max(1, math.ceil(2 * n_fingerprints / self.tree_size))
-        shards = [
-            F.pmod(F.xxhash64(F.col("node").bitwiseAND(mask)), F.lit(per_mask)) + number * per_mask
-            for number, mask in enumerate(masks)
-        ]
-        entries = fingerprints.select("node", F.explode(F.array(*shards)).alias("shard"))
-        sizes = entries.groupBy("shard").agg(F.ceil(F.count("*") / self.tree_size).alias("n_parts"))
         return (
-            join_lookup(entries, *materialize_counted(sizes.where("n_parts > 1")), "shard", F.col("node"))
-            .fillna({"n_parts": 1})
-            .withColumn("part", F.pmod(F.xxhash64("node"), F.col("n_parts")))
-            .repartition(_n_tasks(entries), "shard", "part")
+            shard_members(fingerprints, n_fingerprints, self.radius, self.tree_size, self.trees_per_shard)
+            .repartition(_n_tasks(fingerprints), "shard", "part")
             .groupBy("shard", "part", "n_parts")
-            .agg(F.sort_array(F.collect_list("node")).alias("values"))
+            .agg(F.sort_array(F.collect_set("node")).alias("values"))
             .mapInArrow(_build_trees, _TREE_SCHEMA)
         )
 
