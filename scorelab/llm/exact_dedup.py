@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scorelab.llm.joins import row_key, surviving_rows
+from scorelab.llm.joins import SALTS, row_key, surviving_rows
 from scorelab.operators.relational import as_lookup
 from scorelab.session import materialize
 
@@ -101,12 +101,18 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def _joined_across_edges(members: DataFrame) -> DataFrame:
-    """Give the rows of edge runs the size and the best claim of all edge runs that have the same content."""
-    runs = members.where("kept")
+    """Give the rows of edge runs the size and the best claim of all edge runs that have the same content.
+
+    A huge group has a run in every batch that it fills, so its runs are salted to fetch their outcome.
+    """
+    runs = members.where("kept").withColumn("salt", F.pmod(F.xxhash64("edge"), F.lit(SALTS)))
     groups = runs.groupBy("content").agg(
-        F.min(F.struct("best", "edge")).alias("winner"), F.sum("group_size").alias("total")
+        F.min(F.struct("best", "edge")).alias("winner"),
+        F.sum("group_size").alias("total"),
+        F.collect_set("salt").alias("salts"),
     )
-    outcomes = as_lookup(runs.select("edge", "content").join(groups.hint("merge"), "content").drop("content"))
+    slots = groups.select("content", F.explode("salts").alias("salt"), "winner", "total")
+    outcomes = as_lookup(runs.join(slots.hint("merge"), ["content", "salt"]).select("edge", "winner", "total"))
     return members.join(outcomes, "edge").selectExpr(
         "claim", "digest", "winner.best AS best", "total AS group_size", "kept AND edge = winner.edge AS kept"
     )
