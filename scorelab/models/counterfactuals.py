@@ -11,7 +11,7 @@ import math
 import operator
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import chain, combinations
 from typing import NamedTuple
@@ -26,6 +26,7 @@ from pyspark.sql.types import IntegralType, StringType
 from scorelab.defaults import EMPLOYEE
 from scorelab.errors import SizeLimitError
 from scorelab.functions.numeric import finite
+from scorelab.models.action_limits import ActionLimit
 from scorelab.models.blocks import deal, split_sets
 from scorelab.models.preparation import codes_of, numbers_of
 from scorelab.models.trees import Answers, TreeEnsemble, paths
@@ -64,7 +65,8 @@ class Lever:
 
     A number is moved to the nearest end of an interval: its entry in ``lowest`` or in ``highest``. Its
     effort is the move in units of ``scale``; each step between levels is an effort of 1. A level outside
-    the order cannot be placed, and so stays.
+    the order cannot be placed, and so stays. With a ``limit``, the candidates are the values that it lets a row
+    reach, and levels are read as numbers.
     """
 
     feature: str
@@ -72,6 +74,7 @@ class Lever:
     highest: Sequence[float] | None = None
     scale: float = 1.0
     may_fall: bool = True
+    limit: ActionLimit | None = None
 
     def representatives(self) -> pa.Array:
         """A value from each interval; or each level, and last one that stands for all others."""
@@ -86,10 +89,16 @@ class Lever:
             targets = np.tile(np.array([*self.lowest, None], object), (len(values), 1))
             steps = np.append(np.arange(len(self.lowest)), np.nan)
             moves = steps - steps[own, None]
+            if self.limit:
+                numbers = np.array([*self.lowest, np.nan], float)
+                moves[self.limit.nearest(numbers[own], numbers) != numbers] = np.nan
         else:
             now = numbers_of(values, np.nan)
             own = np.searchsorted(self.lowest, now, "right") - 1
-            targets = np.clip(now[:, None], self.lowest, self.highest)
+            if self.limit:
+                targets = self.limit.nearest(now, self.lowest)
+            else:
+                targets = np.clip(now[:, None], self.lowest, self.highest)
             moves = (targets - now[:, None]) / self.scale
         efforts = np.where((moves > 0) | self.may_fall & (moves < 0), np.abs(moves), np.inf)
         efforts[np.arange(len(values)), own] = np.inf
@@ -123,6 +132,13 @@ def levers_for(
     return [lever(name) for name in kinds if name in numeric or name in level_orders]
 
 
+def within_limits(levers: Sequence[Lever], limits: Mapping[str, ActionLimit]) -> list[Lever]:
+    """The levers as far as the employer may move them. A feature without a limit may not be moved at all."""
+    return [
+        replace(lever, limit=limit, may_fall=limit.may_fall) for lever in levers if (limit := limits.get(lever.feature))
+    ]
+
+
 def _log_odds_grids(
     model: TreeEnsemble, levers: Sequence[Lever], rows: pa.Table
 ) -> Iterator[tuple[slice, np.ndarray]]:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from scorelab.defaults import EMPLOYEE, FLAG_THRESHOLD, LABEL, SEED, SNAPSHOT, UNIT
 from scorelab.functions.probability import is_flagged
+from scorelab.models.action_limits import limits_of
 from scorelab.models.additive import AdditiveSettings, fit_additive
 from scorelab.models.classifier import score
-from scorelab.models.counterfactuals import MAX_GRID_CELLS, counterfactuals, levers_for
+from scorelab.models.counterfactuals import MAX_GRID_CELLS, counterfactuals, levers_for, within_limits
 from scorelab.models.explanation import (
     expected_log_odds,
     feature_importance,
@@ -99,21 +100,34 @@ def counterfactual_actions(
     ``may_fall`` is set. Each result row shows those features as one alternative would leave them. An employee
     with several current rows is taken at the riskiest, and rows without an id are counted and left out.
     """
-    catalog, model = read_catalog(spark, data_dir), read_serving_model(spark, data_dir)
-    current = at_newest(read_mart(spark, data_dir, catalog), SNAPSHOT)
     output = Output(spark, output_dir)
-    output.report("left_out", no_employee_id=current.where(F.isnull(EMPLOYEE)).count())
-    current = current.where(F.isnotnull(EMPLOYEE))
-    mutable = catalog.features(is_mutable=True, is_protected=False)
-    riskiest = latest(score(model, current, "exit_probability"), [EMPLOYEE], ["exit_probability"])
-    flagged = riskiest.where(is_flagged("exit_probability", threshold))
-    levers = levers_for(model, current, mutable, may_fall)
-    actions = counterfactuals(flagged, model, levers, threshold, n_actions, max_grid_cells).select(
-        *UNIT, "exit_probability", "action_no", "n_changes", "changed_features", *mutable, "effort", "new_probability"
-    )
+    actions = _actions(data_dir, output, threshold, n_actions, max_grid_cells, may_fall=may_fall)
     return output.write("counterfactual_actions", actions)
 
 
+def permitted_actions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    threshold: float = FLAG_THRESHOLD,
+    n_actions: int = 3,
+    max_grid_cells: int = MAX_GRID_CELLS,
+) -> DataFrame:
+    """Find the smallest changes that would lift each current flag and that the employer's limits permit.
+
+    The result has the form of ``counterfactual_actions``, but every new value is an allowed one within the steps
+    that ``action_limits`` grants. Whoever cannot be helped within them is kept once, with a null ``action_no``,
+    and the stored report counts those people.
+    """
+    output, limits = Output(spark, output_dir), read_input(spark, data_dir, "action_limits")
+    found = _actions(data_dir, output, threshold, n_actions, max_grid_cells, limits=limits)
+    actions = output.write("permitted_actions", found)
+    reach = actions.selectExpr("count_if(action_no = 1) AS n_helped", "count_if(action_no IS NULL) AS n_beyond_limits")
+    output.report("reach", **reach.first().asDict())
+    return actions
+
+
 def pay_change_effect(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = SEED
 ) -> DataFrame:
@@ -152,3 +166,28 @@ def pay_change_effect(
         [(date, n_rows, n_treated, raw_difference, effect.estimate)],
         "snapshot_date date, n_rows bigint, n_treated bigint, raw_difference double, adjusted_effect double",
     )
+
+
+def _actions(
+    data_dir: str,
+    output: Output,
+    threshold: float,
+    n_actions: int,
+    max_grid_cells: int,
+    may_fall: bool = False,
+    limits: DataFrame | None = None,
+) -> DataFrame:
+    spark = output.spark
+    catalog, model = read_catalog(spark, data_dir), read_serving_model(spark, data_dir)
+    current = at_newest(read_mart(spark, data_dir, catalog), SNAPSHOT)
+    output.report("left_out", no_employee_id=current.where(F.isnull(EMPLOYEE)).count())
+    current = current.where(F.isnotnull(EMPLOYEE))
+    mutable = catalog.features(is_mutable=True, is_protected=False)
+    riskiest = latest(score(model, current, "exit_probability"), [EMPLOYEE], ["exit_probability"])
+    flagged = riskiest.where(is_flagged("exit_probability", threshold))
+    levers = levers_for(model, current, mutable, may_fall)
+    if limits is not None:
+        levers = within_limits(levers, limits_of(limits, mutable))
+    return counterfactuals(flagged, model, levers, threshold, n_actions, max_grid_cells).select(
+        *UNIT, "exit_probability", "action_no", "n_changes", "changed_features", *mutable, "effort", "new_probability"
+    )

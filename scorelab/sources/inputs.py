@@ -36,6 +36,7 @@ SCHEMAS = {
         column_name string, ordinal_position int, data_type string, column_role string,
         type_family string, source_system string, is_mutable boolean, is_protected boolean,
         cohort string, offset_months int""",
+    "action_limits": "column_name string, may_fall boolean, allowed_values array<double>, max_steps int",
     "champion_trees": """
         node_id bigint, tree_no int, node_depth int, node_kind string, feature string, cut_value double,
         cut_text string, yes_id bigint, no_id bigint, missing_id bigint, leaf_value double,
