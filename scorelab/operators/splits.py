@@ -14,8 +14,8 @@ from scorelab.defaults import EMPLOYEE, LABEL, SEED, SNAPSHOT, UNIT
 from scorelab.errors import NoTrainingRowsError, QualityGateError
 from scorelab.functions.numeric import share
 from scorelab.operators.ordering import keys_at, ranked
-from scorelab.operators.relational import as_lookup, at_newest, left_join_nullable
-from scorelab.session import materialize, materialize_counted
+from scorelab.operators.relational import as_lookup, at_newest, broadcast_if_small, left_join_nullable
+from scorelab.session import materialize
 from scorelab.sources.catalog import require_columns
 
 SPLIT_NAMES = ("train", "val", "test")
@@ -23,10 +23,14 @@ SPLIT_NAMES = ("train", "val", "test")
 
 @dataclass(frozen=True)
 class Split:
-    """Checkpointed mart rows, one per unit, with their ``split_name``, and the size of each split."""
+    """Checkpointed mart rows, one per unit, with their ``split_name``, and the size of each split.
+
+    ``conflicts`` has the units that are in no split because their rows disagree; it is broadcast while small.
+    """
 
     rows: DataFrame
     sizes: dict[str, int]
+    conflicts: DataFrame
 
     def part(self, *names: str) -> DataFrame:
         """The rows of the named splits. Test rows are only ever read by asking for them here."""
@@ -40,8 +44,8 @@ def _is_complete() -> Column:
     return F.isnotnull(EMPLOYEE) & F.isnotnull(SNAPSHOT) & F.isnotnull(LABEL)
 
 
-def unambiguous_units(mart: DataFrame) -> DataFrame:
-    """One row for each labelled unit whose rows are all copies of one another.
+def _units(mart: DataFrame) -> DataFrame:
+    """One row for each labelled unit, with ``_agrees`` telling whether its rows are all copies of one another.
 
     The rows of a unit agree exactly when their least equals their greatest. That takes a single
     shuffle, and a unit with very many rows is reduced on the map side.
@@ -49,7 +53,20 @@ def unambiguous_units(mart: DataFrame) -> DataFrame:
     require_columns(mart, [*UNIT, LABEL])
     values = F.struct(*(name for name in mart.columns if name not in UNIT))
     extremes = mart.where(_is_complete()).groupBy(*UNIT).agg(F.min(values).alias("a"), F.max(values).alias("z"))
-    return extremes.where("a = z").select(*UNIT, "a.*")
+    return extremes.selectExpr(*UNIT, "a.*", "a = z AS _agrees")
+
+
+def _agreeing(units: DataFrame) -> DataFrame:
+    return units.where("_agrees").drop("_agrees")
+
+
+def _conflicts(units: DataFrame, n_conflicts: int) -> DataFrame:
+    return broadcast_if_small(units.where("NOT _agrees").select(*UNIT), n_conflicts)
+
+
+def unambiguous_units(mart: DataFrame) -> DataFrame:
+    """One row for each labelled unit whose rows are all copies of one another."""
+    return _agreeing(_units(mart))
 
 
 def set_aside_rows(mart: DataFrame, split: Split) -> DataFrame:
@@ -60,7 +77,7 @@ def set_aside_rows(mart: DataFrame, split: Split) -> DataFrame:
         .otherwise("no_label")
     )
     incomplete = mart.where(~_is_complete()).withColumn("reason", lacks)
-    conflicting = mart.where(_is_complete()).join(split.rows, list(UNIT), "anti")
+    conflicting = mart.where(_is_complete()).join(split.conflicts, list(UNIT), "semi")
     return incomplete.unionByName(conflicting.withColumn("reason", F.lit("conflicting_rows"))).distinct()
 
 
@@ -80,34 +97,38 @@ def split_by_time(mart: DataFrame, val_share: float = 0.15, test_share: float =
     """
     if min(val_share, test_share) < 0 or val_share + test_share >= 1:
         raise ValueError(f"val and test shares must leave room for train, got {val_share} and {test_share}")
-    units, n_units = materialize_counted(unambiguous_units(mart))
+    stored = materialize(_units(mart))
+    n_units, n_conflicts = stored.selectExpr("count_if(_agrees)", "count_if(NOT _agrees)").first()
     n_val, n_test = round(n_units * val_share), round(n_units * test_share)
     n_train = n_units - n_val - n_test
     if n_train < 1:
         raise NoTrainingRowsError(f"no train row remains of the {n_units} usable rows")
 
-    order = [SNAPSHOT, EMPLOYEE]
+    units, order = _agreeing(stored), [SNAPSHOT, EMPLOYEE]
     train_end, val_end = (
         F.struct(*(F.lit(key[name]).alias(name) for name in order))
         for key in keys_at(units, order, [n_train, n_train + n_val], n_units)
     )
     key = F.struct(*order)
     name = F.when(key <= train_end, "train").when(key <= val_end, "val").otherwise("test")
-    return Split(units.withColumn("split_name", name), {"train": n_train, "val": n_val, "test": n_test})
+    sizes = {"train": n_train, "val": n_val, "test": n_test}
+    return Split(units.withColumn("split_name", name), sizes, _conflicts(stored, n_conflicts))
 
 
 def follow_assignment(mart: DataFrame, assignment: DataFrame) -> Split:
     """Split the mart as a saved assignment says. Fails if that misses a usable unit, or assigns one twice."""
     named = assignment.where(F.col("split_name").isin(*SPLIT_NAMES)).groupBy(*UNIT)
     assigned = named.agg(F.min("split_name").alias("split_name"), (F.count("*") > 1).alias("is_repeated"))
-    rows = materialize(unambiguous_units(mart).join(assigned, list(UNIT), "left"))
-    outcome = F.when(F.col("is_repeated"), "twice").otherwise(F.coalesce("split_name", F.lit("missed")))
+    rows = materialize(_units(mart).join(assigned, list(UNIT), "left"))
+    fault = F.when(~F.col("_agrees"), "conflict").when(F.col("is_repeated"), "twice")
+    outcome = F.coalesce(fault, "split_name", F.lit("missed"))
     counts = Counter(dict(rows.groupBy(outcome).count().collect()))
     if counts["missed"] or counts["twice"]:
         raise QualityGateError(f"the split misses {counts['missed']} units and assigns {counts['twice']} twice")
     if not counts["train"]:
         raise NoTrainingRowsError("the split assigns no usable row to train")
-    return Split(rows.drop("is_repeated"), {name: counts[name] for name in SPLIT_NAMES})
+    sizes = {name: counts[name] for name in SPLIT_NAMES}
+    return Split(_agreeing(rows).drop("is_repeated"), sizes, _conflicts(rows, counts["conflict"]))
 
 
 def require_time_order(assigned: DataFrame) -> None:

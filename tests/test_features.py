@@ -11,14 +11,23 @@ from scorelab.defaults import LABEL
 from scorelab.errors import NoTrainingRowsError, QualityGateError, SchemaContractError
 from scorelab.models.preparation import TrainingSets
 from scorelab.operators.cohorts import cohort_rows, require_same_rows
-from scorelab.operators.splits import require_time_order, set_aside_rows, split_by_time, with_folds
+from scorelab.operators.splits import follow_assignment, require_time_order, set_aside_rows, split_by_time, with_folds
 from scorelab.operators.weights import with_class_weights
 from scorelab.plans import exploration_sql
 from scorelab.plans.exploration import approx_column_profile, exploration_report
 from scorelab.plans.features import stratified_folds
 from scorelab.plans.quality import label_leak_gate
 from scorelab.sources.inputs import read_mart
-from tests.support import DAY, assert_same_rows, frame, random_mart, run_sql, write_inputs
+from tests.support import (
+    DAY,
+    assert_same_rows,
+    frame,
+    physical_plan,
+    random_mart,
+    run_sql,
+    session_settings,
+    write_inputs,
+)
 
 
 def daily(n_rows):
@@ -49,6 +58,16 @@ def test_copies_count_once_and_conflicts_are_set_aside(spark):
     assert reasons == ["conflicting_rows", "conflicting_rows", "no_employee_id", "no_label", "no_snapshot_date"]
 
 
+def test_set_aside_rows_are_found_without_shuffling_the_mart_again(spark):
+    mart = frame(spark, "feature_mart", [*daily(5), *({"employee_id": "conflict", "enps": enps} for enps in (1, 2))])
+    fresh = split_by_time(mart)
+    for split in (fresh, follow_assignment(mart, fresh.rows)):
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            set_aside = set_aside_rows(mart, split)
+            assert "BroadcastHashJoin" in physical_plan(set_aside) and "SortMergeJoin" not in physical_plan(set_aside)
+            assert sorted(row.enps for row in set_aside.collect()) == [1, 2] and split.rows.count() == split.size() == 5
+
+
 def test_impossible_splits_are_refused(spark):
     mart = frame(spark, "feature_mart", daily(2))
     with pytest.raises(ValueError, match="room for train"):
