@@ -12,7 +12,6 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -66,12 +65,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, counting the rows as they are written."""
-    # An Observation object would do the same, but in Spark 4.1 it leaves the session unserialisable, which
+    """Like :func:`materialize`, together with the number of rows."""
+    # An Observation would save reading the rows back, but in Spark 4.1 it leaves the session unserialisable, which
     # breaks Spark ML models that are used later.
-    counted = rows.observe("stored", F.count("*"))
-    stored = materialize(counted)
-    return stored, counted._jdf.queryExecution().observedMetrics().apply("stored").getLong(0)
+    stored = materialize(rows)
+    return stored, stored.count()
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
