@@ -20,6 +20,8 @@ from scorelab.session import collect_bounded, small_frame
 from scorelab.sources.inputs import SCHEMAS
 
 MAX_NODES = 1_000_000
+
+# Scoring numbers a tree's leaves with signed 16-bit integers.
 MAX_DEPTH = 14
 
 # A leaf's value, or a fork's condition with its two subtrees.
@@ -154,9 +156,9 @@ class TreeEnsemble(Classifier):
         return vectorized(partial(_final_log_odds, list(map(bare, self.trees))), self.features, replaced)
 
     @classmethod
-    def from_frame(cls, nodes: DataFrame) -> TreeEnsemble:
-        """Load a model table with one row per node, refusing one that is empty or not a set of trees."""
-        return cls(_link(collect_bounded(nodes.select(*NodeRecord._fields), MAX_NODES, "tree nodes")))
+    def from_frame(cls, nodes: DataFrame, max_nodes: int = MAX_NODES) -> TreeEnsemble:
+        """Load a model table with one row per node, refusing one that is empty, too large or not a set of trees."""
+        return cls(_link(collect_bounded(nodes.select(*NodeRecord._fields), max_nodes, "tree nodes")))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The model table that :meth:`from_frame` reads, with covers rounded up to whole numbers."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelab.defaults import CELL, SEED, UNIT
-from scorelab.models.platt import apply_platt, fit_platt
+from scorelab.models.platt import MAX_CURVES, apply_platt, fit_platt
 from scorelab.operators.bootstrap import (
     N_RESAMPLES,
     cohort_lifts,
@@ -110,10 +110,12 @@ def isotonic_recalibration(spark: SparkSession, data_dir: str, output_dir: str |
     return Output(spark, output_dir).write("isotonic_maps", blocks)
 
 
-def platt_recalibration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def platt_recalibration(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_curves: int = MAX_CURVES
+) -> DataFrame:
     """Fit a logistic recalibration per cell on validation rows, and measure its gain on test rows."""
     output = Output(spark, output_dir)
-    curves = fit_platt(usable(read_validation(spark, data_dir)))
+    curves = fit_platt(usable(read_validation(spark, data_dir)), max_curves=max_curves)
     test = usable(read_test(spark, data_dir))
     stored = output.write_all(platt_curves=curves, calibrated_test_scores=apply_platt(test, curves))
     gains = stored["calibrated_test_scores"].groupBy(*CELL).agg(
@@ -125,10 +127,10 @@ def platt_recalibration(spark: SparkSession, data_dir: str, output_dir: str | No
     return fitted.join(gains, list(CELL), "left").fillna(0, ["n_test"])
 
 
-def recalibration_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def recalibration_comparison(spark: SparkSession, data_dir: str, *, max_curves: int = MAX_CURVES) -> DataFrame:
     """Learn both recalibrations on validation rows, and show on test rows what each gains over raw scores."""
     val = materialize(score_counts(usable(read_validation(spark, data_dir))))
-    curves, blocks = concurrently(spark, lambda: fit_platt(val), lambda: isotonic_blocks(val))
+    curves, blocks = concurrently(spark, lambda: fit_platt(val, max_curves=max_curves), lambda: isotonic_blocks(val))
     test = score_counts(usable(read_test(spark, data_dir)))
     test = apply_isotonic(apply_platt(test, curves).withColumnRenamed("calibrated", "platt"), blocks)
     methods = {"raw": F.col("probability"), "platt": F.col("platt"), "isotonic": F.col("calibrated")}
