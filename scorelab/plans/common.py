@@ -15,13 +15,22 @@ from scorelab.operators.scores import usable
 from scorelab.operators.splits import Split, split_by_time
 from scorelab.sources.files import Location
 from scorelab.sources.inputs import read_input, read_mart
+from scorelab.sources.marts import MartSource
 from scorelab.sources.outputs import Output
 from scorelab.sources.tracking import Registry, Run, RunStore
 
 
-def read_split(spark: SparkSession, data_dir: str) -> Split:
-    """The mart, checked against its contract and split 70/15/15 by time."""
-    return split_by_time(read_mart(spark, data_dir))
+def read_split(
+    spark: SparkSession, data_dir: str, source: MartSource = MartSource(), output_dir: str | None = None
+) -> Split:
+    """The mart, checked against its contract and split 70/15/15 by time.
+
+    A ``source`` may name another mart or a saved split. What a CSV export fails to deliver is kept in ``output_dir``.
+    """
+    if source == MartSource():
+        return split_by_time(read_mart(spark, data_dir))
+    output = Output(spark, output_dir)
+    return source.split(source.load(data_dir, output).rows, output)
 
 
 def read_validation(spark: SparkSession, data_dir: str) -> DataFrame:

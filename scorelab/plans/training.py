@@ -23,6 +23,7 @@ from scorelab.operators.ranking import comparison_metrics, precision_recall_poin
 from scorelab.operators.scores import require_sane_scores
 from scorelab.plans.common import read_split
 from scorelab.session import concurrently, materialize, small_frame
+from scorelab.sources.marts import MartSource
 from scorelab.sources.outputs import Output
 
 # Gaps in average precision between encodings: below the first is negligible, above the second a caveat.
@@ -35,6 +36,7 @@ def baseline_risk_ranking(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    source: MartSource = MartSource(),
     settings: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """Go from mart to ranked risk list in one job, with boosted trees on all features.
@@ -42,7 +44,7 @@ def baseline_risk_ranking(
     It also stores the validation learning curve and, for the test rows, the precision-recall curve, the ten
     highest risks and a report on whether the model beats guessing.
     """
-    split, output = read_split(spark, data_dir), Output(spark, output_dir)
+    split, output = read_split(spark, data_dir, source, output_dir), Output(spark, output_dir)
     (model,) = fit_boosted(TrainingSets.learn(split.part("train")), [BoostedFit(settings=settings)])
     scored = materialize(score_cells({(): model}, split.rows, by=(), keep=[*UNIT, "split_name"]))
     test, order = scored.where("split_name = 'test'"), ["probability", *UNIT]
@@ -65,11 +67,13 @@ def logistic_fit(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    source: MartSource = MartSource(),
     settings: LogisticSettings = LogisticSettings(),
 ) -> DataFrame:
     """Fit and save the class-balanced logistic model of each cohort, and give its odds ratios."""
     output = Output(spark, output_dir)
-    models = fit_logistic(TrainingSets.learn(read_split(spark, data_dir).part("train")), COHORTS, settings)
+    train = read_split(spark, data_dir, source, output_dir).part("train")
+    models = fit_logistic(TrainingSets.learn(train), COHORTS, settings)
     ratios = []
     for (_, cohort), model in models.items():
         save_model(model, output.location / f"LR_{cohort}")
@@ -83,10 +87,11 @@ def boosted_trees_fit(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    source: MartSource = MartSource(),
     settings: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """Fit and save the boosted trees of each cohort, and give train loss and validation quality per tree."""
-    split, output = read_split(spark, data_dir), Output(spark, output_dir)
+    split, output = read_split(spark, data_dir, source, output_dir), Output(spark, output_dir)
     models = fit_boosted(TrainingSets.learn(split.part("train")), [BoostedFit(c, settings) for c in COHORTS])
     for cohort, model in zip(COHORTS, models, strict=True):
         save_model(model, output.location / f"GBM_{cohort}")
@@ -106,10 +111,12 @@ def additive_shape_functions(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    source: MartSource = MartSource(),
     settings: AdditiveSettings = AdditiveSettings(),
 ) -> DataFrame:
     """Fit and save the additive model, and give each feature's effect on the log-odds, bin by bin."""
-    model = fit_additive(TrainingSets.learn(read_split(spark, data_dir).part("train")), "hybrid", settings)
+    train = read_split(spark, data_dir, source, output_dir).part("train")
+    model = fit_additive(TrainingSets.learn(train), "hybrid", settings)
     save_model(model, Output(spark, output_dir).location / "EBM_hybrid")
     rows = []
     for term in model.main_effects:
@@ -127,9 +134,11 @@ def additive_shape_functions(
     )
 
 
-def additive_encoding_sensitivity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def additive_encoding_sensitivity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, source: MartSource = MartSource()
+) -> DataFrame:
     """Tell whether the additive model ranks differently when categories are one-hot encoded."""
-    split = read_split(spark, data_dir)
+    split = read_split(spark, data_dir, source, output_dir)
     sets = TrainingSets.learn(split.part("train"))
     variants = [(cohort, encoding) for cohort in COHORTS for encoding in ("native", "onehot")]
     fits = [partial(fit_additive, sets, c, AdditiveSettings(one_hot=encoding == "onehot")) for c, encoding in variants]
@@ -146,9 +155,11 @@ def additive_encoding_sensitivity(spark: SparkSession, data_dir: str, output_dir
     )
 
 
-def score_all_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_all_cells(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, source: MartSource = MartSource()
+) -> DataFrame:
     """Fit all six cells and freeze their validation probabilities in one table for later evaluation."""
-    split, table = read_split(spark, data_dir), Output(spark, output_dir).table("val_scores")
+    split, table = read_split(spark, data_dir, source, output_dir), Output(spark, output_dir).table("val_scores")
     models = fit_cells(TrainingSets.learn(split.part("train")))
     table.write(score_cells(models, split.part("val")), check=require_sane_scores)
     return table.read()
@@ -159,11 +170,12 @@ def champion_save_load(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    source: MartSource = MartSource(),
     threshold: float = FLAG_THRESHOLD,
     settings: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """Fit a champion, save it, load it again, and score the test rows with both to show that they agree."""
-    split, location = read_split(spark, data_dir), Output(spark, output_dir).location / "champion"
+    split, location = read_split(spark, data_dir, source, output_dir), Output(spark, output_dir).location / "champion"
     (model,) = fit_boosted(TrainingSets.learn(split.part("train")), [BoostedFit(SERVING_COHORT, settings)])
     held_out = materialize(score(model, split.part("val", "test")).withColumnRenamed(LABEL, "exit_label"))
     metrics = {f"{row.split_name}_metrics": row.asDict() for row in ranking_metrics(held_out, ["split_name"]).collect()}

@@ -19,7 +19,8 @@ from scorelab.plans.features import temporal_split
 from scorelab.plans.ingestion import mart_snapshot_export
 from scorelab.plans.lifecycle import evaluate_from_snapshot, train_and_compare
 from scorelab.plans.serving import predict_and_publish
-from scorelab.plans.tuning import tune_calibrate_release
+from scorelab.plans.training import boosted_trees_fit
+from scorelab.plans.tuning import hyperparameter_search, tune_calibrate_release
 from scorelab.sources.catalog import MART
 from scorelab.sources.marts import MartSource
 from scorelab.sources.outputs import Output
@@ -69,6 +70,16 @@ def test_a_mart_comes_from_csv_files_or_a_named_table(spark, tmp_path, output):
         MartSource(snapshot_dir=str(folder)).load("", output)
 
 
+def test_training_and_tuning_jobs_take_a_named_table_and_a_saved_split(spark, tmp_path):
+    rows = random_mart(200)
+    temporal_split(spark, write_inputs(tmp_path / "data", feature_mart=rows), str(tmp_path), val_share=0.35)
+    frame(spark, "feature_mart", rows).createOrReplaceTempView("named_mart")
+    source, nowhere = MartSource(table="named_mart", split_dir=str(tmp_path / "splits")), str(tmp_path / "nowhere")
+    curves = boosted_trees_fit(spark, nowhere, source=source, settings=QUICK).collect()
+    assert {(row.n_train, row.n_val) for row in curves} == {(100, 70)}
+    assert hyperparameter_search(spark, nowhere, source=source, candidates=[QUICK], n_folds=2).first().n_rows == 100
+
+
 def test_a_saved_split_must_assign_every_unit_once(spark):
     mart = frame(spark, "feature_mart", [{"employee_id": name} for name in "ABC"])
     first = mart.where("employee_id = 'A'").selectExpr(*UNIT, "'train' AS split_name")
