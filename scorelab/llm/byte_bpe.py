@@ -11,11 +11,10 @@ import base64
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import batched, chain, pairwise
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,18 +30,11 @@ from scorelab.llm.batches import (
     sizes_of,
     slices,
 )
+from scorelab.llm.pre_tokens import PreTokenizer
 from scorelab.llm.tables import read_vocabulary_file
 
-# The pre-tokeniser of the published byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# The pattern reads at most this many characters past the end of a match to decide on it.
-LOOKAHEAD = 2
-
 PIECES_PER_STEP = 1 << 18
 
-_SPLITTER = regex.compile(SPLIT_PATTERN)
-
 # Makes the result columns from the ids of some texts.
 _Columns = Callable[[pa.ListArray], dict[str, pa.Array]]
 
@@ -66,6 +58,7 @@ class ByteBpe:
         self.tokens = pa.array(tokens, pa.binary())
         if np.count_nonzero(sizes_of(self.tokens) == 1) != 256:
             raise ValueError("a byte-level vocabulary has one token for each of the 256 bytes")
+        self._splitter = PreTokenizer()
 
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> ByteBpe:
@@ -103,7 +96,7 @@ class ByteBpe:
         fits = F.length("text") <= chunking.stride + chunking.overlap
         schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {types}"
         short = texts.where(fits).mapInArrow(partial(self._encode_single_chunks, columns), schema)
-        chunked = _pretokenised_chunks(texts.where(~fits), chunking)
+        chunked = _pretokenised_chunks(texts.where(~fits), chunking, self._splitter)
         return short.union(chunked.mapInArrow(partial(self._encode_stitched, columns), schema))
 
     @cached_property
@@ -119,7 +112,7 @@ class ByteBpe:
     def _encode_single_chunks(self, columns: _Columns, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(sizes_of(batch["text"])):
-                pieces = [_SPLITTER.findall(text) for text in batch["text"][part].to_pylist()]
+                pieces = [self._splitter.split(text) for text in batch["text"][part].to_pylist()]
                 yield pa.record_batch({"doc_id": batch["doc_id"][part], **columns(self._encode_pieces(pieces))})
 
     def _encode_stitched(self, columns: _Columns, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +120,7 @@ class ByteBpe:
             for row, (chunks, copies) in enumerate(zip(batch["chunks"], batch["copies"].to_pylist(), strict=True)):
                 text = "".join(chunk["own_text"].as_py() for chunk in chunks)
                 cuts = (chunk["start"].as_py() + offsets_of(chunk["lengths"].values.to_numpy()) for chunk in chunks)
-                steps = batched(stitch(text, cuts), PIECES_PER_STEP)
+                steps = batched(self._splitter.stitch(text, cuts), PIECES_PER_STEP)
                 ids = np.concatenate([self._encode_pieces([pieces]).flatten() for pieces in steps])
                 encoded = pa.record_batch({"doc_id": batch["doc_id"][row : row + 1], **columns(pa.array([ids]))})
                 yield from (encoded for _ in range(copies))
@@ -137,33 +130,7 @@ class ByteBpe:
         return binaries_of(data, token_starts[offsets_of(sizes_of(sequences))])
 
 
-def certain_lengths(chunk: str) -> np.ndarray:
-    """The lengths of a chunk's pre-tokens, without the last ones, which the text after the chunk could change."""
-    lengths = np.fromiter(map(len, _SPLITTER.findall(chunk)), np.int32)
-    return lengths[np.cumsum(lengths) <= len(chunk) - LOOKAHEAD]
-
-
-def stitch(text: str, chunk_boundaries: Iterable[np.ndarray]) -> Iterator[str]:
-    """The pre-tokens of ``text``, from the boundaries that its chunks found on their own.
-
-    Where a pre-token outruns the overlap, two chunks share no boundary. The pattern is then applied to the text
-    itself until it meets one, so the overlap affects only the speed.
-    """
-    position = 0
-    for boundaries in chunk_boundaries:
-        cuts = [position]
-        while cuts[-1] < boundaries[-1]:
-            following = np.searchsorted(boundaries, cuts[-1])
-            if boundaries[following] == cuts[-1]:
-                cuts += boundaries[following + 1 :].tolist()
-            else:
-                cuts.append(_SPLITTER.match(text, cuts[-1]).end())
-        yield from (text[start:stop] for start, stop in pairwise(cuts))
-        position = cuts[-1]
-    yield from _SPLITTER.findall(text, position)
-
-
-def _pretokenised_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
+def _pretokenised_chunks(texts: DataFrame, chunking: Chunking, splitter: PreTokenizer) -> DataFrame:
     """Per distinct row: ``doc_id``, its number of ``copies``, and its ``chunks`` in order, each with its pre-tokens.
 
     Counting the copies of each chunk both deals the chunks out over tasks and keeps a much repeated row from
@@ -177,7 +144,7 @@ def _pretokenised_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
     chunk = F.struct(
         (F.col("number") * chunking.stride).alias("start"),
         F.substring("chunk", 1, chunking.stride).alias("own_text"),
-        map_slices(_pretokenise, "array<int>", "chunk").alias("lengths"),
+        map_slices(partial(_pretokenise, splitter), "array<int>", "chunk").alias("lengths"),
     )
     return (
         cut.groupBy("doc_id", "digest", "number", "chunk")
@@ -194,5 +161,5 @@ def _cut(chunking: Chunking, texts: pa.Array) -> pa.Array:
     return pa.array(chunks, pa.list_(pa.string()))
 
 
-def _pretokenise(chunks: pa.Array) -> pa.Array:
-    return pa.array(map(certain_lengths, chunks.to_pylist()), pa.list_(pa.int32()))
+def _pretokenise(splitter: PreTokenizer, chunks: pa.Array) -> pa.Array:
+    return pa.array(map(splitter.certain_lengths, chunks.to_pylist()), pa.list_(pa.int32()))

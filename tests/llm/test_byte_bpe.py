@@ -1,7 +1,9 @@
 """Chunked byte-level BPE."""
 
 import hashlib
+import sys
 from collections import Counter
+from itertools import batched
 
 import numpy as np
 import pytest
@@ -11,12 +13,21 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from scorelab.llm.batches import offsets_of
-from scorelab.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, Chunking, certain_lengths, stitch
+from scorelab.llm.byte_bpe import ByteBpe, Chunking
 from scorelab.llm.jobs import BYTE_VOCABULARY, encode_and_decode
+from scorelab.llm.pre_tokens import PreTokenizer
 from scorelab.session import small_frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import read_rows
 
+# The split pattern as it is published with the vocabulary.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+@pytest.fixture(scope="module")
+def splitter():
+    return PreTokenizer()
+
 
 @pytest.fixture(scope="module")
 def vocabulary():
@@ -30,11 +41,11 @@ def encode_whole(vocabulary):
 
 
 @settings(max_examples=1_500, deadline=None)
-@given(st.text("'relsv  \n1é.", max_size=60), st.integers(1, 12), st.integers(0, 8))
-def test_stitched_chunks_give_the_pre_tokens_of_the_whole_text(text, stride, overlap):
+@given(st.text("'relsv  \n1é.𝐀𝟘😀", max_size=60), st.integers(1, 12), st.integers(0, 8))
+def test_stitched_chunks_give_the_pre_tokens_of_the_whole_text(splitter, text, stride, overlap):
     starts = range(0, len(text), stride)
-    boundaries = [at + offsets_of(certain_lengths(text[at : at + stride + overlap])) for at in starts]
-    assert list(stitch(text, boundaries)) == regex.findall(SPLIT_PATTERN, text)
+    boundaries = [at + offsets_of(splitter.certain_lengths(text[at : at + stride + overlap])) for at in starts]
+    assert list(splitter.stitch(text, boundaries)) == regex.findall(SPLIT_PATTERN, text)
 
 
 @pytest.mark.parametrize("chunking", [Chunking(), Chunking(16, 4)])
@@ -48,6 +59,15 @@ def test_ids_equal_those_of_whole_texts_and_decode_to_them(spark, vocabulary, en
     assert found == Counter(zip(ids, map(tuple, map(encode_whole, texts)), map(str.encode, texts), strict=True))
 
 
+def test_every_code_point_is_split_as_tiktoken_splits_it(spark, vocabulary, encode_whole):
+    # The texts are made up: an apostrophe joins a symbol before it, but opens a contraction after a letter or digit.
+    points = [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]
+    texts = ["".join(f"{chr(point)}'s" for point in block) for block in batched(points, 20_000)]
+    encoded = vocabulary.encode(documents(spark, texts)).toArrow().sort_by("doc_id")["ids"]
+    assert len(encoded) == len(texts)
+    assert [n for n, text in enumerate(texts) if not np.array_equal(encoded[n].values, encode_whole(text))] == []
+
+
 def test_decoding_gives_raw_bytes_and_refuses_unknown_ids(spark, vocabulary, encode_whole):
     rows = small_frame(spark, [[encode_whole("😀")[:1]], [None]], "ids array<int>")
     part, nothing = (bytes(row[0]) for row in rows.select(vocabulary.decode()).collect())
