@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -20,10 +19,12 @@ from pyspark.sql import functions as F
 
 from scorelab.llm.batches import code_points, map_texts, readable, sizes_of, slices
 from scorelab.llm.hashing import MULTIPLIER
-from scorelab.session import collect_bounded, materialize
+from scorelab.operators.relational import first_per_group
+from scorelab.session import collect_bounded
 
 UNDETERMINED = "und"
 WINDOW_CHARS = 1 << 19
+RANKING_SALTS = 64
 
 _SPACE = ord(" ")
 _GUESS = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("margin", pa.float64())])
@@ -69,11 +70,11 @@ class LanguageProfiles:
             .groupBy("lang", "gram")
             .agg(F.sum("n").alias("n"))
         )
-        top = _most_frequent(materialize(counts), settings.language_grams)
+        top = _most_frequent(counts, settings.language_grams).toArrow().to_pandas()
         languages, column = np.unique(top["lang"], return_inverse=True)
         grams, row = np.unique(top["gram"], return_inverse=True)
         ranks = np.full((len(grams), len(languages)), -1, np.min_scalar_type(-settings.language_grams))
-        ranks[row, column] = top.groupby("lang").cumcount()
+        ranks[row, column] = top["rank"] - 1
         return cls(tuple(languages), grams, ranks, settings)
 
     def identify(self, text: Column | str = "text") -> Column:
@@ -121,13 +122,15 @@ def _training_sample(labelled: DataFrame, settings: ProfileSettings) -> DataFram
     return labelled.where(drawn).select("lang", readable("text").alias("text")).distinct()
 
 
-def _most_frequent(counts: DataFrame, size: int) -> pd.DataFrame:
-    """Each language's ``size`` commonest n-grams, in order. A histogram of counts finds them without a sort."""
-    histogram = counts.groupBy("lang", "n").count().toArrow().to_pandas().sort_values("n", ascending=False)
-    commoner = histogram.groupby("lang")["count"].cumsum() - histogram["count"]
-    least = histogram[commoner < size].groupby("lang")["n"].min().to_dict()
-    frequent = counts.where(F.col("n") >= _by_language(least)).toArrow().to_pandas()
-    return frequent.sort_values(["n", "gram"], ascending=[False, True]).groupby("lang").head(size)
+def _most_frequent(counts: DataFrame, size: int) -> DataFrame:
+    """Each language's ``size`` commonest n-grams with their ``rank`` from 1; of equally common ones, the least hashes.
+
+    Each of :data:`RANKING_SALTS` shares names its leaders first, so that no task sorts all n-grams of a language.
+    """
+    order = [F.desc("n"), "gram"]
+    salted = counts.withColumn("salt", F.pmod(F.xxhash64("gram"), F.lit(RANKING_SALTS)))
+    leaders = first_per_group(salted, ["lang", "salt"], order, size)
+    return first_per_group(leaders, ["lang"], order, size, "rank").select("lang", "gram", "rank")
 
 
 def _by_language(numbers: Mapping[str, int]) -> Column:

@@ -50,6 +50,12 @@ def test_windows_count_every_gram_once(monkeypatch):
     assert sorted(counts) == sorted(expected.values())
 
 
+def test_a_profile_is_cut_in_spark_however_many_grams_tie(spark):
+    counts = spark.range(50_000).selectExpr("string(id % 2) AS lang", "id AS gram", "IF(id = 777, 2, 1) AS n")
+    top = language_id._most_frequent(counts, 3).orderBy("lang", "rank").collect()
+    assert [(row.gram, row.rank) for row in top] == [(0, 1), (2, 2), (4, 3), (777, 1), (1, 2), (3, 3)]
+
+
 def test_the_filter_drops_unknown_scripts_and_keeps_all_columns(spark, profiles):
     docs = documents(spark, ["bead cab", "wyx zzy", prose(7, 200, "абвгдежз"), None, "42"])
     assert keep_identified(docs, profiles).collect() == docs.limit(2).collect()
