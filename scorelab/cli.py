@@ -41,13 +41,14 @@ JOB_MODULES = (
     ingestion, quality, exploration, features, training, tuning, lifecycle, evaluation,
     decisions, fairness, survival, explanation, serving, tracking, streams,
 )
+DESCRIPTION = "Train, evaluate, audit and serve exit-risk models."
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs by name, in the order of the workflow."""
+def jobs(modules: Sequence[types.ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """All jobs of the modules by name, in the order of the workflow."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -80,13 +81,16 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default:
         parser.add_argument(flag, type=partial(_parse, kind), default=default, help=shown)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    modules: Sequence[types.ModuleType] = JOB_MODULES, program: str = "scorelab", description: str = DESCRIPTION
+) -> argparse.ArgumentParser:
     """One sub-command per job."""
-    parser = argparse.ArgumentParser(prog="scorelab", description="Train, evaluate, audit and serve exit-risk models.")
-    commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in jobs().items():
+    parser = argparse.ArgumentParser(prog=program, description=description)
+    commands = parser.add_subparsers(metavar="job", required=True)
+    for name, job in jobs(modules).items():
         about, hints = inspect.getdoc(job), typing.get_type_hints(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
+        command.set_defaults(job=job)
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--save", metavar="FOLDER", help="write the whole result to this new Parquet folder")
@@ -96,13 +100,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    """Run the job that the arguments name. A ``parser`` from :func:`build_parser` may offer other jobs."""
+    options = vars((parser or build_parser()).parse_args(arguments))
     job, master, save, show = (options.pop(name) for name in ("job", "master", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("scorelab").setLevel(logging.INFO)
-    result = jobs()[job](build_session(master), **options)
+    result = job(build_session(master), **options)
     if save:
         result.write.parquet(save)
     else:
