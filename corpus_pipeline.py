@@ -9,6 +9,7 @@ columns that they were given, extra ones included, and each gives no rows for an
 from __future__ import annotations
 
 import argparse
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,20 +69,33 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply :data:`STAGES` to the ``documents`` in ``sf_dir``, and return the last stage's result.
 
-    Each stage is written as Parquet to a new folder ``<output_dir>/<stage>``, from which the next one reads.
+    Each stage is published as a Parquet table of its name in ``output_dir``, from which the next one reads. A run that
+    stopped goes on at its first unfinished stage when it is given the same folder. A folder that was begun with input
+    files of other names raises :class:`ValueError`.
     """
-    folder = Output(spark, output_dir).location
-    docs = read_table(spark, sf_dir, "documents")
+    output, docs = Output(spark, output_dir), read_table(spark, sf_dir, "documents")
+    _reserve(output, docs)
     for name, stage in STAGES:
-        result, path = stage(spark, docs, sf_dir), str(folder / name)
-        result.write.parquet(path)
-        docs = spark.read.schema(result.schema).parquet(path)
+        table = output.table(name)
+        if not table.exists():
+            table.write(stage(spark, docs, sf_dir))
+        docs = table.read()
     return docs
 
 
+def _reserve(output: Output, docs: DataFrame) -> None:
+    """Tie the folder to these input files, so that the stages of one corpus are never taken for another's."""
+    files = hashlib.sha256("\n".join(sorted(docs.inputFiles())).encode()).hexdigest()
+    begun = output.read_report("input")
+    if begun is None:
+        output.report("input", file_names_sha256=files)
+    elif begun["file_names_sha256"] != files:
+        raise ValueError(f"{output.location} holds the stages of other input files; choose a new folder")
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder that holds documents.parquet")
-    parser.add_argument("output_dir", help="folder for the result of each stage")
+    parser.add_argument("output_dir", help="folder for the result of each stage; name it again to resume")
     options = parser.parse_args()
     run(build_session(), options.data_dir, options.output_dir)
