@@ -30,6 +30,25 @@ def test_every_stage_decides_on_what_the_one_before_kept(spark, tmp_path):
     assert all(texts[doc_id] == text for doc_id, text in decoded)
 
 
+def test_a_stopped_run_resumes_at_its_unfinished_stage_and_refuses_other_input(spark, tmp_path, monkeypatch):
+    def run_with(first, second):
+        def keeping(condition):
+            return lambda spark, docs, sf_dir: docs.where(condition)
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keeping(first)), ("second", keeping(second))])
+        return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages"))
+
+    docs, failing = documents(spark, ["a", "b", "c"]), "assert_true(doc_id < 0, 'stopped') IS NULL"
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(Exception, match="stopped"):
+        run_with("doc_id > 0", failing)
+    assert [row.text for row in run_with(failing, "doc_id < 2").collect()] == ["b"]
+
+    docs.write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(ValueError, match="other input files"):
+        run_with("true", "true")
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=NAMES)
 def test_stages_take_empty_tables_odd_rows_and_clashing_columns(spark, name, stage):
     n = len(ODD_TEXTS)
