@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from scorelab.models.blocks import Blocks
 from scorelab.models.boosting import BoostedFit, BoostingSettings, fit_boosted
 from scorelab.models.histograms import bundled
 from scorelab.models.preparation import TrainingSets
@@ -32,3 +33,16 @@ def test_overlapping_sets_grow_the_trees_of_lone_fits(sets):
     shared = fit_boosted(sets, [BoostedFit(settings=SHORT, set_id=set_id) for set_id in range(3)])
     (alone,) = fit_boosted(TrainingSets.learn(sets.rows.where("part != 1")), [BoostedFit(settings=SHORT)])
     assert shared[1].trees == alone.trees
+
+
+def test_blocks_take_in_trees_just_as_one_is_finished_and_are_not_compressed(sets, monkeypatch):
+    update, seen = Blocks.update, []
+
+    def watched(self, change, orders, **options):
+        update(self, change, orders, **options)
+        order = orders[0][0]
+        seen.append((len(order["finished"]), len(order["splits"]), self._cached[-1].getStorageLevel().deserialized))
+
+    monkeypatch.setattr(Blocks, "update", watched)
+    fit_boosted(sets, [BoostedFit(settings=SHORT)])
+    assert seen == [(2, 0, True)]
