@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from scorelab.models.blocks import Blocks
+from scorelab.models.blocks import MAX_TASK_ROWS, Blocks, deal
 from scorelab.models.boosting import BoostedFit, BoostingSettings, fit_boosted
 from scorelab.models.histograms import bundled
 from scorelab.models.preparation import TrainingSets
@@ -46,3 +46,8 @@ def test_blocks_take_in_trees_just_as_one_is_finished_and_are_not_compressed(set
     monkeypatch.setattr(Blocks, "update", watched)
     fit_boosted(sets, [BoostedFit(settings=SHORT)])
     assert seen == [(2, 0, True)]
+
+
+def test_large_inputs_fill_all_cores_in_every_wave_of_tasks(spark, sets):
+    cores = spark.sparkContext.defaultParallelism
+    assert deal(sets.rows, [(cores + 1) * MAX_TASK_ROWS]).rdd.getNumPartitions() == 2 * cores
