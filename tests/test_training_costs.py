@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
+from scorelab.models import blocks
 from scorelab.models.blocks import MAX_TASK_ROWS, Blocks, deal
 from scorelab.models.boosting import BoostedFit, BoostingSettings, fit_boosted
 from scorelab.models.histograms import bundled
@@ -51,3 +53,17 @@ def test_blocks_take_in_trees_just_as_one_is_finished_and_are_not_compressed(set
 def test_large_inputs_fill_all_cores_in_every_wave_of_tasks(spark, sets):
     cores = spark.sparkContext.defaultParallelism
     assert deal(sets.rows, [(cores + 1) * MAX_TASK_ROWS]).rdd.getNumPartitions() == 2 * cores
+
+
+def test_one_histogram_per_model_is_collected_however_many_tasks_there_are(sets, monkeypatch):
+    fits = [BoostedFit(cohort, SHORT, set_id) for cohort in ("hris_only", "hybrid") for set_id in range(3)]
+    expected, collect, sizes = fit_boosted(sets, fits), RDD.collect, []
+
+    def counted(self):
+        found = collect(self)
+        sizes.append(sum(map(len, found)))
+        return found
+
+    monkeypatch.setattr(blocks, "MAX_TASK_ROWS", 200)
+    monkeypatch.setattr(RDD, "collect", counted)
+    assert fit_boosted(sets, fits) == expected and max(sizes) == len(fits)
