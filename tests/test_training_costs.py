@@ -1,12 +1,13 @@
 """What a fit does per row, per pass and per task stays small, and its results stay the same."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
 
 from scorelab.models import blocks
-from scorelab.models.blocks import MAX_TASK_ROWS, Blocks, deal
+from scorelab.models.blocks import MAX_TASK_ROWS, Blocks, deal, split_sets
 from scorelab.models.boosting import BoostedFit, BoostingSettings, fit_boosted
 from scorelab.models.histograms import bundled
 from scorelab.models.preparation import TrainingSets
@@ -67,3 +68,12 @@ def test_one_histogram_per_model_is_collected_however_many_tasks_there_are(sets,
     monkeypatch.setattr(blocks, "MAX_TASK_ROWS", 200)
     monkeypatch.setattr(RDD, "collect", counted)
     assert fit_boosted(sets, fits) == expected and max(sizes) == len(fits)
+
+
+def test_a_task_reads_only_a_little_ahead_of_the_piece_that_it_works_on():
+    rows, n_read, seen = pa.table({"set_id": np.repeat([0, 2, 3], [503, 1, 496]), "no": np.arange(1_000)}), [], []
+    batches = (n_read.append(len(batch)) or batch for batch in rows.to_batches(10))
+    for set_id, piece in split_sets(batches, 25):
+        assert sum(n_read) - len(seen) <= 60 and len(piece) <= 25 and set(piece["set_id"].to_pylist()) == {set_id}
+        seen += piece["no"].to_pylist()
+    assert seen == list(range(1_000))
