@@ -58,6 +58,12 @@ class Options(NamedTuple):
     targets: np.ndarray
     efforts: np.ndarray
 
+    def within_reach(self) -> np.ndarray:
+        """Per row, its own position and those it may move to, ascending. Barred ones fill up the shorter rows."""
+        is_barred = self.efforts == np.inf
+        is_barred[np.arange(len(self.own)), self.own] = False
+        return np.sort(np.argsort(is_barred, axis=1, kind="stable")[:, : (~is_barred).sum(axis=1).max()], axis=1)
+
 
 @dataclass(frozen=True)
 class Lever:
@@ -140,9 +146,9 @@ def within_limits(levers: Sequence[Lever], limits: Mapping[str, ActionLimit]) ->
 
 
 def _log_odds_grids(
-    model: TreeEnsemble, levers: Sequence[Lever], rows: pa.Table
+    model: TreeEnsemble, levers: Sequence[Lever], rows: pa.Table, reach: Sequence[np.ndarray]
 ) -> Iterator[tuple[slice, np.ndarray]]:
-    """For a few rows at a time, their log-odds at every combination of the levers' positions.
+    """For a few rows at a time, their log-odds at every combination of the positions in their ``reach``.
 
     A leaf adds its value within a box of the grid, for the rows that pass its other turns. Stacking the boxes
     that span the same levers turns the sum over leaves into a few small matrix products.
@@ -157,40 +163,61 @@ def _log_odds_grids(
 
     stacks = defaultdict(list)
     for box, values in values_by_box.items():
-        inside = np.ones([1] * len(names))
+        sides: dict[int, np.ndarray] = {}
         for condition, answer in box:
-            along = [-1 if name == condition.feature else 1 for name in names]
-            inside = inside * (on_grid[condition] == answer).reshape(along)
-        stacks[inside.shape].append((values, inside))
-    factors = [tuple(map(np.array, zip(*stack, strict=True))) for stack in stacks.values()]
-
-    shape = [len(lever.representatives()) for lever in levers]
-    step = max(1, CELLS_PER_STEP // math.prod(shape))
+            axis = names.index(condition.feature)
+            sides[axis] = sides.get(axis, 1.0) * (on_grid[condition] == answer)
+        stacks[tuple(sorted(sides))].append((values, *(sides[axis] for axis in sorted(sides))))
+    factors = {axes: list(map(np.column_stack, zip(*stack, strict=True))) for axes, stack in stacks.items()}
+
+    shape = [positions.shape[1] for positions in reach]
+    halves = (len(stack) * math.prod(shape[axis] for axis in axes[len(axes) // 2 :]) for axes, stack in stacks.items())
+    step = max(1, CELLS_PER_STEP // max(math.prod(shape), *halves))
     for start in range(0, rows.num_rows, step):
         some = slice(start, min(start + step, rows.num_rows))
-        log_odds = np.zeros((some.stop - start, *shape))
-        for values, boxes in factors:
-            log_odds += np.tensordot(values[:, some], boxes, (0, 0))
+        parts = {}
+        for axes, (values, *sides) in factors.items():
+            total = _sum_boxes(values[some], [side[reach[axis][some]] for axis, side in zip(axes, sides, strict=True)])
+            parts[axes] = total.reshape(-1, *(n if axis in axes else 1 for axis, n in enumerate(shape)))
+        # A part goes into the smallest one that spans its levers too, so that few are added to the whole grid.
+        log_odds, ascending = np.zeros((some.stop - start, *shape)), sorted(parts, key=len)
+        for axes in ascending:
+            wider = next((parts[other] for other in ascending if set(axes) < set(other)), log_odds)
+            wider += parts[axes]
         yield some, log_odds
 
 
+def _sum_boxes(values: np.ndarray, sides: Sequence[np.ndarray]) -> np.ndarray:
+    """Per row and cell, the values of the boxes around it. A side tells by row, position and box what lies inside."""
+    halves = [values[:, None], np.ones_like(values)[:, None]]
+    for at, side in enumerate(sides):
+        half = at >= len(sides) // 2
+        halves[half] = (halves[half][:, :, None] * side[:, None]).reshape(len(values), -1, values.shape[1])
+    return halves[0] @ halves[1].transpose(0, 2, 1)
+
+
 def _cheapest_changes(
     model: TreeEnsemble, levers: Sequence[Lever], limit: float, rows: pa.Table
 ) -> Iterator[dict[str, Sequence]]:
     """Each row's least effort that gets its log-odds below ``limit`` and needs every one of the levers."""
     options = {lever.feature: lever.options(rows[lever.feature]) for lever in levers}
-    for some, log_odds in _log_odds_grids(model, levers, rows):
+    reach = {name: own.within_reach() for name, own in options.items()}
+    for some, log_odds in _log_odds_grids(model, levers, rows, list(reach.values())):
         works = log_odds < limit
         is_minimal, effort = works.copy(), 0.0
-        for axis, (own, _, efforts) in enumerate(options.values(), start=1):
+        for axis, (name, (own, _, efforts)) in enumerate(options.items(), start=1):
             along = [len(works), *(-1 if other == axis else 1 for other in range(1, works.ndim))]
-            is_minimal &= ~np.take_along_axis(works, own[some].reshape(along), axis)
-            effort = effort + efforts[some].reshape(along)
+            unmoved = (reach[name][some] == own[some, None]).argmax(axis=1)
+            is_minimal &= ~np.expand_dims(np.moveaxis(works, axis, 1)[np.arange(len(works)), unmoved], axis)
+            effort = effort + np.take_along_axis(efforts[some], reach[name][some], 1).reshape(along)
         needed = np.where(is_minimal, effort, np.inf).reshape(len(works), -1)
         least = needed.min(axis=1)
         helped = np.flatnonzero(least < np.inf)
         best, row = np.unravel_index(needed.argmin(axis=1)[helped], works.shape[1:]), some.start + helped
-        targets = {f"new_{name}": options[name].targets[row, at] for name, at in zip(options, best, strict=True)}
+        targets = {
+            f"new_{name}": options[name].targets[row, reach[name][row, at]]
+            for name, at in zip(options, best, strict=True)
+        }
         yield {EMPLOYEE: rows[EMPLOYEE].take(row).combine_chunks(), "effort": least[helped], **targets}
 
 
