@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scorelab.defaults import CELL, COHORTS, EMPLOYEE, LABEL, SNAPSHOT, UNIT
 from scorelab.errors import QualityGateError
 from scorelab.functions.text import is_keyword
-from scorelab.operators.relational import left_join_nullable
+from scorelab.operators.relational import distinct_by, left_join_nullable
 from scorelab.sources.catalog import LEGACY_TYPE_NAMES, Catalog
 
 LABEL_WINDOW_MONTHS = 12
@@ -83,7 +83,7 @@ def holdout_overlap(scores: DataFrame) -> DataFrame:
 def misaligned_units(scores: DataFrame) -> DataFrame:
     """Units that a model scored more often in one cohort than in the other. Copies count once."""
     key = ["model_name", "split_name", *UNIT]
-    scorings = scores.where(F.col("cohort").isin(*COHORTS)).select(*key, "cohort", "score_id").distinct()
+    scorings = distinct_by(scores.where(F.col("cohort").isin(*COHORTS)).select(*key, "cohort", "score_id"), key)
     counts = scorings.groupBy(*key).agg(*(F.count_if(F.col("cohort") == name).alias(f"n_{name}") for name in COHORTS))
     return counts.where("n_hris_only != n_hybrid")
 
