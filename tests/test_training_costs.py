@@ -6,11 +6,12 @@ import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
 
-from scorelab.models import blocks
+from scorelab.models import blocks, validation
 from scorelab.models.blocks import MAX_TASK_ROWS, Blocks, deal, split_sets
 from scorelab.models.boosting import BoostedFit, BoostingSettings, fit_boosted
 from scorelab.models.histograms import bundled
 from scorelab.models.preparation import TrainingSets
+from scorelab.models.trees import Condition, Node, TreeEnsemble, staged_log_odds
 from scorelab.session import materialize
 from tests.support import frame, random_mart
 
@@ -77,3 +78,17 @@ def test_a_task_reads_only_a_little_ahead_of_the_piece_that_it_works_on():
         assert sum(n_read) - len(seen) <= 60 and len(piece) <= 25 and set(piece["set_id"].to_pylist()) == {set_id}
         seen += piece["no"].to_pylist()
     assert seen == list(range(1_000))
+
+
+def test_learning_curves_score_few_rows_at_a_time(spark, monkeypatch):
+    def bounded(trees, columns, n_rows):
+        if n_rows > 10_000:
+            raise MemoryError(f"{n_rows} rows at once")
+        return staged_log_odds(trees, columns, n_rows)
+
+    monkeypatch.setattr(validation, "staged_log_odds", bounded)
+    rows = spark.range(30_000).selectExpr(
+        "'E' AS employee_id", "DATE'2024-03-31' AS snapshot_date", "id AS enps", "id < 100 AS voluntary_exit_label"
+    )
+    model = TreeEnsemble([Node(2, 0.0, Condition("enps", 100.0, True), Node(1, 1.0), Node(1, -1.0))])
+    assert validation.learning_curves(rows, 30_000, [model]).first().auc_pr == 1
