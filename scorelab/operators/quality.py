@@ -56,8 +56,8 @@ def schema_drift(dumps: DataFrame, catalog: Catalog) -> DataFrame:
 
 def holdout_overlap(scores: DataFrame) -> DataFrame:
     """Per cell, whether val and test share units, are out of time order, or miss units that others have."""
-    n_units = scores.select(*UNIT).distinct().count()
-    units = scores.groupBy(*CELL, *UNIT).agg(
+    n_units = distinct_by(scores.select(*UNIT), UNIT).count()
+    units = distinct_by(scores.select(*CELL, *UNIT, "split_name"), [*CELL, EMPLOYEE]).groupBy(*CELL, *UNIT).agg(
         F.expr("bool_or(split_name = 'val') AS in_val"), F.expr("bool_or(split_name = 'test') AS in_test")
     )
     employees = units.groupBy(*CELL, EMPLOYEE).agg(

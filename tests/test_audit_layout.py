@@ -5,7 +5,7 @@ import re
 import pytest
 
 from scorelab.operators import relational
-from scorelab.operators.quality import misaligned_units
+from scorelab.operators.quality import holdout_overlap, misaligned_units
 from tests.support import physical_plan
 
 
@@ -23,3 +23,10 @@ def test_alignment_is_checked_in_as_many_tasks_as_the_rows_need(scores):
     found = misaligned_units(scores)
     assert re.search(r"hashpartitioning\(.*, 101\)", physical_plan(found))
     assert [(row.employee_id, row.n_hris_only, row.n_hybrid) for row in found.collect()] == [("50", 0, 1)]
+
+
+def test_holdouts_are_checked_in_as_many_tasks_as_the_rows_need(scores):
+    found = holdout_overlap(scores)
+    assert re.search(r"hashpartitioning\(.*, 101\)", physical_plan(found))
+    counts = {row.cohort: (row.n_val, row.n_lost_units) for row in found.collect()}
+    assert counts == {"hybrid": (51, 0), "hris_only": (50, 1)}
