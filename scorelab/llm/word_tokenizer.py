@@ -5,14 +5,24 @@ from __future__ import annotations
 import json
 import os
 from functools import cached_property
-from itertools import batched
+from itertools import batched, chain, compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from tokenizers import AddedToken, Tokenizer
-
-from scorelab.llm.batches import IS_BLANK, IS_LETTER, IS_PUNCTUATION, PieceCache, lists_of, map_texts, split_words
+from tokenizers.pre_tokenizers import WhitespaceSplit
+
+from scorelab.llm.batches import (
+    IS_BLANK,
+    IS_LETTER,
+    IS_PUNCTUATION,
+    PieceCache,
+    lists_of,
+    map_texts,
+    marked,
+    split_words,
+)
 from scorelab.llm.tables import read_vocabulary_file
 
 # New words go to the tokenizer in lines of this many, which spreads its cost per text.
@@ -20,6 +30,51 @@ WORDS_PER_LINE = 200
 
 _SEPARATOR = "\n"
 
+# Latin, Greek and Cyrillic letters, none of which combines with its neighbour under Unicode normalisation.
+# The dotted capital I is left out, since its lower case ends in a mark.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x130), *range(0x131, 0x250), *range(0x386, 0x530)])))
+
+
+class _LetterWords:
+    """Sends words that consist of letters straight to a tokenizer's model.
+
+    Normalising and splitting cost more than the merges, but only respell such a word letter by letter. The tokenizer
+    is therefore asked once how it spells each letter. It ``is_usable`` unless it treats runs of letters otherwise.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        def pieces(text: str) -> list[str]:
+            text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            return [piece for piece, _ in (tokenizer.pre_tokenizer or WhitespaceSplit()).pre_tokenize_str(text)]
+
+        self._spelling = {ord(letter): "".join(pieces(letter)) for letter in _LETTERS} | {ord(" "): " "}
+        self._model = Tokenizer(tokenizer.model)
+        self._model.pre_tokenizer = WhitespaceSplit()
+        suffix, vocabulary = tokenizer.model.end_of_word_suffix, self._model.get_vocab()
+        self._is_last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._is_last[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        run = _LETTERS + _LETTERS[::-1]
+        spelled = run.translate(self._spelling)
+        self.is_usable = (
+            pieces(run) == [spelled]
+            and all(self._spelling.values())
+            and all(sign in vocabulary and sign + suffix in vocabulary for sign in spelled)
+            and not any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values())
+        )
+
+    def accepts(self, words: list[str]) -> np.ndarray:
+        return np.fromiter(map(frozenset(_LETTERS).issuperset, words), bool, len(words)) & self.is_usable
+
+    def encode(self, words: list[str]) -> pa.ListArray:
+        lines = [" ".join(line).translate(self._spelling) for line in batched(words, WORDS_PER_LINE)]
+        ids = _ids_of(self._model, lines)
+        return lists_of(ids, np.append(0, np.flatnonzero(self._is_last[ids]) + 1))
+
+
+def _ids_of(tokenizer: Tokenizer, lines: list[str]) -> np.ndarray:
+    encoded = tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+    return np.fromiter(chain.from_iterable(line.ids for line in encoded), np.int32)
+
 
 class WordTokenizer:
     """A BPE tokenizer with word ends, in the JSON format of the ``tokenizers`` library.
@@ -55,18 +110,30 @@ class WordTokenizer:
         tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
         return tokenizer
 
+    @cached_property
+    def _letter_words(self) -> _LetterWords:
+        return _LetterWords(self._tokenizer)
+
     @cached_property
     def _cache(self) -> PieceCache:
         return PieceCache(self._encode_words)
 
+    def _is_cut(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return marked(IS_LETTER, left) & marked(self._ends_word, right)
+
     def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
-        words, offsets = split_words(texts, IS_BLANK, lambda left, right: IS_LETTER[left] & self._ends_word[right])
+        words, offsets = split_words(texts, IS_BLANK, self._is_cut)
         sequences = self._cache.sequences(words.view(pa.string()), offsets)
         starts = sequences.offsets.to_numpy()
         return lists_of(np.insert(sequences.values, starts[1:], self._end_id), starts + np.arange(len(starts)))
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
-        lines = [_SEPARATOR.join([*line, ""]) for line in batched(words, WORDS_PER_LINE)]
-        ids = np.concatenate([line.ids for line in self._tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
+        is_plain = self._letter_words.accepts(words)
+        others, plain = (list(compress(words, chosen.tolist())) for chosen in (~is_plain, is_plain))
+        ids = pa.concat_arrays([self._encode_any(others), self._letter_words.encode(plain)])
+        return ids.take(np.where(is_plain, len(others) + np.cumsum(is_plain), np.cumsum(~is_plain)) - 1)
+
+    def _encode_any(self, words: list[str]) -> pa.ListArray:
+        ids = _ids_of(self._tokenizer, [_SEPARATOR.join([*line, ""]) for line in batched(words, WORDS_PER_LINE)])
         ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
-        return lists_of(np.delete(ids, ends).astype(np.int32), np.append(0, ends - np.arange(len(ends))))
+        return lists_of(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))

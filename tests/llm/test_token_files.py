@@ -3,6 +3,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -91,3 +92,12 @@ def test_empty_tables_round_trip_and_folders_are_neither_read_unfinished_nor_ove
     assert files.read().collect() == []
     with pytest.raises(Exception, match="already exists"):
         files.write(small_frame(spark, [(1, [1])], SEQUENCES))
+
+
+def test_words_of_letters_go_straight_to_the_model_and_get_the_same_ids(encode_whole, monkeypatch):
+    tokenizer, slow = WordTokenizer.load(WORD_VOCABULARY, 2), []
+    encode_any = tokenizer._encode_any
+    monkeypatch.setattr(tokenizer, "_encode_any", lambda words: slow.extend(words) or encode_any(words))
+    texts = ["Plain ÉTÉ ΟΔΟΣ Слово it's", *(f"{c} A{c} {c}e{c}{c}" for c in map(chr, range(0x600)))]
+    assert tokenizer._encode_texts(pa.array(texts)).to_pylist() == list(map(encode_whole, texts))
+    assert "'s" in slow and not {"Plain", "ÉTÉ", "ΟΔΟΣ", "Слово"} & set(slow)
