@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from scorelab.models import blocks, validation
 from scorelab.models.blocks import MAX_TASK_ROWS, Blocks, deal, split_sets
 from scorelab.models.boosting import BoostedFit, BoostingSettings, fit_boosted
+from scorelab.models.cells import fit_cells
 from scorelab.models.histograms import bundled
 from scorelab.models.preparation import TrainingSets
 from scorelab.models.trees import Condition, Node, TreeEnsemble, staged_log_odds
 from scorelab.session import materialize
-from tests.support import frame, random_mart
+from tests.support import frame, random_mart, session_settings
 
 SHORT = BoostingSettings(n_trees=3, max_depth=4, learning_rate=0.3)
 
@@ -25,6 +26,23 @@ def sets(spark):
     return TrainingSets.learn(materialize(parted), [[0, 1], [0, 2], [1, 2]])
 
 
+@pytest.fixture
+def short_read_ahead(spark, monkeypatch):
+    """Make blocks of 100 rows, and fail a task that holds more than two of them and a batch."""
+
+    def checked(batches, _):
+        n_read, n_done = [], 0
+        for set_id, piece in split_sets((n_read.append(len(batch)) or batch for batch in batches), 100):
+            if sum(n_read) - n_done > 220:
+                raise MemoryError(f"{sum(n_read) - n_done} rows at once")
+            n_done += len(piece)
+            yield set_id, piece
+
+    monkeypatch.setattr(blocks, "split_sets", checked)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        yield
+
+
 def test_features_with_few_codes_share_a_bundle_that_keeps_every_code():
     random = np.random.default_rng(0)
     codes = {name: random.integers(n, size=5_000, dtype=np.uint8) for name, n in dict(a=2, b=9, c=8, d=256).items()}
@@ -92,3 +110,7 @@ def test_learning_curves_score_few_rows_at_a_time(spark, monkeypatch):
     )
     model = TreeEnsemble([Node(2, 0.0, Condition("enps", 100.0, True), Node(1, 1.0), Node(1, -1.0))])
     assert validation.learning_curves(rows, 30_000, [model]).first().auc_pr == 1
+
+
+def test_all_cells_are_fitted_without_holding_the_rows_of_a_task(sets, short_read_ahead):
+    assert len(fit_cells(TrainingSets.learn(sets.rows), SHORT)) == 6
