@@ -11,6 +11,7 @@ from scorelab.models.blocks import MAX_TASK_ROWS, Blocks, deal, split_sets
 from scorelab.models.boosting import BoostedFit, BoostingSettings, fit_boosted
 from scorelab.models.cells import fit_cells
 from scorelab.models.histograms import bundled
+from scorelab.models.logistic import fit_logistic
 from scorelab.models.preparation import TrainingSets
 from scorelab.models.trees import Condition, Node, TreeEnsemble, staged_log_odds
 from scorelab.session import materialize
@@ -114,3 +115,7 @@ def test_learning_curves_score_few_rows_at_a_time(spark, monkeypatch):
 
 def test_all_cells_are_fitted_without_holding_the_rows_of_a_task(sets, short_read_ahead):
     assert len(fit_cells(TrainingSets.learn(sets.rows), SHORT)) == 6
+
+
+def test_logistic_models_are_fitted_without_holding_the_rows_of_a_task(sets, short_read_ahead):
+    assert [model.converged for model in fit_logistic(sets).values()] == [True] * 6
