@@ -1,5 +1,7 @@
 """What a fit does per row, per pass and per task stays small, and its results stay the same."""
 
+import weakref
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -119,3 +121,24 @@ def test_all_cells_are_fitted_without_holding_the_rows_of_a_task(sets, short_rea
 
 def test_logistic_models_are_fitted_without_holding_the_rows_of_a_task(sets, short_read_ahead):
     assert [model.converged for model in fit_logistic(sets).values()] == [True] * 6
+
+
+def test_a_piece_is_handed_on_as_soon_as_a_batch_goes_beyond_it():
+    rows, n_read, sizes = pa.table({"set_id": np.repeat([0, 1], [103, 50])}), [], []
+    for _, piece in split_sets((n_read.append(len(batch)) or batch for batch in rows.to_batches(10)), 25):
+        assert sum(n_read) - sum(sizes) <= 35
+        sizes.append(len(piece))
+    assert sizes == [25, 25, 25, 25, 3, 25, 25]
+
+
+def test_all_cells_let_go_of_a_packed_piece_before_reading_the_next(sets, monkeypatch):
+    def checked(batches, _):
+        for set_id, piece in split_sets(batches, 100):
+            handed = weakref.ref(own := piece[:])
+            yield set_id, own
+            del own
+            if handed() is not None:
+                raise MemoryError("a packed piece is still held")
+
+    monkeypatch.setattr(blocks, "split_sets", checked)
+    assert len(fit_cells(TrainingSets.learn(sets.rows), SHORT)) == 6
