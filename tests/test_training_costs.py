@@ -1,6 +1,7 @@
 """What a fit does per row, per pass and per task stays small, and its results stay the same."""
 
 import weakref
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -8,12 +9,12 @@ import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
 
-from scorelab.models import blocks, validation
+from scorelab.models import blocks, logistic, validation
 from scorelab.models.blocks import MAX_TASK_ROWS, Blocks, deal, split_sets
 from scorelab.models.boosting import BoostedFit, BoostingSettings, fit_boosted
 from scorelab.models.cells import fit_cells
 from scorelab.models.histograms import bundled
-from scorelab.models.logistic import fit_logistic
+from scorelab.models.logistic import LogisticSettings, cross_entropy, fit_logistic
 from scorelab.models.preparation import TrainingSets
 from scorelab.models.trees import Condition, Node, TreeEnsemble, staged_log_odds
 from scorelab.session import materialize
@@ -142,3 +143,18 @@ def test_all_cells_let_go_of_a_packed_piece_before_reading_the_next(sets, monkey
 
     monkeypatch.setattr(blocks, "split_sets", checked)
     assert len(fit_cells(TrainingSets.learn(sets.rows), SHORT)) == 6
+
+
+def test_logistic_models_expand_few_rows_at_a_time_and_count_them_all(spark, sets, monkeypatch):
+    def bounded(design, target, weight, point):
+        if len(target) > 20_000:
+            raise MemoryError(f"{len(target)} rows at once")
+        return cross_entropy(design, target, weight, point)
+
+    expected = fit_logistic(sets)
+    monkeypatch.setattr(logistic, "cross_entropy", bounded)
+    # A hundred copies of each row under a hundred times the penalty have the same minimum.
+    copies = replace(sets, rows=sets.rows.crossJoin(spark.range(100)))
+    found = fit_logistic(copies, settings=LogisticSettings(inverse_penalty=0.01))
+    for key, model in expected.items():
+        assert found[key].odds_ratios() == pytest.approx(model.odds_ratios(), rel=1e-9)
